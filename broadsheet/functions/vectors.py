@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions import as_column
 
+VECTOR_TYPE = "struct<size: int, indices: array<int>, values: array<double>>"
+
 
 def plain_vector(size: Column, indices: Column, values: Column) -> Column:
     """Assemble a plain vector from its parts."""

@@ -17,13 +17,11 @@ from broadsheet.sources.scratch import materialize
 
 # MLlib gives all ratings of one id to one task, so an id with more than this many is trained in shards.
 MOST_RATINGS_PER_SHARD = 1_000_000
-RATINGS_PER_BLOCK = 4_000_000
+MOST_RATINGS_PER_BLOCK = 4_000_000
 
 FACTOR_COLUMNS = ["id", "ratings", "features"]
 SIDES = {"user": "user_id", "news": "news_id"}
 
-_FEWEST_BLOCKS = 8
-
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -93,7 +91,7 @@ class RatingMatrix:
             nothing = self._ids.select("id", "ratings", F.lit(None).cast("array<float>").alias("features"))
             return FactorModel(nothing, nothing)
         # The number of blocks follows the data, not the cluster, because the random start depends on it.
-        blocks = max(_FEWEST_BLOCKS, math.ceil(self.size / RATINGS_PER_BLOCK))
+        blocks = math.ceil(max(math.sqrt(self.size) / 100, self.size / MOST_RATINGS_PER_BLOCK))
         fitted = ALS(
             userCol="user",
             itemCol="news",

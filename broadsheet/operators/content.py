@@ -5,21 +5,22 @@
 """
 
 from pyspark.ml.feature import Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.reactions import LIKE
-from broadsheet.functions.vectors import entries, from_mllib, plain_vector
+from broadsheet.functions.vectors import VECTOR_TYPE, from_mllib
 from broadsheet.operators.history import user_history
 from broadsheet.operators.ordering import top_per_group
 from broadsheet.operators.search import top_matches
-from broadsheet.operators.skew import lookup
+from broadsheet.operators.search.kernels import running_means
+from broadsheet.operators.skew import HotKeys, lookup
 from broadsheet.schemas import PAIR
 
 CONTENT_COUNT = 10
 
 # A good `quality` for approximate text search.
-TEXT_QUALITY = 0.97
+TEXT_QUALITY = 0.95
 
 
 def unit_vectors(features: DataFrame, key: str = "news_id") -> DataFrame:
@@ -28,33 +29,30 @@ def unit_vectors(features: DataFrame, key: str = "news_id") -> DataFrame:
     return scaled.select(key, from_mllib("unit").alias("vector"))
 
 
-def content_profiles(features: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Each user's taste as a plain `vector`: the mean unit vector of the articles they like.
+def content_profiles(features: DataFrame, reactions: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """The taste of each user, or of the given `users`, as a plain `vector`: the mean unit vector of their likes.
 
     Its dot product with a unit vector is that article's mean cosine to the liked ones, so one search serves all of
-    a user's likes. Likes are summed per bucket before they are gathered, so a profile never outgrows one vector.
+    a user's likes. Vectors stream past in user order, and a hot user's are averaged in parts first.
     """
-    liked = lookup(reactions.where(F.col("react") == LIKE).select(*PAIR), unit_vectors(features), "news_id")
-    # One more entry, just past the end of each vector, counts the likes and tells the size.
-    tally = F.struct(F.col("vector.size").alias("index"), F.lit(1.0).alias("value"))
-    sums = (
-        liked.select("user_id", F.inline(F.array_append(entries("vector"), tally)))
-        .where(F.col("value") > 0)
-        .groupBy("user_id", "index")
-        .agg(F.sum("value").alias("value"))
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("sums"))
-    )
-    last, buckets = F.element_at("sums", -1), F.slice("sums", 1, F.size("sums") - 1)
-    means = F.transform(buckets["value"], lambda total: total / last["value"])
-    return sums.select("user_id", plain_vector(last["index"], buckets["index"], means).alias("vector"))
+    all_likes = reactions.where(F.col("react") == LIKE).select(*PAIR)
+    likes = all_likes if users is None else user_history(all_likes, users)
+    liked = lookup(likes, unit_vectors(features), "news_id", like=all_likes).withColumn("weight", F.lit(1.0))
+
+    def averaged(rows: DataFrame, *salt: Column) -> DataFrame:
+        together = rows.repartition("user_id", *salt).sortWithinPartitions("user_id").select("user_id", "weight", "vector")
+        return together.mapInArrow(running_means, f"user_id long, weight double, vector {VECTOR_TYPE}")
+
+    hot = HotKeys(all_likes, "user_id")
+    parts = averaged(liked, F.when(hot.includes_row(), F.col("news_id"))) if hot.parts else liked
+    return averaged(parts).drop("weight")
 
 
 def recommend_content(
     users: DataFrame, features: DataFrame, reactions: DataFrame, k: int = CONTENT_COUNT, quality: float | None = None
 ) -> DataFrame:
     """Candidates: for each of `users`, the `k` unseen articles with the highest positive mean cosine to their likes."""
-    profiles = content_profiles(features, user_history(reactions, users))
+    profiles = content_profiles(features, reactions, users)
     matches = top_matches(
         profiles.toDF("query_id", "vector"),
         unit_vectors(features).toDF("item_id", "vector"),

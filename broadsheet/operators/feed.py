@@ -1,20 +1,20 @@
 """Merge the recommenders' lists into one feed per user, and cut it into pages.
 
-A table of *feeds* has one row per user, with the array `feed` of (`news_id`, `source`) in reading order. It is built
-once and all pages are served from it, so that pages never overlap.
+A table of *feeds* has one row per user, with the arrays `news_ids` in reading order and `sources` beside it. It is
+built once and all pages are served from it, so that pages never overlap.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.paging import PAGE_SIZE, page_of, page_slice, requested_page
+from broadsheet.functions.paging import PAGE_SIZE, first_position, page_of, page_slice, requested_page
 from broadsheet.operators.als import AlsSettings, reaction_ratings, train_als
 from broadsheet.operators.collaborative import recommend_collaborative
 from broadsheet.operators.content import recommend_content
-from broadsheet.operators.lists import empty_list, nest_recommendations
+from broadsheet.operators.feedback import on_known_articles
+from broadsheet.operators.lists import articles_by_list, nest_recommendations, no_articles
 from broadsheet.operators.popularity import popular_lists
 from broadsheet.operators.skew import lookup
 from broadsheet.operators.tfidf import tfidf
@@ -61,20 +61,18 @@ def recommender_lists(
 
 def in_catalogue(candidates: DataFrame, news: DataFrame) -> DataFrame:
     """Drop articles that no longer exist. A model still knows them if reactions to them remain."""
-    return lookup(materialize(candidates, "candidates"), news.select("news_id"), "news_id", "left_semi")
+    return on_known_articles(materialize(candidates, "candidates"), news)
 
 
 def merge_candidates(**lists: DataFrame) -> DataFrame:
     """Feeds from named lists, one list after another. An article stays at its first place, under that list's name."""
-    ids = [rows.select("user_id", F.col("recommendations.news_id").alias(source)) for source, rows in lists.items()]
-    joined = reduce(lambda left, right: left.join(right, "user_id", "full"), ids)
-    in_order = F.array_distinct(F.concat(*(F.coalesce(source, empty_list()["news_id"]) for source in lists)))
-
-    def entry(news_id):
-        holders = [F.when(F.array_contains(source, news_id), source) for source in lists]
-        return F.struct(news_id.alias("news_id"), F.coalesce(*holders).alias("source"))
-
-    return joined.select("user_id", F.transform(in_order, entry).alias("feed"))
+    earlier, news_ids, sources = [no_articles()], [], []
+    for source in lists:
+        news_ids.append(F.array_except(source, F.concat(*earlier)))
+        sources.append(F.array_repeat(F.lit(source), F.size(news_ids[-1])))
+        earlier.append(F.col(source))
+    merged = [F.concat(*news_ids).alias("news_ids"), F.concat(*sources).alias("sources")]
+    return articles_by_list(lists).select("user_id", *merged)
 
 
 def hybrid_feed(
@@ -94,12 +92,16 @@ def paginate(feeds: DataFrame, page: int | None = None, per_page: int = PAGE_SIZ
     """Feeds as rows of `user_id`, `news_id`, `source`, `position` and `page`: all pages, or just the given one."""
     if per_page < 1 or (page is not None and page < 1):
         raise ValueError(f"page and per_page count from 1, got {page} and {per_page}")
-    rows = (
-        feeds.select("user_id", F.posexplode("feed").alias("index", "entry"))
-        .select("user_id", "entry.news_id", "entry.source", (F.col("index") + 1).alias("position"))
-        .withColumn("page", page_of("position", per_page))
+    entries, first = F.arrays_zip("news_ids", "sources"), F.lit(1)
+    if page is not None:
+        entries, first = page_slice(entries, F.lit(page), per_page), first_position(F.lit(page), per_page)
+    rows = feeds.select("user_id", F.posexplode(entries).alias("index", "entry")).select(
+        "user_id",
+        F.col("entry.news_ids").alias("news_id"),
+        F.col("entry.sources").alias("source"),
+        (first + F.col("index")).cast("int").alias("position"),
     )
-    return rows if page is None else rows.where(F.col("page") == page)
+    return rows.withColumn("page", page_of("position", per_page))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def requested_pages(requests: DataFrame, feeds: DataFrame, per_page: int = PAGE_
     null for a refused request.
     """
     asked = lookup(validate_requests(requests), feeds, "user_id", "left", like=requests)
-    whole_feed = F.coalesce("feed.news_id", empty_list()["news_id"])
+    whole_feed = F.coalesce("news_ids", no_articles())
     news_ids = F.when(F.isnull("reject_reason"), page_slice(whole_feed, "page", per_page))
     outcome = F.when(F.size("news_ids") > 0, "ok").when(F.col("page") == 1, "no_news").otherwise("no_more")
     return asked.withColumn("news_ids", news_ids).select(

@@ -55,10 +55,14 @@ def with_reject_reason(calls: DataFrame, news: DataFrame, like: DataFrame | None
     return lookup(calls, known, "news_id", "left", like).select(*CALL_COLUMNS, reason.alias("reject_reason"))
 
 
+def on_known_articles(rows: DataFrame, news: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The rows whose article exists. See `skew.lookup` for `like`."""
+    return lookup(rows, news.select("news_id"), "news_id", "left_semi", like).select(*rows.columns)
+
+
 def accepted_calls(feedback: DataFrame, news: DataFrame) -> DataFrame:
     """Every call that the site accepts, once."""
-    calls = distinct_calls(well_formed(feedback))
-    return lookup(calls, news.select("news_id"), "news_id", "left_semi", like=feedback).select(*CALL_COLUMNS)
+    return on_known_articles(distinct_calls(well_formed(feedback)), news, like=feedback)
 
 
 def latest_opinion() -> Column:
@@ -71,7 +75,7 @@ def reaction_state(feedback: DataFrame, news: DataFrame) -> DataFrame:
     ranked = F.struct(is_opinion().alias("outranks_clicks"), *CALL_ORDER, "action")
     decided = well_formed(feedback).groupBy(*PAIR).agg(F.max(ranked).alias("call"))
     state = decided.select(*PAIR, F.col("call.action").alias("react"), "call.ts", "call.event_id")
-    return lookup(state, news.select("news_id"), "news_id", "left_semi", like=feedback).select(*state.columns)
+    return on_known_articles(state, news, like=feedback)
 
 
 def with_opinion_times(reactions: DataFrame) -> DataFrame:

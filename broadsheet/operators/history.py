@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.reactions import HATE, LIKE, reaction_rating
-from broadsheet.operators.ordering import running_totals
+from broadsheet.operators.lists import no_articles
+from broadsheet.operators.running import running_totals
 from broadsheet.operators.skew import lookup
 from broadsheet.schemas import PAIR
 
@@ -58,7 +59,7 @@ def seen_lists(users: DataFrame, reactions: DataFrame) -> DataFrame:
     """
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "seen_news")))
     lists = seen_chunks(reactions).groupBy("user_id").agg(F.flatten(in_order["seen_news"]).alias("seen_news"))
-    seen = F.coalesce("seen_news", F.array().cast("array<long>"))
+    seen = F.coalesce("seen_news", no_articles())
     return users.join(lists, "user_id", "left").select(
         "user_id", seen.alias("seen_news"), F.size(seen).cast("long").alias("seen_count")
     )

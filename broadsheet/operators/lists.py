@@ -5,6 +5,9 @@ values in the array `recommendations`, best first. A list is as short as the rec
 in one row, and it is shuffled once per user rather than once per article.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +16,8 @@ from broadsheet.schemas import PAIR
 LIST_TYPE = "array<struct<news_id: bigint, score: double, rank: int>>"
 
 
-def empty_list() -> Column:
-    return F.array().cast(LIST_TYPE)
+def no_articles() -> Column:
+    return F.array().cast("array<bigint>")
 
 
 def nest_recommendations(candidates: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -24,7 +27,7 @@ def nest_recommendations(candidates: DataFrame, users: DataFrame | None = None)
     if users is None:
         return lists
     everyone = users.select("user_id").join(lists, "user_id", "left")
-    return everyone.withColumn("recommendations", F.coalesce("recommendations", empty_list()))
+    return everyone.withColumn("recommendations", F.coalesce("recommendations", F.array().cast(LIST_TYPE)))
 
 
 def flatten_recommendations(lists: DataFrame) -> DataFrame:
@@ -32,6 +35,13 @@ def flatten_recommendations(lists: DataFrame) -> DataFrame:
     return lists.select("user_id", F.inline("recommendations"))
 
 
+def articles_by_list(lists: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per user in any of the named lists, with each list's article ids as a column that is never null."""
+    ids = [rows.select("user_id", F.col("recommendations.news_id").alias(name)) for name, rows in lists.items()]
+    joined = reduce(lambda left, right: left.join(right, "user_id", "full"), ids)
+    return joined.withColumns({name: F.coalesce(name, no_articles()) for name in lists})
+
+
 def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     """Drop the candidates that the user has met. Nothing takes their place, so ranks may have gaps."""
     return candidates.join(seen.select(*PAIR), PAIR, "left_anti")

@@ -1,11 +1,6 @@
-"""Operations that depend on row order, without sending a whole table or a whole key through one task.
+"""Ranks and row numbers, without sending a whole table or a whole group through one task."""
 
-Rows are cut into consecutive *slices* of similar size by range partitioning, so a hot key simply covers several
-slices. Each slice is processed alone, and is then corrected by what the slices before it carry over. The carried
-values take a row or two per slice, whatever the size of the data.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +22,8 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add column `name` counting up from `start`, without gaps, in the order of the unique columns `order`.
 
-    With an empty `order`, rows are numbered where they lie and nothing is shuffled.
+    Rows are range-partitioned into slices and numbered within them; one row per slice then says how far to shift its
+    numbers. With an empty `order`, rows are numbered where they lie and nothing is shuffled.
     """
     sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     # Range bounds come from a sample, so the slices are written once rather than derived again by each reader.
@@ -40,52 +36,3 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     shifts = [(number, first - place) for first, (number, _, place) in zip(firsts, slices)]
     numbered = sliced.join(F.broadcast(literal_table(rows.sparkSession, "_slice int, _shift long", shifts)), "_slice")
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
-
-
-def running_totals(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Replace each of `columns` by its sum over the key's rows up to and including this one. Null counts as 0."""
-    sliced = _slice(rows.fillna(0, subset=list(columns)), key, order)
-    carried = _with_carry(sliced, key, {name: F.sum(name) for name in columns}, F.sum)
-    so_far = Window.partitionBy("_hash", "_slice", *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.sum(name).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in columns}
-    return carried.withColumns(totals).select(*rows.columns)
-
-
-def previous_value(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, name: str, backwards: bool = False
-) -> DataFrame:
-    """Add column `name`: the nearest non-null `value` among the key's earlier rows, or its later ones if `backwards`."""
-    direction = [F.desc(column) if backwards else F.asc(column) for column in order]
-    sliced = _slice(rows, key, direction)
-    final = (F.min_by if backwards else F.max_by)(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
-    carried = _with_carry(sliced, key, {value: final}, lambda column: F.last(column, ignorenulls=True))
-    before = Window.partitionBy("_hash", "_slice", *key).orderBy(*direction).rowsBetween(Window.unboundedPreceding, -1)
-    nearest = F.coalesce(F.last(value, ignorenulls=True).over(before), f"_carried_{value}")
-    return carried.select(*rows.columns, nearest.alias(name))
-
-
-def _slice(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    ranged = rows.withColumn("_hash", F.xxhash64(*key)).repartitionByRange("_hash", *order)
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "sliced")
-
-
-def _with_carry(
-    sliced: DataFrame, key: Sequence[str], summaries: dict[str, Column], combine: Callable[[str], Column]
-) -> DataFrame:
-    """Add `_carried_<name>`: each summary of the key's rows, combined over all earlier slices.
-
-    Only the keys at the two ends of a slice can continue in another one, so only they are summarised.
-    """
-    extremes = sliced.groupBy("_slice").agg(F.array(F.min("_hash"), F.max("_hash")).alias("ends"))
-    ends = extremes.select("_slice", F.explode("ends").alias("_hash"))
-    keyed = sliced.withColumn("_key", F.struct(*key))
-    per_slice = (
-        keyed.join(F.broadcast(ends), ["_slice", "_hash"], "left_semi")
-        .groupBy("_slice", "_key")
-        .agg(*(summary.alias(name) for name, summary in summaries.items()))
-    )
-    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_slice.select(
-        "_slice", "_key", *(combine(name).over(earlier).alias(f"_carried_{name}") for name in summaries)
-    )
-    return keyed.join(F.broadcast(carry), ["_slice", "_key"], "left")

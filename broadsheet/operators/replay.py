@@ -1,8 +1,8 @@
-"""Replay the feedback log call by call, to recover what the site's tables overwrite.
+"""Replay the accepted calls of the feedback log one by one, to recover what the site's tables overwrite.
 
 The site answers each call with fresh counts and keeps no history. Here every call becomes a step of -1, 0 or 1 in
 each counter, and a running total gives the counts at any moment. Both the order within a pair and the totals within
-an article come from `ordering`, which splits hot pairs and hot articles over many tasks.
+an article come from `running`, which splits hot pairs and hot articles over many tasks.
 """
 
 from functools import reduce
@@ -12,81 +12,85 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.reactions import CLICK, HATE, LIKE, OPINIONS, PLACEHOLDER, count_change, flag
 from broadsheet.operators.counts import COUNTERS, reaction_counts, starting_counters
-from broadsheet.operators.feedback import CALL_ORDER, is_click, is_opinion
-from broadsheet.operators.ordering import previous_value, running_totals
-from broadsheet.operators.skew import lookup
+from broadsheet.operators.feedback import CALL_ORDER, accepted_calls, is_click, is_opinion, on_known_articles, well_formed
+from broadsheet.operators.running import previous_value, running_totals
 from broadsheet.schemas import PAIR
 
 
-def _timeline(*parts: DataFrame) -> DataFrame:
-    """Stack rows of several kinds. Stored rows have no `ts`, so they sort before every call."""
-    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
-
-
-def _stored_opinions(reactions: DataFrame) -> DataFrame:
-    return reactions.where(F.col("react").isin(*OPINIONS)).select(*PAIR, F.col("react").alias("action"))
-
-
-def _opinion_steps() -> list[Column]:
-    after = F.coalesce("action", "opinion_before")
-    return [count_change("opinion_before", after, opinion).alias(f"{opinion}_count") for opinion in OPINIONS]
-
-
-def click_responses(calls: DataFrame, news: DataFrame) -> DataFrame:
-    """The article's `click_count` right after each click among accepted `calls`."""
-    clicks = calls.where(is_click()).select("news_id", *CALL_ORDER, F.lit(1).alias("click_count"))
-    steps = _timeline(news.select("news_id", "click_count"), clicks)
-    totals = running_totals(steps, ["news_id"], CALL_ORDER, ["click_count"])
+def click_responses(feedback: DataFrame, news: DataFrame) -> DataFrame:
+    """The article's `click_count` right after each accepted click."""
+    steps = _timeline(news.select("news_id", "click_count"), _click_steps(feedback, news))
+    totals = running_totals(steps, ["news_id"], CALL_ORDER, ["click_count"], like=feedback.where(is_click()))
     return totals.where(F.isnotnull("event_id")).select("event_id", "news_id", "click_count")
 
 
-def reaction_responses(calls: DataFrame, news: DataFrame, reactions: DataFrame) -> DataFrame:
-    """The article's `like_count` and `hate_count` right after each like or hate among accepted `calls`."""
-    opinions = _timeline(_stored_opinions(reactions), calls.where(is_opinion()))
-    logged = previous_value(opinions, PAIR, CALL_ORDER, "action", "opinion_before").where(F.isnotnull("event_id"))
+def reaction_responses(feedback: DataFrame, news: DataFrame, reactions: DataFrame) -> DataFrame:
+    """The article's `like_count` and `hate_count` right after each accepted like or hate."""
+    sent = feedback.where(is_opinion())
+    opinions = _timeline(_stored_opinions(reactions), accepted_calls(sent, news))
+    logged = previous_value(opinions, PAIR, CALL_ORDER, "action", "opinion_before", sent).where(F.isnotnull("ts"))
     steps = _timeline(reaction_counts(reactions, news), logged.select("news_id", *CALL_ORDER, *_opinion_steps()))
-    totals = running_totals(steps, ["news_id"], CALL_ORDER, ["like_count", "hate_count"])
+    totals = running_totals(steps, ["news_id"], CALL_ORDER, ["like_count", "hate_count"], sent)
     return totals.where(F.isnotnull("event_id")).select("event_id", "news_id", "like_count", "hate_count")
 
 
-def news_detail_as_of(requests: DataFrame, calls: DataFrame, news: DataFrame, reactions: DataFrame) -> DataFrame:
+def news_detail_as_of(requests: DataFrame, feedback: DataFrame, news: DataFrame, reactions: DataFrame) -> DataFrame:
     """The counters and viewer flags that each request for a known article saw. Calls at its very moment count."""
-    distinct = requests.select("request_id", "ts", *PAIR).distinct()
-    asked = lookup(distinct, news.select("news_id"), "news_id", "left_semi", like=requests)
+    asked = on_known_articles(requests.select("request_id", "ts", *PAIR).distinct(), news, like=requests)
     # Calls have no request id, and nulls sort first: at equal times they come before the requests.
     order = ["ts", "request_id", "event_id"]
+    sent = _timeline(feedback, requests)
 
-    by_pair = _timeline(_stored_opinions(reactions), calls.where(is_opinion()), asked)
-    logged = previous_value(by_pair, PAIR, order, "action", "opinion_before").where(F.isnotnull("ts"))
+    by_pair = _timeline(_stored_opinions(reactions), accepted_calls(feedback.where(is_opinion()), news), asked)
+    informed = previous_value(by_pair, PAIR, order, "action", "opinion_before", sent.where(~is_click()))
     steps = _timeline(
         starting_counters(news, reactions),
-        calls.where(is_click()).select("news_id", *CALL_ORDER, F.lit(1).alias("click_count")),
-        logged.select(*PAIR, *order, "opinion_before", *_opinion_steps()),
+        _click_steps(feedback, news),
+        informed.where(F.isnotnull("ts")).select(*PAIR, *order, "opinion_before", *_opinion_steps()),
     )
-    answers = running_totals(steps, ["news_id"], order, COUNTERS).where(F.isnotnull("request_id"))
+    answers = running_totals(steps, ["news_id"], order, COUNTERS, sent).where(F.isnotnull("request_id"))
     flags = [flag("opinion_before", LIKE).alias("liked"), flag("opinion_before", HATE).alias("hated")]
     return answers.select("request_id", *PAIR, *COUNTERS, *flags)
 
 
-def reaction_state_history(calls: DataFrame, reactions: DataFrame) -> DataFrame:
+def reaction_state_history(feedback: DataFrame, news: DataFrame, reactions: DataFrame) -> DataFrame:
     """One row per accepted call that creates or changes a pair's state, with the period in which that state held."""
-    first_calls = calls.groupBy(*PAIR).agg(F.min(F.struct(*CALL_ORDER, "action")).alias("first"))
-    # A state is wrapped in a struct, so that a stored null can be told from having no row.
-    stored = reactions.select(*PAIR, F.struct("react").alias("state"))
-    # A click matters only as the very first call of a pair that holds nothing yet.
-    is_unset = F.isnull("state") | F.col("state.react").eqNullSafe(PLACEHOLDER)
-    opening_click = (F.col("first.action") == CLICK) & is_unset
-    before_log = F.struct(F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("long").alias("event_id"), "state")
-    clicked = F.struct("first.ts", "first.event_id", F.struct(F.lit(CLICK).alias("react")).alias("state"))
-    openings = F.array_compact(F.array(F.when(F.isnotnull("state"), before_log), F.when(opening_click, clicked)))
-    states = _timeline(
-        first_calls.join(stored, PAIR, "left").select(*PAIR, F.inline(openings)),
-        calls.where(is_opinion()).select(*PAIR, *CALL_ORDER, F.struct(F.col("action").alias("react")).alias("state")),
-    )
-    changes = (
-        previous_value(states, PAIR, CALL_ORDER, "state", "before")
-        .where(F.isnotnull("event_id") & ~F.col("state").eqNullSafe(F.col("before")))
-        .select(*PAIR, *CALL_ORDER, F.col("before.react").alias("old_react"), F.col("state.react").alias("new_react"))
+    sent = feedback.where(is_opinion())
+    opinions = accepted_calls(sent, news).withColumnRenamed("action", "react")
+    states = _timeline(_opening_states(feedback, news, reactions), opinions)
+    steps = previous_value(states, PAIR, CALL_ORDER, "react", "old_react", sent)
+    changes = steps.where(F.isnotnull("ts") & ~F.col("react").eqNullSafe(F.col("old_react")))
+    periods = previous_value(changes, PAIR, CALL_ORDER, "ts", "valid_to", sent, backwards=True)
+    return periods.select(
+        "event_id", *PAIR, "old_react", F.col("react").alias("new_react"), F.col("ts").alias("valid_from"), "valid_to"
     )
-    periods = previous_value(changes, PAIR, CALL_ORDER, "ts", "valid_to", backwards=True)
-    return periods.select("event_id", *PAIR, "old_react", "new_react", F.col("ts").alias("valid_from"), "valid_to")
+
+
+def _opening_states(feedback: DataFrame, news: DataFrame, reactions: DataFrame) -> DataFrame:
+    """For each logged pair, its stored state and the one click that can matter: a first call that finds no state."""
+    first_calls = well_formed(feedback).groupBy(*PAIR).agg(F.min(F.struct(*CALL_ORDER, "action")).alias("first"))
+    stored = reactions.select(*PAIR, "react", F.col("react").eqNullSafe(PLACEHOLDER).alias("unset"))
+    opens = (F.col("first.action") == CLICK) & F.coalesce("unset", F.lit(True))
+    before_log = F.struct(*(F.lit(None).alias(name) for name in CALL_ORDER), F.col("react").alias("action"))
+    states = F.array_compact(F.array(F.when(F.isnotnull("react"), before_log), F.when(opens, F.col("first"))))
+    rows = first_calls.join(stored, PAIR, "left").select(*PAIR, F.inline(states).alias(*CALL_ORDER, "react"))
+    return on_known_articles(rows, news, like=feedback)
+
+
+def _timeline(*parts: DataFrame) -> DataFrame:
+    """Stack rows of several kinds. Stored rows have no `ts`, so they sort before every call."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
+def _stored_opinions(reactions: DataFrame) -> DataFrame:
+    return reactions.where(F.col("react").isin(*OPINIONS)).select(*PAIR, F.col("react").alias("action"))
+
+
+def _click_steps(feedback: DataFrame, news: DataFrame) -> DataFrame:
+    clicks = accepted_calls(feedback.where(is_click()), news)
+    return clicks.select("news_id", *CALL_ORDER, F.lit(1).alias("click_count"))
+
+
+def _opinion_steps() -> list[Column]:
+    after = F.coalesce("action", "opinion_before")
+    return [count_change("opinion_before", after, opinion).alias(f"{opinion}_count") for opinion in OPINIONS]

@@ -89,6 +89,8 @@ def _probes_needed(queries: DataFrame, items: DataFrame, wanted: Wanted, centres
         .withColumn("probes", F.explode(F.lit(choices)))
         .where(F.col("visited_before") < F.col("probes"))
     )
-    gains = dict(best_first(reachable, wanted.k, ("query_id", "probes")).groupBy("probes").sum("score").collect())
-    enough = quality * gains.get(len(centres), 0.0)
-    return next(probes for probes in choices if gains.get(probes, 0.0) >= enough)
+    # A query's very best item is often the query itself, which is easy to find. The rest must reach the quality too.
+    sums = [F.sum("score"), F.sum(F.when(F.col("rank") > 1, F.col("score")).otherwise(0.0))]
+    gains = sorted(best_first(reachable, wanted.k, ("query_id", "probes")).groupBy("probes").agg(*sums).collect())
+    sufficient = (probes for probes, whole, rest in gains if whole >= quality * gains[-1][1] and rest >= quality * gains[-1][2])
+    return next(sufficient, len(centres))

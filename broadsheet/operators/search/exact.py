@@ -28,7 +28,7 @@ def exact_scores(queries: DataFrame, items: DataFrame, wanted: Wanted) -> DataFr
     cell = F.greatest(F.least(level, F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL)).cast("int")
     items = items.withColumn("cell", cell)
     sizes = items.groupBy("cell").agg(F.count("*").alias("members"), F.max(norm("vector")).alias("longest"))
-    cells = sorted(sizes.collect(), reverse=True)
+    cells = sorted((row for row in sizes.collect() if row.longest or not wanted.positive_only), reverse=True)
     in_first_pass = 1 + sum(total < FIRST_PASS_ITEMS for total in accumulate(row.members for row in cells))
     longer, shorter = cells[:in_first_pass], cells[in_first_pass:]
 

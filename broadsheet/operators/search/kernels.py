@@ -1,12 +1,16 @@
 """The arithmetic that runs inside a task, on one block of plain vectors."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The most matrix cells, and the most pairs to rescore, that one step holds in memory.
+# The most rows, matrix cells and pairs that one step holds in memory, and the longest a shortlist may grow.
+_STEP_ROWS = 512
 _STEP_CELLS = 2**22
-_STEP_PAIRS = 2**14
+_STEP_PAIRS = 2**12
+LONGEST_SHORTLIST = 2**22
 
 
 class Block:
@@ -27,17 +31,13 @@ class Block:
     def __len__(self) -> int:
         return len(self.lengths)
 
-    def steps(self, cells_per_row: int) -> list[slice]:
-        """Runs of rows that are small enough to compare with `cells_per_row` vectors at once."""
-        size = max(1, _STEP_CELLS // max(cells_per_row, self.width))
-        return [slice(start, min(start + size, len(self))) for start in range(0, len(self), size)]
-
-    def dense(self, step: slice | None = None, dtype: type = np.float64, scale: float = 1.0) -> np.ndarray:
-        """Some or all rows as a matrix."""
+    def dense(self, step: slice | None = None, dtype: type = np.float64, unit: bool = False) -> np.ndarray:
+        """Some or all rows as a matrix; with `unit`, each scaled to length 1."""
         step = step or slice(0, len(self))
         stored = slice(self.starts[step.start], self.starts[step.stop])
+        rows, values = self.rows[stored], self.values[stored]
         matrix = np.zeros((step.stop - step.start, self.width), dtype)
-        matrix[self.rows[stored] - step.start, self.columns[stored]] = self.values[stored] * scale
+        matrix[rows - step.start, self.columns[stored]] = values / _or_one(self.norms)[rows] if unit else values
         return matrix
 
     def dot(self, mine: np.ndarray, matrix: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -56,66 +56,139 @@ class Block:
         return scores
 
 
+def running_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce rows of (key, weight, vector), sorted by key, to each key's total weight and weighted mean vector."""
+    unfinished = None
+    for batch in filter(len, batches):
+        means = _means(batch if unfinished is None else pa.concat_batches([unfinished, batch.cast(unfinished.schema)]))
+        unfinished = means[-1:]
+        yield means[:-1]
+    if unfinished is not None:
+        yield unfinished
+
+
+def _means(batch: pa.RecordBatch) -> pa.RecordBatch:
+    block, weights = Block(batch.column(2)), batch.column(1).to_numpy()
+    keys, owner = np.unique(batch.column(0).to_numpy(), return_inverse=True)
+    totals = np.bincount(owner, weights)
+    slots, slot = np.unique(owner[block.rows] * block.width + block.columns, return_inverse=True)
+    rows, columns = np.divmod(slots, block.width)
+    values = np.bincount(slot, block.values * weights[block.rows], len(slots)) / totals[rows]
+    rows, columns, values = (part[values != 0] for part in (rows, columns, values))
+    offsets = np.searchsorted(rows, np.arange(len(keys) + 1)).astype(np.int32)
+    parts = {
+        "size": np.full(len(keys), block.width, np.int32),
+        "indices": pa.ListArray.from_arrays(offsets, columns.astype(np.int32)),
+        "values": pa.ListArray.from_arrays(offsets, values),
+    }
+    vectors = pa.StructArray.from_arrays(list(parts.values()), list(parts))
+    return pa.record_batch([keys, totals, vectors], names=batch.schema.names)
+
+
 def nearest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
     """For each vector, the numbers of the `count` centres with the largest dot product, best first."""
     block = Block(vectors)
     count = min(count, len(centres))
     nearest = np.empty((len(block), count), np.int32)
-    for step in block.steps(len(centres)):
-        directions = block.dense(step) / _or_one(block.norms[step, None])
-        costs = -(directions.astype(np.float32) @ centres.T)
+    for step in _steps(len(block), max(len(centres), block.width)):
+        costs = -(block.dense(step, np.float32, unit=True) @ centres.T)
         chosen = np.argpartition(costs, count - 1, axis=1)[:, :count]
         nearest[step] = np.take_along_axis(chosen, np.argsort(np.take_along_axis(costs, chosen, 1), axis=1), 1)
     return pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * count, nearest.ravel())
 
 
-def best_in_tile(queries: pa.Table, others: pa.Table, k: int, positive_only: bool, decimals: int) -> pa.Table:
-    """Each query's `k` best items by rounded score, then lower item id.
+class Tile:
+    """One block of queries (`query_id`, `vector`, `cells`) and one block of items (`item_id`, `vector`, `cell`).
 
-    `others` holds the tile's items and, without a vector, the (`query_id`, `item_id`) pairs that must not match.
-    A single-precision product finds every item that could be among the best; only those are scored exactly.
+    `others` holds the items and, without a vector, the (`query_id`, `item_id`) pairs that must not match. A fast
+    single-precision product shortlists every item that could be among a query's best; only those are scored exactly.
     """
-    items = others.filter(pc.is_null(others["query_id"])).sort_by("item_id")
-    barred = others.filter(pc.is_valid(others["query_id"]))
-    barred_rows = pc.index_in(barred["query_id"], queries["query_id"]).to_numpy()
-    barred_columns = pc.index_in(barred["item_id"], items["item_id"]).to_numpy()
-
-    left, right = Block(queries["vector"]), Block(items["vector"])
-    longest = _or_one(right.norms.max())
-    screen = right.dense(dtype=np.float32, scale=1 / longest)
-    # Screened scores lie in [-1, 1]. Without negative entries nothing cancels, so a screened 0 is a true 0.
-    unsigned = left.values.min(initial=0) >= 0 and right.values.min(initial=0) >= 0
-    lowest = np.finfo(np.float32).tiny if positive_only and unsigned else -2.0
-    screening_error = (right.width + 4) * np.finfo(np.float32).eps
-
-    found = []
-    for step in left.steps(len(right)):
-        exact, norms = left.dense(step), _or_one(left.norms[step])
-        screened = (exact / norms[:, None]).astype(np.float32) @ screen.T
-        here = (barred_rows >= step.start) & (barred_rows < step.stop)
-        screened[barred_rows[here] - step.start, barred_columns[here]] = -np.inf
-
-        kth = np.partition(screened, -k, axis=1)[:, -k] if len(right) > k else -np.inf
-        bar = np.maximum(kth - screening_error - 10.0**-decimals / (norms * longest), lowest)
-        rows, columns = np.nonzero(screened >= bar.astype(np.float32)[:, None])
-
-        scores = right.dot(columns, exact, rows)
-        levels = np.trunc(scores * 10**decimals + np.copysign(0.5, scores))
-        order = np.lexsort((columns, -levels, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        best = best[levels[best] > 0] if positive_only else best
-        found.append((rows[best] + step.start, columns[best], scores[best], levels[best]))
-
-    rows, columns, scores, levels = map(np.concatenate, zip(*found))
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(rows),
-            "item_id": items["item_id"].take(columns),
-            "cell": items["cell"].take(columns),
-            "score": scores,
-            "rounded": levels / 10**decimals,
-        }
-    )
+
+    def __init__(self, queries: pa.Table, others: pa.Table, k: int, positive_only: bool, decimals: int):
+        self.queries = queries
+        self.items = others.filter(pc.is_null(others["query_id"])).sort_by("cell")
+        self.barred = others.filter(pc.is_valid(others["query_id"]))
+        self.left, self.right = Block(queries["vector"]), Block(self.items["vector"])
+        self.k, self.positive_only, self.levels_per_unit = k, positive_only, 10**decimals
+
+    def best(self) -> pa.Table:
+        """Each query's `k` best items in the cells it visits, by rounded score and then lower item id."""
+        left, right, k = self.left, self.right, self.k
+        # Screened scores lie in [-1, 1]. Without negative entries nothing cancels, so a screened 0 is a true 0.
+        unsigned = left.values.min(initial=0) >= 0 and right.values.min(initial=0) >= 0
+        lowest = np.finfo(np.float32).tiny if self.positive_only and unsigned else -2.0
+        one_level = 1 / (self.levels_per_unit * _or_one(left.norms) * _or_one(right.norms.max()))
+        doubt = (right.width + 8) * np.finfo(np.float32).eps + one_level
+
+        leaders = np.full((len(left), k), -np.inf, np.float32)
+        bar = np.full(len(left), lowest, np.float32)
+        shortlist, length = [], 0
+        for rows, first_column, screened in self._screen():
+            leaders[rows] = np.partition(np.hstack([leaders[rows], screened]), -k, axis=1)[:, -k:]
+            bar[rows] = np.maximum(leaders[rows, 0] - doubt[rows], lowest)
+            passed = np.nonzero(screened >= bar[rows, None])
+            shortlist.append((rows[passed[0]], first_column + passed[1], screened[passed]))
+            length += len(passed[0])
+            if length > LONGEST_SHORTLIST:
+                shortlist, length = [self._decide(shortlist, bar)[:3]], 0
+
+        rows, columns, _, scores, levels = self._decide(shortlist, bar)
+        chosen = self.items.select(["item_id", "cell"]).take(columns)
+        return pa.table(
+            [self.queries["query_id"].take(rows), *chosen.columns, scores, levels / self.levels_per_unit],
+            names=["query_id", "item_id", "cell", "score", "rounded"],
+        )
+
+    def _screen(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """For a few of a cell's visitors at a time: their rows, the cell's first column, and their rough scores."""
+        queries = self.left.dense(dtype=np.float32, unit=True)
+        items = self.right.dense(dtype=np.float32, unit=True)
+        items *= (self.right.norms / _or_one(self.right.norms.max())).astype(np.float32)[:, None]
+        item_cells = self.items["cell"].to_numpy().astype(np.int64)
+
+        # A visit of a row to a cell is numbered cell * count + row, so sorting groups the visits by cell.
+        count = len(queries)
+        visited = pc.list_flatten(self.queries["cells"]).to_numpy().astype(np.int64)
+        visits = np.sort(visited * count + pc.list_parent_indices(self.queries["cells"]).to_numpy())
+        barred_rows = pc.index_in(self.barred["query_id"], self.queries["query_id"]).to_numpy()
+        barred_columns = pc.index_in(self.barred["item_id"], self.items["item_id"]).to_numpy()
+        barred_visits = item_cells[barred_columns] * count + barred_rows
+        barred_columns, barred_visits = barred_columns[np.argsort(barred_visits)], np.sort(barred_visits)
+
+        for cell, first, size in zip(*np.unique(item_cells, return_index=True, return_counts=True)):
+            to_cell = visits[_between(visits, cell * count, (cell + 1) * count)]
+            for step in _steps(len(to_cell), max(size, self.left.width)):
+                some = to_cell[step]
+                screened = queries[some % count] @ items[first : first + size].T
+                barred = _between(barred_visits, some[0], some[-1] + 1)
+                screened[np.searchsorted(some, barred_visits[barred]), barred_columns[barred] - first] = -np.inf
+                yield some % count, first, screened
+
+    def _decide(self, shortlist: list[tuple[np.ndarray, ...]], bar: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Score the shortlist exactly and keep each row's best: rows, columns, screened, exact and rounded scores."""
+        rows, columns, screened = map(np.concatenate, zip(*shortlist))
+        (still_in,) = np.nonzero(screened >= bar[rows])
+        still_in = still_in[np.argsort(rows[still_in])]
+        rows, columns, screened = rows[still_in], columns[still_in], screened[still_in]
+
+        scores = np.empty(len(rows))
+        for step in _steps(len(self.left), self.left.width):
+            pairs = _between(rows, step.start, step.stop)
+            scores[pairs] = self.right.dot(columns[pairs], self.left.dense(step), rows[pairs] - step.start)
+        levels = np.trunc(scores * self.levels_per_unit + np.copysign(0.5, scores))
+        order = np.lexsort((self.items["item_id"].to_numpy()[columns], -levels, rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
+        best = best[levels[best] > 0] if self.positive_only else best
+        return tuple(part[best] for part in (rows, columns, screened, scores, levels))
+
+
+def _steps(rows: int, cells_per_row: int) -> list[slice]:
+    size = min(_STEP_ROWS, max(1, _STEP_CELLS // cells_per_row))
+    return [slice(start, min(start + size, rows)) for start in range(0, rows, size)]
+
+
+def _between(ascending: np.ndarray, low: int, beyond: int) -> slice:
+    return slice(*np.searchsorted(ascending, [low, beyond]))
 
 
 def _or_one(divisor: np.ndarray) -> np.ndarray:

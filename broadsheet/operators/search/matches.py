@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.vectors import fingerprint
 from broadsheet.operators.ordering import top_per_group
+from broadsheet.operators.running import running_totals
 from broadsheet.operators.search.approximate import approximate_scores
 from broadsheet.operators.search.exact import exact_scores
 from broadsheet.operators.search.tiles import Wanted, best_first
 from broadsheet.operators.skew import lookup
+from broadsheet.session import side_by_side
 from broadsheet.sources.scratch import materialize
 
 # Copies of an item kept beyond the first k, to stand in for those that a query excludes.
@@ -44,41 +46,52 @@ def top_matches(
     wanted = Wanted(k, positive_only, excluded)
     queries = queries.select("query_id", "vector")
     items = items.select("item_id", "vector", fingerprint("vector").alias("original"))
-    search = _sharing_answers if excluded is None else _with_exclusions
+    search = _sharing_answers if excluded is None else _search
     return search(queries, items, wanted, quality).select("query_id", "item_id", "score", "rank")
 
 
 def _sharing_answers(queries: DataFrame, items: DataFrame, wanted: Wanted, quality: float | None) -> DataFrame:
     askers = queries.withColumn("original", fingerprint("vector"))
     distinct = askers.select(F.col("original").alias("query_id"), "vector").dropDuplicates(["query_id"])
-    scored = _scores(materialize(distinct, "queries"), _first_copies(items, wanted.k), wanted, quality)
-    answers = best_first(scored, wanted.k).withColumnRenamed("query_id", "original")
+    answers = _search(distinct, items, wanted, quality).withColumnRenamed("query_id", "original")
     return lookup(askers.drop("vector"), answers, "original")
 
 
-def _with_exclusions(queries: DataFrame, items: DataFrame, wanted: Wanted, quality: float | None) -> DataFrame:
-    queries = materialize(queries, "queries")
-    kept = _first_copies(items, wanted.k + SPARE_COPIES)
-    scored = _scores(queries, kept, wanted, quality)
+def _search(queries: DataFrame, items: DataFrame, wanted: Wanted, quality: float | None) -> DataFrame:
+    preparations = [lambda: materialize(queries, "queries"), lambda: _eligible_copies(items, wanted)]
+    asking, eligible = side_by_side(items.sparkSession, preparations)
+    if quality is None or eligible.isEmpty():
+        return best_first(exact_scores(asking, eligible, wanted), wanted.k)
+    return best_first(approximate_scores(asking, eligible, wanted, quality), wanted.k)
 
-    # The rare query that has used up the spares of some item, a crawler say, also searches the copies set aside.
-    crowded = kept.where(F.col("rank") == wanted.k + SPARE_COPIES).select("original")
-    if not crowded.isEmpty():
-        spares = kept.join(crowded, "original", "left_semi").select("item_id", "original")
-        used = lookup(wanted.excluded, spares, "item_id").groupBy("query_id", "original").count()
-        short = used.where(F.col("count") > SPARE_COPIES).select("query_id")
-        if not short.isEmpty():
-            surplus = materialize(items.join(kept, "item_id", "left_anti"), "surplus")
-            searching = materialize(queries.join(short, "query_id", "left_semi"), "queries")
-            scored = scored.unionByName(_scores(searching, surplus, wanted, quality))
-    return best_first(scored, wanted.k)
 
+def _eligible_copies(items: DataFrame, wanted: Wanted) -> DataFrame:
+    """The items without the copies that no query can choose, because it may have k others with lower ids."""
+    limit = wanted.k if wanted.excluded is None else wanted.k + SPARE_COPIES
+    kept = materialize(top_per_group(items, ["original"], ["item_id"], limit), "items")
+    crowded = kept.where(F.col("rank") == limit).select("original")
+    if wanted.excluded is None or crowded.isEmpty():
+        return kept
+    spares = kept.join(crowded, "original", "left_semi").select("item_id", "original")
+    used = lookup(wanted.excluded, spares, "item_id").groupBy("query_id", "original").count()
+    run_short = used.where(F.col("count") > SPARE_COPIES).drop("count")
+    if run_short.isEmpty():
+        return kept
+    further = _first_allowed_copies(items, materialize(run_short, "short"), wanted).where(F.col("place") > limit)
+    return materialize(kept.drop("rank").unionByName(items.join(further, "item_id", "left_semi")), "items")
 
-def _first_copies(items: DataFrame, copies: int) -> DataFrame:
-    return materialize(top_per_group(items, ["original"], ["item_id"], copies), "items")
 
+def _first_allowed_copies(items: DataFrame, run_short: DataFrame, wanted: Wanted) -> DataFrame:
+    """For the rare query, a crawler say, that has used up an item's spares: the first k copies it does not exclude.
 
-def _scores(queries: DataFrame, items: DataFrame, wanted: Wanted, quality: float | None) -> DataFrame:
-    if quality is None or items.isEmpty():
-        return exact_scores(queries, items, wanted)
-    return approximate_scores(queries, items, wanted, quality)
+    Each of them, unless it is among the very first k, lies at most k places behind an excluded one.
+    """
+    group = ["query_id", "original"]
+    copies = lookup(items.drop("vector"), run_short.select("original").distinct(), "original", "left_semi")
+    ones = materialize(copies.withColumn("place", F.lit(1)), "copies")
+    places = materialize(running_totals(ones, ["original"], ["item_id"], ["place"]), "places")
+    theirs = lookup(wanted.excluded, run_short.select("query_id").distinct(), "query_id", "left_semi")
+    taken = materialize(lookup(theirs, places, "item_id", like=wanted.excluded).select(*group, "place"), "taken")
+    behind = taken.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + wanted.k)))
+    allowed = top_per_group(behind.subtract(taken), group, ["place"], wanted.k)
+    return places.join(allowed.select("original", "place").distinct(), ["original", "place"], "left_semi")

@@ -1,19 +1,22 @@
 """Score queries against the items of the cells they visit, in tiles of bounded size.
 
-Both sides of a cell are hashed into blocks, and a tile is one block of each. However many vectors fall into a cell,
-no task holds more than two blocks, and no pair leaves a task unless it is among its query's best `k` there.
+Small cells are packed into *shards*, so that a query travels once to a shard rather than once to each cell. Both sides
+of a shard are hashed into blocks, and a tile is one block of each. However many vectors fall into a cell, no task
+holds more than two blocks, and no pair leaves a task unless it is among its query's best `k` there.
 """
 
+import json
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators.ordering import top_per_group
-from broadsheet.operators.search.kernels import best_in_tile
+from broadsheet.operators.search.kernels import Tile
 from broadsheet.operators.skew import lookup
-from broadsheet.sources.tables import literal_table
+from broadsheet.sources.tables import literal_table, narrowed
 
 # Scores are compared at this precision, so that a ranking never hinges on floating-point noise.
 SCORE_DECIMALS = 6
@@ -40,15 +43,25 @@ def best_first(scored: DataFrame, k: int, within: tuple[str, ...] = ("query_id",
     return top_per_group(scored, within, [F.desc("rounded"), "item_id"], k)
 
 
-def score_tiles(queries: DataFrame, items: DataFrame, wanted: Wanted) -> DataFrame:
+@dataclass
+class _Shard:
+    block_rows: int
+    cells: list[int] = field(default_factory=list)
+    items: int = 0
+    queries: int = 0
+
+
+def score_tiles(queries: DataFrame, items: DataFrame, wanted: Wanted, per_cell: bool = False) -> DataFrame:
     """The best matches per query and tile: `query_id`, `item_id`, `cell`, `score`, `rounded`.
 
     `queries` has `query_id`, `vector` and the array `cells` to visit; `items` has `item_id`, `vector` and `cell`.
-    Both are read more than once. Callers keep the number of cells bounded, as one row per cell is broadcast.
+    Both are read more than once. Callers keep the range of cell numbers bounded, as the layout is broadcast.
+    With `per_cell`, no two cells share a tile.
     """
-    visits = queries.select("query_id", "vector", F.explode("cells").alias("cell"))
-    layout, tasks = _lay_out(visits, items)
-    layout = F.broadcast(layout)
+    visits = queries.select("query_id", "vector", F.posexplode("cells").alias("turn", "cell"))
+    shards = _pack(visits, items, per_cell)
+    layout, tasks = _lay_out(items.sparkSession, shards)
+    shard_of = _shard_finder(shards)
 
     def block_of(side: str) -> Column:
         return F.pmod(F.xxhash64(f"{side}_id"), F.col(f"{side}_blocks"))
@@ -56,53 +69,82 @@ def score_tiles(queries: DataFrame, items: DataFrame, wanted: Wanted) -> DataFra
     def every_block(side: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1))
 
-    def placed(rows: DataFrame, query_block: Column, item_block: Column) -> DataFrame:
-        blocks = rows.join(layout, "cell").withColumn("query_block", query_block).withColumn("item_block", item_block)
+    def placed(rows: DataFrame, shard: Column, query_block: Column, item_block: Column) -> DataFrame:
+        laid_out = rows.withColumn("shard", shard).join(F.broadcast(layout), "shard")
+        blocks = laid_out.withColumn("query_block", query_block).withColumn("item_block", item_block)
         tile = F.col("first_tile") + F.col("query_block") * F.col("item_blocks") + F.col("item_block")
         return blocks.select(*rows.columns, tile.alias("tile"), (tile % tasks).cast("int").alias("task"))
 
-    left = placed(visits, block_of("query"), every_block("item"))
-    right = placed(items.select("item_id", "vector", "cell"), every_block("query"), block_of("item"))
+    own_shard = shard_of(F.col("cell"))
+    if per_cell:
+        travellers, stops = visits.withColumn("cells", F.array("cell")), own_shard
+    else:
+        travellers, stops = queries, F.explode(F.array_distinct(F.transform("cells", shard_of)))
+    left = placed(travellers, stops, block_of("query"), every_block("item"))
+    right = placed(items.select("item_id", "vector", "cell"), own_shard, every_block("query"), block_of("item"))
     right = right.withColumn("query_id", F.lit(None).cast(queries.schema["query_id"].dataType))
     if wanted.excluded is not None:
-        barred = lookup(wanted.excluded, items.select("item_id", "cell"), "item_id")
-        barred = lookup(barred, queries.select("query_id", "cells"), "query_id", like=wanted.excluded)
-        barred = barred.where(F.array_contains("cells", F.col("cell"))).drop("cells")
-        right = right.unionByName(placed(barred, block_of("query"), block_of("item")), allowMissingColumns=True)
-
-    def by_tile(rows: DataFrame):
-        fresh = rows.select(*(F.col(name).alias(name) for name in rows.columns))
-        return fresh.repartitionById(tasks, "task").groupBy("task", "tile")
-
-    k, positive_only = wanted.k, wanted.positive_only
-    query_type, item_type = queries.schema["query_id"].dataType, items.schema["item_id"].dataType
-    schema = f"query_id {query_type.simpleString()}, item_id {item_type.simpleString()}, cell int, score double, rounded double"
-    return (
-        by_tile(left)
-        .cogroup(by_tile(right))
-        .applyInArrow(lambda block, others: best_in_tile(block, others, k, positive_only, SCORE_DECIMALS), schema)
+        barred = placed(_on_route(wanted.excluded, queries, items), own_shard, block_of("query"), block_of("item"))
+        right = right.unionByName(barred, allowMissingColumns=True)
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        return rows.toDF(*rows.columns).repartitionById(tasks, "task").groupBy("task", "tile")
+
+    rules = (wanted.k, wanted.positive_only, SCORE_DECIMALS)
+    ids = f"query_id {dict(queries.dtypes)['query_id']}, item_id {dict(items.dtypes)['item_id']}"
+    tiles = by_tile(left).cogroup(by_tile(right))
+    return tiles.applyInArrow(
+        lambda block, others: Tile(block, others, *rules).best(), f"{ids}, cell int, score double, rounded double"
     )
 
 
-def _lay_out(visits: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
-    """How each cell with both queries and items is cut into tiles, and how many tasks share the tiles."""
-    spark = items.sparkSession
-    sides = visits.select("cell", F.lit(None).alias("width")).union(items.select("cell", "vector.size"))
-    sizes = sides.groupBy("cell").agg(F.count_if(F.isnull("width")), F.count("width"), F.max("width")).collect()
-    busy = sorted(row for row in sizes if row[1] and row[2])
-    pairs_per_core = sum(row[1] * row[2] for row in busy) / spark.sparkContext.defaultParallelism
-
-    layout = []
-    tiles = blocks_moved = 0
-    for cell, queries, members, width in busy:
-        block_rows = max(1, min(BLOCK_ROWS, BLOCK_CELLS // max(width, 1)))
-        item_blocks = math.ceil(members / block_rows)
-        to_fill_cores = min(queries * members / pairs_per_core / item_blocks, queries / _FEWEST_QUERIES_PER_BLOCK)
-        query_blocks = math.ceil(max(queries / block_rows, to_fill_cores))
-        layout.append((cell, query_blocks, item_blocks, tiles))
+def _on_route(excluded: DataFrame, queries: DataFrame, items: DataFrame) -> DataFrame:
+    """The excluded pairs that would otherwise meet, with the `cell` where they would."""
+    relevant = narrowed(excluded, queries.select("query_id"))
+    located = lookup(relevant, items.select("item_id", "cell"), "item_id", like=excluded)
+    routed = lookup(located, queries.select("query_id", "cells"), "query_id", like=excluded)
+    return routed.where(F.array_contains("cells", F.col("cell"))).drop("cells")
+
+
+def _pack(visits: DataFrame, items: DataFrame, per_cell: bool) -> list[_Shard]:
+    """Fill shards with the cells that have both visitors and items. A large cell is a shard of its own."""
+    sides = visits.select("cell", "turn").unionByName(items.select("cell", "vector.size"), allowMissingColumns=True)
+    counts = [F.count("turn"), F.count("size"), F.max("size"), F.count_if(F.col("turn") == 0).alias("first_visits")]
+    cells = sorted(sides.groupBy("cell").agg(*counts).collect())
+    all_queries = sum(row.first_visits for row in cells)
+
+    shards: list[_Shard] = []
+    for cell, visitors, members, width, _ in cells:
+        if visitors and members:
+            if per_cell or not shards or shards[-1].items + members > shards[-1].block_rows:
+                shards.append(_Shard(block_rows=max(1, min(BLOCK_ROWS, BLOCK_CELLS // max(width, 1)))))
+            shards[-1].cells.append(cell)
+            shards[-1].items += members
+            shards[-1].queries = min(shards[-1].queries + visitors, all_queries)
+    return shards
+
+
+def _shard_finder(shards: list[_Shard]) -> Callable[[Column], Column]:
+    """An expression for the number of a cell's shard; null if it is in none."""
+    numbers = {cell: number for number, shard in enumerate(shards) for cell in shard.cells}
+    cells = range(min(numbers, default=0), max(numbers, default=0) + 1)
+    table = F.from_json(F.lit(json.dumps([numbers.get(cell) for cell in cells])), "array<int>")
+    return lambda cell: F.get(table, cell - cells.start)
+
+
+def _lay_out(spark: SparkSession, shards: list[_Shard]) -> tuple[DataFrame, int]:
+    """How each shard is cut into tiles, and how many tasks share the tiles."""
+    cores = spark.sparkContext.defaultParallelism
+    pairs_per_core = sum(shard.queries * shard.items for shard in shards) / cores
+    layout, tiles, blocks_moved = [], 0, 0.0
+    for number, shard in enumerate(shards):
+        item_blocks = math.ceil(shard.items / shard.block_rows)
+        to_fill_cores = shard.queries * min(shard.items / item_blocks / pairs_per_core, 1 / _FEWEST_QUERIES_PER_BLOCK)
+        query_blocks = max(math.ceil(shard.queries / shard.block_rows), round(to_fill_cores))
+        layout.append((number, query_blocks, item_blocks, tiles))
         tiles += query_blocks * item_blocks
-        blocks_moved += (queries * item_blocks + members * query_blocks) / block_rows
+        blocks_moved += (shard.queries * item_blocks + shard.items * query_blocks) / shard.block_rows
 
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(blocks_moved))
-    schema = "cell int, query_blocks long, item_blocks long, first_tile long"
-    return literal_table(spark, schema, layout), max(1, min(tasks, tiles, _MOST_TASKS))
+    tasks = min(max(cores, math.ceil(blocks_moved)), tiles, _MOST_TASKS)
+    schema = "shard int, query_blocks long, item_blocks long, first_tile long"
+    return literal_table(spark, schema, layout), max(1, tasks)

@@ -6,52 +6,67 @@ often an aggregate, so hot keys are salted explicitly.
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.sources.tables import literal_table
+from broadsheet.sources.tables import estimated_bytes, fits_broadcast, literal_table
 
-_SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say little about a key, and stand for too few rows to slow a task down.
-_FEWEST_SAMPLED_ROWS = 100
+FEWEST_SAMPLED_ROWS = 100
 
+# Spark gives one task up to this much input, so anything smaller per core may leave cores idle.
+_BYTES_PER_TASK = 128 * 2**20
 
-class HotKeys:
-    """The keys of `rows` that would fill over half a shuffle partition, each with the number of parts it needs.
 
-    With P shuffle partitions at most 2P keys can be that large, which bounds what is collected and broadcast.
-    The sample decides only how rows are spread, never which rows come out.
-    """
+class HotKeys:
+    """The keys of `rows` that would fill over half a shuffle partition, measured when a join first needs them."""
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str]):
-        self.on = [on] if isinstance(on, str) else list(on)
-        spark = rows.sparkSession
-        shares = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        sampled = rows.select(*self.on).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*self.on).alias("key"))
-        counts = sampled.rollup("key").count().where(F.col("count") >= _FEWEST_SAMPLED_ROWS)
-        largest = dict(counts.orderBy(F.desc("count"), "key").limit(shares + 1).collect())
+        self._on = [on] if isinstance(on, str) else list(on)
+        self._rows = rows
+
+    @cached_property
+    def parts(self) -> dict[int, int]:
+        """The number of parts that each hot key needs, by the key's hash.
+
+        With P shuffle partitions at most 2P keys can be hot, which bounds what is collected and broadcast. The
+        sample decides only how rows are spread, never which rows come out.
+        """
+        shares = 2 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sampled = self._rows.select(*self._on).sample(SAMPLE_FRACTION, seed=0)
+        counts = sampled.select(F.xxhash64(*self._on).alias("key")).rollup("key").count()
+        frequent = counts.where(F.col("count") >= FEWEST_SAMPLED_ROWS)
+        largest = dict(frequent.orderBy(F.desc("count"), "key").limit(shares + 1).collect())
         total = largest.pop(None, 0)
-        self.parts = {key: math.ceil(n * shares / total) for key, n in largest.items() if n * shares > total}
+        return {key: math.ceil(n * shares / total) for key, n in largest.items() if n * shares > total}
+
+    def includes_row(self) -> Column:
+        """Whether a row's key is one of the hot ones."""
+        return F.xxhash64(*self._on).isin(list(self.parts))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """`rows.join(table, on, how)`, with the rows of each hot key spread over its parts."""
+        """`rows.join(table, on, how)`: broadcast if the table is small enough, else with hot keys spread out."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the unmatched rows of hot keys")
+        if fits_broadcast(table):
+            return rows.join(F.broadcast(table), self._on, how)
         if not self.parts:
-            return rows.join(table, self.on, how)
+            return rows.join(table, self._on, how)
         hot = literal_table(rows.sparkSession, "_key long, _parts int", self.parts.items())
-        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in self.on))
+        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in self._on))
         parts = F.coalesce("_parts", F.lit(1))
 
-        def salted(side: DataFrame, salt) -> DataFrame:
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
             marked = side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
             return marked.select(*side.columns, salt.alias("_salt"))
 
         # The salt depends on the row alone, so a task that is run again sends every row to the same place.
         spread = salted(rows, F.pmod(F.hash(*rows.columns), parts))
         repeated = salted(table, F.explode(F.sequence(F.lit(0), parts - 1)))
-        return spread.join(repeated, [*self.on, "_salt"], how).drop("_salt")
+        return spread.join(repeated, [*self._on, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -59,14 +74,14 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows per key.
 
-    Hot keys are measured at once. If `rows` is costly to compute, name a cheaper table with the same keys as `like`.
+    Finding hot keys reads `rows` once more. If that is costly, name a cheaper table with the same keys as `like`.
     """
     return HotKeys(rows if like is None else like, on).join(rows, table, how)
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows that come from only a few files before heavy work on each row. Larger inputs stay where they are."""
+def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows from a few small files before heavy work on each row. Larger inputs stay where they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= cores:
+    if rows.isStreaming or estimated_bytes(rows) > cores * _BYTES_PER_TASK or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores, *key)

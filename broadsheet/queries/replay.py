@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators import daily, replay
 from broadsheet.operators.counts import starting_counters
-from broadsheet.operators.feedback import accepted_calls, distinct_calls, well_formed
+from broadsheet.operators.feedback import distinct_calls, well_formed
 from broadsheet.plans.feedback import backfill_daily_stats
 from broadsheet.queries.shared_sql import ACCEPTED, AFTER_CALL
 from broadsheet.sources.scratch import scratch_folder
@@ -14,7 +14,7 @@ from broadsheet.sources.tables import SiteTables
 def click_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click total that the site answers after each click."""
     site = SiteTables(spark, data_dir)
-    return replay.click_responses(accepted_calls(site.feedback, site.news), site.news)
+    return replay.click_responses(site.feedback, site.news)
 
 
 CLICK_RESPONSES_SQL = f"""WITH {AFTER_CALL}
@@ -24,7 +24,7 @@ SELECT event_id, news_id, click_count FROM after_call WHERE action = 'click'"""
 def reaction_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The like and hate counts that the site answers after each like or hate."""
     site = SiteTables(spark, data_dir)
-    return replay.reaction_responses(accepted_calls(site.feedback, site.news), site.news, site.user_clicks)
+    return replay.reaction_responses(site.feedback, site.news, site.user_clicks)
 
 
 REACTION_RESPONSES_SQL = f"""WITH {AFTER_CALL}
@@ -34,8 +34,7 @@ SELECT event_id, news_id, like_count, hate_count FROM after_call WHERE action <>
 def news_detail_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and viewer flags that each article request saw at its own moment."""
     site = SiteTables(spark, data_dir)
-    calls = accepted_calls(site.feedback, site.news)
-    return replay.news_detail_as_of(site.detail_requests, calls, site.news, site.user_clicks)
+    return replay.news_detail_as_of(site.detail_requests, site.feedback, site.news, site.user_clicks)
 
 
 NEWS_DETAIL_AS_OF_SQL = f"""WITH {AFTER_CALL},
@@ -56,7 +55,7 @@ FROM (SELECT DISTINCT * FROM detail_requests) r
 def reaction_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a user's state for an article, with the period in which the new state held."""
     site = SiteTables(spark, data_dir)
-    return replay.reaction_state_history(accepted_calls(site.feedback, site.news), site.user_clicks)
+    return replay.reaction_state_history(site.feedback, site.news, site.user_clicks)
 
 
 REACTION_STATE_HISTORY_SQL = f"""WITH {ACCEPTED},

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from broadsheet.sources.locations import Location
 from broadsheet.sources.scratch import scratch_scope
+from broadsheet.sources.tables import narrowed
 
 # This many folders of one generation are merged into one of the next. A table that is changed n times thus has
 # O(log n) folders, and each of its rows is rewritten O(log n) times.
@@ -59,10 +60,11 @@ class Snapshot:
         """The folders that hold a table. Any other folder under `<target>/<name>` is safe to expire."""
         return [f"{self._location.path}/{folder}" for folder in self._tables[name].folders]
 
-    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """The rows of a table; with `only`, just those that match one of its rows."""
-        table = self._tables[name]
-        return self._merge(table, table.folders, only)
+    def read(self, name: str, needed: DataFrame | None = None) -> DataFrame:
+        """The rows of a table. Rows whose key is not among the `needed` ones may be left out."""
+        if name not in self:
+            raise LookupError(f"no table {name} has been published under {self._location.path}")
+        return self._merge(self._tables[name], self._tables[name].folders, needed)
 
     def replace(
         self,
@@ -124,12 +126,12 @@ class Snapshot:
         reader = self.spark.read.format(table.file_format).schema(schema)
         return reader.load(f"{self._location.path}/{folder}").select(*schema.names)
 
-    def _merge(self, table: _Table, folders: list[str], only: DataFrame | None = None) -> DataFrame:
+    def _merge(self, table: _Table, folders: list[str], needed: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         scans = [self._scan(table, folder, schema).withColumn("_age", F.lit(age)) for age, folder in enumerate(folders)]
         rows = reduce(DataFrame.union, scans)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+        if needed is not None:
+            rows = narrowed(rows, needed)
         if table.key and len(folders) > 1:
             newest = rows.where(F.col("_age") > 0).groupBy(*table.key).agg(F.max("_age").alias("_newest"))
             rows = rows.join(newest, table.key, "left").where(F.col("_age") == F.coalesce("_newest", F.lit(0)))

@@ -12,6 +12,7 @@ from broadsheet.plans.ingest import load_entries
 from broadsheet.plans.site import start_news
 from broadsheet.schemas import PAIR
 from broadsheet.sources.snapshots import Snapshot, next_snapshot
+from broadsheet.sources.tables import narrowed
 from broadsheet.streaming.runner import no_rows, publish_batches
 
 
@@ -56,10 +57,8 @@ def stream_news_detail(
     """Append one answer per article request to `detail_answers`. Counts are taken once, when the stream starts."""
 
     def answer(output: Snapshot, batch: DataFrame) -> None:
-        # Narrowing the stored tables to the batch first keeps them out of the shuffles.
-        articles = output.read("article_cards", only=batch.select("news_id").distinct())
-        own = reactions.join(batch.select(*PAIR).distinct(), PAIR, "left_semi")
-        output.append("detail_answers", news_detail(batch, articles, own))
+        articles = output.read("article_cards", needed=batch.select("news_id"))
+        output.append("detail_answers", news_detail(batch, articles, narrowed(reactions, batch.select(*PAIR))))
 
     with next_snapshot(news.sparkSession, target) as output:
         output.replace("article_cards", article_cards(news, reactions))

@@ -2,7 +2,9 @@
 
 import math
 import os
+from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from broadsheet.schemas import SCHEMAS
 from broadsheet.sources.tables import literal_table
+from tests import brute_force
 
 
 def sample_tables(scale: str) -> str:
@@ -43,8 +46,9 @@ def write_site(folder: Path, tables: dict) -> str:
     return str(folder)
 
 
-def stored_rows(data_dir: str, name: str) -> list[tuple]:
-    return _tuples(pq.read_table(f"{data_dir}/{name}.parquet", columns=SCHEMAS[name].names))
+def read_site(data_dir: str) -> dict[str, list[tuple]]:
+    """A folder of site tables as plain rows."""
+    return {name: _tuples(pq.read_table(f"{data_dir}/{name}.parquet", columns=SCHEMAS[name].names)) for name in SCHEMAS}
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -68,6 +72,36 @@ def assert_rows(result: DataFrame, expected, tolerance: float = 1e-9) -> None:
     assert len(found) == len(wanted)
 
 
+def assert_approximates(result: DataFrame, exact: list[tuple], queries: dict, items: dict, share: float) -> None:
+    """Ranked lists of (query, item, score, rank) hold true scores that add up to `share` of the exact ones."""
+    found = rows_of(result)
+    for query_id, rows in groupby(found, key=lambda row: row[0]):
+        ranked = sorted(rows, key=lambda row: (-round(row[2], 6), row[1]))
+        assert [row[3] for row in ranked] == list(range(1, len({row[1] for row in ranked[:10]}) + 1))
+        assert all(_close(score, float(queries[query_id] @ items[item_id]), 1e-9) for _, item_id, score, _ in ranked)
+    assert sum(max(row[2], 0) for row in found) >= share * sum(max(row[2], 0) for row in exact)
+
+
+def assert_feeds(result: DataFrame, user_ids, texts: dict, counters, reactions) -> dict:
+    """Given its collaborative members, which vary with training and are returned, all else in a feed is fixed."""
+    collaborative = defaultdict(list)
+    for user_id, _, news_id in rows_of(result.where("source = 'collaborative'"), "user_id", "position", "news_id"):
+        collaborative[user_id].append(news_id)
+    for user_id, news_ids in collaborative.items():
+        seen = {news_id for reader, news_id, _ in reactions if reader == user_id}
+        assert seen and len(news_ids) <= 10 and set(news_ids) <= texts.keys() - seen
+    assert_rows(result, brute_force.feeds(user_ids, texts, counters, reactions, collaborative))
+    return collaborative
+
+
+def texts_of(tables: dict) -> dict:
+    return {news_id: content for news_id, _, content, _, _ in tables["news"]}
+
+
+def user_ids_of(tables: dict) -> list[int]:
+    return [user_id for user_id, _ in tables["users"]]
+
+
 def sql_result(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
