@@ -22,6 +22,9 @@ MOST_RATINGS_PER_BLOCK = 4_000_000
 FACTOR_COLUMNS = ["id", "ratings", "features"]
 SIDES = {"user": "user_id", "news": "news_id"}
 
+# Factors go to the shared checkpoint folder this often, which bounds the work that a lost executor undoes.
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -83,7 +86,7 @@ class RatingMatrix:
             numbers = self._ids.where(F.col("side") == side).select(F.col("id").alias(name), "number", "shards")
             number = F.col("number") + F.pmod(F.xxhash64(*PAIR), F.col("shards"))
             numbered = lookup(numbered, numbers, name, like=ratings).withColumn(side, number).drop("number", "shards")
-        self._numbered = numbered.select(*SIDES, "rating")
+        self._numbered = materialize(numbered.select(*SIDES, "rating"), "matrix")
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Train a model. Each user vector is the best one for the final article vectors, and a seed repeats its fit."""
@@ -101,6 +104,7 @@ class RatingMatrix:
             seed=settings.seed,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
+            checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
         ).fit(self._numbered)
         vectors = fitted.userFactors.union(fitted.itemFactors).toDF("number", "features")
         factors = materialize(self._ids.join(vectors, "number").select("side", *FACTOR_COLUMNS), "factors")
@@ -141,9 +145,9 @@ def train_until_converged(
     """Iterate until the loss falls by less than `tolerance` of itself, for at most `settings.iterations`."""
     ratings = materialize(use_all_cores(ratings, "user_id"), "ratings")
     iteration = _Iteration(ratings, settings)
-    draws = [F.xxhash64("user_id", F.lit(settings.seed), F.lit(index)) / 2.0**63 for index in range(settings.rank)]
+    draws = [F.xxhash64("id", F.lit(settings.seed), F.lit(index)) / 2.0**63 for index in range(settings.rank)]
     start = F.array(*(draw * math.sqrt(3 / settings.rank) for draw in draws))
-    model = iteration.run(ratings.select("user_id").distinct().select(F.col("user_id").alias("id"), start.alias("features")))
+    model = iteration.run(ratings.select(F.col("user_id").alias("id")).distinct().withColumn("features", start))
 
     history: list[Progress] = []
     while True:

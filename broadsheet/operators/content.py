@@ -40,8 +40,9 @@ def content_profiles(features: DataFrame, reactions: DataFrame, users: DataFrame
     liked = lookup(likes, unit_vectors(features), "news_id", like=all_likes).withColumn("weight", F.lit(1.0))
 
     def averaged(rows: DataFrame, *salt: Column) -> DataFrame:
-        together = rows.repartition("user_id", *salt).sortWithinPartitions("user_id").select("user_id", "weight", "vector")
-        return together.mapInArrow(running_means, f"user_id long, weight double, vector {VECTOR_TYPE}")
+        in_order = rows.repartition("user_id", *salt).sortWithinPartitions("user_id")
+        schema = f"user_id long, weight double, vector {VECTOR_TYPE}"
+        return in_order.select("user_id", "weight", "vector").mapInArrow(running_means, schema)
 
     hot = HotKeys(all_likes, "user_id")
     parts = averaged(liked, F.when(hot.includes_row(), F.col("news_id"))) if hot.parts else liked

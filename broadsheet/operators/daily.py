@@ -65,13 +65,14 @@ def daily_top_popular(daily: DataFrame, counters: DataFrame, n: int = POPULAR_CO
         }
     )
     spans = stretches.withColumn("length", F.explode(lengths)).withColumn("span", F.explode(_spans_of_stretch()))
-    contenders = top_per_group(spans.select("length", "span", "news_id", "score"), ["length", "span"], most_popular_first(), n)
+    contenders = top_per_group(spans, ["length", "span"], most_popular_first(), n)
 
     days = (
         scores.select("day_number")
         .distinct()
         .withColumn("length", F.explode(lengths))
-        .select(F.date_from_unix_date("day_number").alias("day"), "length", F.floor(offset / F.col("length")).alias("span"))
+        .withColumn("span", F.floor(offset / F.col("length")))
+        .select(F.date_from_unix_date("day_number").alias("day"), "length", "span")
     )
     candidates = days.join(contenders.drop("rank"), ["length", "span"])
     return top_per_group(candidates, ["day"], most_popular_first(), n).select("day", "news_id", "score", "rank")

@@ -107,7 +107,8 @@ def paginate(feeds: DataFrame, page: int | None = None, per_page: int = PAGE_SIZ
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each feed request once: `request_id`, `user_id`, `page` as a number, and a `reject_reason` or null."""
     distinct = requests.select("request_id", "user_id", requested_page("page").alias("page")).distinct()
-    return distinct.withColumn("reject_reason", F.when(F.isnull("user_id"), "no_user").when(F.isnull("page"), "bad_page"))
+    reason = F.when(F.isnull("user_id"), "no_user").when(F.isnull("page"), "bad_page")
+    return distinct.withColumn("reject_reason", reason)
 
 
 def requested_pages(requests: DataFrame, feeds: DataFrame, per_page: int = PAGE_SIZE) -> DataFrame:
@@ -120,6 +121,5 @@ def requested_pages(requests: DataFrame, feeds: DataFrame, per_page: int = PAGE_
     whole_feed = F.coalesce("news_ids", no_articles())
     news_ids = F.when(F.isnull("reject_reason"), page_slice(whole_feed, "page", per_page))
     outcome = F.when(F.size("news_ids") > 0, "ok").when(F.col("page") == 1, "no_news").otherwise("no_more")
-    return asked.withColumn("news_ids", news_ids).select(
-        "request_id", "user_id", "page", "reject_reason", F.coalesce("reject_reason", outcome).alias("status"), "news_ids"
-    )
+    answered = asked.withColumn("news_ids", news_ids).withColumn("status", F.coalesce("reject_reason", outcome))
+    return answered.select("request_id", "user_id", "page", "reject_reason", "status", "news_ids")

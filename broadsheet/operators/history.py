@@ -82,8 +82,9 @@ def category_profiles(reactions: DataFrame, news: DataFrame) -> DataFrame:
 
 def orphan_reactions(reactions: DataFrame, users: DataFrame, news: DataFrame) -> DataFrame:
     """The reactions whose user or article is gone, with `missing_user` and `missing_news` saying which."""
-    with_user = lookup(reactions, users.select("user_id", F.lit(True).alias("has_user")), "user_id", "left")
-    with_both = lookup(with_user, news.select("news_id", F.lit(True).alias("has_news")), "news_id", "left", like=reactions)
+    accounts = users.select("user_id", F.lit(True).alias("has_user"))
+    articles = news.select("news_id", F.lit(True).alias("has_news"))
+    with_both = lookup(lookup(reactions, accounts, "user_id", "left"), articles, "news_id", "left", like=reactions)
     return with_both.select(
         *reactions.columns, F.isnull("has_user").alias("missing_user"), F.isnull("has_news").alias("missing_news")
     ).where(F.col("missing_user") | F.col("missing_news"))

@@ -60,4 +60,4 @@ def _solve(triangles: np.ndarray, counts: np.ndarray, rank: int, reg: float) ->
     penalty = reg * (counts * (vectors**2).sum(axis=1) + np.trace(gram, axis1=1, axis2=2))
     offsets = np.arange(len(counts) + 1, dtype=np.int32) * rank
     features = pa.ListArray.from_arrays(offsets, vectors.astype(np.float32).ravel())
-    return pa.StructArray.from_arrays([features, np.maximum(error, 0), penalty], ["features", "squared_error", "penalty"])
+    return pa.StructArray.from_arrays([features, error.clip(0), penalty], ["features", "squared_error", "penalty"])

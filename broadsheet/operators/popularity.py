@@ -17,7 +17,7 @@ def most_popular_first() -> list[Column]:
 
 
 def top_popular(stats: DataFrame, n: int = POPULAR_COUNT) -> DataFrame:
-    """The `n` most popular rows of any table with `news_id`, `click_count` and `like_count`, plus `score` and `rank`."""
+    """The `n` most popular rows of a table with `news_id`, `click_count` and `like_count`, plus `score` and `rank`."""
     best = stats.withColumn("score", popularity_score()).orderBy(*most_popular_first()).limit(n)
     # Only the n rows left by the limit reach the window.
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*most_popular_first())))

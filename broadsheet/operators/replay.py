@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.reactions import CLICK, HATE, LIKE, OPINIONS, PLACEHOLDER, count_change, flag
 from broadsheet.operators.counts import COUNTERS, reaction_counts, starting_counters
-from broadsheet.operators.feedback import CALL_ORDER, accepted_calls, is_click, is_opinion, on_known_articles, well_formed
+from broadsheet.operators.feedback import (
+    CALL_ORDER,
+    accepted_calls,
+    is_click,
+    is_opinion,
+    on_known_articles,
+    well_formed,
+)
 from broadsheet.operators.running import previous_value, running_totals
 from broadsheet.schemas import PAIR
 

@@ -92,5 +92,7 @@ def _probes_needed(queries: DataFrame, items: DataFrame, wanted: Wanted, centres
     # A query's very best item is often the query itself, which is easy to find. The rest must reach the quality too.
     sums = [F.sum("score"), F.sum(F.when(F.col("rank") > 1, F.col("score")).otherwise(0.0))]
     gains = sorted(best_first(reachable, wanted.k, ("query_id", "probes")).groupBy("probes").agg(*sums).collect())
-    sufficient = (probes for probes, whole, rest in gains if whole >= quality * gains[-1][1] and rest >= quality * gains[-1][2])
-    return next(sufficient, len(centres))
+    for probes, *reached in gains:
+        if all(gain >= quality * exact for gain, exact in zip(reached, gains[-1][1:])):
+            return probes
+    return len(centres)

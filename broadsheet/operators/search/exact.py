@@ -38,7 +38,8 @@ def exact_scores(queries: DataFrame, items: DataFrame, wanted: Wanted) -> DataFr
         return found
 
     best = materialize(best_first(found, wanted.k), "first-pass")
-    to_beat = best.where(F.col("rank") == wanted.k).select("query_id", (F.col("rounded") - 10.0**-SCORE_DECIMALS).alias("bar"))
+    bar = F.col("rounded") - 10.0**-SCORE_DECIMALS
+    to_beat = best.where(F.col("rank") == wanted.k).select("query_id", bar.alias("bar"))
     longest = F.lit([row.longest for row in shorter])
     within_reach = F.filter(
         F.lit([row.cell for row in shorter]),

@@ -117,7 +117,8 @@ def assemble_features(rows: DataFrame, columns: list[str], name: str = "vector")
 def history_features(history: DataFrame, features: DataFrame) -> DataFrame:
     """Add each article's `category` and its stored weights, as the array `feature_values` and as `feature_vector`."""
     values = features.select("news_id", "category", vector_values("features").alias("feature_values"))
-    vectors = assemble_features(values.withColumn("_dense", dense_vector("feature_values")), ["_dense"], "feature_vector")
+    dense = values.withColumn("dense", dense_vector("feature_values"))
+    vectors = assemble_features(dense, ["dense"], "feature_vector")
     return lookup(history, vectors, "news_id").select(*history.columns, "category", "feature_values", "feature_vector")
 
 

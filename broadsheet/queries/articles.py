@@ -52,7 +52,8 @@ FROM (SELECT DISTINCT * FROM detail_requests)
 def export_cards_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the requested cards as JSON and return the export as read back, both as text and as columns."""
     site = SiteTables(spark, data_dir)
-    export = serving.export_cards_json(site.detail_requests, site.news, site.user_clicks, scratch_folder(spark, "cards"))
+    target = scratch_folder(spark, "cards")
+    export = serving.export_cards_json(site.detail_requests, site.news, site.user_clicks, target)
     return export.read("viewer_cards").select(
         "user_id",
         "card.news_id",

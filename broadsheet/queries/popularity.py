@@ -22,7 +22,8 @@ def top_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.top_popular(stats)
 
 
-TOP_POPULAR_SQL = f"WITH {COUNTED}, {popular('counted')} SELECT news_id, click_count, like_count, score, rank FROM popular"
+TOP_POPULAR_SQL = f"""WITH {COUNTED}, {popular("counted")}
+SELECT news_id, click_count, like_count, score, rank FROM popular"""
 
 
 def top_popular_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,8 @@ SELECT user_id, news_id, score, rank FROM unseen_popular"""
 def popular_first_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's first six popular, unseen articles with fresh counts, after all logged feedback."""
     site = SiteTables(spark, data_dir)
-    stats = news_stats(site.news, site.user_clicks, site.feedback).join(site.news.select("news_id", "category"), "news_id")
-    top = materialize(popularity.top_popular(stats), "top")
+    stats = news_stats(site.news, site.user_clicks, site.feedback)
+    top = materialize(popularity.top_popular(stats).join(site.news.select("news_id", "category"), "news_id"), "top")
     lists = popularity.popular_lists(site.users, top, seen_items(site.user_clicks, well_formed(site.feedback)))
     page = paginate(merge_candidates(popular=lists), page=1)
     # The broadcast side is the popular list, which has at most 50 rows.
@@ -67,14 +68,15 @@ FROM unseen_popular p JOIN news USING (news_id) WHERE position <= 6"""
 def paginate_feed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed request once, with its status and its page of the user's popularity feed."""
     site = SiteTables(spark, data_dir)
-    feeds = merge_candidates(popular=popularity.popular_lists(audience(site.feed_requests), site.news, site.user_clicks))
-    return requested_pages(site.feed_requests, feeds).select("request_id", "user_id", "status", "news_ids")
+    lists = popularity.popular_lists(audience(site.feed_requests), site.news, site.user_clicks)
+    pages = requested_pages(site.feed_requests, merge_candidates(popular=lists))
+    return pages.select("request_id", "user_id", "status", "news_ids")
 
 
 PAGINATE_FEED_REQUESTS_SQL = f"""WITH {unseen_popular("news", "feed_requests", "user_clicks")},
 asked AS (
     SELECT DISTINCT request_id, user_id,
-        CASE WHEN regexp_full_match(coalesce(page, '1'), '[0-9]+') THEN nullif(coalesce(page, '1')::DOUBLE, 0) END AS page
+        CASE WHEN page IS NULL THEN 1 WHEN regexp_full_match(page, '[0-9]+') THEN nullif(page::DOUBLE, 0) END AS page
     FROM feed_requests),
 answered AS (
     SELECT request_id, a.user_id, page, list(news_id ORDER BY position) FILTER (news_id IS NOT NULL) AS found

@@ -1,18 +1,12 @@
 import pytest
 
-from broadsheet.operators import skew
-from broadsheet.operators.search import exact, matches, tiles
 from broadsheet.session import build_session
 from broadsheet.sources.snapshots import Snapshot
 from broadsheet.sources.tables import SiteTables
 from tests import sites
-from tests.support import write_site
+from tests.support import lowered_thresholds, write_site
 
 SMALL_SESSION = {"spark.sql.shuffle.partitions": "4", "spark.sql.artifact.isolation.enabled": "false"}
-LARGE_DATA_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-}
 
 
 @pytest.fixture(scope="session")
@@ -43,18 +37,9 @@ def target(tmp_path) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Lower every size threshold, so that a few rows take the paths that large, skewed tables take."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "FEWEST_SAMPLED_ROWS", 2)
-    monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
-    monkeypatch.setattr(exact, "FIRST_PASS_ITEMS", 12)
-    monkeypatch.setattr(matches, "SPARE_COPIES", 2)
-    for name, value in LARGE_DATA_SETTINGS.items():
-        spark.conf.set(name, value)
-    yield
-    for name in LARGE_DATA_SETTINGS:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with lowered_thresholds(spark):
+        yield
 
 
 @pytest.fixture

@@ -3,6 +3,8 @@
 import math
 import os
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import groupby
 from pathlib import Path
@@ -10,9 +12,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from broadsheet.operators import skew
+from broadsheet.operators.search import exact, matches, tiles
 from broadsheet.schemas import SCHEMAS
 from broadsheet.sources.tables import literal_table
 from tests import brute_force
@@ -23,6 +28,31 @@ def sample_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def lowered_thresholds(spark: SparkSession) -> Iterator[None]:
+    """Make a few rows take the paths that large, skewed tables take."""
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, small), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+        patch.setattr(skew, "FEWEST_SAMPLED_ROWS", 2)
+        patch.setattr(tiles, "BLOCK_ROWS", 16)
+        patch.setattr(exact, "FIRST_PASS_ITEMS", 12)
+        patch.setattr(matches, "SPARE_COPIES", 2)
+        yield
+
+
 def minute(number: float) -> datetime:
     return datetime(2024, 1, 1) + timedelta(minutes=number)
 

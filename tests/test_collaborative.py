@@ -34,7 +34,8 @@ def sample(spark) -> tuple[SiteTables, list, list]:
     tables = read_site(site.folder)
     stored = {row[:2] for row in tables["user_clicks"]}
     users, news = map(set, zip(*stored))
-    later = [row for row in brute_force.replay(tables)[0] if row[:2] not in stored and row[0] in users and row[1] in news]
+    reactions, _, _ = brute_force.replay(tables)
+    later = [row for row in reactions if row[:2] not in stored and row[0] in users and row[1] in news]
     return site, brute_force.ratings(tables["user_clicks"]), brute_force.ratings(later)
 
 

@@ -21,12 +21,11 @@ def test_worked_example(small_site):
     site = small_site
     refused = feedback.validate_feedback(site.feedback, site.news).dropna(subset="reject_reason")
     assert rows_of(refused, "event_id", "reject_reason") == [(12, "bad_action"), (13, "no_user"), (14, "unknown_news")]
-    assert_rows(
-        feedback.reaction_state(site.feedback, site.news).drop("ts"),
-        [(1, 1, "like", 2), (1, 3, "hate", 5), (2, 1, "like", 6), (2, 3, "click", 8), (2, 4, "like", 10), (3, 2, "click", 11)],
-    )
-    active = [(1, 2, 2, 0), (2, 1, 0, 0), (3, 2, 0, 1), (4, 0, 1, 0)]
-    assert_rows(counts.news_stats(site.news, site.user_clicks, site.feedback), active + [(n, 0, 0, 0) for n in range(5, 9)])
+    opinions = [(1, 1, "like", 2), (1, 3, "hate", 5), (2, 1, "like", 6), (2, 4, "like", 10)]
+    visits = [(2, 3, "click", 8), (3, 2, "click", 11)]
+    assert_rows(feedback.reaction_state(site.feedback, site.news).drop("ts"), opinions + visits)
+    stats = [(1, 2, 2, 0), (2, 1, 0, 0), (3, 2, 0, 1), (4, 0, 1, 0), *((number, 0, 0, 0) for number in range(5, 9))]
+    assert_rows(counts.news_stats(site.news, site.user_clicks, site.feedback), stats)
 
 
 def test_every_short_history_ends_as_a_call_by_call_replay_does(spark):
@@ -92,7 +91,8 @@ def test_reconciled_articles_need_no_further_repair(odd_site, target):
 def test_a_backfill_replaces_its_days_and_keeps_the_others(spark, small_site, target):
     def backfill(*clicks) -> Snapshot:
         calls = [(number, minute(1440 * day), 1, news_id, "click") for number, (day, news_id) in enumerate(clicks)]
-        return jobs.backfill_daily_stats(table(spark, "feedback", calls), small_site.news, small_site.user_clicks, target)
+        log = table(spark, "feedback", calls)
+        return jobs.backfill_daily_stats(log, small_site.news, small_site.user_clicks, target)
 
     backfill((0, 1), (1, 2))
     days = backfill((1, 3), (1, 3)).read("daily_news_stats")
@@ -107,8 +107,8 @@ def test_small_readerships_are_counted_exactly(spark, odd_site):
 
 def test_a_large_readership_is_estimated_closely_whatever_the_repeats(spark, small_site):
     def estimate(visits: int, tasks: int) -> int:
-        user_id = (F.col("id") % 100_000).alias("user_id")
-        clicks = spark.range(visits, numPartitions=tasks).select(user_id).selectExpr("*", "1L news_id", "'click' action")
+        columns = ["id % 100000 AS user_id", "1L AS news_id", "'click' AS action"]
+        clicks = spark.range(visits, numPartitions=tasks).selectExpr(*columns)
         return counts.distinct_readers(clicks, small_site.news).where("news_id = 1").first().readers
 
     assert estimate(100_000, 1) == estimate(370_000, 5) == pytest.approx(100_000, rel=0.04)

@@ -18,7 +18,17 @@ from broadsheet.schemas import SchemaError
 from broadsheet.sources.snapshots import Snapshot
 from tests import brute_force
 from tests.sites import ODD, SMALL
-from tests.support import assert_feeds, assert_rows, minute, rows_of, table, texts_of, user_ids_of, write_rows, write_site
+from tests.support import (
+    assert_feeds,
+    assert_rows,
+    minute,
+    rows_of,
+    table,
+    texts_of,
+    user_ids_of,
+    write_rows,
+    write_site,
+)
 
 STORED_COUNTERS = [(row[0], *row[3:]) for row in ODD["news"]]
 
@@ -47,7 +57,9 @@ def odd_feed(spark, odd_site):
 
 def test_an_article_keeps_its_first_place_and_source(spark):
     merged = feed.merge_candidates(
-        collaborative=lists(spark, {1: [6, 2]}), content=lists(spark, {1: [2, 5]}), popular=lists(spark, {1: [2, 4], 2: [4]})
+        collaborative=lists(spark, {1: [6, 2]}),
+        content=lists(spark, {1: [2, 5]}),
+        popular=lists(spark, {1: [2, 4], 2: [4]}),
     )
     first_page = [(1, 6, "collaborative", 1, 1), (1, 2, "collaborative", 2, 1), (1, 5, "content", 3, 1)]
     assert_rows(feed.paginate(merged, page=1, per_page=3), [*first_page, (2, 4, "popular", 1, 1)])
@@ -63,7 +75,8 @@ def test_hybrid_feed(odd_feed):
 
 
 def test_the_approximate_feed_differs_only_in_a_few_content_picks(spark, odd_site, odd_feed):
-    exact, found = (set(rows_of(result, "user_id", "news_id", "source")) for result in (odd_feed, feeds.hybrid_feed_approx(spark, odd_site.folder)))
+    approximate = feeds.hybrid_feed_approx(spark, odd_site.folder)
+    exact, found = (set(rows_of(result, "user_id", "news_id", "source")) for result in (odd_feed, approximate))
     assert {row for row in found if row[2] == "collaborative"} == {row for row in exact if row[2] == "collaborative"}
     assert {row[:2] for row in exact if row[2] == "popular"} <= {row[:2] for row in found}
     assert not {row[:2] for row in found} & {row[:2] for row in ODD["user_clicks"]}
@@ -106,7 +119,8 @@ def test_answers_are_json_lists_and_bad_requests_are_set_aside(spark, small_site
     one_feed = feed.merge_candidates(popular=lists(spark, {7: [6, 2]}))
     output = serving.serve_feed_requests(requests, one_feed, small_site.news, small_site.user_clicks, target)
     answers = {line["request_id"]: line["cards"] for line in json_lines(output, "feed_answers")}
-    assert {number: [card["news_id"] for card in cards] for number, cards in answers.items()} == {1: [6, 2], 2: [], 5: []}
+    shown = {number: [card["news_id"] for card in cards] for number, cards in answers.items()}
+    assert shown == {1: [6, 2], 2: [], 5: []}
     assert list(answers[1][0]) == CARD_FIELDS
     assert_rows(output.read("refused_requests"), [(3, None, "no_user"), (4, 7, "bad_page")])
     statuses = rows_of(feed.requested_pages(requests, one_feed), "request_id", "status")

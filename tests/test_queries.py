@@ -1,11 +1,15 @@
 """Every query that SQL can state must equal its SQL, and every query must cope with empty tables."""
 
 import sys
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame
 
 from broadsheet.cli import reports
-from tests.support import assert_matches_sql, sample_tables
+from broadsheet.sources.scratch import materialize
+from tests.support import assert_matches_sql, lowered_thresholds, sample_tables, settings
 
 QUERIES = reports()
 STATEMENTS = {
@@ -16,21 +20,59 @@ STATEMENTS = {
 ROWS_WITHOUT_DATA = {"idf_weights": 1000, "tune_als": 6}
 
 
+class Outcome(NamedTuple):
+    rows: DataFrame
+    plan: str
+
+
+def run_all(spark, names, data_dir: str) -> dict[str, Future]:
+    """Each query's outcome, or its error. Planning takes most of the time at this size, so several run at once."""
+
+    def run(name: str) -> Outcome:
+        result = QUERIES[name](spark, data_dir)
+        return Outcome(materialize(result, "result"), result._jdf.queryExecution().executedPlan().toString())
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark):
+    return run_all(spark, STATEMENTS, sample_tables("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, odd_site):
+    with lowered_thresholds(spark), settings(spark, {"spark.sql.crossJoin.enabled": "false"}):
+        return run_all(spark, STATEMENTS, odd_site.folder)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_site):
+    return run_all(spark, QUERIES, empty_site.folder)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_equals_sql_on_the_sample_tables(spark, name):
-    data_dir = sample_tables("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_equals_sql_on_the_sample_tables(on_sample_tables, name):
+    assert_matches_sql(on_sample_tables[name].result().rows, sample_tables("sf0.001"), STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_equals_sql_on_odd_rows_when_planned_for_large_data(spark, odd_site, as_if_large, name, capsys):
-    result = QUERIES[name](spark, odd_site.folder)
-    assert_matches_sql(result, odd_site.folder, STATEMENTS[name])
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+def test_equals_sql_on_odd_rows_when_planned_for_large_data(on_odd_rows, odd_site, name):
+    assert_matches_sql(on_odd_rows[name].result().rows, odd_site.folder, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_site, name):
-    assert len(QUERIES[name](spark, empty_site.folder).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_runs_on_empty_tables(on_empty_tables, name):
+    assert len(on_empty_tables[name].result().rows.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_plan_pairs_no_rows_blindly_and_calls_no_python_per_row(on_odd_rows, name):
+    plan = on_odd_rows[name].result().plan
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize("name", ["news_stats", "top_popular", "category_engagement", "news_detail_as_of"])
+def test_counting_never_reads_article_text(on_sample_tables, name):
+    assert "content" not in on_sample_tables[name].result().plan

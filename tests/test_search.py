@@ -66,7 +66,8 @@ def test_copies_are_searched_once(spark, monkeypatch):
     copies = dict.fromkeys(range(2000), [1.0, 2.0])
     assert search(spark, copies, copies, 3).count() == 6000
     crawled = {(1, item) for item in range(1990)}
-    assert rows_of(search(spark, {1: [1.0, 0.0]}, copies, 3, excluded=crawled), "item_id") == [(1990,), (1991,), (1992,)]
+    unseen = search(spark, {1: [1.0, 0.0]}, copies, 3, excluded=crawled)
+    assert rows_of(unseen, "item_id") == [(1990,), (1991,), (1992,)]
     assert sizes == [(1, 3), (1, 3 + matches.SPARE_COPIES + 3)]
 
 

@@ -9,22 +9,18 @@ from pyspark.sql import functions as F
 from broadsheet.operators.ordering import number_rows, top_per_group
 from broadsheet.operators.running import previous_value, running_totals
 from broadsheet.operators.skew import HotKeys, lookup
-from tests.support import assert_rows, minute, rows_of, table
+from tests.support import assert_rows, minute, rows_of, settings, table
 
 
 @pytest.fixture
 def sixteen_tasks(spark):
-    settings = {
+    fixed = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with settings(spark, fixed):
+        yield
 
 
 @pytest.fixture
@@ -57,7 +53,7 @@ def test_running_totals_spread_a_hot_key_whose_rows_share_one_time(half_on_one_k
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_the_plain_join(spark, as_if_large, how):
-    rows = table(spark, "key long, n int", [(key, n) for n, key in enumerate([1] * 30 + [None] * 20 + [9] * 20 + [2, 3])])
+    rows = table(spark, "n int, key long", enumerate([1] * 30 + [None] * 20 + [9] * 20 + [2, 3]))
     names = table(spark, "key int, name string", [(1, "a"), (1, "b"), (2, None), (4, "d"), (None, "e")])
     assert len(HotKeys(rows, "key").parts) == 3
     assert rows_of(lookup(rows, names, "key", how)) == rows_of(rows.join(names, "key", how))

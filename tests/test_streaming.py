@@ -19,7 +19,16 @@ from broadsheet.sources.tables import read_stream
 from broadsheet.streaming import articles, feedback, feeds
 from tests import brute_force
 from tests.sites import ODD
-from tests.support import assert_feeds, assert_matches_sql, assert_rows, minute, rows_of, texts_of, user_ids_of, write_rows
+from tests.support import (
+    assert_feeds,
+    assert_matches_sql,
+    assert_rows,
+    minute,
+    rows_of,
+    texts_of,
+    user_ids_of,
+    write_rows,
+)
 
 REACTIONS, COUNTERS, _ = brute_force.replay(ODD)
 
