@@ -143,7 +143,7 @@ def train_until_converged(
     ratings: DataFrame, settings: AlsSettings = AlsSettings(iterations=30), tolerance: float = 0.001
 ) -> tuple[FactorModel, list[Progress]]:
     """Iterate until the loss falls by less than `tolerance` of itself, for at most `settings.iterations`."""
-    ratings = materialize(use_all_cores(ratings, "user_id"), "ratings")
+    ratings = materialize(use_all_cores(ratings, *PAIR), "ratings")
     iteration = _Iteration(ratings, settings)
     draws = [F.xxhash64("id", F.lit(settings.seed), F.lit(index)) / 2.0**63 for index in range(settings.rank)]
     start = F.array(*(draw * math.sqrt(3 / settings.rank) for draw in draws))

@@ -5,7 +5,7 @@
 """
 
 from pyspark.ml.feature import Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.reactions import LIKE
@@ -21,6 +21,13 @@ CONTENT_COUNT = 10
 
 # A good `quality` for approximate text search.
 TEXT_QUALITY = 0.95
+# Up to about this many articles, scoring all of them costs no more than clustering them first.
+LARGEST_EXACT_CATALOGUE = 50_000
+
+
+def affordable_quality(news: DataFrame) -> float | None:
+    """The `quality` for a job that need not be exact: exact search while that is cheap, approximate search beyond."""
+    return None if news.count() <= LARGEST_EXACT_CATALOGUE else TEXT_QUALITY
 
 
 def unit_vectors(features: DataFrame, key: str = "news_id") -> DataFrame:
@@ -39,14 +46,13 @@ def content_profiles(features: DataFrame, reactions: DataFrame, users: DataFrame
     likes = all_likes if users is None else user_history(all_likes, users)
     liked = lookup(likes, unit_vectors(features), "news_id", like=all_likes).withColumn("weight", F.lit(1.0))
 
-    def averaged(rows: DataFrame, *salt: Column) -> DataFrame:
-        in_order = rows.repartition("user_id", *salt).sortWithinPartitions("user_id")
-        schema = f"user_id long, weight double, vector {VECTOR_TYPE}"
-        return in_order.select("user_id", "weight", "vector").mapInArrow(running_means, schema)
+    def averaged(gathered: DataFrame) -> DataFrame:
+        in_order = gathered.sortWithinPartitions("user_id").select("user_id", "weight", "vector")
+        return in_order.mapInArrow(running_means, f"user_id long, weight double, vector {VECTOR_TYPE}")
 
     hot = HotKeys(all_likes, "user_id")
-    parts = averaged(liked, F.when(hot.includes_row(), F.col("news_id"))) if hot.parts else liked
-    return averaged(parts).drop("weight")
+    means = averaged(hot.gather(liked, "news_id"))
+    return (averaged(means.repartition("user_id")) if hot.parts else means).drop("weight")
 
 
 def recommend_content(

@@ -48,7 +48,8 @@ def recommender_lists(
         return nest_recommendations(in_catalogue(recommend_collaborative(users, reactions, model=model), news))
 
     def content() -> DataFrame:
-        return nest_recommendations(recommend_content(users, tfidf(news).features, reactions, quality=quality))
+        candidates = recommend_content(users, tfidf(news).features, reactions, quality=quality)
+        return materialize(nest_recommendations(candidates), "content-lists")
 
     def popular() -> DataFrame:
         return popular_lists(users, stats, reactions)

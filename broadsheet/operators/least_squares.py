@@ -1,8 +1,8 @@
 """One half of an ALS iteration: the best vectors for one side while the other side stays fixed.
 
 MLlib can neither start from given vectors nor report its loss, which folding in and convergence checks need. The
-normal equations of a vector are plain sums over its ratings, so Spark adds them up before the shuffle and a hot
-user or article arrives as one small row per task.
+normal equations of a vector are plain sums over its ratings, so those of a hot user or article are added up in
+many tasks at once.
 """
 
 import numpy as np
@@ -20,7 +20,8 @@ class LeastSquares:
     def __init__(self, ratings: DataFrame, side: str, rank: int, reg: float):
         (other,) = set(PAIR) - {side}
         self._ratings = ratings.select(F.col(side).alias("id"), F.col(other).alias("other_id"), "rating")
-        self._hot = HotKeys(self._ratings, "other_id")
+        self._hot_others = HotKeys(self._ratings, "other_id")
+        self._hot_ids = HotKeys(self._ratings, "id")
         self._rank = rank
         self._reg = reg
 
@@ -31,12 +32,13 @@ class LeastSquares:
         `squared_error` sums that error and `penalty` sums `reg` x the squared lengths of both vectors.
         """
         rank, reg = self._rank, self._reg
-        known = fixed.select(F.col("id").alias("other_id"), F.col("features").cast("array<double>").alias("known"))
+        rated = self._hot_others.join(self._ratings, fixed.select(F.col("id").alias("other_id"), "features"))
         # With the rating as one more element, one symmetric matrix holds both sides of the equations.
-        terms = [*(f"known[{index}]" for index in range(rank)), "double(rating)"]
+        terms = [*(f"double(features[{index}])" for index in range(rank)), "double(rating)"]
         sums = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*np.triu_indices(rank + 1)))
+        # A vector is much smaller than that matrix, so ratings are brought together before they are summed.
         moments = (
-            self._hot.join(self._ratings, known)
+            self._hot_ids.gather(rated, "other_id")
             .groupBy("id")
             .agg(F.count("*").alias("ratings"), F.expr(f"array({sums})").alias("moments"))
         )

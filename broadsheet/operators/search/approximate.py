@@ -50,10 +50,10 @@ def _nearest(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
 
 
 def _fit_centres(items: DataFrame) -> np.ndarray:
-    """About sqrt(n) unit vectors, from spherical k-means on a hash sample of the items."""
+    """About 2 sqrt(n) unit vectors, from spherical k-means on a hash sample of the items."""
     spark = items.sparkSession
     total, width = items.agg(F.count("*"), F.max("vector.size")).first()
-    count = max(1, min(math.isqrt(total), MOST_CENTRES, MOST_CENTRE_VALUES // width))
+    count = max(1, min(2 * math.isqrt(total), MOST_CENTRES, MOST_CENTRE_VALUES // width))
     draw = F.pmod(F.xxhash64("item_id", F.lit("centres")), F.lit(total))
     training = items.where(draw < count * _TRAINING_ITEMS_PER_CENTRE)
     seeds = items.where(draw < 2 * count + 32).orderBy(draw, "item_id").limit(count)
@@ -83,7 +83,7 @@ def _probes_needed(queries: DataFrame, items: DataFrame, wanted: Wanted, centres
     steps = math.ceil(math.log(len(centres), _PROBE_GROWTH))
     choices = sorted({len(centres), *(math.ceil(_PROBE_GROWTH**step) for step in range(steps))})
     reachable = (
-        score_tiles(trial, items, wanted)
+        score_tiles(trial, items, wanted, per_cell=True)
         .where(F.col("score") > 0)
         .join(visit_order, ["query_id", "cell"])
         .withColumn("probes", F.explode(F.lit(choices)))

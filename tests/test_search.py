@@ -88,7 +88,7 @@ def test_a_tile_full_of_ties_settles_its_shortlist_as_it_goes(monkeypatch):
     assert in_order(zip(best["query_id"], best["item_id"])) == in_order(expected)
 
 
-@pytest.mark.parametrize(("spread", "most_visited"), [(0.2, 0.15), (100.0, 0.8)], ids=["clustered", "shapeless"])
+@pytest.mark.parametrize(("spread", "most_visited"), [(0.2, 0.1), (100.0, 0.3)], ids=["clustered", "shapeless"])
 def test_approximate_search_adapts_its_effort_to_the_data(spark, monkeypatch, spread, most_visited):
     chance = np.random.default_rng(5)
     topics = chance.normal(size=(30, 24))
