@@ -7,6 +7,7 @@ from broadsheet.functions import as_column
 
 # The longest article the site stores, in characters: the capacity of a LONGTEXT column.
 MAX_CONTENT_CHARS = 4_294_967_295
+# The number of characters that a card shows.
 SNIPPET_CHARS = 100
 
 _LONGEST_SPARK_STRING = 2**31 - 1

@@ -15,8 +15,6 @@ from broadsheet.operators.skew import lookup, use_all_cores
 from broadsheet.schemas import PAIR
 from broadsheet.sources.scratch import materialize
 
-# MLlib gives all ratings of one id to one task, so an id with more than this many is trained in shards.
-MOST_RATINGS_PER_SHARD = 1_000_000
 MOST_RATINGS_PER_BLOCK = 4_000_000
 
 FACTOR_COLUMNS = ["id", "ratings", "features"]
@@ -62,24 +60,32 @@ def reaction_ratings(reactions: DataFrame) -> DataFrame:
     return reactions.select(*PAIR, reaction_rating("react").alias("rating"))
 
 
+def ratings_per_block(total: int) -> int:
+    """How many ratings one task gets. It follows the data, not the cluster, because the random start depends on it."""
+    return min(100 * math.isqrt(total) + 1, MOST_RATINGS_PER_BLOCK)
+
+
 class RatingMatrix:
-    """Ratings renumbered for MLlib, which takes 32-bit ids only. Several models can be fitted on one matrix."""
+    """Ratings renumbered for MLlib, which takes 32-bit ids only. Several models can be fitted on one matrix.
+
+    MLlib gives all ratings of an id to one task, so an id with more than `shard_size` of them, by default a whole
+    block's worth, is trained as several shards. No rating is left out.
+    """
 
-    def __init__(self, ratings: DataFrame):
+    def __init__(self, ratings: DataFrame, shard_size: int | None = None):
         self._ratings = ratings
+        self.size = ratings.count()
         ids = F.array(*(F.struct(F.lit(side).alias("side"), F.col(name).alias("id")) for side, name in SIDES.items()))
         shards = (
             ratings.select(F.inline(ids))
             .groupBy("side", "id")
             .agg(F.count("*").alias("ratings"))
-            .withColumn("shards", F.ceil(F.col("ratings") / MOST_RATINGS_PER_SHARD))
+            .withColumn("shards", F.ceil(F.col("ratings") / (shard_size or ratings_per_block(self.size))))
             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         )
         # An id's shards get consecutive numbers, so its first one is enough to find them all.
         self._ids = number_rows(shards, ["side", "id", "shard"], "number", start=0).where(F.col("shard") == 0)
-        mentions, most_shards = self._ids.agg(F.sum("ratings"), F.max("shards")).first()
-        self.size = (mentions or 0) // len(SIDES)
-        self._is_sharded = (most_shards or 1) > 1
+        self._is_sharded = not self._ids.where(F.col("shards") > 1).isEmpty()
 
         numbered = ratings
         for side, name in SIDES.items():
@@ -93,8 +99,7 @@ class RatingMatrix:
         if self.size == 0:
             nothing = self._ids.select("id", "ratings", F.lit(None).cast("array<float>").alias("features"))
             return FactorModel(nothing, nothing)
-        # The number of blocks follows the data, not the cluster, because the random start depends on it.
-        blocks = math.ceil(max(math.sqrt(self.size) / 100, self.size / MOST_RATINGS_PER_BLOCK))
+        blocks = math.ceil(self.size / ratings_per_block(self.size))
         fitted = ALS(
             userCol="user",
             itemCol="news",

@@ -17,6 +17,7 @@ from broadsheet.operators.search.kernels import running_means
 from broadsheet.operators.skew import HotKeys, lookup
 from broadsheet.schemas import PAIR
 
+# The number of articles per user or per article.
 CONTENT_COUNT = 10
 
 # A good `quality` for approximate text search.

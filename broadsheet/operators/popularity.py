@@ -9,6 +9,7 @@ from broadsheet.functions.reactions import popularity_score
 from broadsheet.operators.lists import LIST_TYPE, flatten_recommendations
 from broadsheet.operators.ordering import top_per_group
 
+# The length of the popular list, before seen articles are removed.
 POPULAR_COUNT = 50
 
 

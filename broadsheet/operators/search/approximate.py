@@ -5,6 +5,7 @@ answered exactly, and the smallest number of clusters that gives them the reques
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +33,20 @@ def approximate_scores(queries: DataFrame, items: DataFrame, wanted: Wanted, qua
     spark = items.sparkSession
     centres = _fit_centres(items)
     items = materialize(items.withColumn("cell", _nearest(spark, centres, 1)[0]), "clustered")
-    probes = _probes_needed(queries, items, wanted, centres, quality)
-    # A centre may have attracted no item. Visits to such clusters do not count, so no query is left empty-handed.
-    unused = len(centres) - items.select("cell").distinct().count()
-    routed = queries.withColumn("cells", _nearest(spark, centres, max(probes, unused + 1)))
-    return score_tiles(materialize(routed, "routed"), items, wanted)
+    # A centre may have attracted no item. Queries skip those, so that none is left empty-handed.
+    occupied = np.sort(items.select("cell").distinct().toArrow()["cell"])
+    route = partial(_nearest, spark, centres[occupied], cells=occupied)
+    probes = _probes_needed(_trial_queries(queries, route(len(occupied))), items, wanted, len(occupied), quality)
+    return score_tiles(materialize(queries.withColumn("cells", route(probes)), "routed"), items, wanted)
 
 
-def _nearest(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
-    shared = spark.sparkContext.broadcast(centres)
+def _nearest(spark: SparkSession, centres: np.ndarray, count: int, cells: np.ndarray | None = None) -> Column:
+    """The `cells` of each vector's `count` nearest centres, best first. By default centres are numbered from 0."""
+    shared = spark.sparkContext.broadcast((centres, np.arange(len(centres)) if cells is None else cells))
 
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        return nearest_centres(vectors, shared.value, count)
+        return nearest_centres(vectors, *shared.value, count)
 
     return nearest("vector")
 
@@ -75,13 +77,16 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
     return (matrix[lengths > 0] / lengths[lengths > 0, None]).astype(np.float32)
 
 
-def _probes_needed(queries: DataFrame, items: DataFrame, wanted: Wanted, centres: np.ndarray, quality: float) -> int:
-    """The smallest number of nearest clusters in which the trial queries find `quality` of their exact scores."""
+def _trial_queries(queries: DataFrame, all_cells: Column) -> DataFrame:
     drawn = queries.orderBy(F.xxhash64("query_id", F.lit("trial")), "query_id").limit(TRIAL_QUERIES)
-    trial = materialize(drawn.withColumn("cells", _nearest(queries.sparkSession, centres, len(centres))), "trial")
+    return materialize(drawn.withColumn("cells", all_cells), "trial")
+
+
+def _probes_needed(trial: DataFrame, items: DataFrame, wanted: Wanted, clusters: int, quality: float) -> int:
+    """The smallest number of nearest clusters in which the trial queries find `quality` of their exact scores."""
     visit_order = trial.select("query_id", F.posexplode("cells").alias("visited_before", "cell"))
-    steps = math.ceil(math.log(len(centres), _PROBE_GROWTH))
-    choices = sorted({len(centres), *(math.ceil(_PROBE_GROWTH**step) for step in range(steps))})
+    steps = math.ceil(math.log(clusters, _PROBE_GROWTH))
+    choices = sorted({clusters, *(math.ceil(_PROBE_GROWTH**step) for step in range(steps))})
     reachable = (
         score_tiles(trial, items, wanted, per_cell=True)
         .where(F.col("score") > 0)
@@ -95,4 +100,4 @@ def _probes_needed(queries: DataFrame, items: DataFrame, wanted: Wanted, centres
     for probes, *reached in gains:
         if all(gain >= quality * exact for gain, exact in zip(reached, gains[-1][1:])):
             return probes
-    return len(centres)
+    return clusters

@@ -23,11 +23,11 @@ _OUTERMOST_CELL = 256
 
 
 def exact_scores(queries: DataFrame, items: DataFrame, wanted: Wanted) -> DataFrame:
-    """Scored pairs that are certain to include every query's best matches."""
-    level = F.coalesce(F.round(F.log2(norm("vector")) * _CELLS_PER_DOUBLING), F.lit(-_OUTERMOST_CELL))
+    """Scored pairs that are certain to include every query's best matches. `items` carry their `length`."""
+    level = F.coalesce(F.round(F.log2("length") * _CELLS_PER_DOUBLING), F.lit(-_OUTERMOST_CELL))
     cell = F.greatest(F.least(level, F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL)).cast("int")
     items = items.withColumn("cell", cell)
-    sizes = items.groupBy("cell").agg(F.count("*").alias("members"), F.max(norm("vector")).alias("longest"))
+    sizes = items.groupBy("cell").agg(F.count("*").alias("members"), F.max("length").alias("longest"))
     cells = sorted((row for row in sizes.collect() if row.longest or not wanted.positive_only), reverse=True)
     in_first_pass = 1 + sum(total < FIRST_PASS_ITEMS for total in accumulate(row.members for row in cells))
     longer, shorter = cells[:in_first_pass], cells[in_first_pass:]

@@ -85,8 +85,8 @@ def _means(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([keys, totals, vectors], names=batch.schema.names)
 
 
-def nearest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
-    """For each vector, the numbers of the `count` centres with the largest dot product, best first."""
+def nearest_centres(vectors: pa.Array, centres: np.ndarray, cells: np.ndarray, count: int) -> pa.Array:
+    """For each vector, the `cells` of the `count` centres with the largest dot product, best first."""
     block = Block(vectors)
     count = min(count, len(centres))
     nearest = np.empty((len(block), count), np.int32)
@@ -94,7 +94,8 @@ def nearest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Ar
         costs = -(block.dense(step, np.float32, unit=True) @ centres.T)
         chosen = np.argpartition(costs, count - 1, axis=1)[:, :count]
         nearest[step] = np.take_along_axis(chosen, np.argsort(np.take_along_axis(costs, chosen, 1), axis=1), 1)
-    return pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * count, nearest.ravel())
+    offsets = np.arange(len(block) + 1, dtype=np.int32) * count
+    return pa.ListArray.from_arrays(offsets, cells[nearest.ravel()].astype(np.int32))
 
 
 class Tile:
@@ -109,6 +110,7 @@ class Tile:
         self.items = others.filter(pc.is_null(others["query_id"])).sort_by("cell")
         self.barred = others.filter(pc.is_valid(others["query_id"]))
         self.left, self.right = Block(queries["vector"]), Block(self.items["vector"])
+        self.longest = _or_one(self.right.norms.max(initial=0))
         self.k, self.positive_only, self.levels_per_unit = k, positive_only, 10**decimals
 
     def best(self) -> pa.Table:
@@ -117,12 +119,12 @@ class Tile:
         # Screened scores lie in [-1, 1]. Without negative entries nothing cancels, so a screened 0 is a true 0.
         unsigned = left.values.min(initial=0) >= 0 and right.values.min(initial=0) >= 0
         lowest = np.finfo(np.float32).tiny if self.positive_only and unsigned else -2.0
-        one_level = 1 / (self.levels_per_unit * _or_one(left.norms) * _or_one(right.norms.max()))
+        one_level = 1 / (self.levels_per_unit * _or_one(left.norms) * self.longest)
         doubt = (right.width + 8) * np.finfo(np.float32).eps + one_level
 
         leaders = np.full((len(left), k), -np.inf, np.float32)
         bar = np.full(len(left), lowest, np.float32)
-        shortlist, length = [], 0
+        shortlist, length = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))], 0
         for rows, first_column, screened in self._screen():
             leaders[rows] = np.partition(np.hstack([leaders[rows], screened]), -k, axis=1)[:, -k:]
             bar[rows] = np.maximum(leaders[rows, 0] - doubt[rows], lowest)
@@ -143,7 +145,7 @@ class Tile:
         """For a few of a cell's visitors at a time: their rows, the cell's first column, and their rough scores."""
         queries = self.left.dense(dtype=np.float32, unit=True)
         items = self.right.dense(dtype=np.float32, unit=True)
-        items *= (self.right.norms / _or_one(self.right.norms.max())).astype(np.float32)[:, None]
+        items *= (self.right.norms / self.longest).astype(np.float32)[:, None]
         item_cells = self.items["cell"].to_numpy().astype(np.int64)
 
         # A visit of a row to a cell is numbered cell * count + row, so sorting groups the visits by cell.

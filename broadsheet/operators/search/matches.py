@@ -8,7 +8,7 @@ and equal queries share one answer. Neither shortcut changes a result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import fingerprint
+from broadsheet.functions.vectors import fingerprint, norm
 from broadsheet.operators.ordering import top_per_group
 from broadsheet.operators.running import running_totals
 from broadsheet.operators.search.approximate import approximate_scores
@@ -45,7 +45,7 @@ def top_matches(
         raise ValueError(f"quality must lie in (0, 1], got {quality}")
     wanted = Wanted(k, positive_only, excluded)
     queries = queries.select("query_id", "vector")
-    items = items.select("item_id", "vector", fingerprint("vector").alias("original"))
+    items = items.select("item_id", "vector", norm("vector").alias("length"), fingerprint("vector").alias("original"))
     search = _sharing_answers if excluded is None else _search
     return search(queries, items, wanted, quality).select("query_id", "item_id", "score", "rank")
 
@@ -87,8 +87,8 @@ def _first_allowed_copies(items: DataFrame, run_short: DataFrame, wanted: Wanted
     Each of them, unless it is among the very first k, lies at most k places behind an excluded one.
     """
     group = ["query_id", "original"]
-    copies = lookup(items.drop("vector"), run_short.select("original").distinct(), "original", "left_semi")
-    ones = materialize(copies.withColumn("place", F.lit(1)), "copies")
+    copies = lookup(items, run_short.select("original").distinct(), "original", "left_semi")
+    ones = materialize(copies.select("item_id", "original", F.lit(1).alias("place")), "copies")
     places = materialize(running_totals(ones, ["original"], ["item_id"], ["place"]), "places")
     theirs = lookup(wanted.excluded, run_short.select("query_id").distinct(), "query_id", "left_semi")
     taken = materialize(lookup(theirs, places, "item_id", like=wanted.excluded).select(*group, "place"), "taken")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from broadsheet.operators.ordering import top_per_group
 from broadsheet.operators.search.kernels import Tile
 from broadsheet.operators.skew import lookup
-from broadsheet.sources.tables import literal_table, narrowed
+from broadsheet.sources.sizing import narrowed
+from broadsheet.sources.tables import literal_table
 
 # Scores are compared at this precision, so that a ranking never hinges on floating-point noise.
 SCORE_DECIMALS = 6

@@ -11,7 +11,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.sources.tables import estimated_bytes, fits_broadcast, literal_table
+from broadsheet.sources.sizing import estimated_bytes, fits_broadcast
+from broadsheet.sources.tables import literal_table
 
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say little about a key, and stand for too few rows to slow a task down.

@@ -13,6 +13,7 @@ from broadsheet.functions.vectors import dense_vector, entries, from_mllib, vect
 from broadsheet.operators.skew import lookup, use_all_cores
 from broadsheet.sources.scratch import materialize
 
+# The number of hash buckets, which is the length of every text vector.
 NUM_FEATURES = 1_000
 
 WHITESPACE = "whitespace"
@@ -57,6 +58,7 @@ def document_counts(tf: DataFrame) -> DataFrame:
 def weights_from_counts(counts: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """`bucket`, `articles`, `doc_freq` and `idf` = ln((articles + 1) / (doc_freq + 1)), unused buckets included."""
     buckets = counts.sparkSession.range(num_features, numPartitions=1).select(F.col("id").cast("int").alias("bucket"))
+    # The join below drops null buckets too. With the same filter on both, Spark computes the counts only once.
     articles = counts.where(F.isnotnull("bucket")).agg(
         F.coalesce(F.sum(F.when(F.col("bucket") == _EVERY_ARTICLE, F.col("doc_freq"))), F.lit(0))
     )
@@ -74,6 +76,7 @@ def idf_weights(tf: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
 
 def apply_weights(tf: DataFrame, weights: DataFrame) -> DataFrame:
     """Replace `raw_features` by `features`: each count times its bucket's `idf`, not normalised."""
+    # One weight per bucket is collected, however many articles there are.
     by_bucket = Vectors.dense([idf for _, idf in sorted(weights.select("bucket", "idf").collect())])
     weighing = ElementwiseProduct(scalingVec=by_bucket, inputCol="raw_features", outputCol="features")
     return weighing.transform(tf).drop("raw_features")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from broadsheet.sources.locations import Location
 from broadsheet.sources.scratch import scratch_scope
-from broadsheet.sources.tables import narrowed
+from broadsheet.sources.sizing import narrowed
 
 # This many folders of one generation are merged into one of the next. A table that is changed n times thus has
 # O(log n) folders, and each of its rows is rewritten O(log n) times.

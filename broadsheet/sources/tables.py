@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,21 +57,3 @@ def literal_table(spark: SparkSession, schema: StructType | str, rows: Iterable[
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a table's size, from file sizes and statistics. No data is read."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Before a join with a small batch, drop during the scan the rows that match none of its `keys`.
-
-    That keeps a large table out of the shuffle. If the keys are too many to broadcast, all rows are returned.
-    """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows

@@ -11,8 +11,8 @@ from broadsheet.operators.tfidf import NUM_FEATURES, WHITESPACE, document_counts
 from broadsheet.plans.ingest import load_entries
 from broadsheet.plans.site import start_news
 from broadsheet.schemas import PAIR
+from broadsheet.sources.sizing import narrowed
 from broadsheet.sources.snapshots import Snapshot, next_snapshot
-from broadsheet.sources.tables import narrowed
 from broadsheet.streaming.runner import no_rows, publish_batches
 
 

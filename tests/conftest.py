@@ -11,7 +11,7 @@ SMALL_SESSION = {"spark.sql.shuffle.partitions": "4", "spark.sql.artifact.isolat
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", SMALL_SESSION)
+    session = build_session("local[4,2]", SMALL_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

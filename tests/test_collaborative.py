@@ -51,11 +51,11 @@ def test_factors_keep_their_ids_and_user_vectors_are_optimal(odd_model):
     assert_same_vectors(users, brute_force.best_vectors(ODD_RATINGS, news))
 
 
-@pytest.mark.parametrize("shard_size", [als.MOST_RATINGS_PER_SHARD, 150], ids=["whole", "hot ids in shards"])
-def test_the_fit_is_as_good_as_an_independent_one(sample, monkeypatch, shard_size):
+@pytest.mark.parametrize("shard_size", [None, 150], ids=["whole", "hot ids in shards"])
+def test_the_fit_is_as_good_as_an_independent_one(sample, shard_size):
     site, train, _ = sample
-    monkeypatch.setattr(als, "MOST_RATINGS_PER_SHARD", shard_size)
-    users, news = vectors_of(als.train_als(als.reaction_ratings(site.user_clicks)).factors())
+    matrix = als.RatingMatrix(als.reaction_ratings(site.user_clicks), shard_size)
+    users, news = vectors_of(matrix.fit(als.AlsSettings()).factors())
     assert_same_vectors(users, brute_force.best_vectors(train, news))
     assert brute_force.als_loss(train, users, news) <= 1.02 * brute_force.als_loss(train, *brute_force.fit_als(train))
 

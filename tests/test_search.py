@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from broadsheet.functions.vectors import from_array
-from broadsheet.operators.search import approximate, exact, kernels, matches, top_matches
+from broadsheet.operators.search import approximate, exact, kernels, matches, tiles, top_matches
 from tests import brute_force
 from tests.support import assert_approximates, assert_rows, in_order, rows_of, table
 
@@ -71,21 +71,35 @@ def test_copies_are_searched_once(spark, monkeypatch):
     assert sizes == [(1, 3), (1, 3 + matches.SPARE_COPIES + 3)]
 
 
+def best_in_tile(queries: dict, items: dict, k: int) -> list[tuple]:
+    """Score one tile without Spark, with the items in three cells that every query visits."""
+    vector = pa.struct({"size": pa.int32(), "indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())})
+    ids = {"query_id": pa.int64(), "item_id": pa.int64()}
+    schema = pa.schema({**ids, "vector": vector, "cell": pa.int32(), "cells": pa.list_(pa.int32())})
+
+    def block(name: str, by_id: dict) -> pa.Table:
+        rows = [
+            {name: key, "vector": {"size": len(values), "values": values}, "cell": key % 3 - 1, "cells": [1, -1, 0]}
+            for key, values in by_id.items()
+        ]
+        return pa.Table.from_batches([pa.RecordBatch.from_pylist([row], schema) for row in rows], schema)
+
+    best = kernels.Tile(block("query_id", queries), block("item_id", items), k, False, 6).best().to_pydict()
+    return in_order(zip(best["query_id"], best["item_id"]))
+
+
 def test_a_tile_full_of_ties_settles_its_shortlist_as_it_goes(monkeypatch):
     monkeypatch.setattr(kernels, "LONGEST_SHORTLIST", 10)
     chance = np.random.default_rng(4)
     queries, items = (dict(enumerate(chance.normal(size=(count, 3)) * 1e-3)) for count in (9, 60))
-    vector_type = pa.struct({"size": pa.int32(), "indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())})
+    assert best_in_tile(queries, items, 5) == in_order(row[:2] for row in brute_force.top_matches(queries, items, 5))
 
-    def column(by_id: dict) -> pa.Array:
-        return pa.array([{"size": 3, "values": vector} for vector in by_id.values()], vector_type)
 
-    left = pa.table({"query_id": list(queries), "vector": column(queries), "cells": [[1, -1, 0]] * 9})
-    no_query = pa.nulls(60, pa.int64())
-    right = pa.table({"item_id": list(items), "vector": column(items), "cell": [-1, 0, 1] * 20, "query_id": no_query})
-    best = kernels.Tile(left, right, 5, False, 6).best().to_pydict()
-    expected = [row[:2] for row in brute_force.top_matches(queries, items, 5)]
-    assert in_order(zip(best["query_id"], best["item_id"])) == in_order(expected)
+def test_hashing_may_leave_either_side_of_a_tile_empty(spark, monkeypatch):
+    assert best_in_tile({}, {1: [1.0]}, 5) == best_in_tile({1: [1.0]}, {}, 5) == []
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 1)
+    around = {number: [np.cos(number), np.sin(number)] for number in range(8)}
+    assert_rows(search(spark, around, around, 3), brute_force.top_matches(around, around, 3))
 
 
 @pytest.mark.parametrize(("spread", "most_visited"), [(0.2, 0.1), (100.0, 0.3)], ids=["clustered", "shapeless"])
@@ -98,9 +112,9 @@ def test_approximate_search_adapts_its_effort_to_the_data(spark, monkeypatch, sp
     )
     shares, probes_needed = [], approximate._probes_needed
 
-    def recording(queries, items, wanted, centres, quality):
-        probes = probes_needed(queries, items, wanted, centres, quality)
-        shares.append(probes / len(centres))
+    def recording(trial, items, wanted, clusters, quality):
+        probes = probes_needed(trial, items, wanted, clusters, quality)
+        shares.append(probes / clusters)
         return probes
 
     monkeypatch.setattr(approximate, "_probes_needed", recording)

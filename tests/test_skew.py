@@ -4,11 +4,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from broadsheet.operators.ordering import number_rows, top_per_group
 from broadsheet.operators.running import previous_value, running_totals
 from broadsheet.operators.skew import HotKeys, lookup
+from broadsheet.sources.sizing import narrowed
 from tests.support import assert_rows, minute, rows_of, settings, table
 
 
@@ -64,6 +66,13 @@ def test_lookup_refuses_joins_that_keep_the_table(spark):
         lookup(spark.range(1), spark.range(1), "id", "full")
 
 
+def test_a_batch_too_large_to_broadcast_still_narrows_a_table(spark, sixteen_tasks):
+    rows, keys = spark.range(-100_000, 100_000), spark.range(-100_000, 100_000, 10)
+    kept = narrowed(rows, keys.select(F.col("id").cast("int")))
+    assert keys.subtract(kept).isEmpty()
+    assert kept.count() < 1.01 * keys.count()
+
+
 @pytest.fixture
 def steps() -> list[tuple]:
     """Rows in their true order, with many equal times and two hot keys."""
@@ -106,6 +115,17 @@ def test_row_numbers_without_an_order_have_no_gaps(spark):
     assert rows_of(numbered, "number") == list(zip(range(1, 101)))
 
 
+def test_row_numbers_stay_whole_when_tasks_fail_and_run_again(spark):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("stopped by the test")
+
+    flaky = spark.range(100, numPartitions=3).mapInArrow(fail_at_the_end_of_the_first_attempt, "id long")
+    numbered = number_rows(flaky, [], "number", start=0)
+    assert rows_of(numbered, "number") == rows_of(numbered, "id") == list(zip(range(100)))
+
+
 def test_top_rows_are_cut_before_the_shuffle(half_on_one_key, capsys):
     top_per_group(half_on_one_key, ["key"], ["id"], 3).explain()
     assert capsys.readouterr().out.count("WindowGroupLimit") == 2
