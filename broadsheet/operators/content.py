@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.reactions import LIKE
-from broadsheet.functions.vectors import VECTOR_TYPE, from_mllib
+from broadsheet.functions.vectors import from_mllib
 from broadsheet.operators.history import user_history
 from broadsheet.operators.ordering import top_per_group
 from broadsheet.operators.search import top_matches
-from broadsheet.operators.search.kernels import running_means
+from broadsheet.operators.search.means import mean_vectors
 from broadsheet.operators.skew import HotKeys, lookup
 from broadsheet.schemas import PAIR
 
@@ -41,19 +41,12 @@ def content_profiles(features: DataFrame, reactions: DataFrame, users: DataFrame
     """The taste of each user, or of the given `users`, as a plain `vector`: the mean unit vector of their likes.
 
     Its dot product with a unit vector is that article's mean cosine to the liked ones, so one search serves all of
-    a user's likes. Vectors stream past in user order, and a hot user's are averaged in parts first.
+    a user's likes.
     """
     all_likes = reactions.where(F.col("react") == LIKE).select(*PAIR)
     likes = all_likes if users is None else user_history(all_likes, users)
-    liked = lookup(likes, unit_vectors(features), "news_id", like=all_likes).withColumn("weight", F.lit(1.0))
-
-    def averaged(gathered: DataFrame) -> DataFrame:
-        in_order = gathered.sortWithinPartitions("user_id").select("user_id", "weight", "vector")
-        return in_order.mapInArrow(running_means, f"user_id long, weight double, vector {VECTOR_TYPE}")
-
-    hot = HotKeys(all_likes, "user_id")
-    means = averaged(hot.gather(liked, "news_id"))
-    return (averaged(means.repartition("user_id")) if hot.parts else means).drop("weight")
+    liked = lookup(likes, unit_vectors(features), "news_id", like=all_likes)
+    return mean_vectors(liked, "user_id", HotKeys(all_likes, "user_id"))
 
 
 def recommend_content(

@@ -38,7 +38,7 @@ class LeastSquares:
         sums = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*np.triu_indices(rank + 1)))
         # A vector is much smaller than that matrix, so ratings are brought together before they are summed.
         moments = (
-            self._hot_ids.gather(rated, "other_id")
+            self._hot_ids.gather(rated)
             .groupBy("id")
             .agg(F.count("*").alias("ratings"), F.expr(f"array({sums})").alias("moments"))
         )

@@ -5,6 +5,5 @@
 """
 
 from broadsheet.operators.search.matches import top_matches
-from broadsheet.operators.search.tiles import SCORE_DECIMALS
 
-__all__ = ["SCORE_DECIMALS", "top_matches"]
+__all__ = ["top_matches"]

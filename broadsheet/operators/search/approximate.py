@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.vectors import entries
 from broadsheet.operators.search.kernels import Block, nearest_centres
+from broadsheet.operators.search.means import mean_vectors
 from broadsheet.operators.search.tiles import Wanted, best_first, score_tiles
 from broadsheet.sources.scratch import materialize
 
@@ -59,18 +59,15 @@ def _fit_centres(items: DataFrame) -> np.ndarray:
     draw = F.pmod(F.xxhash64("item_id", F.lit("centres")), F.lit(total))
     training = items.where(draw < count * _TRAINING_ITEMS_PER_CENTRE)
     seeds = items.where(draw < 2 * count + 32).orderBy(draw, "item_id").limit(count)
-    centres = _directions(Block(seeds.toArrow()["vector"]).dense())
+    centres = _directions(seeds.toArrow())
     for _ in range(_TRAINING_PASSES):
         assigned = training.withColumn("cell", _nearest(spark, centres, 1)[0])
-        sums = assigned.select("cell", F.inline(entries("vector"))).groupBy("cell", "index").sum("value").toArrow()
-        cells, indices, values = (column.to_numpy() for column in sums.columns)
-        moved = np.zeros(centres.shape)
-        moved[cells, indices] = values
-        centres = _directions(moved)
+        centres = _directions(mean_vectors(assigned, "cell").toArrow().sort_by("cell"))
     return centres
 
 
-def _directions(matrix: np.ndarray) -> np.ndarray:
+def _directions(centres: pa.Table) -> np.ndarray:
+    matrix = Block(centres["vector"]).dense()
     lengths = np.linalg.norm(matrix, axis=1)
     if not lengths.any():
         return matrix[:1].astype(np.float32)

@@ -48,9 +48,9 @@ class HotKeys:
         """Whether a row's key is one of the hot ones."""
         return F.xxhash64(*self._on).isin(list(self.parts))
 
-    def gather(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Bring each key's rows into one partition, except that a hot key's are spread by column `spread_by`."""
-        salt = [F.when(self.includes_row(), F.col(spread_by))] if self.parts else []
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows into one partition, except that a hot key's are spread over all of them."""
+        salt = [F.when(self.includes_row(), F.hash(*rows.columns))] if self.parts else []
         return rows.repartition(*self._on, *salt)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:

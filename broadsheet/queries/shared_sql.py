@@ -42,11 +42,9 @@ replaced AS (
     FROM accepted LEFT JOIN user_clicks USING (user_id, news_id) WHERE action <> 'click'),
 after_call AS (
     SELECT a.*,
-        coalesce(click_count, 0) + count(*) FILTER (action = 'click') OVER so_far AS click_count,
-        like_count + count(*) FILTER (action = 'like') OVER so_far - count(*) FILTER (old = 'like') OVER so_far
-            AS like_count,
-        hate_count + count(*) FILTER (action = 'hate') OVER so_far - count(*) FILTER (old = 'hate') OVER so_far
-            AS hate_count
+        coalesce(click_count, 0) + (sum((action = 'click')::INT) OVER so_far)::BIGINT AS click_count,
+        like_count + (sum((action = 'like')::INT - (old = 'like' IS TRUE)::INT) OVER so_far)::BIGINT AS like_count,
+        hate_count + (sum((action = 'hate')::INT - (old = 'hate' IS TRUE)::INT) OVER so_far)::BIGINT AS hate_count
     FROM accepted a JOIN counted USING (news_id) LEFT JOIN replaced USING (event_id)
     WINDOW so_far AS (PARTITION BY news_id ORDER BY ts, event_id))"""
 

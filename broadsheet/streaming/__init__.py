@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each returns its running `StreamingQuery` and publishes one snapshot per batch.
 
-No event is ever too late, so nothing here has a watermark. By default a stream takes what is available and ends;
-started again on the same `target`, it resumes where it stopped.
+No event is ever too late, so nothing here has a watermark on event time. By default a stream takes what is available
+and ends; started again on the same `target`, it resumes where it stopped.
 """

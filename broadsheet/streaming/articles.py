@@ -13,7 +13,7 @@ from broadsheet.plans.site import start_news
 from broadsheet.schemas import PAIR
 from broadsheet.sources.sizing import narrowed
 from broadsheet.sources.snapshots import Snapshot, next_snapshot
-from broadsheet.streaming.runner import no_rows, publish_batches
+from broadsheet.streaming.runner import each_once, no_rows, publish_batches
 
 
 def stream_ingest_corpus(
@@ -52,7 +52,12 @@ def stream_idf_weights(
 
 
 def stream_news_detail(
-    requests: DataFrame, news: DataFrame, reactions: DataFrame, target: str, every: str | None = None
+    requests: DataFrame,
+    news: DataFrame,
+    reactions: DataFrame,
+    target: str,
+    every: str | None = None,
+    repeats_within: str | None = None,
 ) -> StreamingQuery:
     """Append one answer per article request to `detail_answers`. Counts are taken once, when the stream starts."""
 
@@ -64,4 +69,4 @@ def stream_news_detail(
         output.replace("article_cards", article_cards(news, reactions))
         if "detail_answers" not in output:
             answer(output, no_rows(requests))
-    return publish_batches(requests.dropDuplicates(["request_id"]), target, "details", answer, every)
+    return publish_batches(each_once(requests, "request_id", repeats_within), target, "details", answer, every)

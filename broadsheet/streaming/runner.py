@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.sources.scratch import scratch_folder
@@ -48,6 +49,17 @@ def publish_batches(
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def each_once(stream: DataFrame, key: str, repeats_within: str | None = None) -> DataFrame:
+    """Drop repeated deliveries. Keys are remembered for ever, or for `repeats_within` (such as "7 days").
+
+    That period runs from a row's arrival, not from its own time, so a late row is never mistaken for an old one.
+    """
+    if repeats_within is None:
+        return stream.dropDuplicates([key])
+    arriving = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", repeats_within)
+    return arriving.dropDuplicatesWithinWatermark([key]).drop("_arrived")
+
+
 def no_rows(stream: DataFrame) -> DataFrame:
     """An empty batch, with which a job starts its tables so that they can be read before anything arrives."""
     return literal_table(stream.sparkSession, stream.schema, [])

@@ -161,6 +161,8 @@ def test_idf_weights_count_no_article_twice(inbox, odd_site, stop_after_publishi
     assert set(rows_of(weights, "articles")) == {(len(ODD["news"]),)}
 
 
-def test_article_requests_are_answered_once(inbox, odd_site):
-    requests = inbox(articles.stream_news_detail, "detail_requests", odd_site.news, odd_site.user_clicks)
+@pytest.mark.parametrize("repeats_within", [None, "1 hour"])
+def test_article_requests_are_answered_once_however_late(inbox, odd_site, repeats_within):
+    stored = odd_site.news, odd_site.user_clicks
+    requests = inbox(articles.stream_news_detail, "detail_requests", *stored, repeats_within=repeats_within)
     assert_matches_sql(requests.deliver_in_two_runs().read("detail_answers"), odd_site.folder, NEWS_DETAIL_SQL)
