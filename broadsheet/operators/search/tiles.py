@@ -27,6 +27,7 @@ BLOCK_ROWS = 32_768
 BLOCK_CELLS = 2**25
 
 _FEWEST_QUERIES_PER_BLOCK = 256
+_TILES_PER_CORE = 4
 _MOST_TASKS = 200_000
 
 
@@ -136,16 +137,21 @@ def _shard_finder(shards: list[_Shard]) -> Callable[[Column], Column]:
 def _lay_out(spark: SparkSession, shards: list[_Shard]) -> tuple[DataFrame, int]:
     """How each shard is cut into tiles, and how many tasks share the tiles."""
     cores = spark.sparkContext.defaultParallelism
-    pairs_per_core = sum(shard.queries * shard.items for shard in shards) / cores
+    all_pairs = sum(shard.queries * shard.items for shard in shards)
+    full_tiles = sum(shard.queries * shard.items / shard.block_rows**2 for shard in shards)
+    # With about one long tile per core, a single extra one would double the time. Several shorter ones even out.
+    slots = cores * min(_TILES_PER_CORE, math.ceil(_TILES_PER_CORE * full_tiles / cores))
+
     layout, tiles, blocks_moved = [], 0, 0.0
     for number, shard in enumerate(shards):
         item_blocks = math.ceil(shard.items / shard.block_rows)
-        to_fill_cores = shard.queries * min(shard.items / item_blocks / pairs_per_core, 1 / _FEWEST_QUERIES_PER_BLOCK)
-        query_blocks = max(math.ceil(shard.queries / shard.block_rows), round(to_fill_cores))
+        own_slots = slots * shard.queries * shard.items // all_pairs
+        to_fill_slots = min(own_slots // item_blocks, shard.queries // _FEWEST_QUERIES_PER_BLOCK)
+        query_blocks = max(math.ceil(shard.queries / shard.block_rows), to_fill_slots)
         layout.append((number, query_blocks, item_blocks, tiles))
         tiles += query_blocks * item_blocks
         blocks_moved += (shard.queries * item_blocks + shard.items * query_blocks) / shard.block_rows
 
-    tasks = min(max(cores, math.ceil(blocks_moved)), tiles, _MOST_TASKS)
+    tasks = min(max(slots, math.ceil(blocks_moved)), tiles, _MOST_TASKS)
     schema = "shard int, query_blocks long, item_blocks long, first_tile long"
     return literal_table(spark, schema, layout), max(1, tasks)
