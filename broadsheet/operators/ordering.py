@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.sources.scratch import materialize
-from broadsheet.sources.tables import literal_table
+from broadsheet.sources.tables import constant_table
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -34,5 +34,5 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_place")).collect())
     firsts = accumulate((size for _, size, _ in slices), initial=start)
     shifts = [(number, first - place) for first, (number, _, place) in zip(firsts, slices)]
-    numbered = sliced.join(F.broadcast(literal_table(rows.sparkSession, "_slice int, _shift long", shifts)), "_slice")
+    numbered = sliced.join(F.broadcast(constant_table(rows.sparkSession, "_slice int, _shift long", shifts)), "_slice")
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))

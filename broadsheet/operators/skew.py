@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.sources.sizing import estimated_bytes, fits_broadcast
-from broadsheet.sources.tables import literal_table
+from broadsheet.sources.tables import constant_table
 
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say little about a key, and stand for too few rows to slow a task down.
@@ -61,7 +61,7 @@ class HotKeys:
             return rows.join(F.broadcast(table), self._on, how)
         if not self.parts:
             return rows.join(table, self._on, how)
-        hot = literal_table(rows.sparkSession, "_key long, _parts int", self.parts.items())
+        hot = constant_table(rows.sparkSession, "_key long, _parts int", self.parts.items())
         key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in self._on))
         parts = F.coalesce("_parts", F.lit(1))
 

@@ -4,7 +4,6 @@ A result that is used several times, or that must not change when a task is run
 It then survives the loss of any executor, and Spark knows its size and can skip its unused columns.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,13 +19,13 @@ _scope: ContextVar[list[TemporaryLocation] | None] = ContextVar("scratch_scope",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
+    """The folder named by `spark.checkpoint.dir`, or else one in the warehouse, if all executors can reach that."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not is_local(spark):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+        if folder.startswith("file:") and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="broadsheet-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -1,11 +1,13 @@
 """The site's tables and logs as Parquet, always read with their declared schemas."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from broadsheet.schemas import SCHEMAS, check_schema
 
@@ -57,3 +59,10 @@ def literal_table(spark: SparkSession, schema: StructType | str, rows: Iterable[
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def constant_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A short list of numbers and strings as a table that is one constant of the plan, made by SQL functions alone."""
+    declared = StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(declared.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(declared))))
