@@ -14,17 +14,19 @@ from broadsheet import queries
 from broadsheet.operators.als import AlsSettings
 from broadsheet.operators.corpus import ENCODINGS
 from broadsheet.operators.feed import SOURCES
+from broadsheet.operators.tfidf import HAN_BIGRAMS, WHITESPACE
 from broadsheet.plans import database, feedback, ingest, models, recommend, refresh, serving
-from broadsheet.plans.site import live_tables
+from broadsheet.plans.site import live_table, live_tables
 from broadsheet.session import build_session
 from broadsheet.sources.jdbc import Database
 from broadsheet.sources.snapshots import Snapshot, next_snapshot
 from broadsheet.sources.tables import SiteTables, read_stream
 from broadsheet.streaming import articles as article_streams
+from broadsheet.streaming import details as detail_streams
 from broadsheet.streaming import feedback as feedback_streams
 from broadsheet.streaming import feeds as feed_streams
 
-# Each stream's job, the table that arrives in its inbox, and the stored tables it starts from.
+# Each stream's job, the tables that arrive in its inboxes, and the stored tables it starts from.
 STREAMS = {
     "ingest-corpus": (article_streams.stream_ingest_corpus, "corpus_files", ["corpus_folders", "news"]),
     "idf-weights": (article_streams.stream_idf_weights, "news", []),
@@ -36,6 +38,12 @@ STREAMS = {
     "popular-feed": (feed_streams.stream_popular_feed, "feedback", ["users", "news", "user_clicks"]),
     "content-feed": (feed_streams.stream_content_feed, "feedback", ["users", "news", "user_clicks"]),
     "hybrid-feed": (feed_streams.stream_hybrid_feed, "feedback", ["users", "news", "user_clicks"]),
+    "live-detail": (detail_streams.stream_live_detail, "feedback detail_requests", ["news", "user_clicks"]),
+    "new-articles": (
+        feed_streams.stream_recommend_new_articles,
+        "feedback corpus_files",
+        ["corpus_folders", "users", "news", "user_clicks"],
+    ),
 }
 
 
@@ -76,7 +84,7 @@ def _publish_feeds(site: SiteTables, args: argparse.Namespace) -> None:
     """build and publish every user's feed"""
     news, reactions = live_tables(Snapshot(site.spark, args.target), site)
     als = AlsSettings(seed=args.seed)
-    recommend.publish_feeds(site.users, news, news, reactions, args.target, args.sources, als, args.quality)
+    recommend.publish_feeds(site.users, news, news, reactions, args.target, args.sources, als, args.quality, args.mode)
 
 
 def _serve(site: SiteTables, args: argparse.Namespace) -> None:
@@ -95,6 +103,11 @@ def _import_database(site: SiteTables, args: argparse.Namespace) -> None:
     database.import_tables(site.spark, _database(args), args.target)
 
 
+def _recommend_from_database(site: SiteTables, args: argparse.Namespace) -> None:
+    """import a database's articles and reactions, and publish every user's feed from them"""
+    database.recommend_from_database(_database(args), site.users, args.target, args.seed, args.quality)
+
+
 def _ingest_to_database(site: SiteTables, args: argparse.Namespace) -> None:
     """append a delivery of text files to a database's article table"""
     source = args.root or site.corpus_files
@@ -104,9 +117,17 @@ def _ingest_to_database(site: SiteTables, args: argparse.Namespace) -> None:
 def _stream(site: SiteTables, args: argparse.Namespace) -> None:
     """keep tables current from the Parquet files that arrive in an inbox"""
     job, arriving, stored = STREAMS[args.stream]
-    rows = read_stream(site.spark, arriving, args.inbox, args.files_per_batch)
-    options = {"quality": args.quality} if "quality" in inspect.signature(job).parameters else {}
-    job(rows, *map(site.read, stored), args.target, args.every, **options).awaitTermination()
+    if len(args.inbox) != len(arriving.split()):
+        raise SystemExit(f"stream {args.stream} needs one inbox for each of: {arriving}")
+    rows = [read_stream(site.spark, *source, args.files_per_batch) for source in zip(arriving.split(), args.inbox)]
+    tables = [live_table(Snapshot(site.spark, args.target), site, name) for name in stored]
+    options = {name: getattr(args, name) for name in ("quality", "mode") if name in inspect.signature(job).parameters}
+    job(*rows, *tables, args.target, args.every, **options).awaitTermination()
+
+
+def _settle_details(site: SiteTables, args: argparse.Namespace) -> None:
+    """answer the requests that stream live-detail was holding back when its logs ended"""
+    detail_streams.settle_waiting_rows(site.spark, args.target)
 
 
 def _report(site: SiteTables, args: argparse.Namespace) -> None:
@@ -133,12 +154,13 @@ def build_parser() -> argparse.ArgumentParser:
         "--iterations": dict(type=int, default=AlsSettings.iterations, help="training iterations"),
         "--reg": dict(type=float, default=AlsSettings.reg, help="regularisation per rating"),
         "--quality": dict(type=float, help="search texts approximately, aiming at this share of the exact scores"),
+        "--mode": dict(choices=(WHITESPACE, HAN_BIGRAMS), default=WHITESPACE, help="how texts are split into tokens"),
         "--sources": dict(nargs="+", choices=SOURCES, default=SOURCES, help="recommenders, in feed order"),
         "--root": dict(help="read this folder tree instead of table corpus_files"),
         "--encodings": dict(nargs="+", default=ENCODINGS, help="encodings to try, in order"),
         "--connection": dict(type=Path, required=True, help="file of name=value lines: url and any JDBC properties"),
         "--table": dict(default="news", help="the database's article table"),
-        "--inbox": dict(required=True, help="folder in which files arrive"),
+        "--inbox": dict(nargs="+", required=True, help="folder in which files arrive; of two, feedback comes first"),
         "--every": dict(help='keep running at this interval, such as "1 minute"; by default stop when caught up'),
         "--files-per-batch": dict(type=int, help="the most files that one batch takes"),
         "stream": dict(choices=STREAMS),
@@ -149,12 +171,14 @@ def build_parser() -> argparse.ArgumentParser:
         "ingest": (_ingest, "--data --target --root --encodings"),
         "apply-feedback": (_apply_feedback, "--data --target"),
         "train": (_train, "--data --target --rank --iterations --reg --seed"),
-        "publish-feeds": (_publish_feeds, "--data --target --sources --seed --quality"),
+        "publish-feeds": (_publish_feeds, "--data --target --sources --seed --quality --mode"),
         "serve": (_serve, "--data --target"),
         "export-cards": (_export_cards, "--data --target"),
         "import-database": (_import_database, "--connection --target"),
+        "recommend-from-database": (_recommend_from_database, "--data --connection --target --seed --quality"),
         "ingest-to-database": (_ingest_to_database, "--data --connection --table --root --encodings"),
-        "stream": (_stream, "stream --data --target --inbox --every --files-per-batch --quality"),
+        "stream": (_stream, "stream --data --target --inbox --every --files-per-batch --quality --mode"),
+        "settle-details": (_settle_details, "--target"),
         "report": (_report, "report --data --target"),
     }
     parser = argparse.ArgumentParser(prog="broadsheet", description=__doc__)

@@ -49,4 +49,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _join_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         links = pa.Table.from_batches(held)
-        yield pa.record_batch(list(spanning_stars(links["node"].to_numpy(), links["root"].to_numpy())), ["node", "root"])
+        stars = spanning_stars(links["node"].to_numpy(), links["root"].to_numpy())
+        yield pa.record_batch(list(stars), ["node", "root"])

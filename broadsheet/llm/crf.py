@@ -31,7 +31,9 @@ class ChainCRF:
     bond: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, follows: np.ndarray, tags: np.ndarray, penalty: float, iterations: int) -> "ChainCRF":
+    def fit(
+        cls, features: np.ndarray, follows: np.ndarray, tags: np.ndarray, penalty: float, iterations: int
+    ) -> "ChainCRF":
         """Maximise the likelihood of the `tags`, summing over both tags where they are `UNKNOWN`, with an L2 penalty.
 
         `features` has a row of keys for each template and a column for each token. `follows` says whether a token
@@ -49,7 +51,8 @@ class ChainCRF:
             excess = free.marginals - tied.marginals
             by_feature = sum((np.bincount(row, excess, len(keys)) for row in columns), np.zeros(len(keys)))
             gradient = np.concatenate([[excess.sum(), free.bonds - tied.bonds], by_feature])
-            return free.log_partition - log_tied + penalty * (parameters @ parameters) / 2, gradient + penalty * parameters
+            value = free.log_partition - log_tied + penalty * (parameters @ parameters) / 2
+            return value, gradient + penalty * parameters
 
         fitted = _minimise(loss, np.zeros(len(keys) + 2), iterations)
         telling = np.abs(fitted[2:]) > 0.01

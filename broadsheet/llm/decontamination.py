@@ -88,6 +88,9 @@ def find_contamination(
     return search_index(materialize(postings(documents, vocabulary), "postings"), benchmark, window_words, slop)
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
+def decontaminate(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
     """The documents in which no window of the benchmark occurs, not even with `slop` words slipped in."""
-    return without(documents, find_contamination(documents, benchmark, window_words, slop).matches.select("doc_id").distinct())
+    matches = find_contamination(documents, benchmark, window_words, slop).matches
+    return without(documents, materialize(matches.select("doc_id").distinct(), "contaminated-documents"))

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +24,14 @@ class Forest:
 
         On labels 0 and 1, variance ranks splits as Gini impurity does, and a leaf's mean is its share of ones.
         """
-        learner = RandomForestRegressor(
-            labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=2, featureSubsetStrategy="sqrt", seed=seed
-        )
-        model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
+        learner = RandomForestRegressor(labelCol=label, numTrees=trees, maxDepth=depth, seed=seed)
+        learner.setMinInstancesPerNode(2).setFeatureSubsetStrategy("sqrt")
+        assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+        return cls.of(learner.fit(assembled), features)
+
+    @classmethod
+    def of(cls, model: RandomForestRegressionModel, features: Sequence[str]) -> "Forest":
+        """A fitted forest whose vector held the columns `features`."""
         return cls(tuple(_as_sql(iter(tree.toDebugString.splitlines()[1:]), features) for tree in model.trees))
 
     def probability(self) -> Column:

@@ -15,7 +15,7 @@ from broadsheet.llm.words import split_words
 # How surely each kind of match says that a document stands under the license.
 CERTAINTY = {"phrase": 0.5, "notice": 0.9, "text": 1.0}
 
-_MATCH = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("label", pa.string()), ("kind", pa.string())])
+_MATCH = pa.struct({"first_word": pa.int64(), "last_word": pa.int64(), "label": pa.string(), "kind": pa.string()})
 _SCAN = pa.struct([("n_words", pa.int64()), ("matches", pa.list_(_MATCH))])
 
 
@@ -35,14 +35,15 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
         words = split_words(text)
         present = telling.intersection(words)
         possible = (entry for entry in automata if entry[0].mandatory <= present)
-        return len(words), sorted((*run, label, kind) for automaton, label, kind in possible for run in automaton.find(words))
+        matches = ((*run, label, kind) for automaton, label, kind in possible for run in automaton.find(words))
+        return len(words), sorted(matches)
 
     @F.arrow_udf(from_arrow_type(_SCAN))
     def scan(batch: pa.Array) -> pa.Array:
         return pa.array([scan_text(text.as_py()) for text in batch], _SCAN)
 
-    scanned = texts(documents).select("doc_id", scan(F.col("text").cast("binary")).alias("scan")).select("doc_id", "scan.*")
+    scanned = texts(documents).select("doc_id", scan(F.col("text").cast("binary")).alias("scan"))
     certainties = (F.when(F.array_contains("matches.kind", kind), value) for kind, value in CERTAINTY.items())
-    return scanned.withColumns(
+    return scanned.select("doc_id", "scan.*").withColumns(
         {"labels": F.sort_array(F.array_distinct("matches.label")), "score": F.greatest(F.lit(0.0), *certainties)}
     )

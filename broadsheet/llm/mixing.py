@@ -65,7 +65,7 @@ def keyword_topic(tokens: Column, topic_words: Mapping[str, Sequence[str]] = TOP
 
 
 def profile(documents: DataFrame, topic_words: Mapping[str, Sequence[str]] = TOPIC_WORDS) -> DataFrame:
-    """`doc_id, source, lang, topic, n_tokens` from whole texts. Null and empty ones are `general` and have no tokens."""
+    """`doc_id, source, lang, topic, n_tokens` from whole texts. Null and empty ones are `general`, with 0 tokens."""
     tokenised = texts(documents, "source", "lang").withColumn("tokens", words(F.col("text")))
     topic, count = keyword_topic(F.col("tokens"), topic_words), F.size("tokens").cast("long")
     return tokenised.select("doc_id", "source", "lang", topic.alias("topic"), count.alias("n_tokens"))
@@ -152,7 +152,8 @@ def _fill_level(weights: DataFrame, budget: float) -> float:
     level = 0.0
     while True:
         short = F.col("available") <= F.col("weight") * level
-        given, rest = weights.agg(F.sum(F.when(short, F.col("available"))), F.sum(F.when(~short, F.col("weight")))).first()
+        sums = F.sum(F.when(short, F.col("available"))), F.sum(F.when(~short, F.col("weight")))
+        given, rest = weights.agg(*sums).first()
         if not rest or (raised := (budget - (given or 0)) / rest) <= level * (1 + 1e-12):
             return level
         level = raised
@@ -179,7 +180,8 @@ def _scale_to_goal(cells: DataFrame, side: str, in_one_task: bool) -> DataFrame:
     Cells at weight 1 can give no more, so a shortfall is laid on the others alone.
     """
     weight, goal = F.col("probability"), F.col(f"{side}_goal")
-    sums = {"expected": F.sum(weight * F.col("tokens")), "growable": F.sum(F.when(weight < 1, weight * F.col("tokens")))}
+    kept = weight * F.col("tokens")
+    sums = {"expected": F.sum(kept), "growable": F.sum(F.when(weight < 1, kept))}
     if in_one_task:
         summed = cells.withColumns({name: total.over(Window.partitionBy(side)) for name, total in sums.items()})
     else:

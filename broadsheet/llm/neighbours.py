@@ -217,7 +217,8 @@ def _each_of(count: str) -> Column:
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
-    return top_per_group(scores, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    best = top_per_group(scores, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _nearest(queries: pa.Table, stored: pa.Table | pa.RecordBatch, length: int, k: int) -> pa.Table:
@@ -242,7 +243,9 @@ def _nearest(queries: pa.Table, stored: pa.Table | pa.RecordBatch, length: int,
     return pa.table({"query_id": query_ids[rows], "vec_id": ids[columns], "score": pa.array(scores, pa.float64())})
 
 
-def _rough_cosines(queries: pa.Table, stored: pa.Table | pa.RecordBatch, asked: np.ndarray, held: np.ndarray) -> np.ndarray:
+def _rough_cosines(
+    queries: pa.Table, stored: pa.Table | pa.RecordBatch, asked: np.ndarray, held: np.ndarray
+) -> np.ndarray:
     """Queries by stored vectors; minus infinity, and never computed, where the query does not visit the leaf."""
     if "leaves" not in queries.column_names:
         return asked @ held.T

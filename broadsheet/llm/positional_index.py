@@ -90,7 +90,8 @@ def _intersect(candidates: DataFrame, index: DataFrame, terms: DataFrame, slop:
     stretches = F.sequence(F.shiftright(expected - slop, _STRETCH_BITS), F.shiftright(expected + slop, _STRETCH_BITS))
     wanted = join_measured(candidates, terms.drop("rarity"), "phrase_id").withColumn("stretch", F.explode(stretches))
     lists = join_measured(index, terms.select("term").distinct(), "term", "left_semi")
-    met = wanted.join(lists.withColumn("stretch", F.shiftright("position", _STRETCH_BITS)), ["doc_id", "stretch", "term"])
+    lists = lists.withColumn("stretch", F.shiftright("position", _STRETCH_BITS))
+    met = wanted.join(lists, ["doc_id", "stretch", "term"])
     return met.withColumn("shift", F.col("position") - expected).where(F.abs("shift") <= slop)
 
 

@@ -8,7 +8,6 @@ result in DuckDB's SQL, for the tests to compare with.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.llm.crf import ChainCRF
 from broadsheet.llm.decontamination import find_contamination
 from broadsheet.llm.licenses import scan_licenses
 from broadsheet.llm.mixing import mix, profile
@@ -17,8 +16,7 @@ from broadsheet.llm.sentence_dedup import remove_repeated_spans
 from broadsheet.llm.sharding import assign_shards
 from broadsheet.llm.simhash import near_duplicates
 from broadsheet.llm.tables import texts
-from broadsheet.llm.token_labels import label_tokens
-from broadsheet.llm.toxicity import THRESHOLD, score_toxicity, train_tagger
+from broadsheet.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
 from broadsheet.llm.words import WORD
 
 SHARDS = 8
@@ -55,7 +53,8 @@ windows AS (
     FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS start FROM items WHERE width > 0)),
 runs AS (
     SELECT doc_id, start, words[start:start + width - 1] AS run
-    FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS start FROM texts, (SELECT DISTINCT width FROM windows))),
+    FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS start
+        FROM texts, (SELECT DISTINCT width FROM windows))),
 hits AS (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM runs JOIN windows USING (run))
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
@@ -68,7 +67,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight shards whose row counts are at most one apart, with equal texts together."""
     documents = read_table(spark, data_dir, "documents")
     raw = F.coalesce("text", F.lit("")).cast("binary")
-    sizes = texts(documents).select("doc_id", (F.length(raw).cast("long") + 1).alias("size"), F.crc32(raw).alias("text_crc32"))
+    size = F.length(raw).cast("long") + 1
+    sizes = texts(documents).select("doc_id", size.alias("size"), F.crc32(raw).alias("text_crc32"))
     return sizes.join(assign_shards(documents, SHARDS, key="text"), "doc_id").select(
         *sizes.columns,
         F.lit("rows").alias("law"),
@@ -135,14 +135,14 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_tagger(spark: SparkSession, data_dir: str) -> ChainCRF:
-    """A tagger trained on the folder's labels that are not held out."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model trained on the folder's labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    return train_tagger(label_tokens(read_table(spark, data_dir, "documents"), labels))
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and the offending spans of its text."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_tagger(spark, data_dir))
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "spans")

@@ -29,13 +29,14 @@ def canonical_url(url: Column) -> Column:
     origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), "^(http:.*):80$|^(https:.*):443$", "$1$2")
 
     def follow(above: Column, segment: Column) -> Column:
-        parent = F.regexp_replace(above, "/[^/]*$", "")
-        return F.when(segment == "..", parent).when(segment == ".", above).otherwise(F.concat(above, F.lit("/"), segment))
+        parent, child = F.regexp_replace(above, "/[^/]*$", ""), F.concat(above, F.lit("/"), segment)
+        return F.when(segment == "..", parent).when(segment == ".", above).otherwise(child)
 
     segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?$", "$0/"), F.lit(2)), "/")
     parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
     resource = F.concat(origin, F.aggregate(segments, F.lit(""), follow))
-    return F.when(host != "", F.concat_ws("?", resource, F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))))
+    in_order = F.array_join(F.sort_array(parameters), "&")
+    return F.when(host != "", F.concat_ws("?", resource, F.nullif(in_order, F.lit(""))))
 
 
 def header_value(headers: Column, name: str) -> Column:
@@ -130,4 +131,5 @@ def _outcome() -> Column:
         (etag == stored) | (etag == F.concat(F.lit("W/"), stored)),
         F.col("last_modified") == F.col("original.last_modified"),
     )
-    return F.when(F.isnull("original"), "no_original").when(agrees, "resolved").when(~agrees, "changed").otherwise("unverified")
+    verdict = F.when(agrees, "resolved").when(~agrees, "changed").otherwise("unverified")
+    return F.when(F.isnull("original"), "no_original").otherwise(verdict)

@@ -66,7 +66,8 @@ def find_candidates(documents: DataFrame, path: str = "path") -> DataFrame:
     rows = texts(documents, F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"))
     found = rows.withColumn("found", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
     # Taking each array through a generator keeps the optimizer from running the pattern again wherever it is used.
-    found = found.select("doc_id", "path", "text", F.explode(F.array("found")).alias("found")).where(F.size("found") > 0)
+    found = found.select("doc_id", "path", "text", F.explode(F.array("found")).alias("found"))
+    found = found.where(F.size("found") > 0)
     cut = found.select("doc_id", "path", "found", F.explode(F.array(F.split("text", CANDIDATE))).alias("gaps"))
 
     def describe(candidate: Column, number: Column) -> Column:
@@ -150,10 +151,12 @@ def _learn_cues(findings: DataFrame) -> dict[tuple[str, bool], list[str]]:
     """The commonest words around findings that lean to one label."""
     secrets, others = findings.agg(F.count_if("is_secret"), F.count_if(~F.col("is_secret"))).first()
     places = [F.struct(F.lit(place).alias("place"), found.alias("words")) for place, found in _context_words().items()]
-    seen = findings.select("is_secret", F.inline(F.array(*places))).withColumn("word", F.explode(F.array_distinct("words")))
+    seen = findings.select("is_secret", F.inline(F.array(*places)))
+    seen = seen.withColumn("word", F.explode(F.array_distinct("words")))
     leaning = (F.count_if("is_secret") + 1) / (secrets + 1) / ((F.count_if(~F.col("is_secret")) + 1) / (others + 1))
     counted = seen.groupBy("place", "word").agg(F.count("*").alias("findings"), leaning.alias("leaning"))
-    telling = counted.where((F.col("findings") >= _FEWEST_CUE_FINDINGS) & ~F.col("leaning").between(1 / _CUE_RATIO, _CUE_RATIO))
+    leans = ~F.col("leaning").between(1 / _CUE_RATIO, _CUE_RATIO)
+    telling = counted.where((F.col("findings") >= _FEWEST_CUE_FINDINGS) & leans)
     cues = {(place, for_secret): [] for place in _context_words() for for_secret in (True, False)}
     for cue in telling.orderBy(F.desc("findings"), "place", "word").limit(_MOST_CUES).collect():
         cues[cue.place, cue.leaning > 1].append(cue.word)

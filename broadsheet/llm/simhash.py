@@ -78,7 +78,7 @@ def drop_near_duplicates(
 
 
 def group_fingerprints(stored: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Add to `doc_id, fingerprint` the `component_id`: the smallest id reached by steps of up to `max_distance` bits."""
+    """Add to `doc_id, fingerprint` the `component_id`: the least id reached in steps of up to `max_distance` bits."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
     classes = materialize(stored.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-classes")
@@ -133,7 +133,8 @@ def _meetings(blocks: DataFrame, max_distance: int) -> DataFrame:
     variants = blocks.withColumn("wildcard", F.explode(F.sequence("low", "high"))).withColumns(
         {"variant": F.col("segment").bitwiseOR(bit), "hides_one": F.col("segment").bitwiseAND(bit) != 0}
     )
-    one_apart = variants.where("NOT hides_one").alias("a").join(variants.where("hides_one").alias("b"), ["variant", "wildcard"])
+    zeros, ones = variants.where("NOT hides_one"), variants.where("hides_one")
+    one_apart = zeros.alias("a").join(ones.alias("b"), ["variant", "wildcard"])
     equal = blocks.alias("a").join(blocks.alias("b"), ["segment", "low"])
     equal = equal.where("a.block < b.block OR (a.block = b.block AND a.all != a.any)")
     # Bits in which every member of one block differs from every member of the other; for single members, all of them.

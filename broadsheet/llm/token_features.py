@@ -50,8 +50,11 @@ class Tokeniser:
         sums = np.cumsum(np.multiply(powers, letters, out=powers), out=powers)
         before = sums[start - 1]
         word = (sums[end - 1] - before) * rescale
-        prefixes = [(sums[np.minimum(start + size, end) - 1] - before) * rescale + (end - start > size) for size in PREFIXES]
-        suffix = sum(letters[np.maximum(end - back, start - 1)].astype(np.uint64) << 21 * (back - 1) for back in range(1, SUFFIX + 1))
+        prefixes = [
+            (sums[np.minimum(start + size, end) - 1] - before) * rescale + (end - start > size) for size in PREFIXES
+        ]
+        last_letters = (letters[np.maximum(end - back, start) - 1].astype(np.uint64) for back in range(SUFFIX))
+        suffix = sum(letter << sys.maxunicode.bit_length() * back for back, letter in enumerate(last_letters))
         joined = np.diff(text, prepend=-1) == 0
         neighbours = [np.roll(word, 1) * joined, np.roll(word * joined, -1)]
         features = np.array([word, *prefixes, suffix, *neighbours])

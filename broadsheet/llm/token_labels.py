@@ -1,67 +1,89 @@
 """Derive labelled tokens from labels of whole documents, for corpora in which nobody has marked spans."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.crf import MARKED, PLAIN
-from broadsheet.llm.tables import draw, join_measured, texts
+from broadsheet.llm.tables import bounded_sample, join_measured, texts
 from broadsheet.llm.token_features import TOKEN
-from broadsheet.operators.ordering import top_per_group
 from broadsheet.sources.scratch import materialize
 
 STEM_CHARS = 5
 # A word or stem is suspect if toxic documents hold it this many times as often as clean ones.
 SUSPECT_RATIO = 10
-BLAMED_PER_DOCUMENT = 2
-# A document's second cue is blamed only if its evidence is at least this share of the first one's.
-_RUNNER_UP_SHARE = 1 / 3
-
+# Toxic documents whose strongest suspects are the same this many are taken for copies, and count as one witness.
+_SUSPECTS_PER_WITNESS = 3
 
-def label_tokens(documents: DataFrame, labels: DataFrame, max_documents: int = 6000, seed: int = 0) -> DataFrame:
-    """`doc_id, words, tags` for at most `max_documents` toxic and as many clean documents, by `labels.toxic`.
 
-    Every word of a clean document is tagged 0. Each toxic document blames the suspect words or stems in it that have
-    the most evidence across all documents, and those are tagged 1 in every toxic document. Blaming only the best keeps
-    the ordinary words of a much-copied toxic text from being learned. Other suspects, and words that no clean
-    document holds, get a null tag, which leaves them to the tagger.
+def sample_labelled(documents: DataFrame, labels: DataFrame, max_documents: int, seed: int = 0) -> DataFrame:
+    """`doc_id, toxic, words` of at most `max_documents` toxic and as many clean documents, by `labels.toxic`.
 
     Null labels are ignored, and a document labelled both ways is toxic.
     """
-    chosen = materialize(_sample_labels(labels, max_documents, seed), "sampled-labels")
+    stated = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    known = materialize(stated.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
+    toxic, clean = (
+        bounded_sample(known.where(F.col("toxic") == label), ["doc_id"], max_documents, total, seed)
+        for label, total in zip((True, False), known.agg(*_label_counts()).first())
+    )
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TOKEN), 0)
-    labelled = texts(documents).join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", words.alias("words"))
-    labelled = materialize(labelled, "labelled-words")
+    labelled = texts(documents).join(F.broadcast(toxic.union(clean)), "doc_id")
+    return materialize(labelled.select("doc_id", "toxic", words.alias("words")), "labelled-words")
+
 
-    cues = labelled.select("doc_id", "toxic", F.explode(F.array_union("words", F.transform("words", _stem))).alias("cue"))
-    n_toxic, n_clean = labelled.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    counts = cues.groupBy("cue").agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+def label_tokens(labelled: DataFrame) -> DataFrame:
+    """`doc_id, words, tags` from a stored table of `doc_id, toxic, words`.
+
+    Every word of a clean document is tagged 0. In toxic documents, the words that are `_blamed` are tagged 1. Other
+    suspects, and words that no clean document holds, get a null tag, which leaves them to the tagger.
+    """
+    n_toxic, n_clean = labelled.agg(*_label_counts()).first()
+    cue = F.explode(F.array_union("words", F.transform("words", _stem)))
+    cues = labelled.select("doc_id", "toxic", cue.alias("cue"))
     ratio = (F.col("in_toxic") / max(n_toxic, 1)) / ((F.col("in_clean") + 0.5) / (n_clean + 1))
     evidence = F.when((ratio >= SUSPECT_RATIO) & (F.col("in_toxic") > 1), F.col("in_toxic") * F.log(ratio))
-    doubtful = counts.where((ratio >= SUSPECT_RATIO) | (F.col("in_clean") == 0)).select("cue", evidence.alias("evidence"))
-    doubtful = materialize(doubtful, "doubtful-cues")
+    counts = cues.groupBy("cue").agg(*_label_counts()).where((ratio >= SUSPECT_RATIO) | (F.col("in_clean") == 0))
+    doubtful = materialize(counts.select("cue", "in_clean", evidence.alias("evidence")), "doubtful-cues")
 
     suspects = join_measured(cues.where("toxic"), doubtful.dropna(), "cue")
-    best = top_per_group(suspects, ["doc_id"], [F.desc("evidence"), "cue"], BLAMED_PER_DOCUMENT)
-    best = best.withColumn("bar", F.max("evidence").over(Window.partitionBy("doc_id")) * _RUNNER_UP_SHARE)
-    blamed = best.where("evidence >= bar").select("cue", F.lit(True).alias("blamed")).distinct()
-    verdicts = materialize(doubtful.select("cue").join(blamed, "cue", "left").fillna(False), "cue-verdicts")
+    blamed = _blamed(suspects, (n_toxic + 1) / (n_toxic + n_clean + 2), doubtful.count())
+    verdicts = doubtful.select("cue").join(blamed.withColumn("blamed", F.lit(True)), "cue", "left").fillna(False)
+    verdicts = materialize(verdicts, "cue-verdicts")
 
     tokens = labelled.where("toxic").select("doc_id", F.posexplode("words").alias("position", "word"))
-    tokens = join_measured(tokens, verdicts.toDF("word", "word_blamed"), "word", "left")
-    tokens = join_measured(tokens.withColumn("stem", _stem(F.col("word"))), verdicts.toDF("stem", "stem_blamed"), "stem", "left")
+    tokens = tokens.withColumn("stem", _stem(F.col("word")))
+    for form in ("word", "stem"):
+        tokens = join_measured(tokens, verdicts.toDF(form, f"{form}_blamed"), form, "left")
     tag = F.when(F.isnull("word_blamed"), PLAIN).when(F.col("word_blamed") | F.col("stem_blamed"), MARKED)
     in_order = F.sort_array(F.collect_list(F.struct("position", "word", tag.alias("tag"))))
     toxic = tokens.groupBy("doc_id").agg(in_order["word"].alias("words"), in_order["tag"].alias("tags"))
-    return toxic.union(labelled.where("NOT toxic").select("doc_id", "words", F.array_repeat(F.lit(PLAIN), F.size("words"))))
+    all_plain = F.array_repeat(F.lit(PLAIN), F.size("words"))
+    return toxic.union(labelled.where("NOT toxic").select("doc_id", "words", all_plain))
+
+
+def _blamed(suspects: DataFrame, toxic_share: float, tried: int) -> DataFrame:
+    """Each `cue` that is some document's strongest, or leans to toxic ones more than one of `tried` would by chance.
+
+    Counting witnesses rather than documents keeps the ordinary words of a much-copied toxic text from being blamed.
+    """
+    strongest_first = F.sort_array(F.collect_list(F.struct("evidence", "cue", "in_clean")), asc=False)
+    ranked = suspects.groupBy("doc_id").agg(strongest_first.alias("ranked"))
+    witness = F.slice("ranked.cue", 1, _SUSPECTS_PER_WITNESS)
+    seen = ranked.select(witness.alias("witness"), F.posexplode("ranked")).groupBy("col.cue", "col.in_clean")
+    tallies = seen.agg(F.count_distinct("witness").alias("witnesses"), F.min("pos").alias("best_place"))
+    holders = F.col("witnesses") + F.col("in_clean")
+    log_likelihood_ratio = sum(
+        F.coalesce(F.col(count) * F.log(F.col(count) / holders / share), F.lit(0.0))
+        for count, share in (("witnesses", toxic_share), ("in_clean", 1 - toxic_share))
+    )
+    leans = (F.col("witnesses") > holders * toxic_share) & (log_likelihood_ratio >= math.log1p(tried))
+    return tallies.where((F.col("best_place") == 0) | leans).select("cue")
 
 
-def _sample_labels(labels: DataFrame, max_documents: int, seed: int) -> DataFrame:
-    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = materialize(known, "labels")
-    n_toxic, n_clean = known.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    drawn = known.where(draw(seed, "doc_id") * F.when(F.col("toxic"), n_toxic).otherwise(n_clean) < max_documents)
-    toxic, clean = (drawn.where(F.col("toxic") == label).orderBy(draw(seed, "doc_id")).limit(max_documents) for label in (True, False))
-    return toxic.union(clean)
+def _label_counts() -> tuple[Column, Column]:
+    return F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
 
 
 def _stem(word: Column) -> Column:

@@ -1,38 +1,76 @@
 """Tag toxic spans with a linear-chain conditional random field, and score documents by its marginals."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from broadsheet.llm.crf import MARKED, UNKNOWN, ChainCRF
 from broadsheet.llm.tables import bounded_sample, texts, without
 from broadsheet.llm.token_features import Tokeniser, Tokens
+from broadsheet.llm.token_labels import label_tokens, sample_labelled
 from broadsheet.sources.scratch import materialize
 
 THRESHOLD = 0.5
 PASSAGE_WORDS = 32
 
-# A task tags this many bytes of text at a time, or one text if that is longer.
-_CHUNK_BYTES = 2**19
+# A task tags this many characters at a time, or one text if that is longer.
+_CHUNK_CHARS = 2**19
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())])
-_VERDICT = pa.struct([("score", pa.float64()), ("toxic_tokens", pa.float64()), ("spans", pa.list_(_SPAN))])
+_TAGGING = pa.struct(
+    [("peak", pa.float64()), ("toxic_tokens", pa.float64()), ("n_tokens", pa.int64()), ("spans", pa.list_(_SPAN))]
+)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A tagger, and the logistic `weights` that turn a document's marginals into its score; see `_aggregates`.
+
+    The default weights make a document toxic if any of its tokens more likely is than not.
+    """
+
+    tagger: ChainCRF
+    weights: tuple[float, ...] = (-3.0, 6.0, 0.0, 0.0)
+
+
+def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: int = 6000) -> ToxicityModel:
+    """Learn from `labels` of whole documents, `doc_id, toxic`: at most `max_documents` toxic and as many clean ones.
+
+    Their tokens are labelled to train the tagger. The documents' own labels then fit the weights, and so decide how
+    many toxic tokens in how long a text make it toxic. Without a toxic label, nothing is toxic.
+    """
+    labelled = sample_labelled(documents, labels, max_documents)
+    tagger = train_tagger(label_tokens(labelled))
+    tagged = _tag(labelled.select("toxic", F.array_join("words", " ").alias("text")), tagger, THRESHOLD)
+    known = np.array(tagged.select(*_aggregates(), F.col("toxic").cast("double")).collect())
+    prior = np.array(ToxicityModel.weights)
+    weights = prior
+    for _ in range(30 if len(known) else 0):
+        aggregates, toxic = known[:, :-1], known[:, -1]
+        chances = (1 + np.tanh(aggregates @ weights / 2)) / 2
+        curvature = (aggregates.T * chances * (1 - chances)) @ aggregates + np.eye(len(prior))
+        step = np.linalg.solve(curvature, aggregates.T @ (chances - toxic) + weights - prior)
+        weights = weights - step / max(np.linalg.norm(step), 1)
+    return ToxicityModel(tagger, tuple(weights.tolist()))
 
 
 def train_tagger(
-    sequences: DataFrame, max_passages: int = 16_000, penalty: float = 0.1, iterations: int = 60, seed: int = 0
+    sequences: DataFrame, max_passages: int = 12_000, penalty: float = 0.1, iterations: int = 50, seed: int = 0
 ) -> ChainCRF:
     """Fit the field on `doc_id, words, tags`, where a word's tag is 1 if toxic, 0 if not, and null if not known.
 
     Sequences are cut into passages of `PASSAGE_WORDS` words. At most `max_passages` are used: up to a quarter with a
     toxic word, and up to three quarters with none. With no toxic word to learn from, the tagger finds none.
+    Sequences that have a null word, or not as many tags as words, are ignored.
     """
+    complete = (F.size("words") > 0) & (F.size("words") == F.size("tags")) & ~F.exists("words", F.isnull)
     starts = F.sequence(F.lit(1), F.size("words"), F.lit(PASSAGE_WORDS))
-    cut = sequences.select("doc_id", "words", "tags").where(F.size("words") > 0).withColumn("start", F.explode(starts))
+    cut = sequences.select("doc_id", "words", "tags").where(complete).withColumn("start", F.explode(starts))
     cut = cut.withColumns({name: F.slice(name, F.col("start"), PASSAGE_WORDS) for name in ("words", "tags")})
     passages = materialize(cut.withColumn("toxic", F.array_contains("tags", MARKED).eqNullSafe(True)), "passages")
     totals = dict(passages.groupBy("toxic").count().collect())
@@ -40,7 +78,8 @@ def train_tagger(
     tokenise = Tokeniser()
     parts = [(tokenise([]), np.zeros(0, np.int8))]
     for toxic, size in ((True, max_passages // 4), (False, max_passages - max_passages // 4)):
-        sample = bounded_sample(passages.where(F.col("toxic") == toxic), ["doc_id", "start"], size, totals.get(toxic, 0), seed)
+        of_kind = passages.where(F.col("toxic") == toxic)
+        sample = bounded_sample(of_kind, ["doc_id", "start"], size, totals.get(toxic, 0), seed)
         parts += [_tagged_tokens(batch, tokenise) for batch in sample.toArrow().to_batches(2000)]
     features = np.hstack([tokens.features for tokens, _ in parts])
     follows = np.concatenate([tokens.follows for tokens, _ in parts])
@@ -49,31 +88,43 @@ def train_tagger(
     return ChainCRF.fit(features, follows, tags, penalty, iterations)
 
 
-def score_toxicity(documents: DataFrame, tagger: ChainCRF, threshold: float = THRESHOLD) -> DataFrame:
-    """`doc_id, score, toxic_tokens, spans` of every document, from one chain over its whole text.
+def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """`doc_id, score, peak, toxic_tokens, n_tokens, spans` of every document, from one chain over its whole text.
 
-    `score` is the highest marginal of any token and `toxic_tokens` the sum of all, so a long text is neither excused
-    nor condemned by its length. `spans` lists each run of tokens at or above `threshold`: its characters, from 0 and
-    without the `end`, and its highest marginal. Null and empty texts score 0. For odd documents, see
-    `broadsheet.llm.tables`; no documents give no rows.
+    `peak` is the highest marginal of any token, and `toxic_tokens` the sum of all. `score`, from 0 to 1, weighs those
+    against the length, and is at most twice the `peak`. `spans` lists each run of tokens at or above `threshold`: its
+    characters, from 0 and without the `end`, and its highest marginal. Null and empty texts score 0. For odd
+    documents, see `broadsheet.llm.tables`; no documents give no rows.
     """
+    log_odds = sum(weight * aggregate for weight, aggregate in zip(model.weights, _aggregates()))
+    score = F.least(1 / (1 + F.exp(-log_odds)), 2 * F.col("peak"))
+    return _tag(texts(documents), model.tagger, threshold).select("doc_id", score.alias("score"), *_TAGGING.names)
 
-    @F.arrow_udf(from_arrow_type(_VERDICT))
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenise = Tokeniser()
-        for batch in batches:
-            yield pa.concat_arrays([_verdicts(tokenise(chunk), len(chunk), tagger, threshold) for chunk in _chunks(batch)])
 
-    judged = texts(documents).select("doc_id", judge(F.coalesce("text", F.lit(""))).alias("verdict"))
-    return judged.select("doc_id", "verdict.*")
-
-
-def drop_toxic(documents: DataFrame, tagger: ChainCRF, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below `threshold`."""
-    rejected = score_toxicity(documents, tagger, threshold).where(F.col("score") >= threshold)
+    rejected = score_toxicity(documents, model, threshold).where(F.col("score") >= threshold)
     return without(documents, materialize(rejected.select("doc_id"), "toxic-documents"))
 
 
+def _aggregates() -> list[Column]:
+    return [F.lit(1.0), F.col("peak"), F.log1p("toxic_tokens"), F.log1p("n_tokens")]
+
+
+def _tag(rows: DataFrame, tagger: ChainCRF, threshold: float) -> DataFrame:
+    """Replace `text` by what the tagger finds in it."""
+
+    @F.arrow_udf(from_arrow_type(_TAGGING))
+    def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenise = Tokeniser()
+        for batch in batches:
+            chunks = _chunks(batch)
+            yield pa.concat_arrays([_summarise(tokenise(chunk), len(chunk), tagger, threshold) for chunk in chunks])
+
+    kept = rows.drop("text").columns
+    return rows.select(*kept, tag(F.coalesce("text", F.lit(""))).alias("tagging")).select(*kept, "tagging.*")
+
+
 def _tagged_tokens(passages: pa.RecordBatch, tokenise: Tokeniser) -> tuple[Tokens, np.ndarray]:
     """The tokens of passages, each with the tag of the given word that it lies in."""
     wordings = passages["words"].to_pylist()
@@ -89,20 +140,21 @@ def _chunks(batch: pa.Array) -> Iterator[list[str]]:
     for text in batch:
         chunk.append(text.as_py())
         size += len(chunk[-1])
-        if size >= _CHUNK_BYTES:
+        if size >= _CHUNK_CHARS:
             yield chunk
             chunk, size = [], 0
     yield chunk
 
 
-def _verdicts(tokens: Tokens, n_texts: int, tagger: ChainCRF, threshold: float) -> pa.Array:
+def _summarise(tokens: Tokens, n_texts: int, tagger: ChainCRF, threshold: float) -> pa.Array:
     follows = tokens.follows
     marginals = tagger.marginals(tokens.features, follows)
-    scores = np.zeros(n_texts)
-    np.maximum.at(scores, tokens.text, marginals)
+    peaks = np.zeros(n_texts)
+    np.maximum.at(peaks, tokens.text, marginals)
     toxic = marginals >= threshold
     continued = toxic & follows & np.roll(toxic, 1)
     spans = [[] for _ in range(n_texts)]
     for first, last in zip(np.flatnonzero(toxic & ~continued), np.flatnonzero(toxic & ~np.roll(continued, -1))):
         spans[tokens.text[first]].append((tokens.start[first], tokens.end[last], marginals[first : last + 1].max()))
-    return pa.array(list(zip(scores, np.bincount(tokens.text, marginals, n_texts), spans)), _VERDICT)
+    totals, lengths = np.bincount(tokens.text, marginals, n_texts), np.bincount(tokens.text, minlength=n_texts)
+    return pa.array(list(zip(peaks, totals, lengths, spans)), _TAGGING)

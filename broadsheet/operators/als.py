@@ -1,27 +1,22 @@
 """Factorise the rating matrix by alternating least squares with explicit ratings."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.reactions import reaction_rating
-from broadsheet.operators.least_squares import LeastSquares
-from broadsheet.operators.ordering import number_rows
-from broadsheet.operators.skew import lookup, use_all_cores
+from broadsheet.operators.least_squares import RatingBlocks
+from broadsheet.operators.skew import lookup
 from broadsheet.schemas import PAIR
 from broadsheet.sources.scratch import materialize
 
-MOST_RATINGS_PER_BLOCK = 4_000_000
-
 FACTOR_COLUMNS = ["id", "ratings", "features"]
-SIDES = {"user": "user_id", "news": "news_id"}
 
-# Factors go to the shared checkpoint folder this often, which bounds the work that a lost executor undoes.
-_ITERATIONS_PER_CHECKPOINT = 5
+# Vectors go to the shared checkpoint folder this often, which bounds the work that a lost executor undoes.
+_HALF_STEPS_PER_CHECKPOINT = 7
 
 
 @dataclass(frozen=True)
@@ -60,62 +55,32 @@ def reaction_ratings(reactions: DataFrame) -> DataFrame:
     return reactions.select(*PAIR, reaction_rating("react").alias("rating"))
 
 
-def ratings_per_block(total: int) -> int:
-    """How many ratings one task gets. It follows the data, not the cluster, because the random start depends on it."""
-    return min(100 * math.isqrt(total) + 1, MOST_RATINGS_PER_BLOCK)
+class RatingMatrix:
+    """Ratings laid out for training, on which several models can be fitted. See `RatingBlocks` for `split_above`."""
 
+    def __init__(self, ratings: DataFrame, split_above: int | None = None):
+        self._users = ratings.select(F.col("user_id").alias("id")).distinct()
+        self._blocks = RatingBlocks(ratings, split_above)
 
-class RatingMatrix:
-    """Ratings renumbered for MLlib, which takes 32-bit ids only. Several models can be fitted on one matrix.
+    def fit(self, settings: AlsSettings, users: DataFrame | None = None) -> FactorModel:
+        """Train a model, from the vectors of `users` or else from random ones that depend on the seed and the id alone.
 
-    MLlib gives all ratings of an id to one task, so an id with more than `shard_size` of them, by default a whole
-    block's worth, is trained as several shards. No rating is left out.
-    """
+        An iteration solves for all article vectors and then for all user vectors.
+        """
+        if settings.iterations < 1:
+            raise ValueError(f"iterations must be at least 1, got {settings.iterations}")
+        blocks, terms = self._blocks, (settings.rank, settings.reg)
+        sent = blocks.send("user_id", self._random_users(settings) if users is None else users)
+        for step, side in enumerate(["news_id", "user_id"] * (settings.iterations - 1), 1):
+            sent = blocks.solve_and_send(side, sent, *terms)
+            if step % _HALF_STEPS_PER_CHECKPOINT == 0:
+                sent = materialize(sent, "factors")
+        news = blocks.solve("news_id", sent, *terms).select(*FACTOR_COLUMNS)
+        return FactorModel(blocks.solve("user_id", blocks.send("news_id", news), *terms), news)
 
-    def __init__(self, ratings: DataFrame, shard_size: int | None = None):
-        self._ratings = ratings
-        self.size = ratings.count()
-        ids = F.array(*(F.struct(F.lit(side).alias("side"), F.col(name).alias("id")) for side, name in SIDES.items()))
-        shards = (
-            ratings.select(F.inline(ids))
-            .groupBy("side", "id")
-            .agg(F.count("*").alias("ratings"))
-            .withColumn("shards", F.ceil(F.col("ratings") / (shard_size or ratings_per_block(self.size))))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        )
-        # An id's shards get consecutive numbers, so its first one is enough to find them all.
-        self._ids = number_rows(shards, ["side", "id", "shard"], "number", start=0).where(F.col("shard") == 0)
-        self._is_sharded = not self._ids.where(F.col("shards") > 1).isEmpty()
-
-        numbered = ratings
-        for side, name in SIDES.items():
-            numbers = self._ids.where(F.col("side") == side).select(F.col("id").alias(name), "number", "shards")
-            number = F.col("number") + F.pmod(F.xxhash64(*PAIR), F.col("shards"))
-            numbered = lookup(numbered, numbers, name, like=ratings).withColumn(side, number).drop("number", "shards")
-        self._numbered = materialize(numbered.select(*SIDES, "rating"), "matrix")
-
-    def fit(self, settings: AlsSettings) -> FactorModel:
-        """Train a model. Each user vector is the best one for the final article vectors, and a seed repeats its fit."""
-        if self.size == 0:
-            nothing = self._ids.select("id", "ratings", F.lit(None).cast("array<float>").alias("features"))
-            return FactorModel(nothing, nothing)
-        blocks = math.ceil(self.size / ratings_per_block(self.size))
-        fitted = ALS(
-            userCol="user",
-            itemCol="news",
-            rank=settings.rank,
-            maxIter=settings.iterations - 1 if self._is_sharded else settings.iterations,
-            regParam=settings.reg,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
-        ).fit(self._numbered)
-        vectors = fitted.userFactors.union(fitted.itemFactors).toDF("number", "features")
-        factors = materialize(self._ids.join(vectors, "number").select("side", *FACTOR_COLUMNS), "factors")
-        model = FactorModel(*(factors.where(F.col("side") == side).drop("side") for side in SIDES))
-        # The last iteration of a sharded fit takes all ratings of each id together again.
-        return _Iteration(self._ratings, settings).run(model.users) if self._is_sharded else model
+    def _random_users(self, settings: AlsSettings) -> DataFrame:
+        draws = (F.xxhash64("id", F.lit(settings.seed), F.lit(index)) / 2.0**63 for index in range(settings.rank))
+        return self._users.withColumn("features", F.array(*(draw * math.sqrt(3 / settings.rank) for draw in draws)))
 
 
 def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -123,18 +88,6 @@ def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fact
     return RatingMatrix(ratings).fit(settings)
 
 
-class _Iteration:
-    """Solves for all article vectors, then for all user vectors. Writing both keeps the lineage short."""
-
-    def __init__(self, ratings: DataFrame, settings: AlsSettings):
-        self._for_news = LeastSquares(ratings, "news_id", settings.rank, settings.reg)
-        self._for_users = LeastSquares(ratings, "user_id", settings.rank, settings.reg)
-
-    def run(self, users: DataFrame) -> FactorModel:
-        news = materialize(self._for_news.solve(users).select(*FACTOR_COLUMNS), "news-factors")
-        return FactorModel(materialize(self._for_users.solve(news), "user-factors"), news)
-
-
 class Progress(NamedTuple):
     """The state after one iteration. `loss` is the mean squared error plus the mean penalty, per rating."""
 
@@ -148,14 +101,10 @@ def train_until_converged(
     ratings: DataFrame, settings: AlsSettings = AlsSettings(iterations=30), tolerance: float = 0.001
 ) -> tuple[FactorModel, list[Progress]]:
     """Iterate until the loss falls by less than `tolerance` of itself, for at most `settings.iterations`."""
-    ratings = materialize(use_all_cores(ratings, *PAIR), "ratings")
-    iteration = _Iteration(ratings, settings)
-    draws = [F.xxhash64("id", F.lit(settings.seed), F.lit(index)) / 2.0**63 for index in range(settings.rank)]
-    start = F.array(*(draw * math.sqrt(3 / settings.rank) for draw in draws))
-    model = iteration.run(ratings.select(F.col("user_id").alias("id")).distinct().withColumn("features", start))
-
+    matrix, users = RatingMatrix(ratings), None
     history: list[Progress] = []
     while True:
+        model = matrix.fit(replace(settings, iterations=1), users)
         count, error, penalty = model.users.agg(F.sum("ratings"), F.sum("squared_error"), F.sum("penalty")).first()
         if not count:
             return model, history
@@ -164,7 +113,7 @@ def train_until_converged(
         history.append(Progress(len(history) + 1, loss, math.sqrt(error / count), converged))
         if converged or len(history) >= settings.iterations:
             return model, history
-        model = iteration.run(model.users)
+        users = model.users
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
@@ -172,4 +121,6 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, settings: AlsSettings
 
     `ratings` must hold all ratings of those users. Ratings of articles that the model does not know are ignored.
     """
-    return LeastSquares(ratings, "user_id", settings.rank, settings.reg).solve(model.news).select(*FACTOR_COLUMNS)
+    blocks = RatingBlocks(lookup(ratings, model.news.select(F.col("id").alias("news_id")), "news_id", "left_semi"))
+    solved = blocks.solve("user_id", blocks.send("news_id", model.news), settings.rank, settings.reg)
+    return solved.select(*FACTOR_COLUMNS)

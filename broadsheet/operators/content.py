@@ -22,13 +22,6 @@ CONTENT_COUNT = 10
 
 # A good `quality` for approximate text search.
 TEXT_QUALITY = 0.95
-# Up to about this many articles, scoring all of them costs no more than clustering them first.
-LARGEST_EXACT_CATALOGUE = 50_000
-
-
-def affordable_quality(news: DataFrame) -> float | None:
-    """The `quality` for a job that need not be exact: exact search while that is cheap, approximate search beyond."""
-    return None if news.count() <= LARGEST_EXACT_CATALOGUE else TEXT_QUALITY
 
 
 def unit_vectors(features: DataFrame, key: str = "news_id") -> DataFrame:

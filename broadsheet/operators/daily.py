@@ -43,43 +43,48 @@ def daily_news_stats(calls: DataFrame, news: DataFrame, reactions: DataFrame) ->
 
 
 def daily_top_popular(daily: DataFrame, counters: DataFrame, n: int = POPULAR_COUNT) -> DataFrame:
-    """The `n` most popular of all articles at the end of each day in `daily`, starting from `counters`.
-
-    An article keeps its score over a stretch of days, so it is not repeated for each of them. The stretch is cut
-    into aligned spans of 1, 2, 4, ... days, each span keeps its own best `n`, and a day then chooses among the few
-    spans that contain it. That is exact: whoever misses a span's list is beaten `n` times on each of its days.
-    """
+    """The `n` most popular of all articles at the end of each day in `daily`, starting from `counters`."""
     scores = materialize(
         daily.select("news_id", F.unix_date("day").alias("day_number"), popularity_score().alias("score")), "daily"
     )
     first_day, last_day = (value or 0 for value in scores.agg(F.min("day_number"), F.max("day_number")).first())
-    lengths = F.lit([2**level for level in range((last_day - first_day).bit_length() + 1)])
-    horizon = F.array_max(lengths)
-
     offset = F.col("day_number") - first_day
     opening = counters.select("news_id", F.lit(first_day - 1).alias("day_number"), popularity_score().alias("score"))
     stretches = scores.unionByName(opening).withColumns(
         {
             "start": F.greatest(offset, F.lit(0)),
-            "end": F.coalesce(F.lead(offset).over(Window.partitionBy("news_id").orderBy("day_number")), horizon),
+            "end": F.lead(offset).over(Window.partitionBy("news_id").orderBy("day_number")),
         }
     )
-    spans = stretches.withColumn("length", F.explode(lengths)).withColumn("span", F.explode(_spans_of_stretch()))
-    contenders = top_per_group(spans, ["length", "span"], most_popular_first(), n)
+    days = scores.select(offset.alias("moment")).distinct()
+    lists = popular_over_time(stretches, days, last_day - first_day, n)
+    ranked = lists.select(F.date_from_unix_date(F.col("moment") + first_day).alias("day"), F.posexplode("popular"))
+    return ranked.select("day", "col.news_id", "col.score", (F.col("pos") + 1).alias("rank"))
 
-    days = (
-        scores.select("day_number")
-        .distinct()
-        .withColumn("length", F.explode(lengths))
-        .withColumn("span", F.floor(offset / F.col("length")))
-        .select(F.date_from_unix_date("day_number").alias("day"), "length", "span")
+
+def popular_over_time(stretches: DataFrame, moments: DataFrame, last: int, n: int = POPULAR_COUNT) -> DataFrame:
+    """For each `moment` from 0 to `last` in `moments`, the `n` best articles as `popular`: `news_id, score` in order.
+
+    `stretches` says that a `news_id` has a `score` from moment `start` up to `end`, or for good if that is null.
+    A stretch is not repeated for each of its moments. It is cut into aligned spans of 1, 2, 4, ... moments, each span
+    keeps its own best `n`, and a moment then chooses among the few spans that contain it. That is exact: whoever
+    misses a span's list is beaten `n` times at each of its moments.
+    """
+    lengths = F.lit([2**level for level in range(last.bit_length() + 1)]).cast("array<long>")
+    closed = stretches.withColumn("end", F.coalesce("end", F.array_max(lengths)))
+    spans = closed.withColumn("length", F.explode(lengths)).withColumn("span", F.explode(_spans_of_stretch()))
+    contenders = top_per_group(spans, ["length", "span"], most_popular_first(), n)
+    leaders = contenders.groupBy("length", "span").agg(
+        F.collect_list(F.struct((-F.col("score")).alias("cost"), "news_id")).alias("leaders")
     )
-    candidates = days.join(contenders.drop("rank"), ["length", "span"])
-    return top_per_group(candidates, ["day"], most_popular_first(), n).select("day", "news_id", "score", "rank")
+    around = moments.withColumn("length", F.explode(lengths)).withColumn("span", F.expr("moment div length"))
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("leaders"))), 1, n)
+    popular = F.transform(best, lambda entry: F.struct(entry.news_id.alias("news_id"), (0 - entry.cost).alias("score")))
+    return lookup(around, leaders, ["length", "span"]).groupBy("moment").agg(popular.alias("popular"))
 
 
 def _spans_of_stretch() -> Column:
-    """The spans of `length` days that lie inside [`start`, `end`) while the span twice as long around them does not."""
+    """The spans of `length` that lie inside [`start`, `end`) while the span twice as long around them does not."""
     first = F.ceil(F.col("start") / F.col("length"))
     beyond = F.floor(F.col("end") / F.col("length"))
     at_the_ends = F.array(F.when(first % 2 == 1, first), F.when(beyond % 2 == 1, beyond - 1))

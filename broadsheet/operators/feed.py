@@ -17,7 +17,7 @@ from broadsheet.operators.feedback import on_known_articles
 from broadsheet.operators.lists import articles_by_list, nest_recommendations, no_articles
 from broadsheet.operators.popularity import popular_lists
 from broadsheet.operators.skew import lookup
-from broadsheet.operators.tfidf import tfidf
+from broadsheet.operators.tfidf import WHITESPACE, tfidf
 from broadsheet.session import side_by_side
 from broadsheet.sources.scratch import materialize
 
@@ -36,11 +36,12 @@ def recommender_lists(
     sources: Sequence[str] = SOURCES,
     als: AlsSettings = AlsSettings(),
     quality: float | None = None,
+    mode: str = WHITESPACE,
 ) -> dict[str, DataFrame]:
     """Run each of `sources` once for all `users`, side by side.
 
     `news` supplies the texts and `stats` the counters; one table may be both. `quality` makes the content search
-    approximate.
+    approximate, and `mode` says how it splits texts; see `tfidf.tokenize`.
     """
 
     def collaborative() -> DataFrame:
@@ -48,7 +49,7 @@ def recommender_lists(
         return nest_recommendations(in_catalogue(recommend_collaborative(users, reactions, model=model), news))
 
     def content() -> DataFrame:
-        candidates = recommend_content(users, tfidf(news).features, reactions, quality=quality)
+        candidates = recommend_content(users, tfidf(news, mode).features, reactions, quality=quality)
         return materialize(nest_recommendations(candidates), "content-lists")
 
     def popular() -> DataFrame:
@@ -84,9 +85,10 @@ def hybrid_feed(
     sources: Sequence[str] = SOURCES,
     als: AlsSettings = AlsSettings(),
     quality: float | None = None,
+    mode: str = WHITESPACE,
 ) -> DataFrame:
     """The feeds of `users`. A user without ratings, or a site without any, gets the popular articles alone."""
-    return merge_candidates(**recommender_lists(users, news, stats, reactions, sources, als, quality))
+    return merge_candidates(**recommender_lists(users, news, stats, reactions, sources, als, quality, mode))
 
 
 def paginate(feeds: DataFrame, page: int | None = None, per_page: int = PAGE_SIZE) -> DataFrame:
@@ -105,9 +107,9 @@ def paginate(feeds: DataFrame, page: int | None = None, per_page: int = PAGE_SIZ
     return rows.withColumn("page", page_of("position", per_page))
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Each feed request once: `request_id`, `user_id`, `page` as a number, and a `reject_reason` or null."""
-    distinct = requests.select("request_id", "user_id", requested_page("page").alias("page")).distinct()
+def validate_requests(requests: DataFrame, *kept: str) -> DataFrame:
+    """Each feed request once: `request_id`, `user_id`, `page` as a number, the `kept` columns, `reject_reason`."""
+    distinct = requests.select("request_id", "user_id", requested_page("page").alias("page"), *kept).distinct()
     reason = F.when(F.isnull("user_id"), "no_user").when(F.isnull("page"), "bad_page")
     return distinct.withColumn("reject_reason", reason)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.reactions import ACTIONS, CLICK, OPINIONS, PLACEHOLDER
-from broadsheet.operators.skew import lookup
+from broadsheet.operators.skew import HotKeys, lookup
 from broadsheet.schemas import PAIR, SCHEMAS
 
 CALL_COLUMNS = SCHEMAS["feedback"].names
@@ -55,7 +55,7 @@ def with_reject_reason(calls: DataFrame, news: DataFrame, like: DataFrame | None
     return lookup(calls, known, "news_id", "left", like).select(*CALL_COLUMNS, reason.alias("reject_reason"))
 
 
-def on_known_articles(rows: DataFrame, news: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def on_known_articles(rows: DataFrame, news: DataFrame, like: DataFrame | HotKeys | None = None) -> DataFrame:
     """The rows whose article exists. See `skew.lookup` for `like`."""
     return lookup(rows, news.select("news_id"), "news_id", "left_semi", like).select(*rows.columns)
 

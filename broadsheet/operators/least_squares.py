@@ -1,65 +1,177 @@
 """One half of an ALS iteration: the best vectors for one side while the other side stays fixed.
 
-MLlib can neither start from given vectors nor report its loss, which folding in and convergence checks need. The
-normal equations of a vector are plain sums over its ratings, so those of a hot user or article are added up in
-many tasks at once.
+The ratings are cut into blocks once by user and once by article. A half-step solves one side's blocks, and sends
+each new vector once to every block of the other side that has a rating with it.
+
+The normal equations of a vector are plain sums over its ratings, its *moments*. The ratings of a hot user or article
+are therefore dealt to several blocks, which send out their moments for the receivers to add up and solve. Neither
+that nor the number of blocks changes a vector, so the model is the same at every size.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from broadsheet.operators.skew import HotKeys
 from broadsheet.schemas import PAIR
+from broadsheet.sources.scratch import materialize
+from broadsheet.sources.tables import constant_table
+
+MOST_RATINGS_PER_BLOCK = 2_000_000
+FEWEST_RATINGS_PER_BLOCK = 40_000
+
+OTHER_SIDE = dict(zip(PAIR, reversed(PAIR)))
+
+_IDS_PER_STEP = 2**14
+# A row holds either `features`, or the `moments` of one block's share of a hot id.
+_MESSAGE = pa.schema(
+    [
+        ("block", pa.int32()),
+        ("id", pa.int64()),
+        ("ratings", pa.int64()),
+        ("features", pa.list_(pa.float32())),
+        ("squared_error", pa.float64()),
+        ("penalty", pa.float64()),
+        ("moments", pa.list_(pa.float64())),
+    ]
+)
+
+
+class RatingBlocks:
+    """`ratings`, laid out for solving either side. An id with more than `split_above` of them is split.
 
+    By default that is half a block's worth, so at most two ids per block and side can be hot.
+    """
 
-class LeastSquares:
-    """Solves for the `user_id` or the `news_id` side of `ratings`, as often as the other side changes."""
+    def __init__(self, ratings: DataFrame, split_above: int | None = None):
+        spark = ratings.sparkSession
+        total = ratings.count()
+        to_fill_cores = min(spark.sparkContext.defaultParallelism, total // FEWEST_RATINGS_PER_BLOCK)
+        self._blocks = max(math.ceil(total / MOST_RATINGS_PER_BLOCK), to_fill_cores, 1)
+        split_above = split_above or math.ceil(total / self._blocks / 2)
+        ids = F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("id")) for side in PAIR))
+        counts = ratings.select(F.inline(ids)).groupBy("side", "id").count()
+        hot = counts.where(F.col("count") > split_above).collect()
+        self._split_sides = {side for side, _, _ in hot}
 
-    def __init__(self, ratings: DataFrame, side: str, rank: int, reg: float):
-        (other,) = set(PAIR) - {side}
-        self._ratings = ratings.select(F.col(side).alias("id"), F.col(other).alias("other_id"), "rating")
-        self._hot_others = HotKeys(self._ratings, "other_id")
-        self._hot_ids = HotKeys(self._ratings, "id")
-        self._rank = rank
-        self._reg = reg
+        placed = ratings.select(*(F.col(side).cast("long") for side in PAIR), "rating")
+        for side in PAIR:
+            parts = [(key, math.ceil(count / split_above)) for name, key, count in hot if name == side]
+            split = F.broadcast(constant_table(spark, f"{side} long, parts long", parts))
+            placed = placed.join(split, side, "left") if parts else placed.withColumn("parts", F.lit(None))
+            part = F.coalesce(F.pmod(F.xxhash64(*PAIR), F.col("parts")), F.lit(0))
+            block = F.pmod(F.hash(side) + part, F.lit(self._blocks)).cast("int")
+            placed = placed.withColumns({f"{side}_block": block, f"{side}_split": F.isnotnull("parts")}).drop("parts")
+        self._placed = materialize(placed, "rating-blocks")
 
-    def solve(self, fixed: DataFrame) -> DataFrame:
-        """`id`, `ratings` and `features` for every id with a rating on one of the `fixed` vectors.
+    def send(self, side: str, vectors: DataFrame) -> DataFrame:
+        """The `vectors` (`id`, `features`) of one side, addressed to the other side's blocks that need them."""
+        routes = self._seen_from(side).select(F.col("other_block").alias("block"), "id").distinct()
+        no_moments = F.lit(None).cast("array<double>").alias("moments")
+        return routes.join(vectors, "id").select("block", "id", F.col("features").cast("array<float>"), no_moments)
+
+    def solve_and_send(self, side: str, received: DataFrame, rank: int, reg: float) -> DataFrame:
+        """Solve `side` from the vectors it has `received`, and address the results to the other side's blocks."""
+        return self._half_step(side, received, rank, reg, send=True)
+
+    def solve(self, side: str, received: DataFrame, rank: int, reg: float) -> DataFrame:
+        """`id`, `ratings` and `features` for every id of `side`, from the vectors it has `received`.
 
         Each vector minimises its summed squared error plus `reg` x `ratings` x its squared length. Over its ratings,
         `squared_error` sums that error and `penalty` sums `reg` x the squared lengths of both vectors.
         """
-        rank, reg = self._rank, self._reg
-        rated = self._hot_others.join(self._ratings, fixed.select(F.col("id").alias("other_id"), "features"))
+        solved = materialize(self._half_step(side, received, rank, reg, send=False), "factors")
+        if side in self._split_sides:
+            shares = solved.where(F.isnull("features")).groupBy("id")
+            joined = shares.applyInArrow(lambda rows: _from_shares(rows, rank, reg), from_arrow_schema(_MESSAGE))
+            solved = materialize(solved.where(F.isnotnull("features")).union(joined), "factors")
+        return solved.drop("block", "moments")
+
+    def _seen_from(self, side: str) -> DataFrame:
+        other = OTHER_SIDE[side]
+        columns = [f"{side}_block", side, f"{side}_split", f"{other}_block", other, "rating"]
+        return self._placed.select(*columns).toDF("block", "id", "split", "other_block", "other_id", "rating")
+
+    def _half_step(self, side: str, received: DataFrame, rank: int, reg: float, send: bool) -> DataFrame:
+        blocks = self._blocks
+
+        def by_block(rows: DataFrame) -> GroupedData:
+            return rows.toDF(*rows.columns).repartitionById(blocks, "block").groupBy("block")
+
+        def solve_block(ratings: pa.Table, messages: pa.Table) -> pa.Table:
+            solved = _solve_block(ratings, messages, rank, reg)
+            return _address(solved, ratings, blocks) if send else solved
+
+        together = by_block(self._seen_from(side)).cogroup(by_block(received))
+        return together.applyInArrow(solve_block, from_arrow_schema(_MESSAGE))
+
+
+def _solve_block(ratings: pa.Table, messages: pa.Table, rank: int, reg: float) -> pa.Table:
+    """A row for each id of a block: its vector, or if it is split, this block's share of its moments."""
+    known = [messages.filter(pc.is_valid(messages["features"]))]
+    if len(known[0]) < len(messages):
+        known.append(_from_shares(messages.filter(pc.is_null(messages["features"])), rank, reg))
+    known_ids = np.concatenate([part["id"].to_numpy() for part in known])
+    fixed = np.concatenate([_matrix(part["features"], rank) for part in known]).T.astype(float, order="C")
+
+    ratings = ratings.sort_by([("split", "ascending"), ("id", "ascending"), ("other_id", "ascending")])
+    ids, split, values = (ratings[name].to_numpy() for name in ("id", "split", "rating"))
+    others = pc.index_in(ratings["other_id"], pa.array(known_ids)).to_numpy()
+    starts = np.flatnonzero(np.diff(ids, prepend=~ids[:1]))
+    counts = np.diff(starts, append=len(ids))
+    parts = [_MESSAGE.empty_table()]
+    for step in (slice(first, first + _IDS_PER_STEP) for first in range(0, len(starts), _IDS_PER_STEP)):
+        firsts, sizes = starts[step], counts[step]
+        rows = slice(firsts[0], firsts[-1] + sizes[-1])
         # With the rating as one more element, one symmetric matrix holds both sides of the equations.
-        terms = [*(f"double(features[{index}])" for index in range(rank)), "double(rating)"]
-        sums = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(*np.triu_indices(rank + 1)))
-        # A vector is much smaller than that matrix, so ratings are brought together before they are summed.
-        moments = (
-            self._hot_ids.gather(rated)
-            .groupBy("id")
-            .agg(F.count("*").alias("ratings"), F.expr(f"array({sums})").alias("moments"))
-        )
+        terms = np.vstack([fixed[:, others[rows]], values[rows]])
+        sums = [np.add.reduceat(terms[a] * terms[b], firsts - firsts[0]) for a, b in zip(*np.triu_indices(rank + 1))]
+        moments, shared = np.array(sums).T, split[firsts]
+        parts.append(_solve(ids[firsts][~shared], sizes[~shared], moments[~shared], rank, reg))
+        parts.append(_rows(id=ids[firsts][shared], ratings=sizes[shared], moments=_lists(moments[shared])))
+    return pa.concat_tables(parts)
+
+
+def _address(solved: pa.Table, ratings: pa.Table, blocks: int) -> pa.Table:
+    """A copy of each vector for every block that has a rating with it, and of each share of moments for all blocks."""
+    owners = pc.index_in(ratings["id"], solved["id"]).to_numpy().astype(np.int64)
+    shares = np.flatnonzero(pc.is_null(solved["features"]))
+    routes = np.union1d(owners * blocks + ratings["other_block"].to_numpy(), shares[:, None] * blocks + np.arange(blocks))
+    return solved.take(routes // blocks).set_column(0, "block", pa.array(routes % blocks, pa.int32()))
 
-        @F.arrow_udf("features array<float>, squared_error double, penalty double")
-        def solution(triangles: pa.Array, counts: pa.Array) -> pa.Array:
-            return _solve(triangles.flatten().to_numpy().reshape(len(counts), -1), counts.to_numpy(), rank, reg)
 
-        solved = moments.select("id", "ratings", solution("moments", "ratings").alias("solution"))
-        return solved.select("id", "ratings", "solution.*")
+def _from_shares(shares: pa.Table, rank: int, reg: float) -> pa.Table:
+    ids, owners = np.unique(shares["id"].to_numpy(), return_inverse=True)
+    moments = np.zeros((len(ids), (rank + 1) * (rank + 2) // 2))
+    np.add.at(moments, owners, _matrix(shares["moments"], moments.shape[1]))
+    return _solve(ids, np.bincount(owners, shares["ratings"].to_numpy()).astype(np.int64), moments, rank, reg)
 
 
-def _solve(triangles: np.ndarray, counts: np.ndarray, rank: int, reg: float) -> pa.Array:
+def _solve(ids: np.ndarray, counts: np.ndarray, triangles: np.ndarray, rank: int, reg: float) -> pa.Table:
     moments = np.empty((len(counts), rank + 1, rank + 1))
     rows, columns = np.triu_indices(rank + 1)
     moments[:, rows, columns] = moments[:, columns, rows] = triangles
     gram, target, rating_squares = moments[:, :rank, :rank], moments[:, :rank, rank], moments[:, rank, rank]
 
     vectors = np.linalg.solve(gram + reg * counts[:, None, None] * np.eye(rank), target[..., None])[..., 0]
-    error = rating_squares - 2 * (vectors * target).sum(axis=1) + np.einsum("ni,nij,nj->n", vectors, gram, vectors)
+    error = rating_squares - (vectors * target).sum(axis=1) - reg * counts * (vectors**2).sum(axis=1)
     penalty = reg * (counts * (vectors**2).sum(axis=1) + np.trace(gram, axis1=1, axis2=2))
-    offsets = np.arange(len(counts) + 1, dtype=np.int32) * rank
-    features = pa.ListArray.from_arrays(offsets, vectors.astype(np.float32).ravel())
-    return pa.StructArray.from_arrays([features, error.clip(0), penalty], ["features", "squared_error", "penalty"])
+    features = _lists(vectors.astype(np.float32))
+    return _rows(id=ids, ratings=counts, features=features, squared_error=error.clip(0), penalty=penalty)
+
+
+def _rows(**columns) -> pa.Table:
+    missing = {field.name: pa.nulls(len(columns["id"]), field.type) for field in _MESSAGE}
+    return pa.table(missing | columns, _MESSAGE)
+
+
+def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -15,49 +15,61 @@ from broadsheet.operators.counts import COUNTERS, reaction_counts, starting_coun
 from broadsheet.operators.feedback import (
     CALL_ORDER,
     accepted_calls,
+    distinct_calls,
     is_click,
     is_opinion,
     on_known_articles,
     well_formed,
 )
 from broadsheet.operators.running import previous_value, running_totals
+from broadsheet.operators.skew import HotKeys
 from broadsheet.schemas import PAIR
 
 
 def click_responses(feedback: DataFrame, news: DataFrame) -> DataFrame:
     """The article's `click_count` right after each accepted click."""
-    steps = _timeline(news.select("news_id", "click_count"), _click_steps(feedback, news))
-    totals = running_totals(steps, ["news_id"], CALL_ORDER, ["click_count"], like=feedback.where(is_click()))
+    hot = HotKeys(feedback.where(is_click()), "news_id")
+    steps = _timeline(news.select("news_id", "click_count"), on_known_articles(_click_steps(feedback), news, hot))
+    totals = running_totals(steps, ["news_id"], CALL_ORDER, ["click_count"], hot)
     return totals.where(F.isnotnull("event_id")).select("event_id", "news_id", "click_count")
 
 
 def reaction_responses(feedback: DataFrame, news: DataFrame, reactions: DataFrame) -> DataFrame:
     """The article's `like_count` and `hate_count` right after each accepted like or hate."""
-    sent = feedback.where(is_opinion())
-    opinions = _timeline(_stored_opinions(reactions), accepted_calls(sent, news))
-    logged = previous_value(opinions, PAIR, CALL_ORDER, "action", "opinion_before", sent).where(F.isnotnull("ts"))
-    steps = _timeline(reaction_counts(reactions, news), logged.select("news_id", *CALL_ORDER, *_opinion_steps()))
-    totals = running_totals(steps, ["news_id"], CALL_ORDER, ["like_count", "hate_count"], sent)
+    hot = HotKeys(feedback.where(is_opinion()), "news_id")
+    logged = on_known_articles(_logged_opinion_steps(feedback, reactions), news, hot)
+    steps = _timeline(reaction_counts(reactions, news), logged)
+    totals = running_totals(steps, ["news_id"], CALL_ORDER, ["like_count", "hate_count"], hot)
     return totals.where(F.isnotnull("event_id")).select("event_id", "news_id", "like_count", "hate_count")
 
 
+def counter_steps(feedback: DataFrame, reactions: DataFrame) -> DataFrame:
+    """What each well-formed call adds to the counters of its article, known or not. Null adds nothing."""
+    return _timeline(_click_steps(feedback), _logged_opinion_steps(feedback, reactions))
+
+
 def news_detail_as_of(requests: DataFrame, feedback: DataFrame, news: DataFrame, reactions: DataFrame) -> DataFrame:
     """The counters and viewer flags that each request for a known article saw. Calls at its very moment count."""
-    asked = on_known_articles(requests.select("request_id", "ts", *PAIR).distinct(), news, like=requests)
+    return counters_as_of(requests, feedback, starting_counters(news, reactions), reactions)
+
+
+def counters_as_of(requests: DataFrame, feedback: DataFrame, counters: DataFrame, reactions: DataFrame) -> DataFrame:
+    """`news_detail_as_of` from the `counters` before the calls. `reactions` need hold only the pairs that occur."""
     # Calls have no request id, and nulls sort first: at equal times they come before the requests.
     order = ["ts", "request_id", "event_id"]
     sent = _timeline(feedback, requests)
-
-    by_pair = _timeline(_stored_opinions(reactions), accepted_calls(feedback.where(is_opinion()), news), asked)
+    asked = requests.select("request_id", "ts", *PAIR).distinct()
+    by_pair = _timeline(_stored_opinions(reactions), distinct_calls(well_formed(feedback).where(is_opinion())), asked)
     informed = previous_value(by_pair, PAIR, order, "action", "opinion_before", sent.where(~is_click()))
+    # Only an article that has counters becomes `known`, which drops the others without a join.
     steps = _timeline(
-        starting_counters(news, reactions),
-        _click_steps(feedback, news),
+        counters.withColumn("known", F.lit(1)),
+        _click_steps(feedback),
         informed.where(F.isnotnull("ts")).select(*PAIR, *order, "opinion_before", *_opinion_steps()),
     )
-    answers = running_totals(steps, ["news_id"], order, COUNTERS, sent).where(F.isnotnull("request_id"))
+    totals = running_totals(steps, ["news_id"], order, [*COUNTERS, "known"], sent)
     flags = [flag("opinion_before", LIKE).alias("liked"), flag("opinion_before", HATE).alias("hated")]
-    return answers.select("request_id", *PAIR, *COUNTERS, *flags)
+    return totals.where("request_id IS NOT NULL AND known > 0").select("request_id", *PAIR, *COUNTERS, *flags)
 
 
 def reaction_state_history(feedback: DataFrame, news: DataFrame, reactions: DataFrame) -> DataFrame:
@@ -93,9 +105,16 @@ def _stored_opinions(reactions: DataFrame) -> DataFrame:
     return reactions.where(F.col("react").isin(*OPINIONS)).select(*PAIR, F.col("react").alias("action"))
 
 
-def _click_steps(feedback: DataFrame, news: DataFrame) -> DataFrame:
-    clicks = accepted_calls(feedback.where(is_click()), news)
-    return clicks.select("news_id", *CALL_ORDER, F.lit(1).alias("click_count"))
+def _click_steps(feedback: DataFrame) -> DataFrame:
+    clicks = well_formed(feedback).where(is_click()).select("news_id", *CALL_ORDER).distinct()
+    return clicks.withColumn("click_count", F.lit(1))
+
+
+def _logged_opinion_steps(feedback: DataFrame, reactions: DataFrame) -> DataFrame:
+    sent = feedback.where(is_opinion())
+    opinions = _timeline(_stored_opinions(reactions), distinct_calls(well_formed(sent)))
+    logged = previous_value(opinions, PAIR, CALL_ORDER, "action", "opinion_before", sent).where(F.isnotnull("ts"))
+    return logged.select("news_id", *CALL_ORDER, *_opinion_steps())
 
 
 def _opinion_steps() -> list[Column]:

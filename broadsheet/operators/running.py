@@ -4,7 +4,8 @@ An ordinary window gives all rows of a key to one task. Here a hot key is cut in
 rows, each slice is a window of its own, and a short table adds what the earlier slices carry over. Without hot keys
 this is the ordinary window, and the rows are shuffled once either way.
 
-`like` names a cheaper table to sample, with the same key and order columns. It never affects the result.
+`like` names a cheaper table to sample, with the same key and order columns, or its hot keys. It never affects the
+result.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from broadsheet.operators.skew import HotKeys
+from broadsheet.operators.skew import HotKeys, hot_keys
 from broadsheet.sources.scratch import materialize
 
 # Cuts are drawn at random, so slices are uneven; drawing more of them keeps the largest one small.
@@ -21,7 +22,11 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def running_totals(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str], like: DataFrame | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Replace each of `columns` by its sum over the key's rows up to and including this one. Null counts as 0."""
     filled = rows.fillna(0, subset=list(columns))
@@ -37,7 +42,7 @@ def previous_value(
     order: Sequence[str],
     value: str,
     name: str,
-    like: DataFrame | None = None,
+    like: DataFrame | HotKeys | None = None,
     backwards: bool = False,
 ) -> DataFrame:
     """Add column `name`: the nearest non-null `value` in the key's earlier rows, or later ones if `backwards`."""
@@ -55,20 +60,19 @@ def _slices(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    like: DataFrame | None,
+    like: DataFrame | HotKeys | None,
     summaries: dict[str, Column],
     combine: Callable[[str], Column],
     direction: Callable[[str], Column],
 ) -> tuple[DataFrame, WindowSpec]:
     """The window over one slice, and the rows with `_carried_<name>`: each summary combined over earlier slices."""
-    like = rows if like is None else like
-    hot = HotKeys(like, key)
+    hot = hot_keys(rows, key, like)
     in_order = Window.orderBy(*map(direction, order))
     if not hot.parts:
         return rows.withColumns({f"_carried_{name}": F.lit(None) for name in summaries}), in_order.partitionBy(*key)
 
     place = F.struct(F.xxhash64(*key).alias("_hash"), *order)
-    number = _slice_number(like.where(hot.includes_row()), place, _CUTS_PER_PART * sum(hot.parts.values()))
+    number = _slice_number(hot.hot_rows(), place, _CUTS_PER_PART * sum(hot.parts.values()))
     numbered = materialize(rows.withColumn("_slice", F.when(hot.includes_row(), number)), "sliced")
     sliced = numbered.withColumn("_key", F.struct(*key))
     per_slice = (

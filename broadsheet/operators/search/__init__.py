@@ -4,6 +4,7 @@
 `tiles` does the scoring in blocks of bounded size that emit only their best `k` rows per query.
 """
 
+from broadsheet.operators.search.approximate import search_report
 from broadsheet.operators.search.matches import top_matches
 
-__all__ = ["top_matches"]
+__all__ = ["search_report", "top_matches"]

@@ -1,86 +1,101 @@
 """Approximate search: cluster the items, and let each query visit only its nearest clusters.
 
-How many clusters are enough depends on the data, so it is measured rather than configured: a few trial queries are
-answered exactly, and the smallest number of clusters that gives them the requested quality is used for all.
+The centres are a table like the items, and are searched in tiles like them, so their number has no ceiling.
+
+How many clusters are enough depends on the data, so it is measured rather than configured: trial queries are answered
+exactly, and the smallest number of clusters that gives them the requested quality is used for all.
 """
 
+import logging
 import math
-from functools import partial
+from statistics import NormalDist
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.operators.search.kernels import Block, nearest_centres
+from broadsheet.functions.vectors import norm
+from broadsheet.operators.ordering import number_rows
 from broadsheet.operators.search.means import mean_vectors
 from broadsheet.operators.search.tiles import Wanted, best_first, score_tiles
+from broadsheet.operators.skew import HotKeys
 from broadsheet.sources.scratch import materialize
 
-# The centres are broadcast, so they hold at most this many numbers (64 MB) in at most this many vectors.
-MOST_CENTRE_VALUES = 2**24
-MOST_CENTRES = 2**16
-
-TRIAL_QUERIES = 256
+# There are enough trial queries for their quality to lie within MARGIN of all queries', with this CONFIDENCE.
+CONFIDENCE = 0.95
+MARGIN = 0.02
 
-_TRAINING_ITEMS_PER_CENTRE = 100
 _TRAINING_PASSES = 2
 _PROBE_GROWTH = 1.4
 
+log = logging.getLogger(__name__)
+
 
 def approximate_scores(queries: DataFrame, items: DataFrame, wanted: Wanted, quality: float) -> DataFrame:
-    """Truly scored pairs whose best positive scores add up to about `quality` of what exact search would find."""
-    spark = items.sparkSession
+    """Truly scored pairs whose best positive scores add up to about `quality` of what exact search would find.
+
+    What the trial queries measured is logged, and travels with the result; see `search_report`.
+    """
     centres = _fit_centres(items)
-    items = materialize(items.withColumn("cell", _nearest(spark, centres, 1)[0]), "clustered")
+    items = materialize(_clustered(items, centres), "clustered")
     # A centre may have attracted no item. Queries skip those, so that none is left empty-handed.
-    occupied = np.sort(items.select("cell").distinct().toArrow()["cell"])
-    route = partial(_nearest, spark, centres[occupied], cells=occupied)
-    probes = _probes_needed(_trial_queries(queries, route(len(occupied))), items, wanted, len(occupied), quality)
-    return score_tiles(materialize(queries.withColumn("cells", route(probes)), "routed"), items, wanted)
+    occupied = materialize(centres.join(items.select("cell").distinct(), "cell", "left_semi"), "centres")
+    clusters = occupied.count()
+    drawn = queries.orderBy(F.xxhash64("query_id", F.lit("trial")), "query_id").limit(trial_size(quality))
+    trial = materialize(_routed(materialize(drawn, "trial"), occupied, clusters), "trial")
+    probes, reached = _probes_needed(trial, items, wanted, clusters, quality)
+    report = {"clusters": clusters, "clusters_visited": probes, "measured_quality": reached}
+    log.info("approximate search: %s", report)
+    scores = score_tiles(materialize(_routed(queries, occupied, probes), "routed"), items, wanted)
+    return scores.withMetadata("score", report)
+
 
+def search_report(matches: DataFrame) -> dict:
+    """`clusters`, `clusters_visited` and `measured_quality` of the search behind `matches`; empty if it was exact."""
+    return matches.schema["score"].metadata
 
-def _nearest(spark: SparkSession, centres: np.ndarray, count: int, cells: np.ndarray | None = None) -> Column:
-    """The `cells` of each vector's `count` nearest centres, best first. By default centres are numbered from 0."""
-    shared = spark.sparkContext.broadcast((centres, np.arange(len(centres)) if cells is None else cells))
 
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        return nearest_centres(vectors, *shared.value, count)
+def trial_size(quality: float) -> int:
+    """How many queries to try. A share between 0 and 1 whose mean is q has a variance of at most q (1 - q)."""
+    lowest = max(quality - MARGIN, 0.5)
+    return math.ceil(lowest * (1 - lowest) * (NormalDist().inv_cdf(CONFIDENCE) / MARGIN) ** 2)
 
-    return nearest("vector")
 
+def _routed(queries: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+    """Add the `cells` of each query's `count` nearest centres, best first."""
+    candidates = centres.select(F.col("cell").alias("item_id"), "vector", F.lit(0).alias("cell"))
+    nearest = best_first(score_tiles(queries.withColumn("cells", F.lit([0])), candidates, Wanted(count)), count)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "item_id")))["item_id"]
+    return queries.join(nearest.groupBy("query_id").agg(in_order.alias("cells")), "query_id")
 
-def _fit_centres(items: DataFrame) -> np.ndarray:
-    """About 2 sqrt(n) unit vectors, from spherical k-means on a hash sample of the items."""
-    spark = items.sparkSession
-    total, width = items.agg(F.count("*"), F.max("vector.size")).first()
-    count = max(1, min(2 * math.isqrt(total), MOST_CENTRES, MOST_CENTRE_VALUES // width))
+
+def _clustered(items: DataFrame, centres: DataFrame) -> DataFrame:
+    routed = _routed(items.select(F.col("item_id").alias("query_id"), "vector"), centres, 1)
+    return routed.select(F.col("query_id").alias("item_id"), "vector", F.col("cells")[0].alias("cell"))
+
+
+def _fit_centres(items: DataFrame) -> DataFrame:
+    """About 2 sqrt(n) unit vectors, each with its `cell`, from spherical k-means on all items."""
+    total = items.count()
+    count = 2 * math.isqrt(total)
     draw = F.pmod(F.xxhash64("item_id", F.lit("centres")), F.lit(total))
-    training = items.where(draw < count * _TRAINING_ITEMS_PER_CENTRE)
-    seeds = items.where(draw < 2 * count + 32).orderBy(draw, "item_id").limit(count)
-    centres = _directions(seeds.toArrow())
+    drawn = items.where(draw < 2 * count + 32).select(draw.alias("draw"), "item_id", "vector")
+    centres = _directions(number_rows(drawn, ["draw", "item_id"], "cell", start=0).where(F.col("cell") < count))
     for _ in range(_TRAINING_PASSES):
-        assigned = training.withColumn("cell", _nearest(spark, centres, 1)[0])
-        centres = _directions(mean_vectors(assigned, "cell").toArrow().sort_by("cell"))
+        clustered = materialize(_clustered(items, centres), "clustered")
+        centres = _directions(mean_vectors(clustered, "cell", HotKeys(clustered, "cell")))
     return centres
 
 
-def _directions(centres: pa.Table) -> np.ndarray:
-    matrix = Block(centres["vector"]).dense()
-    lengths = np.linalg.norm(matrix, axis=1)
-    if not lengths.any():
-        return matrix[:1].astype(np.float32)
-    return (matrix[lengths > 0] / lengths[lengths > 0, None]).astype(np.float32)
-
-
-def _trial_queries(queries: DataFrame, all_cells: Column) -> DataFrame:
-    drawn = queries.orderBy(F.xxhash64("query_id", F.lit("trial")), "query_id").limit(TRIAL_QUERIES)
-    return materialize(drawn.withColumn("cells", all_cells), "trial")
+def _directions(centres: DataFrame) -> DataFrame:
+    measured = centres.withColumn("length", F.coalesce(F.nullif(norm("vector"), F.lit(0.0)), F.lit(1.0)))
+    unit = F.col("vector").withField("values", F.transform("vector.values", lambda value: value / F.col("length")))
+    return materialize(measured.select(F.col("cell").cast("int"), unit.alias("vector"), "length"), "centres")
 
 
-def _probes_needed(trial: DataFrame, items: DataFrame, wanted: Wanted, clusters: int, quality: float) -> int:
-    """The smallest number of nearest clusters in which the trial queries find `quality` of their exact scores."""
+def _probes_needed(
+    trial: DataFrame, items: DataFrame, wanted: Wanted, clusters: int, quality: float
+) -> tuple[int, float]:
+    """The fewest nearest clusters in which the trial queries find `quality` of their exact scores, and their share."""
     visit_order = trial.select("query_id", F.posexplode("cells").alias("visited_before", "cell"))
     steps = math.ceil(math.log(clusters, _PROBE_GROWTH))
     choices = sorted({clusters, *(math.ceil(_PROBE_GROWTH**step) for step in range(steps))})
@@ -96,5 +111,5 @@ def _probes_needed(trial: DataFrame, items: DataFrame, wanted: Wanted, clusters:
     gains = sorted(best_first(reachable, wanted.k, ("query_id", "probes")).groupBy("probes").agg(*sums).collect())
     for probes, *reached in gains:
         if all(gain >= quality * exact for gain, exact in zip(reached, gains[-1][1:])):
-            return probes
-    return clusters
+            return probes, reached[0] / gains[-1][1]
+    return clusters, 1.0

@@ -115,7 +115,7 @@ class Tile:
 
     def best(self) -> pa.Table:
         """Each query's `k` best items in the cells it visits, by rounded score and then lower item id."""
-        left, right, k = self.left, self.right, self.k
+        left, right, k = self.left, self.right, min(self.k, len(self.right) + 1)
         # Screened scores lie in [-1, 1]. Without negative entries nothing cancels, so a screened 0 is a true 0.
         unsigned = left.values.min(initial=0) >= 0 and right.values.min(initial=0) >= 0
         lowest = np.finfo(np.float32).tiny if self.positive_only and unsigned else -2.0

@@ -48,6 +48,10 @@ class HotKeys:
         """Whether a row's key is one of the hot ones."""
         return F.xxhash64(*self._on).isin(list(self.parts))
 
+    def hot_rows(self) -> DataFrame:
+        """Those of the measured rows whose key is hot."""
+        return self._rows.where(self.includes_row())
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows into one partition, except that a hot key's are spread over all of them."""
         salt = [F.when(self.includes_row(), F.hash(*rows.columns))] if self.parts else []
@@ -75,14 +79,23 @@ class HotKeys:
         return spread.join(repeated, [*self._on, "_salt"], how).drop("_salt")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
-) -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `table` that has few rows per key.
+def hot_keys(rows: DataFrame, on: str | Sequence[str], like: DataFrame | HotKeys | None = None) -> HotKeys:
+    """The hot keys of `rows`, which takes one more read of them.
 
-    Finding hot keys reads `rows` once more. If that is costly, name a cheaper table with the same keys as `like`.
+    If that is costly, `like` names a cheaper table with the same keys, or hot keys that have been measured already.
     """
-    return HotKeys(rows if like is None else like, on).join(rows, table, how)
+    return like if isinstance(like, HotKeys) else HotKeys(rows if like is None else like, on)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | HotKeys | None = None,
+) -> DataFrame:
+    """Join `rows`, whose keys may be hot, to a `table` that has few rows per key. See `hot_keys` for `like`."""
+    return hot_keys(rows, on, like).join(rows, table, how)
 
 
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators import daily, replay
+from broadsheet.operators.attribution import credit_clicks, popular_impressions
 from broadsheet.operators.counts import starting_counters
 from broadsheet.operators.feedback import distinct_calls, well_formed
 from broadsheet.plans.feedback import backfill_daily_stats
 from broadsheet.queries.shared_sql import ACCEPTED, AFTER_CALL
-from broadsheet.sources.scratch import scratch_folder
+from broadsheet.sources.scratch import materialize, scratch_folder
 from broadsheet.sources.tables import SiteTables
 
 
@@ -105,3 +106,10 @@ scored AS (
     FROM calendar c ASOF LEFT JOIN day_ends e ON e.news_id = c.news_id AND e.day <= c.day)
 SELECT *, row_number() OVER (PARTITION BY day ORDER BY score DESC, news_id)::INT AS rank
 FROM scored QUALIFY rank <= 50"""
+
+
+def attribute_feed_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the popularity feed showed for each request at its moment, and the later clicks that each card earned."""
+    site = SiteTables(spark, data_dir)
+    shown = popular_impressions(site.feed_requests, site.feedback, site.news, site.user_clicks)
+    return credit_clicks(materialize(shown, "impressions"), site.feedback).drop("ts")

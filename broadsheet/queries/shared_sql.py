@@ -126,9 +126,9 @@ units AS (
     FROM weights WHERE weight > 0)"""
 
 
-def content_picks(reactions: str) -> str:
+def content_picks(reactions: str, tokens: str = WHITESPACE_TOKENS) -> str:
     """profiles, content_picks: tastes from the given reactions, and each user's ten closest unseen articles."""
-    return f"""{term_weights()},
+    return f"""{term_weights(tokens)},
 likes AS (
     SELECT user_id, news_id, count(*) OVER (PARTITION BY user_id) AS liked
     FROM {reactions} SEMI JOIN news USING (news_id) WHERE react = 'like'),

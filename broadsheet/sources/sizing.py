@@ -1,15 +1,8 @@
 """Decide by a table's size how it takes part in a join."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A Bloom filter has at most this many 64-bit words, a row each. Ten million keys let about 2% of other rows through.
-FILTER_WORDS = 2**21
-# The filter is worth building for a table that is at least this many times the size of the keys.
-_FILTER_PAYS_OFF = 4
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a table's size, from file sizes and statistics. No data is read."""
@@ -22,21 +15,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Before a join with a smaller batch, drop during the scan most rows that match none of its `keys`.
+    """Before a join with a batch, drop during the scan the rows that match none of its `keys`, if those are few.
 
-    That keeps a large table out of the shuffle. Every matching row stays, and some others may.
+    That keeps a large table out of the shuffle. With too many keys to broadcast, all rows stay.
     """
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
-    if estimated_bytes(rows) < _FILTER_PAYS_OFF * estimated_bytes(keys):
-        return rows
-    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    word = F.pmod(digest, F.lit(FILTER_WORDS))
-    mask = reduce(Column.bitwiseOR, (_bit(F.shiftright(digest, shift)) for shift in (32, 40, 48)))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return rows.join(F.broadcast(words), may_match, "left_semi")
-
-
-def _bit(number: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    return rows

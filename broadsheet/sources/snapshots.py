@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from string import Formatter
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ class _Table:
     file_format: str
     folders: list[str] = field(default_factory=list)
     changes: int = 0
+    # For each folder, the partitions in it that later ones have replaced.
+    replaced: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Snapshot:
@@ -49,21 +52,34 @@ class Snapshot:
         )
         manifest = json.loads(self._location.read_text(_manifest_name(self.version))) if self.version else {}
         self._tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}
+        self._views: dict[str, str] = manifest.get("views", {})
         # Small facts that are published together with the tables, such as the last batch a stream applied.
         self.marks: dict = manifest.get("marks", {})
         self._published = self._manifest()
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return name in self._tables or name in self._views
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table. Any other folder under `<target>/<name>` is safe to expire."""
         return [f"{self._location.path}/{folder}" for folder in self._tables[name].folders]
 
+    def stamp(self, name: str) -> str:
+        """A text that changes whenever a table does."""
+        return self._tables[name].folders[-1]
+
+    def define(self, name: str, sql: str) -> None:
+        """Make `name` a view: a query over other tables, written as `{table}`, that runs whenever it is read."""
+        self._tables.pop(name, None)
+        self._views[name] = sql
+
     def read(self, name: str, needed: DataFrame | None = None) -> DataFrame:
-        """The rows of a table. Rows whose key is not among the `needed` ones may be left out."""
+        """The rows of a table or view. Rows whose key is not among the `needed` ones may be left out."""
         if name not in self:
             raise LookupError(f"no table {name} has been published under {self._location.path}")
+        if name in self._views:
+            tables = {table: self.read(table) for _, table, _, _ in Formatter().parse(self._views[name]) if table}
+            return self.spark.sql(self._views[name], **tables)
         return self._merge(self._tables[name], self._tables[name].folders, needed)
 
     def replace(
@@ -77,6 +93,7 @@ class Snapshot:
         """Make `rows` the whole table and return them as written. `key` is what later upserts match on."""
         table = _Table(rows.schema.jsonValue(), list(key), list(partition_by), file_format)
         table.folders.append(self._write(name, table, rows))
+        self._views.pop(name, None)
         self._tables[name] = table
         return self.read(name)
 
@@ -84,13 +101,23 @@ class Snapshot:
         """Add rows to a table, starting it if need be, and return them as written."""
         return self.upsert(name, rows, key=())
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence) -> None:
+        """Let `rows` take the place of the partitions with those `values` of `column`. Readers skip the old ones."""
+        if name not in self:
+            self.replace(name, rows, partition_by=[column])
+            return
+        table = self._tables[name]
+        for folder in table.folders:
+            table.replaced[folder] = sorted({*table.replaced.get(folder, []), *map(str, values)})
+        self.append(name, rows)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let `rows` take the place of all rows with the same key, and return them as written.
 
         Only `rows` are written. Columns that the table does not have stay in the result, but not in the table.
         """
         if name not in self:
-            return self.replace(name, rows, key, partition_by)
+            return self.replace(name, rows, key)
         table = self._tables[name]
         if table.key != list(key):
             raise ValueError(f"table {name} has key {table.key}, not {list(key)}")
@@ -124,7 +151,10 @@ class Snapshot:
 
     def _scan(self, table: _Table, folder: str, schema: StructType) -> DataFrame:
         reader = self.spark.read.format(table.file_format).schema(schema)
-        return reader.load(f"{self._location.path}/{folder}").select(*schema.names)
+        rows = reader.load(f"{self._location.path}/{folder}").select(*schema.names)
+        if replaced := table.replaced.get(folder):
+            return rows.where(~F.col(table.partition_by[0]).cast("string").isin(replaced))
+        return rows
 
     def _merge(self, table: _Table, folders: list[str], needed: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema)

@@ -1,12 +1,15 @@
 """Run a stream into snapshots, each batch exactly once."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from broadsheet.sources.locations import Location
 from broadsheet.sources.scratch import scratch_folder
 from broadsheet.sources.snapshots import Snapshot, next_snapshot
 from broadsheet.sources.tables import literal_table
@@ -26,10 +29,18 @@ def publish_batches(
     """Call `apply_batch` with the next snapshot and each batch. `every` (such as "1 minute") keeps the stream running.
 
     The batch number is published together with the tables. If the job stops after that but before Spark has noted
-    it, the batch that Spark then repeats is recognised and skipped.
+    it, the batch that Spark then repeats is recognised and skipped. Numbers mean nothing without the stream's
+    checkpoint, so a stream whose checkpoint is gone or was exchanged refuses to start.
     """
     spark = stream.sparkSession
-    mark = f"last_batch:{name}"
+    mark, owner = f"last_batch:{name}", f"query_id:{name}"
+    checkpoint = Location(spark, f"{target}/_streams/{name}")
+
+    def query_id() -> str | None:
+        return json.loads(checkpoint.read_text("metadata"))["id"] if checkpoint.holds("metadata") else None
+
+    if Snapshot(spark, target).marks.get(owner) not in (None, query_id()):
+        raise RuntimeError(f"{checkpoint.path} is not the checkpoint that these tables were written with")
 
     def publish(batch: DataFrame, number: int) -> None:
         with next_snapshot(spark, target) as snapshot:
@@ -38,17 +49,28 @@ def publish_batches(
             batch.write.parquet(path)
             if number > snapshot.marks.get(mark, -1):
                 apply_batch(snapshot, spark.read.schema(batch.schema).parquet(path))
-                snapshot.marks[mark] = number
+                snapshot.marks |= {mark: number, owner: query_id()}
 
     writer = (
         stream.writeStream.foreachBatch(publish)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{target}/_streams/{name}")
+        .option("checkpointLocation", checkpoint.path)
     )
     with _state_on_disk(spark):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def together(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they share batches and a checkpoint. `part_of` takes a batch apart again."""
+    packed = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), packed)
+
+
+def part_of(batch: DataFrame, name: str) -> DataFrame:
+    """The rows that one of the streams put `together` has in a batch."""
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")
+
+
 def each_once(stream: DataFrame, key: str, repeats_within: str | None = None) -> DataFrame:
     """Drop repeated deliveries. Keys are remembered for ever, or for `repeats_within` (such as "7 days").
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.llm.decontamination import decontaminate
 from broadsheet.llm.mixing import sample_mixture
-from broadsheet.llm.queries import SHARDS, read_table, toxicity_tagger
+from broadsheet.llm.queries import SHARDS, read_table, toxicity_model
 from broadsheet.llm.sharding import assign_shards
 from broadsheet.llm.simhash import drop_near_duplicates
 from broadsheet.llm.tables import with_results
@@ -18,8 +18,8 @@ from broadsheet.sources.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a tagger trained on the folder's labels finds a toxic span. Empty texts stay."""
-    return drop_toxic(docs, toxicity_tagger(spark, sf_dir))
+    """Drop the documents that a model trained on the folder's labels finds toxic. Null and empty texts stay."""
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `shard`, `slot` and `home_shard`, in place of any columns of those names. Row counts are at most one apart."""
+    """Add `shard`, `slot` and `home_shard`, in place of any columns of those names. Counts are at most one apart."""
     return with_results(docs, assign_shards(docs, SHARDS))
 
 

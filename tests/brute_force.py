@@ -43,6 +43,30 @@ def replay(tables: dict) -> tuple[list[tuple], list[tuple], list[tuple]]:
     return [(*pair, react) for pair, react in state.items()], counters, accepted
 
 
+def state_at(tables: dict, moment, event_id: float = math.inf) -> tuple[dict, dict]:
+    """The reactions by pair and the counters by article, after the calls up to that time and id."""
+    calls = [call for call in tables["feedback"] if (call[1], call[0]) <= (moment, event_id)]
+    reactions, counters, _ = replay(tables | {"feedback": calls})
+    return {row[:2]: row[2] for row in reactions}, {row[0]: row[1:] for row in counters}
+
+
+def most_popular(counters: dict) -> list[tuple[int, float]]:
+    """(article, score) of the top 50."""
+    scores = ((news_id, (clicks + likes) / 2) for news_id, (clicks, likes, *_) in counters.items())
+    return sorted(scores, key=lambda entry: (-entry[1], entry[0]))[:50]
+
+
+def live_details(tables: dict) -> list[tuple]:
+    """Each article request with `found` and the card of its moment."""
+    articles, rows = {row[0]: row[1:3] for row in tables["news"]}, []
+    for request_id, moment, *pair in set(tables["detail_requests"]):
+        reactions, counters = state_at(tables, moment)
+        flags = [int(reactions.get(tuple(pair)) == opinion) for opinion in ("like", "hate")]
+        card = (*articles[pair[1]], *counters[pair[1]], *flags) if pair[1] in articles else (None,) * 7
+        rows.append((request_id, *pair, pair[1] in articles, *card))
+    return rows
+
+
 def murmur3(data: bytes, seed: int = 42) -> int:
     """Signed MurmurHash3 x86-32, with that algorithm's published constants."""
 

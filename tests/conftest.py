@@ -10,8 +10,9 @@ SMALL_SESSION = {"spark.sql.shuffle.partitions": "4", "spark.sql.artifact.isolat
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4,2]", SMALL_SESSION)
+def spark(tmp_path_factory):
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[4,2]", SMALL_SESSION | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

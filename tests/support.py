@@ -1,5 +1,6 @@
 """Build small tables, and compare results."""
 
+import json
 import math
 import os
 from collections import defaultdict
@@ -24,7 +25,9 @@ from tests import brute_force
 
 
 def sample_tables(scale: str) -> str:
-    """The folder of the sample tables at one scale."""
+    """The folder of the sample tables at one scale. Without them, the test that asks is skipped."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR must name the folder that holds the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -53,6 +56,36 @@ def lowered_thresholds(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Write Spark's event log to a new folder during the block. The list holds its events afterwards."""
+    folder.mkdir()
+    jvm, context, events = spark._jvm, spark._jsc.sc(), []
+    listener = getattr(jvm, "org.apache.spark.scheduler.EventLoggingListener")
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = listener("events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), options)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(log)
+        log.stop()
+    with open(folder / "events") as lines:
+        events += (json.loads(line) for line in lines if "SQLExecutionStart" in line[:99] or "TaskEnd" in line[:99])
+
+
+@contextmanager
+def executed_plans(spark: SparkSession, folder: Path) -> Iterator[list[tuple[str, str]]]:
+    """After the block, the job description and the physical plan of everything that it ran, writes included."""
+    plans = []
+    with logged_events(spark, folder) as events:
+        yield plans
+    plans += ((event["description"], event["physicalPlanDescription"]) for event in events if "description" in event)
+
+
 def minute(number: float) -> datetime:
     return datetime(2024, 1, 1) + timedelta(minutes=number)
 

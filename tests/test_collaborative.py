@@ -4,7 +4,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from broadsheet.operators import als
+from broadsheet.operators import als, least_squares
 from broadsheet.operators.collaborative import recommend_collaborative
 from broadsheet.plans import models
 from broadsheet.queries import collaborative as queries
@@ -51,11 +51,17 @@ def test_factors_keep_their_ids_and_user_vectors_are_optimal(odd_model):
     assert_same_vectors(users, brute_force.best_vectors(ODD_RATINGS, news))
 
 
-@pytest.mark.parametrize("shard_size", [None, 150], ids=["whole", "hot ids in shards"])
-def test_the_fit_is_as_good_as_an_independent_one(sample, shard_size):
+def test_one_seed_gives_the_same_vectors_with_hot_ids_split_or_whole(odd_site, odd_model, monkeypatch):
+    monkeypatch.setattr(least_squares, "MOST_RATINGS_PER_BLOCK", len(ODD_RATINGS) // 3)
+    split = als.RatingMatrix(als.reaction_ratings(odd_site.user_clicks), split_above=6).fit(als.AlsSettings())
+    assert all(count > 6 for (count,) in rows_of(odd_model.groupBy("side").max("ratings").drop("side")))
+    for found, whole in zip(vectors_of(split.factors()), vectors_of(odd_model)):
+        assert_same_vectors(found, whole)
+
+
+def test_the_fit_is_as_good_as_an_independent_one(sample):
     site, train, _ = sample
-    matrix = als.RatingMatrix(als.reaction_ratings(site.user_clicks), shard_size)
-    users, news = vectors_of(matrix.fit(als.AlsSettings()).factors())
+    users, news = vectors_of(als.train_als(als.reaction_ratings(site.user_clicks)).factors())
     assert_same_vectors(users, brute_force.best_vectors(train, news))
     assert brute_force.als_loss(train, users, news) <= 1.02 * brute_force.als_loss(train, *brute_force.fit_als(train))
 

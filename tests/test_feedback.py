@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators import counts, feedback
 from broadsheet.plans import feedback as jobs
-from broadsheet.plans.site import current_news
 from broadsheet.queries.engagement import distinct_readers_approx
 from broadsheet.schemas import PAIR, SchemaError
 from broadsheet.sources.snapshots import Snapshot
@@ -78,8 +77,18 @@ def test_clicks_and_reactions_recorded_apart_add_up_to_the_whole_log(odd_site, t
     jobs.record_clicks(odd_site.feedback, odd_site.news, odd_site.user_clicks, target)
     site = jobs.record_reactions(odd_site.feedback, odd_site.news, odd_site.user_clicks, target)
     assert_rows(site.read("user_clicks").select(*PAIR, "react"), REACTIONS)
-    assert_rows(current_news(site).select("news_id", *counts.COUNTERS), COUNTERS)
-    assert_rows(current_news(site).select("news_id", "category", "content"), [row[:3] for row in ODD["news"]])
+    assert_rows(site.read("news").select("news_id", *counts.COUNTERS), COUNTERS)
+    assert_rows(site.read("news").select("news_id", "category", "content"), [row[:3] for row in ODD["news"]])
+    assert not set(site.read("article_texts").columns) & set(counts.COUNTERS)
+
+
+@pytest.mark.parametrize("job", [jobs.apply_feedback, jobs.record_clicks])
+def test_a_later_load_accepts_calls_on_a_newly_added_article(spark, small_site, target, job):
+    job(small_site.feedback, small_site.news, small_site.user_clicks, target)
+    grown = small_site.news.union(table(spark, "news", [(50, "sport", "fresh", 4, 0)]))
+    site = job(table(spark, "feedback", [(900, minute(99), 1, 50, "click")]), grown, small_site.user_clicks, target)
+    assert rows_of(site.read("counters").where("news_id = 50")) == [(50, 5, 0, 0)]
+    assert "news" not in site or rows_of(site.read("news"), "news_id", "content", "click_count")[-1] == (50, "fresh", 5)
 
 
 def test_reconciled_articles_need_no_further_repair(odd_site, target):
@@ -88,15 +97,18 @@ def test_reconciled_articles_need_no_further_repair(odd_site, target):
     assert jobs.reconcile_like_counts(repaired, odd_site.user_clicks, target).read("like_repairs").isEmpty()
 
 
-def test_a_backfill_replaces_its_days_and_keeps_the_others(spark, small_site, target):
-    def backfill(*clicks) -> Snapshot:
-        calls = [(number, minute(1440 * day), 1, news_id, "click") for number, (day, news_id) in enumerate(clicks)]
-        log = table(spark, "feedback", calls)
-        return jobs.backfill_daily_stats(log, small_site.news, small_site.user_clicks, target)
+def test_rerunning_a_day_gives_what_a_full_run_does_and_keeps_the_other_days(spark, small_site, target):
+    def backfill(calls, **options) -> list[tuple]:
+        log = table(spark, "feedback", [(key, minute(1440 * day), 1, *call) for key, (day, *call) in enumerate(calls)])
+        output = jobs.backfill_daily_stats(log, small_site.news, small_site.user_clicks, target, **options)
+        return rows_of(output.read("daily_news_stats"))
 
-    backfill((0, 1), (1, 2))
-    days = backfill((1, 3), (1, 3)).read("daily_news_stats")
-    assert rows_of(days, "day", "news_id", "day_clicks") == [(date(2024, 1, 1), 1, 1), (date(2024, 1, 2), 3, 2)]
+    days = [date(2024, 1, day) for day in (1, 2, 3)]
+    calls = [(0, 1, "click"), (0, 1, "like"), (1, 1, "click"), (2, 1, "hate")]
+    expected = [(1, days[0], 1, 1, 1, 0), (1, days[1], 1, 2, 1, 0), (1, days[2], 0, 2, 0, 1)]
+    assert backfill([*calls, (1, 2, "click")]) == [*expected, (2, days[1], 1, 1, 0, 0)]
+    for _ in range(2):
+        assert backfill([*calls, (1, 3, "hate"), (2, 4, "click")], days=days[1:2]) == [*expected, (3, days[1], 0, 0, 0, 1)]
 
 
 def test_small_readerships_are_counted_exactly(spark, odd_site):

@@ -6,10 +6,12 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from broadsheet.cli import reports
 from broadsheet.sources.scratch import materialize
-from tests.support import assert_matches_sql, lowered_thresholds, sample_tables, settings
+from broadsheet.sources.snapshots import next_snapshot
+from tests.support import assert_matches_sql, executed_plans, lowered_thresholds, sample_tables, settings
 
 QUERIES = reports()
 STATEMENTS = {
@@ -17,6 +19,7 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+PLANNED = [*STATEMENTS, "full_refresh", "serve_feed_requests", "similar_news_approx", "attribute_feed_clicks"]
 ROWS_WITHOUT_DATA = {"idf_weights": 1000, "tune_als": 6}
 
 
@@ -29,6 +32,7 @@ def run_all(spark, names, data_dir: str) -> dict[str, Future]:
     """Each query's outcome, or its error. Planning takes most of the time at this size, so several run at once."""
 
     def run(name: str) -> Outcome:
+        spark.sparkContext.setJobDescription(name)
         result = QUERIES[name](spark, data_dir)
         return Outcome(materialize(result, "result"), result._jdf.queryExecution().executedPlan().toString())
 
@@ -42,9 +46,16 @@ def on_sample_tables(spark):
 
 
 @pytest.fixture(scope="module")
-def on_odd_rows(spark, odd_site):
+def odd_run(spark, odd_site, tmp_path_factory):
+    """The outcomes on odd rows, and every plan that ran on the way to them."""
     with lowered_thresholds(spark), settings(spark, {"spark.sql.crossJoin.enabled": "false"}):
-        return run_all(spark, STATEMENTS, odd_site.folder)
+        with executed_plans(spark, tmp_path_factory.mktemp("plans") / "log") as plans:
+            return run_all(spark, PLANNED, odd_site.folder), plans
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(odd_run):
+    return odd_run[0]
 
 
 @pytest.fixture(scope="module")
@@ -67,10 +78,23 @@ def test_runs_on_empty_tables(on_empty_tables, name):
     assert len(on_empty_tables[name].result().rows.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_pairs_no_rows_blindly_and_calls_no_python_per_row(on_odd_rows, name):
-    plan = on_odd_rows[name].result().plan
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+def wasteful_steps(plans) -> set[str]:
+    return {step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") for plan in plans if step in plan}
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_no_plan_pairs_rows_blindly_or_calls_python_per_row(odd_run, name):
+    outcomes, plans = odd_run
+    outcomes[name].result()
+    own = [plan for description, plan in plans if description == name]
+    assert own and not wasteful_steps(own)
+
+
+def test_wasteful_steps_are_seen_inside_a_job_that_returns_a_published_table(spark, target, tmp_path):
+    with executed_plans(spark, tmp_path / "log") as plans, next_snapshot(spark, target) as output:
+        pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+        output.replace("pairs", pairs.withColumn("name", F.udf(str, useArrow=False)("id"))).collect()
+    assert wasteful_steps([plan for _, plan in plans]) == {"NestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.mark.parametrize("name", ["news_stats", "top_popular", "category_engagement", "news_detail_as_of"])

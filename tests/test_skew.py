@@ -66,11 +66,11 @@ def test_lookup_refuses_joins_that_keep_the_table(spark):
         lookup(spark.range(1), spark.range(1), "id", "full")
 
 
-def test_a_batch_too_large_to_broadcast_still_narrows_a_table(spark, sixteen_tasks):
-    rows, keys = spark.range(-100_000, 100_000), spark.range(-100_000, 100_000, 10)
-    kept = narrowed(rows, keys.select(F.col("id").cast("int")))
-    assert keys.subtract(kept).isEmpty()
-    assert kept.count() < 1.01 * keys.count()
+def test_a_table_is_narrowed_only_by_keys_that_can_be_broadcast(spark):
+    rows, keys = spark.range(1000), spark.range(0, 1000, 10)
+    assert rows_of(narrowed(rows, keys)) == rows_of(keys)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        assert narrowed(rows, keys) is rows
 
 
 @pytest.fixture

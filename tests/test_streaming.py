@@ -10,21 +10,24 @@ from broadsheet.operators.als import AlsSettings
 from broadsheet.operators.feed import paginate
 from broadsheet.operators.lists import flatten_recommendations
 from broadsheet.plans.feedback import apply_feedback
+from broadsheet.plans.ingest import ingest_corpus
 from broadsheet.queries.articles import NEWS_DETAIL_SQL
 from broadsheet.queries.feedback import VALIDATE_FEEDBACK_SQL
 from broadsheet.queries.text import IDF_WEIGHTS_SQL
 from broadsheet.schemas import PAIR
 from broadsheet.sources.snapshots import Snapshot
 from broadsheet.sources.tables import read_stream
-from broadsheet.streaming import articles, feedback, feeds
+from broadsheet.streaming import articles, details, feedback, feeds
 from tests import brute_force
 from tests.sites import ODD
 from tests.support import (
     assert_feeds,
     assert_matches_sql,
     assert_rows,
+    logged_events,
     minute,
     rows_of,
+    table,
     texts_of,
     user_ids_of,
     write_rows,
@@ -166,3 +169,98 @@ def test_article_requests_are_answered_once_however_late(inbox, odd_site, repeat
     stored = odd_site.news, odd_site.user_clicks
     requests = inbox(articles.stream_news_detail, "detail_requests", *stored, repeats_within=repeats_within)
     assert_matches_sql(requests.deliver_in_two_runs().read("detail_answers"), odd_site.folder, NEWS_DETAIL_SQL)
+
+
+@pytest.mark.parametrize("hybrid", [False, True], ids=["content", "hybrid"])
+def test_feeds_catch_up_with_what_batch_jobs_did_during_a_stop(spark, inbox, odd_site, hybrid):
+    job, options = (feeds.stream_hybrid_feed, {"als": AlsSettings(iterations=1)}) if hybrid else (feeds.stream_content_feed, {})
+    calls = inbox(job, "feedback", odd_site.users, odd_site.news, odd_site.user_clicks, **options)
+    log = ODD["feedback"][:300]
+    user_id, pick, _, _ = rows_of(flatten_recommendations(calls.deliver(log).read("content_lists")).where("rank = 1"))[0]
+
+    log = [*log, (1, minute(10**6), user_id, pick, "hate")]
+    apply_feedback(table(spark, "feedback", log[-1:]), odd_site.news, odd_site.user_clicks, calls.target)
+    reactions, counters, _ = brute_force.replay(ODD | {"feedback": log})
+    taste = " ".join(texts_of(ODD).get(row[1]) or "" for row in reactions if row[::2] == (user_id, "like"))
+    delivery = table(spark, "corpus_files", [(f"{ODD['corpus_folders'][0][0]}/new", minute(0), taste.encode())])
+    loaded = ingest_corpus(delivery, odd_site.corpus_folders, odd_site.news, calls.target)
+    ((new_id, text),) = rows_of(loaded.read("news").where(F.isnotnull("path")), "news_id", "content")
+
+    site = calls.deliver([(2, minute(0), user_id, pick, "like")])
+    texts, counters = texts_of(ODD) | {new_id: text}, [*counters, (new_id, 0, 0, 0)]
+    expected = brute_force.content_recommendations(user_ids_of(ODD), texts, reactions)
+    assert new_id in {row[1] for row in expected}
+    assert_rows(site.read("counters"), counters)
+    assert_rows(flatten_recommendations(site.read("content_lists")), expected)
+    if hybrid:
+        assert_feeds(paginate(site.read("feeds")), user_ids_of(ODD), texts, counters, reactions)
+
+
+def test_a_batch_job_may_run_while_a_stopped_batch_is_unfinished(spark, inbox, odd_site, stop_before_publishing):
+    calls = inbox(feedback.stream_news_stats, "feedback", odd_site.news, odd_site.user_clicks)
+    stop_before_publishing(version=2)
+    with pytest.raises(StreamingQueryException):
+        calls.deliver(ODD["feedback"][::3])
+    apply_feedback(table(spark, "feedback", ODD["feedback"][1::3]), odd_site.news, odd_site.user_clicks, calls.target)
+    site = calls.deliver(ODD["feedback"][2::3])
+    assert_rows(site.read("counters"), COUNTERS)
+    assert_rows(site.read("user_clicks").select(*PAIR, "react"), REACTIONS)
+
+
+def test_a_batch_reads_no_more_when_ten_times_as_many_reactions_are_stored(spark, small_site, tmp_path):
+    def bytes_read(stored: int) -> int:
+        (folder := tmp_path / str(stored)).mkdir()
+        reactions = spark.range(stored).selectExpr("xxhash64(id) AS user_id", "id % 8 + 1 AS news_id", "'like' AS react")
+        calls = Inbox(spark, folder, feedback.stream_news_stats, "feedback", small_site.news, reactions)
+        calls.deliver([(1, minute(1), 1, 1, "like")])
+        with logged_events(spark, folder / "events") as events:
+            site = calls.deliver([(2, minute(2), 1, 1, "hate")])
+        assert rows_of(site.read("counters"))[0] == (1, 0, stored // 8, 1)
+        return sum(event["Task Metrics"]["Input Metrics"]["Bytes Read"] for event in events if "Task Metrics" in event)
+
+    assert bytes_read(400_000) == pytest.approx(bytes_read(40_000), rel=0.1)
+
+
+def test_a_stream_refuses_to_run_without_its_checkpoint(spark, small_site, inbox):
+    calls = inbox(feedback.stream_validate_feedback, "feedback", small_site.news)
+    site = Snapshot(spark, calls.target)
+    site.marks["query_id:validation"] = "a query whose checkpoint is gone"
+    site.publish()
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        calls.deliver()
+
+
+def test_live_details_show_their_own_moment_whichever_log_runs_ahead(spark, odd_site, tmp_path, target):
+    calls, requests = (sorted(ODD[log], key=lambda row: row[1]) for log in ("feedback", "detail_requests"))
+    few = len(requests) // 5
+    for number, deliveries in enumerate([(calls[:500], requests[:few]), (calls[480:], requests[few - 1 :])]):
+        streams = []
+        for log, rows in zip(("feedback", "detail_requests"), deliveries):
+            write_rows(tmp_path / log / f"{number}.parquet", log, rows)
+            streams.append(read_stream(spark, log, str(tmp_path / log)))
+        details.stream_live_detail(*streams, odd_site.news, odd_site.user_clicks, target).awaitTermination()
+        assert not Snapshot(spark, target).read("detail_answers").isEmpty()
+    site = details.settle_waiting_rows(spark, target)
+    assert_rows(site.read("detail_answers"), brute_force.live_details(ODD))
+    assert_rows(site.read("counters"), COUNTERS)
+
+
+def test_arriving_articles_are_recommended_and_tie_by_path(spark, odd_site, tmp_path, target):
+    folder, liked = ODD["corpus_folders"][0][0], {row[1] for row in REACTIONS if row[2] == "like"}
+    text = " ".join((texts_of(ODD).get(news_id) or "").replace("\r", "") for news_id in sorted(liked))
+    files = [(f"{folder}/{name}", minute(0), text.encode()) for name in "cab"]
+    stored = odd_site.corpus_folders, odd_site.users, odd_site.news, odd_site.user_clicks
+    for number, deliveries in enumerate([(ODD["feedback"][::2], files[:2]), (ODD["feedback"][1::2], files[1:])]):
+        streams = []
+        for name, rows in zip(("feedback", "corpus_files"), deliveries):
+            write_rows(tmp_path / name / f"{number}.parquet", name, rows)
+            streams.append(read_stream(spark, name, str(tmp_path / name)))
+        feeds.stream_recommend_new_articles(*streams, *stored, target).awaitTermination()
+
+    site = Snapshot(spark, target)
+    loaded = rows_of(site.read("news").where(F.isnotnull("path")), "path", "news_id")
+    new_ids = {2**62 + place: news_id for place, (_, news_id) in enumerate(loaded)}
+    picks = brute_force.content_recommendations(user_ids_of(ODD), texts_of(ODD) | dict.fromkeys(new_ids, text), REACTIONS)
+    assert len(new_ids) == 3 and new_ids.keys() <= {row[1] for row in picks}
+    expected = [(user_id, new_ids.get(news_id, news_id), *rest) for user_id, news_id, *rest in picks]
+    assert_rows(flatten_recommendations(site.read("content_lists")), expected)
