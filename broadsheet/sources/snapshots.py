@@ -139,7 +139,7 @@ class Snapshot:
 
     def _manifest(self) -> str:
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        return json.dumps({"tables": tables, "marks": self.marks})
+        return json.dumps({"tables": tables, "views": self._views, "marks": self.marks})
 
     def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
         folder = f"{name}/{self.version + 1:010d}-{uuid4().hex}"
