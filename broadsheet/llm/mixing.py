@@ -5,6 +5,7 @@ weights to one column's targets after another until all hold together. A weight
 cell is kept, so none exceeds 1 and no document is repeated.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.llm.tables import draw, join_measured, one_per_id, texts, without
-from broadsheet.llm.words import words
+from broadsheet.llm.words import WORD
 from broadsheet.operators.skew import lookup
 from broadsheet.sources.scratch import materialize
 from broadsheet.sources.tables import constant_table
@@ -43,6 +44,8 @@ TOPIC_WORDS = {
 CELLS_IN_ONE_TASK = 200_000
 _SWEEPS_PER_CHECK = 4
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -64,11 +67,21 @@ def keyword_topic(tokens: Column, topic_words: Mapping[str, Sequence[str]] = TOP
     return F.array_max(F.array(*options)).topic
 
 
-def profile(documents: DataFrame, topic_words: Mapping[str, Sequence[str]] = TOPIC_WORDS) -> DataFrame:
-    """`doc_id, source, lang, topic, n_tokens` from whole texts. Null and empty ones are `general`, with 0 tokens."""
-    tokenised = texts(documents, "source", "lang").withColumn("tokens", words(F.col("text")))
-    topic, count = keyword_topic(F.col("tokens"), topic_words), F.size("tokens").cast("long")
-    return tokenised.select("doc_id", "source", "lang", topic.alias("topic"), count.alias("n_tokens"))
+def profile(documents: DataFrame, topic: str | Mapping[str, Sequence[str]] = TOPIC_WORDS) -> DataFrame:
+    """`doc_id, source, lang, topic, n_tokens` from whole texts, in which every word is a token.
+
+    `topic` names the column that holds it, or gives the lower-case words that mark each topic; see `keyword_topic`.
+    Null and empty texts have 0 tokens and no such words.
+    """
+    tokens = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
+    count = F.size("tokens").cast("long").alias("n_tokens")
+    origin = ["doc_id", "source", "lang"]
+    if isinstance(topic, str):
+        given = texts(documents, "source", "lang", F.col(topic).alias("topic"))
+        return given.withColumn("tokens", tokens).select(*origin, "topic", count)
+    marks = F.array_intersect("tokens", F.lit([mark for marks in topic.values() for mark in marks])).alias("marks")
+    marked = texts(documents, "source", "lang").withColumn("tokens", tokens).select(*origin, marks, count)
+    return marked.select(*origin, keyword_topic(F.col("marks"), topic).alias("topic"), "n_tokens")
 
 
 def mix(
@@ -101,6 +114,8 @@ def mix(
     budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
     cells = _with_goals(cells, dict(zip(sides, targets.values())), budget).withColumn("probability", F.lit(token_share))
     raked, converged = _rake(materialize(cells, "cell-goals"), sides, tolerance, max_sweeps)
+    if not converged:
+        log.warning("the targets do not hold together after %d sweeps; see the mixture's marginals", max_sweeps)
 
     weighted = join_measured(documents, raked.select(*sides, "probability"), sides, "left").fillna(0.0, ["probability"])
     drawn = weighted.select(
@@ -114,10 +129,15 @@ def mix(
 
 
 def sample_mixture(
-    documents: DataFrame, targets: Mapping[str, Target] = TARGETS, token_share: float = TOKEN_SHARE, seed: int = 0
+    documents: DataFrame,
+    targets: Mapping[str, Target] = TARGETS,
+    token_share: float = TOKEN_SHARE,
+    topic: str | Mapping[str, Sequence[str]] = TOPIC_WORDS,
+    seed: int = 0,
 ) -> DataFrame:
     """The documents that `mix` samples by their `profile`."""
-    return without(documents, mix(profile(documents), targets, token_share, seed).documents.where("NOT sampled"))
+    mixture = mix(profile(documents, topic), targets, token_share, seed)
+    return without(documents, mixture.documents.where("NOT sampled"))
 
 
 def _key(value: Column) -> Column:

@@ -3,9 +3,10 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from broadsheet.llm import mixing
-from broadsheet.llm.mixing import Tempered, mix, profile
+from broadsheet.llm.mixing import Tempered, mix, profile, sample_mixture
 from tests.llm.corpora import odd_documents
 from tests.support import assert_rows, rows_of, table
 
@@ -58,3 +59,14 @@ def test_odd_documents(spark):
     ]
     everything = mix(profile(odd_documents(spark, texts)), token_share=1.0).documents
     assert_rows(everything, [(*row, 1.0, True) for row in expected])
+
+
+def test_a_column_may_give_the_topic(spark):
+    documents = odd_documents(spark, {1: "a b", 2: "c", 3: None}).withColumn("subject", F.col("doc_id") % 2)
+    kept = sample_mixture(documents, {"topic": {"1": 1.0}}, token_share=1.0, topic="subject")
+    assert kept.columns == documents.columns and rows_of(kept, "doc_id") == [(1,), (3,)]
+
+
+def test_no_documents(spark):
+    mixture = mix(profile(odd_documents(spark, {})))
+    assert mixture.converged and mixture.documents.isEmpty() and mixture.marginals.isEmpty()
