@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.llm.tables import one_per_id
+from broadsheet.llm.tables import one_per_id, with_results
 from broadsheet.operators.skew import lookup
 from broadsheet.sources.scratch import materialize
 from broadsheet.sources.tables import constant_table
@@ -58,6 +58,20 @@ def assign_shards(
         waiting = _clockwise(overflow, still_open, virtual_nodes)
 
 
+def with_shards(documents: DataFrame, shards: int, key: str = "doc_id", slack: float = 0.0) -> DataFrame:
+    """The documents with the columns of `assign_shards`, in place of any that have those names."""
+    return with_results(documents, assign_shards(documents, shards, key, slack))
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write documents `with_shards` as Parquet into a new folder, with a subfolder `shard=<number>` for each shard.
+
+    Each file holds a run of consecutive slots in order, so many tasks share the writing of one shard.
+    """
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
+
+
 def shard_capacities(total: int, shards: int, slack: float) -> list[int]:
     """How many of `total` documents each shard may hold."""
     if slack:

@@ -5,15 +5,17 @@ Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it
 dropped, rows that share one count as one, texts are read whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.llm.decontamination import decontaminate
 from broadsheet.llm.mixing import sample_mixture
 from broadsheet.llm.queries import SHARDS, read_table, toxicity_model
-from broadsheet.llm.sharding import assign_shards
+from broadsheet.llm.sharding import with_shards, write_shards
 from broadsheet.llm.simhash import drop_near_duplicates
-from broadsheet.llm.tables import with_results
 from broadsheet.llm.toxicity import drop_toxic
+from broadsheet.session import build_session
 from broadsheet.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -39,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `shard`, `slot` and `home_shard`, in place of any columns of those names. Counts are at most one apart."""
-    return with_results(docs, assign_shards(docs, SHARDS))
+    return with_shards(docs, SHARDS)
 
 
 STAGES = [
@@ -61,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             kept.write.parquet(path)
         docs = spark.read.schema(kept.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents, labels and benchmark as Parquet")
+    parser.add_argument("--target", required=True, help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.data), args.target)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,10 +1,11 @@
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from broadsheet.llm.sharding import assign_shards, ring_nodes, ring_point, shard_capacities
+from broadsheet.llm.sharding import assign_shards, ring_nodes, ring_point, shard_capacities, with_shards, write_shards
 from tests.llm.corpora import odd_documents
 from tests.support import rows_of, settings
 
@@ -56,3 +57,15 @@ def test_fewer_documents_than_shards(spark):
     assert rows_of(assign_shards(spark.range(2).toDF("doc_id"), 8), "shard", "slot") == [(0, 0), (1, 0)]
     with pytest.raises(ValueError):
         assign_shards(spark.range(2).toDF("doc_id"), 0)
+
+
+def test_written_shards_hold_every_text_in_the_order_of_their_slots(spark, tmp_path):
+    texts = {number: f"text {number}" for number in range(30)}
+    write_shards(with_shards(odd_documents(spark, texts), 3), str(tmp_path / "shards"))
+    shards = [pq.read_table(tmp_path / "shards" / f"shard={shard}").to_pydict() for shard in range(3)]
+    assert all(shard["slot"] == list(range(10)) for shard in shards)
+    assert {key: text for shard in shards for key, text in zip(shard["doc_id"], shard["text"])} == texts
+
+
+def test_no_documents(spark):
+    assert rows_of(assign_shards(odd_documents(spark, {}), 8)) == []
