@@ -4,11 +4,14 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,11 +36,19 @@ _RECORDS = pa.schema(
 )
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _BATCH_BYTES = 8 * 2**20
+_LONGEST_LINE = 2**20
+
+# Files, each as its path and its bytes.
+_Streams = Iterator[tuple[str, io.BufferedReader]]
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The `warc_records` of the archive files under `path`."""
-    return warc_records(spark.read.format("binaryFile").load(path))
+    """The `warc_records` of the archive files under `path`, on any file system that Arrow reaches.
+
+    Tasks stream the files record by record, so an archive may be larger than an executor's memory.
+    """
+    listed = spark.read.format("binaryFile").load(path).select("path")
+    return _parsed(listed, _opened_files)
 
 
 def warc_records(files: DataFrame) -> DataFrame:
@@ -48,36 +59,55 @@ def warc_records(files: DataFrame) -> DataFrame:
     `headers` as `name, value` in order, and its body as `payload`; any other block is the `payload` as a whole.
     Damage ends a file with one row that has only an `error`. Null and empty files have no records.
     """
-    records = files.select("path", "content").mapInArrow(_split_files, from_arrow_schema(_RECORDS))
+    return _parsed(files.select("path", "content"), _held_files)
+
+
+def _parsed(files: DataFrame, streams: Callable[[pa.RecordBatch], _Streams]) -> DataFrame:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _split_files(chain.from_iterable(map(streams, batches)))
+
+    def header(line: Column) -> Column:
+        name, value = F.substring_index(line, ":", 1), F.substr(line, F.instr(line, ":") + 1)
+        return F.struct(F.trim(name).alias("name"), F.btrim(value, F.lit(" \t")).alias("value"))
+
     unfolded = F.regexp_replace("http_head", r"\r?\n[ \t]+", " ")
-    names, values = (F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+):[ \t]*([^\r\n]*)"), group) for group in (1, 2))
-    headers = F.zip_with(names, values, lambda name, value: F.struct(F.trim(name).alias("name"), F.trim(value).alias("value")))
-    return records.withColumns(
-        {
-            "captured_at": F.col("captured_at").try_cast("timestamp"),
-            "status": F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int"),
-            "headers": F.coalesce(headers, F.array()),
-        }
-    ).drop("http_head")
-
-
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)"))
+    parts = {
+        "captured_at": F.col("captured_at").try_cast("timestamp"),
+        "status": F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int"),
+        "headers": F.coalesce(F.transform(lines, header), F.array()),
+    }
+    return files.mapInArrow(split, from_arrow_schema(_RECORDS)).withColumns(parts).drop("http_head")
+
+
+def _held_files(files: pa.RecordBatch) -> _Streams:
+    for path, content in zip(files["path"].to_pylist(), files["content"]):
+        yield path, io.BufferedReader(io.BytesIO(content.as_py() or b""))
+
+
+def _opened_files(files: pa.RecordBatch) -> _Streams:
+    for path in files["path"].to_pylist():
+        store, name = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(path, safe="/:@")))
+        with store.open_input_stream(name, compression=None) as stream:
+            yield path, io.BufferedReader(stream, _BATCH_BYTES)
+
+
+def _split_files(files: _Streams) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for number, record in enumerate(_split_file(content.as_py() or b"")):
-                rows.append(record | {"path": path, "record_number": number})
-                size += len(record.get("payload", b"")) + 1024
-                if size > _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                    rows, size = [], 0
+    for path, stream in files:
+        for number, record in enumerate(_split_file(stream)):
+            rows.append(record | {"path": path, "record_number": number})
+            size += len(record.get("payload", b"")) + 1024
+            if size > _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _split_file(content: bytes) -> Iterator[dict]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def _split_file(raw: io.BufferedReader) -> Iterator[dict]:
+    stream = gzip.open(raw) if raw.peek(2).startswith(b"\x1f\x8b") else raw
     try:
-        while line := stream.readline():
+        while line := stream.readline(_LONGEST_LINE):
             if line.startswith(b"WARC/"):
                 yield _read_record(stream)
             elif line.strip():
@@ -88,7 +118,7 @@ def _split_file(content: bytes) -> Iterator[dict]:
 
 def _read_record(stream: BinaryIO) -> dict:
     header, name = {}, ""
-    while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
+    while line := stream.readline(_LONGEST_LINE).decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t":
             header[name] = f"{header.get(name, '')} {line.strip()}".strip()
         else:
