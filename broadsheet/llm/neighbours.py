@@ -79,7 +79,7 @@ def calibrate(
     k: int,
     recall: float,
     confidence: float = 0.99,
-    trial_queries: int = 1000,
+    trial_queries: int = 256,
     seed: int = 0,
 ) -> Calibration:
     """Widen the number of leaves to visit until, with that `confidence`, the queries reach the wanted `recall`.
