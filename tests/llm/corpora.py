@@ -11,7 +11,7 @@ from tests.support import assert_rows, table
 DOCUMENTS = "doc_id long, text string"
 
 # Columns named like those that the operators use inside or return.
-CLASHING = "score count words term position start end row copy point shard slot hash cuts node tokens topic path".split()
+CLASHING = "score count words term position start end row copy point shard slot hash cuts node tokens topic path"
 
 
 def prose(chance: random.Random, words: int, vocabulary: int = 5000) -> str:
@@ -36,7 +36,7 @@ def odd_documents(spark: SparkSession, texts: dict[int, str | None]) -> DataFram
     rows = list(texts.items())
     if rows:
         rows += [*rows[:2], (None, rows[0][1]), (rows[0][0], None)]
-    clashing = [f"'clash' AS `{name}`" for name in CLASHING]
+    clashing = [f"'clash' AS `{name}`" for name in CLASHING.split()]
     origin = ["nullif(concat('s', doc_id % 3), 's0') AS source", "nullif(concat('l', doc_id % 2), 'l0') AS lang"]
     return table(spark, DOCUMENTS, rows).selectExpr("*", *origin, *clashing)
 

@@ -40,14 +40,16 @@ def test_phrases_are_found_where_reading_finds_them(spark, slop):
     chance = random.Random(slop)
     texts = {number: chance.choices("abcd", [8, 4, 2, 1], k=chance.randrange(90)) for number in range(25)}
     phrases = {number: chance.choices("abcd", k=number % 7) for number in range(30)} | {30: ["a"] * 4, 31: ["a", "z"]}
-    index = materialize(postings(table(spark, DOCUMENTS, [(key, " ".join(text)) for key, text in texts.items()])), "index")
+    documents = table(spark, DOCUMENTS, [(key, " ".join(text)) for key, text in texts.items()])
+    index = materialize(postings(documents), "index")
     expected = [
         (phrase_id, doc_id, *match)
         for phrase_id, phrase in phrases.items()
         for doc_id, words in texts.items()
         for match in matches(phrase, words, slop)
     ]
-    assert_rows(find_phrases(index, table(spark, "phrase_id long, words array<string>", phrases.items()), slop), expected)
+    asked = table(spark, "phrase_id long, words array<string>", phrases.items())
+    assert_rows(find_phrases(index, asked, slop), expected)
 
 
 def test_odd_documents_and_items_without_any_broadcast(spark, as_if_large, monkeypatch):

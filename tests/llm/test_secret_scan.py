@@ -58,7 +58,8 @@ def test_odd_documents(spark, model):
     texts = {1: f'token = "{key}"', 2: None, 3: "", 4: f'checksum = "{key}"', 5: f'{huge}{key}"', 6: "x" * 10**5}
     found = scan_secrets(odd_documents(spark, texts), model, "source").select("doc_id", "start", "preview", "is_secret")
     shown = key[:3] + "..."
-    assert_rows(found, [(1, 9, shown, True), (4, 12, shown, False), (5, len(huge), shown, True), (6, 0, "xxx...", False)])
+    expected = [(1, 9, shown, True), (4, 12, shown, False), (5, len(huge), shown, True), (6, 0, "xxx...", False)]
+    assert_rows(found, expected)
     assert_rows(scan_secrets(odd_documents(spark, {}), model), [])
 
 
@@ -68,7 +69,8 @@ def test_without_findings_nothing_is_removed(spark):
 
 
 def test_the_sql_form_of_a_forest_predicts_what_the_forest_does(spark):
-    rows = spark.range(500).selectExpr("sin(id) / 1e5 AS a", "cos(id * 3) AS b", "double(sin(id) > cos(id * 3)) AS label")
+    columns = ["sin(id) / 1e5 AS a", "cos(id * 3) AS b", "double(sin(id) > cos(id * 3)) AS label"]
+    rows = spark.range(500).selectExpr(*columns)
     assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
     fitted = RandomForestRegressor(numTrees=5, maxDepth=4, seed=1).fit(assembled)
     both = fitted.transform(assembled).select("prediction", Forest.of(fitted, ["a", "b"]).probability())

@@ -30,8 +30,8 @@ def groups(fingerprints: dict[int, int], distance: int) -> list[tuple]:
         waiting = [root]
         while waiting:
             if (node := waiting.pop()) not in smallest:
-                smallest[node] = root
-                waiting += [key for key, bits in fingerprints.items() if (bits ^ fingerprints[node]).bit_count() <= distance]
+                smallest[node], own = root, fingerprints[node]
+                waiting += [key for key, bits in fingerprints.items() if (bits ^ own).bit_count() <= distance]
     return [(key, signed(bits), smallest[key]) for key, bits in fingerprints.items()]
 
 
@@ -55,8 +55,8 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, distance, block_siz
 def test_odd_documents(spark, as_if_large):
     chance = random.Random(2)
     article, huge = prose(chance, 600), prose(chance, 20_000)
-    texts = {9: article, 8: article.upper(), 7: article + " Edited.", 6: None, 5: "", 4: " \t\n", 3: "One two", 2: "É\xa0a"}
-    texts |= {1: huge, 2**40: "Then " + huge, 10: "a b c d e", 11: "é\xa0a"}
+    texts = {9: article, 8: article.upper(), 7: article + " Edited.", 6: None, 5: "", 4: " \t\n"}
+    texts |= {3: "One two", 2: "É\xa0a", 1: huge, 2**40: "Then " + huge, 10: "a b c d e", 11: "é\xa0a"}
     expected = groups({key: fingerprint(text) for key, text in texts.items()}, 4)
     assert [row[2] for row in expected] == [7, 7, 7, 4, 4, 4, 3, 2, 1, 1, 10, 11]
     assert_rows(simhash.near_duplicates(odd_documents(spark, texts)), expected)

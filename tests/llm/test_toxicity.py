@@ -54,7 +54,8 @@ def test_labelled_spans_are_learned_and_found_in_odd_documents(spark):
     for number in range(300):
         before, span, after = prose(chance, 20).split(), chance.sample(INSULTS, number % 3), prose(chance, 30).split()
         sequences.append((number, before + span + after, [0] * 20 + [1] * len(span) + [None] + [0] * 29))
-    odd = [(1000, None, None), (1001, [], []), (1002, ["a", None], [0, 0]), (1003, ["a", "b"], [0]), (None, ["a"], None)]
+    odd = [(1000, None, None), (1001, [], []), (1002, ["a", None], [0, 0]), (1003, ["a", "b"], [0])]
+    odd.append((None, ["a"], None))
     tagger = train_tagger(table(spark, "doc_id long, words array<string>, tags array<int>", sequences + odd))
 
     huge = prose(chance, 150_000)
