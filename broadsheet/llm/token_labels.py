@@ -64,22 +64,26 @@ def label_tokens(labelled: DataFrame) -> DataFrame:
 
 
 def _blamed(suspects: DataFrame, toxic_share: float, tried: int) -> DataFrame:
-    """Each `cue` that is some document's strongest, or leans to toxic ones more than one of `tried` would by chance.
+    """Each `cue` that is some witness's strongest, or leans to toxic texts more than one of `tried` would by chance.
 
     Counting witnesses rather than documents keeps the ordinary words of a much-copied toxic text from being blamed.
     """
     strongest_first = F.sort_array(F.collect_list(F.struct("evidence", "cue", "in_clean")), asc=False)
     ranked = suspects.groupBy("doc_id").agg(strongest_first.alias("ranked"))
     witness = F.slice("ranked.cue", 1, _SUSPECTS_PER_WITNESS)
-    seen = ranked.select(witness.alias("witness"), F.posexplode("ranked")).groupBy("col.cue", "col.in_clean")
-    tallies = seen.agg(F.count_distinct("witness").alias("witnesses"), F.min("pos").alias("best_place"))
+    listed = ranked.select(F.xxhash64(witness).alias("witness"), F.inline("ranked"))
+    seen = materialize(listed.drop("evidence").distinct(), "witnesses")
+    tallies = seen.groupBy("cue", "in_clean").agg(F.count("*").alias("witnesses"))
     holders = F.col("witnesses") + F.col("in_clean")
     log_likelihood_ratio = sum(
         F.coalesce(F.col(count) * F.log(F.col(count) / holders / share), F.lit(0.0))
         for count, share in (("witnesses", toxic_share), ("in_clean", 1 - toxic_share))
     )
-    leans = (F.col("witnesses") > holders * toxic_share) & (log_likelihood_ratio >= math.log1p(tried))
-    return tallies.where((F.col("best_place") == 0) | leans).select("cue")
+    lean = F.signum(F.col("witnesses") - holders * toxic_share) * log_likelihood_ratio
+    weighed = materialize(tallies.select("cue", lean.alias("lean")), "weighed-cues")
+    strongest = join_measured(seen, weighed, "cue").groupBy("witness").agg(F.max(F.struct("lean", "cue")).alias("best"))
+    significant = weighed.where(F.col("lean") >= math.log1p(tried))
+    return significant.select("cue").union(strongest.select("best.cue")).distinct()
 
 
 def _label_counts() -> tuple[Column, Column]:
