@@ -12,7 +12,7 @@ from broadsheet.functions.reactions import LIKE
 from broadsheet.functions.vectors import from_mllib
 from broadsheet.operators.history import user_history
 from broadsheet.operators.ordering import top_per_group
-from broadsheet.operators.search import top_matches
+from broadsheet.operators.search import mutual_matches, top_matches
 from broadsheet.operators.search.means import mean_vectors
 from broadsheet.operators.skew import HotKeys, lookup
 from broadsheet.schemas import PAIR
@@ -71,8 +71,11 @@ def similar_news(
     features: DataFrame, seeds: DataFrame | None = None, k: int = CONTENT_COUNT, quality: float | None = None
 ) -> DataFrame:
     """The `k` closest other articles of all articles, or of `seeds`: `news_id`, `similar_id`, `score`, `rank`."""
-    asking = features if seeds is None else features.join(seeds.select("news_id").distinct(), "news_id", "left_semi")
     # One match more than needed leaves room for the article itself, and lets its copies share one search.
-    matches = closest_articles(asking.withColumnRenamed("news_id", "seed_id"), "seed_id", features, k + 1, quality)
+    if seeds is None and quality is None:
+        matches = mutual_matches(unit_vectors(features).toDF("item_id", "vector"), k + 1)
+    else:
+        asking = features if seeds is None else features.join(seeds.select("news_id").distinct(), "news_id", "semi")
+        matches = closest_articles(asking.withColumnRenamed("news_id", "seed_id"), "seed_id", features, k + 1, quality)
     others = matches.toDF("news_id", "similar_id", "score", "place").where(F.col("news_id") != F.col("similar_id"))
     return top_per_group(others, ["news_id"], ["place"], k).drop("place")

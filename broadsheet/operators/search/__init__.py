@@ -1,10 +1,11 @@
 """Find each query vector's best items by dot product. Every recommender that scores vectors goes through here.
 
 `top_matches` sets copies aside, `exact` or `approximate` decides which cells of items each query must visit, and
-`tiles` does the scoring in blocks of bounded size that emit only their best `k` rows per query.
+`tiles` does the scoring in blocks of bounded size that emit only their best `k` rows per query. Where the items are
+their own queries, `mutual_matches` scores each pair once.
 """
 
 from broadsheet.operators.search.approximate import search_report
-from broadsheet.operators.search.matches import top_matches
+from broadsheet.operators.search.matches import mutual_matches, top_matches
 
-__all__ = ["search_report", "top_matches"]
+__all__ = ["mutual_matches", "search_report", "top_matches"]

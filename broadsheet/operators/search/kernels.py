@@ -22,10 +22,13 @@ class Block:
         self.lengths = pc.list_value_length(values).to_numpy().astype(np.int64)
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
         self.values = pc.list_flatten(values).to_numpy()
-        self.rows = np.repeat(np.arange(len(vectors)), self.lengths)
+        self.rows = np.repeat(np.arange(len(vectors), dtype=np.int32), self.lengths)
         indices = pc.struct_field(vectors, "indices")
-        self.columns = np.arange(len(self.values)) - self.starts[self.rows]
-        self.columns[np.asarray(pc.is_valid(indices))[self.rows]] = pc.list_flatten(indices).to_numpy()
+        self.columns = pc.list_flatten(indices).to_numpy()
+        if indices.null_count:
+            counted = (np.arange(len(self.values)) - self.starts[self.rows]).astype(np.int32)
+            counted[np.asarray(pc.is_valid(indices))[self.rows]] = self.columns
+            self.columns = counted
         self.norms = np.sqrt(np.bincount(self.rows, self.values**2, len(vectors)))
 
     def __len__(self) -> int:
@@ -98,11 +101,67 @@ def nearest_centres(vectors: pa.Array, centres: np.ndarray, cells: np.ndarray, c
     return pa.ListArray.from_arrays(offsets, cells[nearest.ravel()].astype(np.int32))
 
 
+class Shortlist:
+    """The best `k` vectors of `right`, which have `ids`, for each vector of `left`.
+
+    It is offered *screened* scores: fast single-precision products of unit vectors of `left` with those of `right`
+    divided by the `longest`. It keeps every pair that could be among the best, and scores only those exactly.
+    """
+
+    def __init__(self, left: Block, right: Block, ids: np.ndarray, k: int, positive_only: bool, decimals: int):
+        self.left, self.right, self.ids = left, right, ids
+        self.k, self.positive_only, self.levels_per_unit = k, positive_only, 10**decimals
+        self.longest = _or_one(right.norms.max(initial=0))
+        # Screened scores lie in [-1, 1]. Without negative entries nothing cancels, so a screened 0 is a true 0.
+        unsigned = left.values.min(initial=0) >= 0 and right.values.min(initial=0) >= 0
+        self._lowest = np.finfo(np.float32).tiny if positive_only and unsigned else -2.0
+        one_level = 1 / (self.levels_per_unit * _or_one(left.norms) * self.longest)
+        self._doubt = (right.width + 8) * np.finfo(np.float32).eps + one_level
+        self._leaders = np.full((len(left), min(k, len(right) + 1)), -np.inf, np.float32)
+        self._bar = np.full(len(left), self._lowest, np.float32)
+        self._pairs, self._length = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))], 0
+
+    def offer(self, rows: np.ndarray, first_column: int, screened: np.ndarray) -> None:
+        """Take the screened scores of some `rows` of `left` with consecutive vectors of `right`."""
+        k = self._leaders.shape[1]
+        self._leaders[rows] = np.partition(np.hstack([self._leaders[rows], screened]), -k, axis=1)[:, -k:]
+        self._bar[rows] = np.maximum(self._leaders[rows, 0] - self._doubt[rows], self._lowest)
+        passed = np.nonzero(screened >= self._bar[rows, None])
+        self._pairs.append((rows[passed[0]], first_column + passed[1], screened[passed]))
+        self._length += len(passed[0])
+        if self._length > LONGEST_SHORTLIST:
+            self._pairs, self._length = [self._decide()[:3]], 0
+
+    def best(self, queries: pa.Table, items: pa.Table) -> pa.Table:
+        """The columns of both sides for each best pair, with its `score` and `rounded`. Ties go to the lower id."""
+        rows, columns, _, scores, levels = self._decide()
+        return pa.table(
+            [*queries.take(rows).columns, *items.take(columns).columns, scores, levels / self.levels_per_unit],
+            names=[*queries.column_names, *items.column_names, "score", "rounded"],
+        )
+
+    def _decide(self) -> tuple[np.ndarray, ...]:
+        """Score the pairs exactly and keep each row's best: rows, columns, screened, exact and rounded scores."""
+        rows, columns, screened = map(np.concatenate, zip(*self._pairs))
+        (still_in,) = np.nonzero(screened >= self._bar[rows])
+        still_in = still_in[np.argsort(rows[still_in])]
+        rows, columns, screened = rows[still_in], columns[still_in], screened[still_in]
+
+        scores = np.empty(len(rows))
+        for step in _steps(len(self.left), self.left.width):
+            pairs = _between(rows, step.start, step.stop)
+            scores[pairs] = self.right.dot(columns[pairs], self.left.dense(step), rows[pairs] - step.start)
+        levels = np.trunc(scores * self.levels_per_unit + np.copysign(0.5, scores))
+        order = np.lexsort((self.ids[columns], -levels, rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
+        best = best[levels[best] > 0] if self.positive_only else best
+        return tuple(part[best] for part in (rows, columns, screened, scores, levels))
+
+
 class Tile:
     """One block of queries (`query_id`, `vector`, `cells`) and one block of items (`item_id`, `vector`, `cell`).
 
-    `others` holds the items and, without a vector, the (`query_id`, `item_id`) pairs that must not match. A fast
-    single-precision product shortlists every item that could be among a query's best; only those are scored exactly.
+    `others` holds the items and, without a vector, the (`query_id`, `item_id`) pairs that must not match.
     """
 
     def __init__(self, queries: pa.Table, others: pa.Table, k: int, positive_only: bool, decimals: int):
@@ -110,42 +169,19 @@ class Tile:
         self.items = others.filter(pc.is_null(others["query_id"])).sort_by("cell")
         self.barred = others.filter(pc.is_valid(others["query_id"]))
         self.left, self.right = Block(queries["vector"]), Block(self.items["vector"])
-        self.longest = _or_one(self.right.norms.max(initial=0))
-        self.k, self.positive_only, self.levels_per_unit = k, positive_only, 10**decimals
+        self.shortlist = Shortlist(self.left, self.right, self.items["item_id"].to_numpy(), k, positive_only, decimals)
 
     def best(self) -> pa.Table:
         """Each query's `k` best items in the cells it visits, by rounded score and then lower item id."""
-        left, right, k = self.left, self.right, min(self.k, len(self.right) + 1)
-        # Screened scores lie in [-1, 1]. Without negative entries nothing cancels, so a screened 0 is a true 0.
-        unsigned = left.values.min(initial=0) >= 0 and right.values.min(initial=0) >= 0
-        lowest = np.finfo(np.float32).tiny if self.positive_only and unsigned else -2.0
-        one_level = 1 / (self.levels_per_unit * _or_one(left.norms) * self.longest)
-        doubt = (right.width + 8) * np.finfo(np.float32).eps + one_level
-
-        leaders = np.full((len(left), k), -np.inf, np.float32)
-        bar = np.full(len(left), lowest, np.float32)
-        shortlist, length = [(np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))], 0
         for rows, first_column, screened in self._screen():
-            leaders[rows] = np.partition(np.hstack([leaders[rows], screened]), -k, axis=1)[:, -k:]
-            bar[rows] = np.maximum(leaders[rows, 0] - doubt[rows], lowest)
-            passed = np.nonzero(screened >= bar[rows, None])
-            shortlist.append((rows[passed[0]], first_column + passed[1], screened[passed]))
-            length += len(passed[0])
-            if length > LONGEST_SHORTLIST:
-                shortlist, length = [self._decide(shortlist, bar)[:3]], 0
-
-        rows, columns, _, scores, levels = self._decide(shortlist, bar)
-        chosen = self.items.select(["item_id", "cell"]).take(columns)
-        return pa.table(
-            [self.queries["query_id"].take(rows), *chosen.columns, scores, levels / self.levels_per_unit],
-            names=["query_id", "item_id", "cell", "score", "rounded"],
-        )
+            self.shortlist.offer(rows, first_column, screened)
+        return self.shortlist.best(self.queries.select(["query_id"]), self.items.select(["item_id", "cell"]))
 
     def _screen(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """For a few of a cell's visitors at a time: their rows, the cell's first column, and their rough scores."""
         queries = self.left.dense(dtype=np.float32, unit=True)
         items = self.right.dense(dtype=np.float32, unit=True)
-        items *= (self.right.norms / self.longest).astype(np.float32)[:, None]
+        items *= (self.right.norms / self.shortlist.longest).astype(np.float32)[:, None]
         item_cells = self.items["cell"].to_numpy().astype(np.int64)
 
         # A visit of a row to a cell is numbered cell * count + row, so sorting groups the visits by cell.
@@ -166,22 +202,30 @@ class Tile:
                 screened[np.searchsorted(some, barred_visits[barred]), barred_columns[barred] - first] = -np.inf
                 yield some % count, first, screened
 
-    def _decide(self, shortlist: list[tuple[np.ndarray, ...]], bar: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Score the shortlist exactly and keep each row's best: rows, columns, screened, exact and rounded scores."""
-        rows, columns, screened = map(np.concatenate, zip(*shortlist))
-        (still_in,) = np.nonzero(screened >= bar[rows])
-        still_in = still_in[np.argsort(rows[still_in])]
-        rows, columns, screened = rows[still_in], columns[still_in], screened[still_in]
 
-        scores = np.empty(len(rows))
-        for step in _steps(len(self.left), self.left.width):
-            pairs = _between(rows, step.start, step.stop)
-            scores[pairs] = self.right.dot(columns[pairs], self.left.dense(step), rows[pairs] - step.start)
-        levels = np.trunc(scores * self.levels_per_unit + np.copysign(0.5, scores))
-        order = np.lexsort((self.items["item_id"].to_numpy()[columns], -levels, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
-        best = best[levels[best] > 0] if self.positive_only else best
-        return tuple(part[best] for part in (rows, columns, screened, scores, levels))
+def best_both_ways(members: pa.Table, k: int, decimals: int) -> pa.Table:
+    """Each unit vector's `k` best positive matches in the other block of a tile, from one product per pair.
+
+    `members` has `query_id`, `item_ids`, `vector` and `side`: -1 or 1, or 0 if a block is paired with itself.
+    """
+    first, second = (members.filter(compare(members["side"], 0)) for compare in (pc.less_equal, pc.greater_equal))
+    alone = len(first) + len(second) > len(members)
+    left = Block(first["vector"])
+    right = left if alone else Block(second["vector"])
+
+    def shortlist(queries: Block, items: Block, table: pa.Table) -> Shortlist:
+        return Shortlist(queries, items, pc.list_element(table["item_ids"], 0).to_numpy(), k, True, decimals)
+
+    there = shortlist(left, right, second)
+    back = there if alone else shortlist(right, left, first)
+    columns = right.dense(dtype=np.float32)
+    for step in _steps(len(left) if len(right) else 0, max(len(right), left.width)):
+        start, mirrored = (step.start, step.stop) if alone else (0, 0)
+        screened = left.dense(step, np.float32) @ columns[start:].T
+        there.offer(np.arange(step.start, step.stop), start, screened)
+        back.offer(np.arange(mirrored, len(right)), step.start, screened[:, mirrored - start :].T)
+    ways = [(there, first, second)] if alone else [(there, first, second), (back, second, first)]
+    return pa.concat_tables(way.best(own.select(["query_id"]), other.select(["item_ids"])) for way, own, other in ways)
 
 
 def _steps(rows: int, cells_per_row: int) -> list[slice]:

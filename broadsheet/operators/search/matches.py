@@ -13,6 +13,7 @@ from broadsheet.operators.ordering import top_per_group
 from broadsheet.operators.running import running_totals
 from broadsheet.operators.search.approximate import approximate_scores
 from broadsheet.operators.search.exact import exact_scores
+from broadsheet.operators.search.mutual import mutual_scores
 from broadsheet.operators.search.tiles import Wanted, best_first
 from broadsheet.operators.skew import lookup
 from broadsheet.session import side_by_side
@@ -50,6 +51,21 @@ def top_matches(
     return search(queries, items, wanted, quality).select("query_id", "item_id", "score", "rank")
 
 
+def mutual_matches(items: DataFrame, k: int) -> DataFrame:
+    """The exact, positive `top_matches` of unit or zero vectors among themselves, at half the cost.
+
+    An item is a match of its own like any other.
+    """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
+    marked = items.select("item_id", "vector", fingerprint("vector").alias("original"))
+    copies = top_per_group(marked, ["original"], ["item_id"], k).groupBy(F.col("original").alias("query_id"))
+    distinct = copies.agg(F.first("vector").alias("vector"), F.sort_array(F.collect_list("item_id")).alias("item_ids"))
+    answers = best_first(mutual_scores(materialize(distinct, "items"), k), k).withColumnRenamed("query_id", "original")
+    askers = marked.select(F.col("item_id").alias("query_id"), "original")
+    return lookup(askers, answers, "original").select("query_id", "item_id", "score", "rank")
+
+
 def _sharing_answers(queries: DataFrame, items: DataFrame, wanted: Wanted, quality: float | None) -> DataFrame:
     askers = queries.withColumn("original", fingerprint("vector"))
     distinct = askers.select(F.col("original").alias("query_id"), "vector").dropDuplicates(["query_id"])

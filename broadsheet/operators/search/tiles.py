@@ -26,9 +26,10 @@ SCORE_DECIMALS = 6
 BLOCK_ROWS = 32_768
 BLOCK_CELLS = 2**25
 
-_FEWEST_QUERIES_PER_BLOCK = 256
+FEWEST_QUERIES_PER_BLOCK = 256
+MOST_TASKS = 200_000
+
 _TILES_PER_CORE = 4
-_MOST_TASKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,11 @@ def best_first(scored: DataFrame, k: int, within: tuple[str, ...] = ("query_id",
     return top_per_group(scored, within, [F.desc("rounded"), "item_id"], k)
 
 
+def block_rows(width: int) -> int:
+    """How many vectors of that size make a block."""
+    return max(1, min(BLOCK_ROWS, BLOCK_CELLS // max(width, 1)))
+
+
 @dataclass
 class _Shard:
     block_rows: int
@@ -119,7 +125,7 @@ def _pack(visits: DataFrame, items: DataFrame, per_cell: bool) -> list[_Shard]:
     for cell, visitors, members, width, _ in cells:
         if visitors and members:
             if per_cell or not shards or shards[-1].items + members > shards[-1].block_rows:
-                shards.append(_Shard(block_rows=max(1, min(BLOCK_ROWS, BLOCK_CELLS // max(width, 1)))))
+                shards.append(_Shard(block_rows(width)))
             shards[-1].cells.append(cell)
             shards[-1].items += members
             shards[-1].queries = min(shards[-1].queries + visitors, all_queries)
@@ -146,12 +152,12 @@ def _lay_out(spark: SparkSession, shards: list[_Shard]) -> tuple[DataFrame, int]
     for number, shard in enumerate(shards):
         item_blocks = math.ceil(shard.items / shard.block_rows)
         own_slots = slots * shard.queries * shard.items // all_pairs
-        to_fill_slots = min(own_slots // item_blocks, shard.queries // _FEWEST_QUERIES_PER_BLOCK)
+        to_fill_slots = min(own_slots // item_blocks, shard.queries // FEWEST_QUERIES_PER_BLOCK)
         query_blocks = max(math.ceil(shard.queries / shard.block_rows), to_fill_slots)
         layout.append((number, query_blocks, item_blocks, tiles))
         tiles += query_blocks * item_blocks
         blocks_moved += (shard.queries * item_blocks + shard.items * query_blocks) / shard.block_rows
 
-    tasks = min(max(slots, math.ceil(blocks_moved)), tiles, _MOST_TASKS)
+    tasks = min(max(slots, math.ceil(blocks_moved)), tiles, MOST_TASKS)
     schema = "shard int, query_blocks long, item_blocks long, first_tile long"
     return literal_table(spark, schema, layout), max(1, tasks)

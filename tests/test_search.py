@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from broadsheet.functions.vectors import from_array
-from broadsheet.operators.search import approximate, exact, kernels, matches, tiles, top_matches
+from broadsheet.operators.search import exact, kernels, matches, mutual_matches, search_report, tiles, top_matches
 from tests import brute_force
 from tests.support import assert_approximates, assert_rows, in_order, rows_of, table
 
@@ -41,6 +41,25 @@ def test_exact_search_equals_scoring_every_pair(spark, as_if_large, positive_onl
     assert_rows(found, brute_force.top_matches(queries, items, 4, positive_only, excluded))
 
 
+@pytest.mark.parametrize("count, block_rows", [(90, 16), (12, 1)])
+def test_search_among_themselves_equals_scoring_every_pair(spark, monkeypatch, count, block_rows):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", block_rows)
+    units = {key: row / (np.linalg.norm(row) or 1) for key, row in awkward_vectors(count, seed=6).items()}
+    assert_rows(mutual_matches(vectors(spark, "item_id", units), 4), brute_force.top_matches(units, units, 4, True))
+
+
+def test_a_block_paired_with_itself_serves_both_ends_of_each_pair(monkeypatch):
+    monkeypatch.setattr(kernels, "_STEP_ROWS", 7)
+    units = {key: [np.cos(key), np.sin(key)] for key in range(30)}
+    rows = [
+        {"query_id": key, "item_ids": [key], "side": 0, "vector": {"size": 2, "indices": [0, 1], "values": values}}
+        for key, values in units.items()
+    ]
+    best = kernels.best_both_ways(pa.Table.from_pylist(rows), 3, 6).to_pylist()
+    expected = brute_force.top_matches(units, units, 3, True)
+    assert in_order((row["query_id"], *row["item_ids"]) for row in best) == in_order(row[:2] for row in expected)
+
+
 def test_fewer_items_than_k(spark):
     assert_rows(search(spark, {1: [1.0]}, {5: [-2.0], 6: [0.0]}, 10), [(1, 6, 0.0, 1), (1, 5, -2.0, 2)])
 
@@ -103,24 +122,17 @@ def test_hashing_may_leave_either_side_of_a_tile_empty(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(("spread", "most_visited"), [(0.2, 0.1), (100.0, 0.3)], ids=["clustered", "shapeless"])
-def test_approximate_search_adapts_its_effort_to_the_data(spark, monkeypatch, spread, most_visited):
+def test_approximate_search_adapts_its_effort_to_the_data(spark, spread, most_visited):
     chance = np.random.default_rng(5)
     topics = chance.normal(size=(30, 24))
     queries, items = (
         dict(enumerate(topics[chance.integers(30, size=count)] + spread * chance.normal(size=(count, 24))))
         for count in (500, 1600)
     )
-    shares, probes_needed = [], approximate._probes_needed
-
-    def recording(trial, items, wanted, clusters, quality):
-        probes = probes_needed(trial, items, wanted, clusters, quality)
-        shares.append(probes / clusters)
-        return probes
-
-    monkeypatch.setattr(approximate, "_probes_needed", recording)
     found = search(spark, queries, items, 10, quality=0.93)
     assert_approximates(found, brute_force.top_matches(queries, items, 10), queries, items, 0.9)
-    assert shares[0] <= most_visited
+    report = search_report(found)
+    assert report["clusters_visited"] <= most_visited * report["clusters"] and report["measured_quality"] >= 0.93
 
 
 @pytest.mark.parametrize("items", [{7: [0.0, 0.0]}, dict.fromkeys(range(30), [1.0, 1.0])], ids=["zero", "copies"])
