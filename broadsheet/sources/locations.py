@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -26,6 +27,13 @@ class Location:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def entries(self, name: str) -> Iterator[tuple[str, bool]]:
+        """The names in a subfolder, each with whether it is a folder. The store hands them over a page at a time."""
+        listing = self._files.listStatusIterator(self._child(name))
+        while listing.hasNext():
+            entry = listing.next()
+            yield entry.getPath().getName(), entry.isDirectory()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
