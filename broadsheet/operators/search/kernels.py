@@ -88,19 +88,6 @@ def _means(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([keys, totals, vectors], names=batch.schema.names)
 
 
-def nearest_centres(vectors: pa.Array, centres: np.ndarray, cells: np.ndarray, count: int) -> pa.Array:
-    """For each vector, the `cells` of the `count` centres with the largest dot product, best first."""
-    block = Block(vectors)
-    count = min(count, len(centres))
-    nearest = np.empty((len(block), count), np.int32)
-    for step in _steps(len(block), max(len(centres), block.width)):
-        costs = -(block.dense(step, np.float32, unit=True) @ centres.T)
-        chosen = np.argpartition(costs, count - 1, axis=1)[:, :count]
-        nearest[step] = np.take_along_axis(chosen, np.argsort(np.take_along_axis(costs, chosen, 1), axis=1), 1)
-    offsets = np.arange(len(block) + 1, dtype=np.int32) * count
-    return pa.ListArray.from_arrays(offsets, cells[nearest.ravel()].astype(np.int32))
-
-
 class Shortlist:
     """The best `k` vectors of `right`, which have `ids`, for each vector of `left`.
 
