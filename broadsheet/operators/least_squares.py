@@ -140,7 +140,8 @@ def _address(solved: pa.Table, ratings: pa.Table, blocks: int) -> pa.Table:
     """A copy of each vector for every block that has a rating with it, and of each share of moments for all blocks."""
     owners = pc.index_in(ratings["id"], solved["id"]).to_numpy().astype(np.int64)
     shares = np.flatnonzero(pc.is_null(solved["features"]))
-    routes = np.union1d(owners * blocks + ratings["other_block"].to_numpy(), shares[:, None] * blocks + np.arange(blocks))
+    to_all = shares[:, None] * blocks + np.arange(blocks)
+    routes = np.union1d(owners * blocks + ratings["other_block"].to_numpy(), to_all)
     return solved.take(routes // blocks).set_column(0, "block", pa.array(routes % blocks, pa.int32()))
 
 

@@ -108,7 +108,8 @@ def test_rerunning_a_day_gives_what_a_full_run_does_and_keeps_the_other_days(spa
     expected = [(1, days[0], 1, 1, 1, 0), (1, days[1], 1, 2, 1, 0), (1, days[2], 0, 2, 0, 1)]
     assert backfill([*calls, (1, 2, "click")]) == [*expected, (2, days[1], 1, 1, 0, 0)]
     for _ in range(2):
-        assert backfill([*calls, (1, 3, "hate"), (2, 4, "click")], days=days[1:2]) == [*expected, (3, days[1], 0, 0, 0, 1)]
+        rerun = backfill([*calls, (1, 3, "hate"), (2, 4, "click")], days=days[1:2])
+        assert rerun == [*expected, (3, days[1], 0, 0, 0, 1)]
 
 
 def test_small_readerships_are_counted_exactly(spark, odd_site):

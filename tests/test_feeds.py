@@ -13,7 +13,7 @@ from broadsheet.operators.cards import CARD_FIELDS, display_defaults
 from broadsheet.operators.evaluation import compare_lists
 from broadsheet.operators.lists import nest_recommendations
 from broadsheet.plans import refresh, serving
-from broadsheet.queries import articles, feeds
+from broadsheet.queries import articles, feeds, popularity
 from broadsheet.schemas import SchemaError
 from broadsheet.sources.snapshots import Snapshot
 from tests import brute_force
@@ -187,10 +187,31 @@ def test_a_full_refresh_that_is_stopped_and_run_again_takes_everything_in_once(
     reactions, counters, _ = brute_force.replay(ODD)
     assert min(new_texts) > max(news_id for _, news_id, _ in reactions)
     counters += [(news_id, 0, 0, 0) for news_id in new_texts]
-    assert_rows(site.read("counters"), counters)
+    assert_rows(Snapshot(spark, target).read("news").select(*site.read("counters").columns), counters)
     assert_feeds(feed.paginate(site.read("feeds")), user_ids_of(ODD), texts_of(ODD) | new_texts, counters, reactions)
 
 
+def test_the_refresh_report_names_the_file_of_each_new_article(spark, tmp_path):
+    delivery = {"corpus_folders": [("a1",)], "corpus_files": [(f"a1/{name}", minute(0), b"fresh") for name in "xy"]}
+    entries = rows_of(feeds.full_refresh(spark, write_site(tmp_path, SMALL | delivery)), "news_id", "path", "user_id")
+    paths = {news_id: path for news_id, path, _ in entries}
+    assert all((path is None) == (news_id in texts_of(SMALL)) for news_id, path in paths.items())
+    assert Counter(path for _, path, _ in entries if path) == dict.fromkeys(["a1/x", "a1/y"], len(SMALL["users"]))
+
+
+def test_popular_lists_are_judged_by_the_likes_that_came_later(spark, odd_site):
+    stored = {row[:2] for row in ODD["user_clicks"]}
+    counters = [(row[0], *row[3:]) for row in ODD["news"]]
+    offered = {row[:2] for row in brute_force.feeds(user_ids_of(ODD), {}, counters, ODD["user_clicks"], {})}
+    liked = {row[:2] for row in brute_force.replay(ODD)[0] if row[2] == "like"} - stored
+    expected = []
+    for user_id in user_ids_of(ODD):
+        shown, likes, hits = (sum(pair[0] == user_id for pair in pairs) for pairs in (offered, liked, offered & liked))
+        expected.append((user_id, shown, likes, hits, *(hits / count if count else None for count in (shown, likes))))
+    assert offered & liked
+    assert_rows(popularity.evaluate_popular(spark, odd_site.folder), expected)
+
+
 def test_a_full_refresh_checks_its_inputs_before_it_writes(spark, tmp_path, target):
     data_dir = write_site(tmp_path, SMALL)
     write_rows(tmp_path / "corpus_files.parquet", "users", [])

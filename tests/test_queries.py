@@ -79,7 +79,8 @@ def test_runs_on_empty_tables(on_empty_tables, name):
 
 
 def wasteful_steps(plans) -> set[str]:
-    return {step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") for plan in plans if step in plan}
+    steps = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+    return {step for step in steps for plan in plans if step in plan}
 
 
 @pytest.mark.parametrize("name", PLANNED)

@@ -46,7 +46,8 @@ def test_details_as_of(spark, odd_site):
 
 
 def test_daily_popular_lists(spark, odd_site):
-    closing = {day: brute_force.state_at(ODD, datetime.combine(day, time.max))[1] for day in {c[1].date() for c in ACCEPTED}}
+    days = {call[1].date() for call in ACCEPTED}
+    closing = {day: brute_force.state_at(ODD, datetime.combine(day, time.max))[1] for day in days}
     lists = {day: enumerate(brute_force.most_popular(counters), 1) for day, counters in closing.items()}
     expected = [(day, *entry, rank) for day, ranked in lists.items() for rank, entry in ranked]
     assert_rows(queries.daily_top_popular(spark, odd_site.folder), expected)
@@ -55,7 +56,7 @@ def test_daily_popular_lists(spark, odd_site):
 def test_clicks_are_credited_to_the_last_page_that_showed_their_article(spark, tmp_path, as_if_large):
     chance = random.Random(4)
     pages = [None, "1", "02", "7", "10", "0", "x", "9" * 30]
-    at_calls = [(key, call[1], call[2], chance.choice(pages)) for key, call in enumerate(chance.choices(ACCEPTED, k=120))]
+    at_calls = [(key, *call[1:3], chance.choice(pages)) for key, call in enumerate(chance.choices(ACCEPTED, k=120))]
     tables = ODD | {"feed_requests": [*at_calls, *at_calls[:5], (500, ACCEPTED[0][1], None, "1")]}
     shown = []
     for request_id, moment, user_id, page in at_calls:

@@ -101,3 +101,12 @@ def test_schema_check_names_what_is_wrong(spark, tmp_path, odd_site):
     table(spark, "user_id string", [("1",)]).write.parquet(f"{tmp_path}/users.parquet")
     with pytest.raises(SchemaError, match="user_id should be bigint but is string; username .* missing"):
         SiteTables(spark, tmp_path).check("users")
+
+
+def test_a_view_follows_its_tables_after_the_target_is_opened_again(spark, target):
+    with next_snapshot(spark, target) as first:
+        first.append("numbers", spark.range(2))
+        first.define("total", "SELECT sum(id) FROM {numbers}")
+    with next_snapshot(spark, target) as second:
+        second.append("numbers", spark.range(5, 6))
+    assert_rows(Snapshot(spark, target).read("total"), [(6,)])

@@ -1,5 +1,6 @@
 """Each stream takes rows out of order and with repeats, is stopped and resumed, and must end where a batch run does."""
 
+from functools import partial
 from itertools import count
 
 import pytest
@@ -90,11 +91,10 @@ def test_reaction_state(inbox, odd_site):
     assert_rows(site.read("user_clicks").select(*PAIR, "react"), REACTIONS)
 
 
-def test_reactions_are_never_streamed_past_their_counters(inbox, small_site):
-    calls = inbox(feedback.stream_reaction_state, "feedback", small_site.news, small_site.user_clicks)
-    apply_feedback(small_site.feedback, small_site.news, small_site.user_clicks, calls.target)
-    with pytest.raises(ValueError, match="counters"):
-        calls.deliver()
+def test_reactions_are_never_streamed_past_their_counters(spark, inbox, odd_site):
+    calls = inbox(feedback.stream_reaction_state, "feedback", odd_site.news, odd_site.user_clicks)
+    apply_feedback(table(spark, "feedback", ODD["feedback"][:400]), odd_site.news, odd_site.user_clicks, calls.target)
+    assert_rows(calls.deliver(ODD["feedback"][300:]).read("counters"), COUNTERS)
 
 
 def test_counts_survive_a_stop_in_the_middle_of_a_batch(inbox, odd_site, stop_before_publishing):
@@ -173,10 +173,11 @@ def test_article_requests_are_answered_once_however_late(inbox, odd_site, repeat
 
 @pytest.mark.parametrize("hybrid", [False, True], ids=["content", "hybrid"])
 def test_feeds_catch_up_with_what_batch_jobs_did_during_a_stop(spark, inbox, odd_site, hybrid):
-    job, options = (feeds.stream_hybrid_feed, {"als": AlsSettings(iterations=1)}) if hybrid else (feeds.stream_content_feed, {})
-    calls = inbox(job, "feedback", odd_site.users, odd_site.news, odd_site.user_clicks, **options)
+    job = partial(feeds.stream_hybrid_feed, als=AlsSettings(iterations=1)) if hybrid else feeds.stream_content_feed
+    calls = inbox(job, "feedback", odd_site.users, odd_site.news, odd_site.user_clicks)
     log = ODD["feedback"][:300]
-    user_id, pick, _, _ = rows_of(flatten_recommendations(calls.deliver(log).read("content_lists")).where("rank = 1"))[0]
+    offered = flatten_recommendations(calls.deliver(log).read("content_lists"))
+    user_id, pick, _, _ = rows_of(offered.where("rank = 1"))[0]
 
     log = [*log, (1, minute(10**6), user_id, pick, "hate")]
     apply_feedback(table(spark, "feedback", log[-1:]), odd_site.news, odd_site.user_clicks, calls.target)
@@ -210,7 +211,7 @@ def test_a_batch_job_may_run_while_a_stopped_batch_is_unfinished(spark, inbox, o
 def test_a_batch_reads_no_more_when_ten_times_as_many_reactions_are_stored(spark, small_site, tmp_path):
     def bytes_read(stored: int) -> int:
         (folder := tmp_path / str(stored)).mkdir()
-        reactions = spark.range(stored).selectExpr("xxhash64(id) AS user_id", "id % 8 + 1 AS news_id", "'like' AS react")
+        reactions = spark.range(stored).selectExpr("xxhash64(id)", "id % 8 + 1", "'like'").toDF(*PAIR, "react")
         calls = Inbox(spark, folder, feedback.stream_news_stats, "feedback", small_site.news, reactions)
         calls.deliver([(1, minute(1), 1, 1, "like")])
         with logged_events(spark, folder / "events") as events:
@@ -260,7 +261,8 @@ def test_arriving_articles_are_recommended_and_tie_by_path(spark, odd_site, tmp_
     site = Snapshot(spark, target)
     loaded = rows_of(site.read("news").where(F.isnotnull("path")), "path", "news_id")
     new_ids = {2**62 + place: news_id for place, (_, news_id) in enumerate(loaded)}
-    picks = brute_force.content_recommendations(user_ids_of(ODD), texts_of(ODD) | dict.fromkeys(new_ids, text), REACTIONS)
+    texts = texts_of(ODD) | dict.fromkeys(new_ids, text)
+    picks = brute_force.content_recommendations(user_ids_of(ODD), texts, REACTIONS)
     assert len(new_ids) == 3 and new_ids.keys() <= {row[1] for row in picks}
     expected = [(user_id, new_ids.get(news_id, news_id), *rest) for user_id, news_id, *rest in picks]
     assert_rows(flatten_recommendations(site.read("content_lists")), expected)
