@@ -2,8 +2,9 @@
 
 A dot product is at most the product of the two lengths. Items are therefore put into cells by length; every query
 first meets the longest items, and then only the cells that could still reach its k-th score (the length bound of
-Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015). That removes most of the work for factor vectors. Unit vectors all
-share one cell, so exact cosine search costs queries x items; large catalogues should ask for approximate search.
+Teflioudi, Gemulla and Mykytiuk, SIGMOD 2015). On trained factor vectors that spares up to half of the pairs. Unit
+vectors all share one cell, so exact cosine search pairs every block of queries with every block of items; large
+catalogues should ask for approximate search.
 """
 
 from itertools import accumulate
