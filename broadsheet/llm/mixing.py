@@ -1,12 +1,12 @@
 """Sample a corpus so that its tokens meet targets by source, language and topic at once, with DataFrame functions only.
 
 Documents are summed into cells, one for each combination of values. Iterative proportional fitting scales the cells'
-weights to one column's targets after another until all hold together. A weight is the chance that a document of the
-cell is kept, so none exceeds 1 and no document is repeated.
+weights to one column's targets after another until all hold together. A weight, cut off at 1, is the chance that a
+document of the cell is kept, so no document is repeated.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,6 +43,8 @@ TOPIC_WORDS = {
 # Up to this many cells are raked in one task, several sweeps to a job. More are raked by joins, to the same weights.
 CELLS_IN_ONE_TASK = 200_000
 _SWEEPS_PER_CHECK = 4
+# Targets that exclude each other would drive weights to infinity.
+_HEAVIEST = 1e6
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +92,7 @@ def mix(
     token_share: float = TOKEN_SHARE,
     seed: int = 0,
     tolerance: float = 1e-4,
-    max_sweeps: int = 60,
+    max_sweeps: int = 200,
 ) -> Mixture:
     """Sample `token_share` of all tokens from `profiles`, which has `doc_id`, `n_tokens` and the columns of `targets`.
 
@@ -112,7 +114,7 @@ def mix(
 
     cells = materialize(documents.groupBy(*sides).agg(F.sum("tokens").alias("tokens")), "cells")
     budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    cells = _with_goals(cells, dict(zip(sides, targets.values())), budget).withColumn("probability", F.lit(token_share))
+    cells = _with_goals(cells, dict(zip(sides, targets.values())), budget).withColumn("weight", F.lit(token_share))
     raked, converged = _rake(materialize(cells, "cell-goals"), sides, tolerance, max_sweeps)
     if not converged:
         log.warning("the targets do not hold together after %d sweeps; see the mixture's marginals", max_sweeps)
@@ -182,39 +184,44 @@ def _fill_level(weights: DataFrame, budget: float) -> float:
 def _rake(cells: DataFrame, sides: list[str], tolerance: float, max_sweeps: int) -> tuple[DataFrame, bool]:
     """Sweep over the sides until a whole sweep finds every total within `tolerance` of its goal."""
     in_one_task = cells.count() <= CELLS_IN_ONE_TASK
+    steps = [_scaling(side, sides, in_one_task) for side in sides]
+    cells, converged = cells.withColumn("miss", F.lit(0.0)), False
     for done in range(0, max_sweeps, _SWEEPS_PER_CHECK):
         cells = cells.coalesce(1) if in_one_task else cells
-        for _ in range(min(_SWEEPS_PER_CHECK, max_sweeps - done)):
-            cells = cells.withColumn("miss", F.lit(0.0))
-            for side in sides:
-                cells = _scale_to_goal(cells, side, in_one_task)
+        for scale in steps * min(_SWEEPS_PER_CHECK, max_sweeps - done):
+            cells = scale(cells)
         cells = materialize(cells, "raked-cells")
-        if (cells.agg(F.max("miss")).first()[0] or 0) <= tolerance:
-            return cells, True
-    return cells, False
+        if converged := (cells.agg(F.max("miss")).first()[0] or 0) <= tolerance:
+            break
+    return cells.withColumn("probability", F.least("weight", F.lit(1.0))), converged
 
 
-def _scale_to_goal(cells: DataFrame, side: str, in_one_task: bool) -> DataFrame:
-    """Scale the weights of each value's cells by one factor, towards the value's goal.
+def _scaling(side: str, sides: list[str], in_one_task: bool) -> Callable[[DataFrame], DataFrame]:
+    """The step that scales the weights of each value's cells by one factor, towards the value's goal.
 
-    Cells at weight 1 can give no more, so a shortfall is laid on the others alone.
+    Only cells below weight 1 answer to a small change, so the gap is laid on them; a cut goes at most twice as far
+    as plain raking would. Weights above 1 are remembered, so the next side's cut does not undo what this side needs.
+    `miss` is the widest relative gap that the sweep has met.
     """
-    weight, goal = F.col("probability"), F.col(f"{side}_goal")
-    kept = weight * F.col("tokens")
-    sums = {"expected": F.sum(kept), "growable": F.sum(F.when(weight < 1, kept))}
-    if in_one_task:
-        summed = cells.withColumns({name: total.over(Window.partitionBy(side)) for name, total in sums.items()})
-    else:
-        summed = lookup(cells, cells.groupBy(side).agg(*(total.alias(name) for name, total in sums.items())), side)
-    expected = F.col("expected")
-    change = F.try_divide(goal - expected, F.when(goal > expected, F.col("growable")).otherwise(expected))
-    scaled = summed.withColumns(
-        {
-            "probability": F.least(weight * (1 + F.coalesce(change, F.lit(0.0))), F.lit(1.0)),
-            "miss": F.greatest("miss", F.abs(F.try_divide(goal - expected, goal))),
-        }
-    ).select(*cells.columns)
-    return scaled if in_one_task else materialize(scaled, "raked-cells")
+    weight, goal, expected = F.col("weight"), F.col(f"{side}_goal"), F.col("expected")
+    kept = F.least(weight, F.lit(1.0)) * F.col("tokens")
+    sums = {"expected": F.sum(kept), "free": F.sum(F.when(weight < 1, kept))}
+    windowed = {name: total.over(Window.partitionBy(side)) for name, total in sums.items()}
+    deepest_cut = F.when(goal < expected, F.pow(goal / expected, 2)).otherwise(1.0)
+    factor = F.greatest(1 + F.try_divide(goal - expected, "free"), deepest_cut)
+    miss = F.abs(F.try_divide(goal - expected, goal))
+    changes = {
+        "weight": F.least(weight * factor, F.lit(_HEAVIEST)),
+        "miss": miss if side == sides[0] else F.greatest("miss", miss),
+    }
+
+    def scale(cells: DataFrame) -> DataFrame:
+        if in_one_task:
+            return cells.withColumns(windowed).withColumns(changes)
+        totals = cells.groupBy(side).agg(*(total.alias(name) for name, total in sums.items()))
+        return materialize(lookup(cells, totals, side).withColumns(changes).drop(*sums), "raked-cells")
+
+    return scale
 
 
 def _marginals(cells: DataFrame, names: Mapping[str, str]) -> DataFrame:

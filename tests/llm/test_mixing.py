@@ -42,6 +42,18 @@ def test_the_sample_meets_the_targets_and_a_small_source_gives_all_it_has(spark)
     assert dict(rows_of(mixture.marginals, "value", "expected_tokens")) == pytest.approx(goals, rel=1e-3)
 
 
+def test_a_cell_that_is_kept_whole_leaves_the_others_in_proportion(spark):
+    values = [("a", "b", "c"), ("en", "de")]
+    tokens = [6000, 1500, 900, 800, 1000, 100]
+    rows = [(key, *cell, None, tokens[key]) for key, cell in enumerate(product(*values))]
+    mixture = mix(table(spark, PROFILES, rows), {"source": {"a": 4, "b": 2, "c": 3}, "lang": {"en": 3, "de": 2}}, 0.3)
+    chances = np.reshape(rows_of(mixture.documents, "doc_id", "probability"), (3, 2, 2))[..., 1]
+    assert mixture.converged and chances[2, 1] == 1 and chances[:2].max() < 1
+    assert chances[0, 1] / chances[0, 0] == pytest.approx(chances[1, 1] / chances[1, 0])
+    goals, reached = zip(*rows_of(mixture.marginals, "target_tokens", "expected_tokens"))
+    assert reached == pytest.approx(goals, rel=2e-4)
+
+
 def test_targets_that_exclude_each_other_are_reported(spark):
     profiles = table(spark, PROFILES, [(1, "a", "en", None, 10), (2, "b", "de", None, 10), (3, "b", "de", None, None)])
     mixture = mix(profiles, {"source": {"a": 1, "b": 3}, "lang": {"en": 3, "de": 1}}, 0.5, max_sweeps=4)
