@@ -17,7 +17,6 @@ from broadsheet.operators.ordering import top_per_group
 from broadsheet.operators.search.kernels import Tile
 from broadsheet.operators.skew import lookup
 from broadsheet.sources.sizing import narrowed
-from broadsheet.sources.tables import literal_table
 
 # Scores are compared at this precision, so that a ranking never hinges on floating-point noise.
 SCORE_DECIMALS = 6
@@ -63,7 +62,7 @@ def score_tiles(queries: DataFrame, items: DataFrame, wanted: Wanted, per_cell:
     """The best matches per query and tile: `query_id`, `item_id`, `cell`, `score`, `rounded`.
 
     `queries` has `query_id`, `vector` and the array `cells` to visit; `items` has `item_id`, `vector` and `cell`.
-    Both are read more than once. Callers keep the range of cell numbers bounded, as the layout is broadcast.
+    Both are read more than once. Callers keep the range of cell numbers bounded, as the layout is in the plan.
     With `per_cell`, no two cells share a tile.
     """
     visits = queries.select("query_id", "vector", F.posexplode("cells").alias("turn", "cell"))
@@ -72,15 +71,15 @@ def score_tiles(queries: DataFrame, items: DataFrame, wanted: Wanted, per_cell:
     shard_of = _shard_finder(shards)
 
     def block_of(side: str) -> Column:
-        return F.pmod(F.xxhash64(f"{side}_id"), F.col(f"{side}_blocks"))
+        return F.pmod(F.xxhash64(f"{side}_id"), F.col(f"shard.{side}_blocks"))
 
     def every_block(side: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1))
+        return F.explode(F.sequence(F.lit(0), F.col(f"shard.{side}_blocks") - 1))
 
     def placed(rows: DataFrame, shard: Column, query_block: Column, item_block: Column) -> DataFrame:
-        laid_out = rows.withColumn("shard", shard).join(F.broadcast(layout), "shard")
+        laid_out = rows.withColumn("number", shard).withColumn("shard", F.get(layout, "number"))
         blocks = laid_out.withColumn("query_block", query_block).withColumn("item_block", item_block)
-        tile = F.col("first_tile") + F.col("query_block") * F.col("item_blocks") + F.col("item_block")
+        tile = F.expr("shard.first_tile + query_block * shard.item_blocks + item_block")
         return blocks.select(*rows.columns, tile.alias("tile"), (tile % tasks).cast("int").alias("task"))
 
     own_shard = shard_of(F.col("cell"))
@@ -140,8 +139,8 @@ def _shard_finder(shards: list[_Shard]) -> Callable[[Column], Column]:
     return lambda cell: F.get(table, cell - cells.start)
 
 
-def _lay_out(spark: SparkSession, shards: list[_Shard]) -> tuple[DataFrame, int]:
-    """How each shard is cut into tiles, and how many tasks share the tiles."""
+def _lay_out(spark: SparkSession, shards: list[_Shard]) -> tuple[Column, int]:
+    """How each shard is cut into tiles, as an array, and how many tasks share the tiles."""
     cores = spark.sparkContext.defaultParallelism
     all_pairs = sum(shard.queries * shard.items for shard in shards)
     full_tiles = sum(shard.queries * shard.items / shard.block_rows**2 for shard in shards)
@@ -149,15 +148,15 @@ def _lay_out(spark: SparkSession, shards: list[_Shard]) -> tuple[DataFrame, int]
     slots = cores * min(_TILES_PER_CORE, math.ceil(_TILES_PER_CORE * full_tiles / cores))
 
     layout, tiles, blocks_moved = [], 0, 0.0
-    for number, shard in enumerate(shards):
+    for shard in shards:
         item_blocks = math.ceil(shard.items / shard.block_rows)
         own_slots = slots * shard.queries * shard.items // all_pairs
         to_fill_slots = min(own_slots // item_blocks, shard.queries // FEWEST_QUERIES_PER_BLOCK)
         query_blocks = max(math.ceil(shard.queries / shard.block_rows), to_fill_slots)
-        layout.append((number, query_blocks, item_blocks, tiles))
+        layout.append({"query_blocks": query_blocks, "item_blocks": item_blocks, "first_tile": tiles})
         tiles += query_blocks * item_blocks
         blocks_moved += (shard.queries * item_blocks + shard.items * query_blocks) / shard.block_rows
 
     tasks = min(max(slots, math.ceil(blocks_moved)), tiles, MOST_TASKS)
-    schema = "shard int, query_blocks long, item_blocks long, first_tile long"
-    return literal_table(spark, schema, layout), max(1, tasks)
+    schema = "array<struct<query_blocks: long, item_blocks: long, first_tile: long>>"
+    return F.from_json(F.lit(json.dumps(layout)), schema), max(1, tasks)
