@@ -93,4 +93,4 @@ def decontaminate(
 ) -> DataFrame:
     """The documents in which no window of the benchmark occurs, not even with `slop` words slipped in."""
     matches = find_contamination(documents, benchmark, window_words, slop).matches
-    return without(documents, materialize(matches.select("doc_id").distinct(), "contaminated-documents"))
+    return without(documents, matches.select("doc_id").distinct())

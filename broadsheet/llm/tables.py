@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.operators.skew import lookup, use_all_cores
+from broadsheet.sources.scratch import materialize
+from broadsheet.sources.sizing import fits_broadcast
 
 # `join_measured` broadcasts a table whose rows, written out as JSON, take at most this much.
 BROADCAST_BYTES = 32 * 2**20
@@ -37,13 +39,19 @@ def texts(documents: DataFrame, *more: Column | str) -> DataFrame:
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not among the `rejected`."""
-    return one_per_id(documents).join(rejected.select("doc_id"), "doc_id", "left_anti")
+    return one_per_id(documents).join(_hashed(rejected.select("doc_id")), "doc_id", "left_anti")
 
 
 def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
     """The documents with the columns of `results`, which has one row for each `doc_id`."""
     added = [name for name in results.columns if name != "doc_id"]
-    return one_per_id(documents).drop(*added).join(results, "doc_id")
+    return one_per_id(documents).drop(*added).join(_hashed(results), "doc_id")
+
+
+def _hashed(results: DataFrame) -> DataFrame:
+    """Short rows, stored to measure them. A join with them sorts no texts, and moves none if they fit a broadcast."""
+    stored = materialize(results, "document-results")
+    return stored if fits_broadcast(stored) else stored.hint("shuffle_hash")
 
 
 def join_measured(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from broadsheet.llm.crf import MARKED, UNKNOWN, ChainCRF
-from broadsheet.llm.tables import bounded_sample, texts, without
+from broadsheet.llm.tables import bounded_sample, texts
 from broadsheet.llm.token_features import Tokeniser, Tokens
 from broadsheet.llm.token_labels import label_tokens, sample_labelled
 from broadsheet.sources.scratch import materialize
@@ -96,15 +96,19 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     characters, from 0 and without the `end`, and its highest marginal. Null and empty texts score 0. For odd
     documents, see `broadsheet.llm.tables`; no documents give no rows.
     """
-    log_odds = sum(weight * aggregate for weight, aggregate in zip(model.weights, _aggregates()))
-    score = F.least(1 / (1 + F.exp(-log_odds)), 2 * F.col("peak"))
-    return _tag(texts(documents), model.tagger, threshold).select("doc_id", score.alias("score"), *_TAGGING.names)
+    tagged = _tag(texts(documents), model.tagger, threshold)
+    return tagged.select("doc_id", _score(model).alias("score"), *_TAGGING.names)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below `threshold`."""
-    rejected = score_toxicity(documents, model, threshold).where(F.col("score") >= threshold)
-    return without(documents, materialize(rejected.select("doc_id"), "toxic-documents"))
+    """The documents that score below `threshold`, with all their columns. Each is judged where it is read."""
+    tagged = _tag(texts(documents, F.struct("*").alias("document")), model.tagger, threshold)
+    return tagged.where(_score(model) < threshold).select("document.*")
+
+
+def _score(model: ToxicityModel) -> Column:
+    log_odds = sum(weight * aggregate for weight, aggregate in zip(model.weights, _aggregates()))
+    return F.least(1 / (1 + F.exp(-log_odds)), 2 * F.col("peak"))
 
 
 def _aggregates() -> list[Column]:
