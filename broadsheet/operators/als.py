@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.reactions import reaction_rating
-from broadsheet.operators.least_squares import RatingBlocks
+from broadsheet.operators.least_squares import RatingBlocks, as_messages
 from broadsheet.operators.skew import lookup
 from broadsheet.schemas import PAIR
 from broadsheet.sources.scratch import materialize
@@ -59,7 +59,6 @@ class RatingMatrix:
     """Ratings laid out for training, on which several models can be fitted. See `RatingBlocks` for `split_above`."""
 
     def __init__(self, ratings: DataFrame, split_above: int | None = None):
-        self._users = ratings.select(F.col("user_id").alias("id")).distinct()
         self._blocks = RatingBlocks(ratings, split_above)
 
     def fit(self, settings: AlsSettings, users: DataFrame | None = None) -> FactorModel:
@@ -70,7 +69,7 @@ class RatingMatrix:
         if settings.iterations < 1:
             raise ValueError(f"iterations must be at least 1, got {settings.iterations}")
         blocks, terms = self._blocks, (settings.rank, settings.reg)
-        sent = blocks.send("user_id", self._random_users(settings) if users is None else users)
+        sent = self._random_start(settings) if users is None else blocks.send("user_id", users)
         for step, side in enumerate(["news_id", "user_id"] * (settings.iterations - 1), 1):
             sent = blocks.solve_and_send(side, sent, *terms)
             if step % _HALF_STEPS_PER_CHECKPOINT == 0:
@@ -78,9 +77,10 @@ class RatingMatrix:
         news = blocks.solve("news_id", sent, *terms).select(*FACTOR_COLUMNS)
         return FactorModel(blocks.solve("user_id", blocks.send("news_id", news), *terms), news)
 
-    def _random_users(self, settings: AlsSettings) -> DataFrame:
+    def _random_start(self, settings: AlsSettings) -> DataFrame:
         draws = (F.xxhash64("id", F.lit(settings.seed), F.lit(index)) / 2.0**63 for index in range(settings.rank))
-        return self._users.withColumn("features", F.array(*(draw * math.sqrt(3 / settings.rank) for draw in draws)))
+        features = F.array(*(draw * math.sqrt(3 / settings.rank) for draw in draws))
+        return as_messages(self._blocks.needed("user_id").withColumn("features", features))
 
 
 def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:

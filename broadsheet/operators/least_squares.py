@@ -1,7 +1,8 @@
 """One half of an ALS iteration: the best vectors for one side while the other side stays fixed.
 
-The ratings are cut into blocks once by user and once by article. A half-step solves one side's blocks, and sends
-each new vector once to every block of the other side that has a rating with it.
+The ratings are cut into blocks once by user and once by article, and each block is stored as one row of arrays. A
+half-step solves one side's blocks, and sends each new vector once to every block of the other side that has a rating
+with it.
 
 The normal equations of a vector are plain sums over its ratings, its *moments*. The ratings of a hot user or article
 are therefore dealt to several blocks, which send out their moments for the receivers to add up and solve. Neither
@@ -9,13 +10,15 @@ that nor the number of blocks changes a vector, so the model is the same at ever
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from broadsheet.schemas import PAIR
 from broadsheet.sources.scratch import materialize
@@ -27,18 +30,26 @@ FEWEST_RATINGS_PER_BLOCK = 40_000
 OTHER_SIDE = dict(zip(PAIR, reversed(PAIR)))
 
 _IDS_PER_STEP = 2**14
-# A row holds either `features`, or the `moments` of one block's share of a hot id.
-_MESSAGE = pa.schema(
-    [
-        ("block", pa.int32()),
-        ("id", pa.int64()),
-        ("ratings", pa.int64()),
-        ("features", pa.list_(pa.float32())),
-        ("squared_error", pa.float64()),
-        ("penalty", pa.float64()),
-        ("moments", pa.list_(pa.float64())),
-    ]
-)
+_BLOCK = """side string, block int, ids array<long>, counts array<long>, split array<boolean>, other_ids array<long>,
+    others array<int>, ratings array<float>, routes array<long>"""
+# The `features` of `ids` and one block's share of the `moments` of `split_ids`, each laid end to end.
+_MESSAGE = "block int, ids array<long>, features array<float>, split_ids array<long>, moments array<double>"
+_SOLVED = "id long, ratings long, features array<float>, squared_error double, penalty double"
+
+
+class _Block(NamedTuple):
+    """Ascending `ids` with the `counts` of their `ratings`, each of which points through `others` to `other_ids`.
+
+    A route `block * len(ids) + place` says that a block of the other side needs the vector of that unsplit id.
+    """
+
+    ids: np.ndarray
+    counts: np.ndarray
+    split: np.ndarray
+    other_ids: np.ndarray
+    others: np.ndarray
+    ratings: np.ndarray
+    routes: np.ndarray
 
 
 class RatingBlocks:
@@ -51,32 +62,37 @@ class RatingBlocks:
         spark = ratings.sparkSession
         total = ratings.count()
         to_fill_cores = min(spark.sparkContext.defaultParallelism, total // FEWEST_RATINGS_PER_BLOCK)
-        self._blocks = max(math.ceil(total / MOST_RATINGS_PER_BLOCK), to_fill_cores, 1)
-        split_above = split_above or math.ceil(total / self._blocks / 2)
+        self._count = max(math.ceil(total / MOST_RATINGS_PER_BLOCK), to_fill_cores, 1)
+        split_above = split_above or math.ceil(total / self._count / 2)
         ids = F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("id")) for side in PAIR))
         counts = ratings.select(F.inline(ids)).groupBy("side", "id").count()
         hot = counts.where(F.col("count") > split_above).collect()
         self._split_sides = {side for side, _, _ in hot}
 
-        placed = ratings.select(*(F.col(side).cast("long") for side in PAIR), "rating")
+        placed = ratings.select(*(F.col(side).cast("long") for side in PAIR), F.col("rating").cast("float"))
         for side in PAIR:
             parts = [(key, math.ceil(count / split_above)) for name, key, count in hot if name == side]
             split = F.broadcast(constant_table(spark, f"{side} long, parts long", parts))
             placed = placed.join(split, side, "left") if parts else placed.withColumn("parts", F.lit(None))
             part = F.coalesce(F.pmod(F.xxhash64(*PAIR), F.col("parts")), F.lit(0))
-            block = F.pmod(F.hash(side) + part, F.lit(self._blocks)).cast("int")
+            block = F.pmod(F.hash(side) + part, F.lit(self._count)).cast("int")
             placed = placed.withColumns({f"{side}_block": block, f"{side}_split": F.isnotnull("parts")}).drop("parts")
-        self._placed = materialize(placed, "rating-blocks")
+        views = (f"'{own}', {own}_block, {own}, {own}_split, {far}_block, {far}" for own, far in OTHER_SIDE.items())
+        names = "side, block, id, split, other_block, other_id"
+        both = placed.selectExpr(f"stack(2, {', '.join(views)}) AS ({names})", "rating")
+        self._blocks = materialize(self._by_block(both, "side").applyInArrow(_pack, _BLOCK), "rating-blocks")
+
+    def needed(self, side: str) -> DataFrame:
+        """`block, id`: the vectors of one side that each block of the other side needs."""
+        return self._of(OTHER_SIDE[side]).select("block", F.explode("other_ids").alias("id"))
 
     def send(self, side: str, vectors: DataFrame) -> DataFrame:
         """The `vectors` (`id`, `features`) of one side, addressed to the other side's blocks that need them."""
-        routes = self._seen_from(side).select(F.col("other_block").alias("block"), "id").distinct()
-        no_moments = F.lit(None).cast("array<double>").alias("moments")
-        return routes.join(vectors, "id").select("block", "id", F.col("features").cast("array<float>"), no_moments)
+        return as_messages(self.needed(side).join(vectors, "id"))
 
     def solve_and_send(self, side: str, received: DataFrame, rank: int, reg: float) -> DataFrame:
         """Solve `side` from the vectors it has `received`, and address the results to the other side's blocks."""
-        return self._half_step(side, received, rank, reg, send=True)
+        return self._half_step(side, received, rank, reg, partial(_address, rank=rank, blocks=self._count), _MESSAGE)
 
     def solve(self, side: str, received: DataFrame, rank: int, reg: float) -> DataFrame:
         """`id`, `ratings` and `features` for every id of `side`, from the vectors it has `received`.
@@ -84,95 +100,124 @@ class RatingBlocks:
         Each vector minimises its summed squared error plus `reg` x `ratings` x its squared length. Over its ratings,
         `squared_error` sums that error and `penalty` sums `reg` x the squared lengths of both vectors.
         """
-        solved = materialize(self._half_step(side, received, rank, reg, send=False), "factors")
-        if side in self._split_sides:
-            shares = solved.where(F.isnull("features")).groupBy("id")
-            joined = shares.applyInArrow(lambda rows: _from_shares(rows, rank, reg), from_arrow_schema(_MESSAGE))
-            solved = materialize(solved.where(F.isnotnull("features")).union(joined), "factors")
-        return solved.drop("block", "moments")
-
-    def _seen_from(self, side: str) -> DataFrame:
-        other = OTHER_SIDE[side]
-        columns = [f"{side}_block", side, f"{side}_split", f"{other}_block", other, "rating"]
-        return self._placed.select(*columns).toDF("block", "id", "split", "other_block", "other_id", "rating")
-
-    def _half_step(self, side: str, received: DataFrame, rank: int, reg: float, send: bool) -> DataFrame:
-        blocks = self._blocks
-
-        def by_block(rows: DataFrame) -> GroupedData:
-            return rows.toDF(*rows.columns).repartitionById(blocks, "block").groupBy("block")
-
-        def solve_block(ratings: pa.Table, messages: pa.Table) -> pa.Table:
-            solved = _solve_block(ratings, messages, rank, reg)
-            return _address(solved, ratings, blocks) if send else solved
-
-        together = by_block(self._seen_from(side)).cogroup(by_block(received))
-        return together.applyInArrow(solve_block, from_arrow_schema(_MESSAGE))
-
-
-def _solve_block(ratings: pa.Table, messages: pa.Table, rank: int, reg: float) -> pa.Table:
-    """A row for each id of a block: its vector, or if it is split, this block's share of its moments."""
-    known = [messages.filter(pc.is_valid(messages["features"]))]
-    if len(known[0]) < len(messages):
-        known.append(_from_shares(messages.filter(pc.is_null(messages["features"])), rank, reg))
-    known_ids = np.concatenate([part["id"].to_numpy() for part in known])
-    fixed = np.concatenate([_matrix(part["features"], rank) for part in known]).T.astype(float, order="C")
-
-    ratings = ratings.sort_by([("split", "ascending"), ("id", "ascending"), ("other_id", "ascending")])
-    ids, split, values = (ratings[name].to_numpy() for name in ("id", "split", "rating"))
-    others = pc.index_in(ratings["other_id"], pa.array(known_ids)).to_numpy()
-    starts = np.flatnonzero(np.diff(ids, prepend=~ids[:1]))
-    counts = np.diff(starts, append=len(ids))
-    parts = [_MESSAGE.empty_table()]
+        rows = self._half_step(side, received, rank, reg, _with_shares, f"{_SOLVED}, moments array<double>")
+        solved = materialize(rows, "factors")
+        if side not in self._split_sides:
+            return solved.drop("moments")
+
+        def add_up(shares: pa.Table) -> pa.Table:
+            return _from_shares(shares["id"].to_numpy(), _flat(shares["moments"]), rank, reg)
+
+        joined = solved.where("size(moments) > 0").groupBy("id").applyInArrow(add_up, _SOLVED)
+        return materialize(solved.where("size(moments) = 0").drop("moments").union(joined), "factors")
+
+    def _of(self, side: str) -> DataFrame:
+        return self._blocks.where(F.col("side") == side)
+
+    def _by_block(self, rows: DataFrame, *more: str) -> GroupedData:
+        return rows.toDF(*rows.columns).repartitionById(self._count, "block").groupBy("block", *more)
+
+    def _half_step(
+        self, side: str, received: DataFrame, rank: int, reg: float, finish: Callable[..., pa.Table], schema: str
+    ) -> DataFrame:
+        def solve_block(stored: pa.Table, messages: pa.Table) -> pa.Table:
+            block = _Block(*(_flat(stored[name]) for name in _Block._fields))
+            return finish(block, *_solve_block(block, messages, rank, reg))
+
+        return self._by_block(self._of(side)).cogroup(self._by_block(received)).applyInArrow(solve_block, schema)
+
+
+def as_messages(vectors: DataFrame) -> DataFrame:
+    """Rows of `block, id, features` in the form in which blocks receive them."""
+    unsplit = "array()::array<long> AS split_ids", "array()::array<double> AS moments"
+    return vectors.selectExpr("block", "array(id) AS ids", "features::array<float> AS features", *unsplit)
+
+
+def _pack(ratings: pa.Table) -> pa.Table:
+    ratings = ratings.sort_by([("id", "ascending"), ("other_id", "ascending")])
+    ids, starts, owners, counts = np.unique(ratings["id"], return_index=True, return_inverse=True, return_counts=True)
+    other_ids, others = np.unique_inverse(ratings["other_id"].to_numpy())
+    split = ratings["split"].to_numpy()
+    routes = np.unique((ratings["other_block"].to_numpy().astype(np.int64) * len(ids) + owners)[~split])
+    block = _Block(ids, counts, split[starts], other_ids, others.astype(np.int32), ratings["rating"].to_numpy(), routes)
+    arrays = {name: _lists(array[None]) for name, array in block._asdict().items()}
+    return pa.table({"side": ratings["side"][:1], "block": ratings["block"][:1], **arrays})
+
+
+def _solve_block(block: _Block, messages: pa.Table, rank: int, reg: float) -> tuple[pa.Table, np.ndarray]:
+    """A solved row for each id of a block, which means nothing if it is split, and the moments of the split ones."""
+    completed = _from_shares(_flat(messages["split_ids"]), _flat(messages["moments"]), rank, reg)
+    known_ids = np.concatenate([_flat(messages["ids"]), completed["id"].to_numpy()])
+    known = np.concatenate([_flat(messages["features"]), _flat(completed["features"])]).reshape(-1, rank)
+    fixed = known[pc.index_in(block.other_ids, pa.array(known_ids)).to_numpy()].T.astype(float, order="C")
+
+    starts = np.cumsum(block.counts) - block.counts
+    solved, shares = [completed[:0]], [np.zeros((0, _moment_count(rank)))]
     for step in (slice(first, first + _IDS_PER_STEP) for first in range(0, len(starts), _IDS_PER_STEP)):
-        firsts, sizes = starts[step], counts[step]
+        firsts, sizes = starts[step], block.counts[step]
         rows = slice(firsts[0], firsts[-1] + sizes[-1])
         # With the rating as one more element, one symmetric matrix holds both sides of the equations.
-        terms = np.vstack([fixed[:, others[rows]], values[rows]])
+        terms = [*fixed.take(block.others[rows], axis=1), block.ratings[rows].astype(float)]
         sums = [np.add.reduceat(terms[a] * terms[b], firsts - firsts[0]) for a, b in zip(*np.triu_indices(rank + 1))]
-        moments, shared = np.array(sums).T, split[firsts]
-        parts.append(_solve(ids[firsts][~shared], sizes[~shared], moments[~shared], rank, reg))
-        parts.append(_rows(id=ids[firsts][shared], ratings=sizes[shared], moments=_lists(moments[shared])))
-    return pa.concat_tables(parts)
+        moments = np.array([sizes, *sums]).T
+        solved.append(_solve(block.ids[step], moments, rank, reg))
+        shares.append(moments[block.split[step]])
+    return pa.concat_tables(solved), np.concatenate(shares)
+
+
+def _address(block: _Block, solved: pa.Table, shares: np.ndarray, rank: int, blocks: int) -> pa.Table:
+    """A message for every block that has a rating with one of the vectors. Shares of moments go to all blocks."""
+    receivers, places = np.divmod(block.routes, len(block.ids))
+    targets = np.arange(blocks) if len(shares) else np.unique(receivers)
+    offsets = np.append(np.searchsorted(receivers, targets), len(places))
+    return pa.table(
+        {
+            "block": targets.astype(np.int32),
+            "ids": _cut(block.ids[places], offsets),
+            "features": _cut(_flat(solved["features"]).reshape(-1, rank)[places].ravel(), offsets * rank),
+            "split_ids": _lists(np.tile(block.ids[block.split], (len(targets), 1))),
+            "moments": _lists(np.tile(shares.ravel(), (len(targets), 1))),
+        }
+    )
+
+
+def _with_shares(block: _Block, solved: pa.Table, shares: np.ndarray) -> pa.Table:
+    offsets = np.append(0, np.cumsum(block.split)) * shares.shape[1]
+    return solved.append_column("moments", _cut(shares.ravel(), offsets))
 
 
-def _address(solved: pa.Table, ratings: pa.Table, blocks: int) -> pa.Table:
-    """A copy of each vector for every block that has a rating with it, and of each share of moments for all blocks."""
-    owners = pc.index_in(ratings["id"], solved["id"]).to_numpy().astype(np.int64)
-    shares = np.flatnonzero(pc.is_null(solved["features"]))
-    to_all = shares[:, None] * blocks + np.arange(blocks)
-    routes = np.union1d(owners * blocks + ratings["other_block"].to_numpy(), to_all)
-    return solved.take(routes // blocks).set_column(0, "block", pa.array(routes % blocks, pa.int32()))
+def _from_shares(ids: np.ndarray, shares: np.ndarray, rank: int, reg: float) -> pa.Table:
+    distinct, owners = np.unique_inverse(ids)
+    moments = np.zeros((len(distinct), _moment_count(rank)))
+    np.add.at(moments, owners, shares.reshape(-1, moments.shape[1]))
+    return _solve(distinct, moments, rank, reg)
 
 
-def _from_shares(shares: pa.Table, rank: int, reg: float) -> pa.Table:
-    ids, owners = np.unique(shares["id"].to_numpy(), return_inverse=True)
-    moments = np.zeros((len(ids), (rank + 1) * (rank + 2) // 2))
-    np.add.at(moments, owners, _matrix(shares["moments"], moments.shape[1]))
-    return _solve(ids, np.bincount(owners, shares["ratings"].to_numpy()).astype(np.int64), moments, rank, reg)
+def _moment_count(rank: int) -> int:
+    """Moments are the number of ratings, and the upper triangle of the summed products of (vector, rating)."""
+    return 1 + (rank + 1) * (rank + 2) // 2
 
 
-def _solve(ids: np.ndarray, counts: np.ndarray, triangles: np.ndarray, rank: int, reg: float) -> pa.Table:
-    moments = np.empty((len(counts), rank + 1, rank + 1))
+def _solve(ids: np.ndarray, moments: np.ndarray, rank: int, reg: float) -> pa.Table:
+    counts, products = moments[:, 0], np.empty((len(ids), rank + 1, rank + 1))
     rows, columns = np.triu_indices(rank + 1)
-    moments[:, rows, columns] = moments[:, columns, rows] = triangles
-    gram, target, rating_squares = moments[:, :rank, :rank], moments[:, :rank, rank], moments[:, rank, rank]
+    products[:, rows, columns] = products[:, columns, rows] = moments[:, 1:]
+    gram, target, rating_squares = products[:, :rank, :rank], products[:, :rank, rank], products[:, rank, rank]
 
     vectors = np.linalg.solve(gram + reg * counts[:, None, None] * np.eye(rank), target[..., None])[..., 0]
     error = rating_squares - (vectors * target).sum(axis=1) - reg * counts * (vectors**2).sum(axis=1)
     penalty = reg * (counts * (vectors**2).sum(axis=1) + np.trace(gram, axis1=1, axis2=2))
-    features = _lists(vectors.astype(np.float32))
-    return _rows(id=ids, ratings=counts, features=features, squared_error=error.clip(0), penalty=penalty)
+    columns = [ids, counts.astype(np.int64), _lists(vectors.astype(np.float32)), error.clip(0), penalty]
+    return pa.table(columns, names=["id", "ratings", "features", "squared_error", "penalty"])
 
 
-def _rows(**columns) -> pa.Table:
-    missing = {field.name: pa.nulls(len(columns["id"]), field.type) for field in _MESSAGE}
-    return pa.table(missing | columns, _MESSAGE)
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
 
 
-def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
+def _cut(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
 def _lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+    return _cut(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
