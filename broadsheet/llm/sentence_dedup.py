@@ -71,12 +71,13 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     Spans are equal if their words are, whatever the case and the white space. Returns, for every document, `doc_id`,
     the remaining `text`, `n_removed_sentences`, and `removed`: the ranges of characters cut from the original, from
     0 and without their `end`. All else stays as it was. A later copy of a whole text is left empty; null, empty and
-    too short texts stay unchanged. For odd documents, see `broadsheet.llm.tables`; no documents give no rows.
+    too short texts stay unchanged. Bytes that are not UTF-8 become replacement characters. For odd documents, see
+    `broadsheet.llm.tables`; no documents give no rows.
 
     Only hashes are compared across documents. They are counted before the shuffle and their join is salted, so a
     passage may stand in any share of the corpus.
     """
-    originals = texts(documents)
+    originals = texts(documents).withColumn("text", F.make_valid_utf8("text"))
     spans = materialize(originals.mapInArrow(lambda batches: _hash_spans(batches, rule), _SPANS), "sentence-spans")
     holders = spans.groupBy("hash", "check").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     shared = materialize(holders.where("first_doc < last_doc").drop("last_doc"), "shared-spans")

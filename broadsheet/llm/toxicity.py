@@ -116,7 +116,7 @@ def _aggregates() -> list[Column]:
 
 
 def _tag(rows: DataFrame, tagger: ChainCRF, threshold: float) -> DataFrame:
-    """Replace `text` by what the tagger finds in it."""
+    """Replace `text` by what the tagger finds in it. Bytes that are not UTF-8 part words as punctuation does."""
 
     @F.arrow_udf(from_arrow_type(_TAGGING))
     def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -126,7 +126,8 @@ def _tag(rows: DataFrame, tagger: ChainCRF, threshold: float) -> DataFrame:
             yield pa.concat_arrays([_summarise(tokenise(chunk), len(chunk), tagger, threshold) for chunk in chunks])
 
     kept = rows.drop("text").columns
-    return rows.select(*kept, tag(F.coalesce("text", F.lit(""))).alias("tagging")).select(*kept, "tagging.*")
+    readable = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return rows.select(*kept, tag(readable).alias("tagging")).select(*kept, "tagging.*")
 
 
 def _tagged_tokens(passages: pa.RecordBatch, tokenise: Tokeniser) -> tuple[Tokens, np.ndarray]:
