@@ -1,11 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from broadsheet.llm import neighbours
 from broadsheet.llm.kmeans_tree import KMeansTree
-from tests.support import assert_rows, rows_of, table
+from broadsheet.llm.queries import embedding_neighbours
+from tests.support import assert_rows, rows_of, sample_tables, table
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
@@ -61,3 +63,14 @@ def test_traversal_starts_at_the_own_leaf_and_reaches_every_leaf_once():
     for point, own in zip(points[:20], tree.assign(points)):
         order = list(tree.best_bins(point))
         assert order[0] == own and sorted(order) == sorted(tree.leaves())
+
+
+def test_the_report_finds_nine_in_ten_true_neighbours_with_their_true_scores(spark):
+    folder = sample_tables("sf0.1")
+    vectors = {row["vec_id"]: row["embedding"] for row in pq.read_table(f"{folder}/embeddings.parquet").to_pylist()}
+    ranked = exact(vectors, [key for key in vectors if key % 50 == 0], len(vectors))
+    true = {(query, key): (rank, score) for query, rank, key, score in ranked}
+    found = rows_of(embedding_neighbours(spark, folder), "query_id", "vec_id", "score")
+    assert len(found) == sum(rank <= 5 for rank, _ in true.values())
+    assert [row[2] for row in found] == pytest.approx([true[row[:2]][1] for row in found], abs=1e-14)
+    assert np.mean([true[row[:2]][0] <= 5 for row in found]) >= 0.9

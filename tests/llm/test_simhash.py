@@ -4,10 +4,10 @@ import re
 import pytest
 from xxhash import xxh64_intdigest
 
-from broadsheet.llm import simhash
+from broadsheet.llm import queries, simhash
 from broadsheet.llm.components import LINKS, connected_components
 from tests.llm.corpora import odd_documents, prose
-from tests.support import assert_rows, settings, table
+from tests.support import assert_rows, rows_of, sample_tables, settings, table
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -68,3 +68,12 @@ def test_long_chains_over_many_partitions_are_connected(spark):
     with settings(spark, MANY_TASKS):
         found = connected_components(table(spark, LINKS, links))
     assert_rows(found, [(node, root) for root in (0, 1000) for node in range(root + 1, root + 60)])
+
+
+def test_the_report_equals_comparing_all_sample_documents(spark):
+    folder = sample_tables("sf0.01")
+    texts = rows_of(queries.read_table(spark, folder, "documents"), "doc_id", "text")
+    grouped = groups({key: fingerprint(text) for key, text in texts}, 4)
+    assert any(key != smallest for key, _, smallest in grouped)
+    expected = [(key, f"{bits % 2**64:016x}", smallest) for key, bits, smallest in grouped]
+    assert_rows(queries.near_duplicate_groups(spark, folder), expected)
