@@ -86,7 +86,7 @@ def test_validation_routes_each_call_once(inbox, odd_site, stop_after_publishing
     assert set(rows_of(accepted, "reject_reason")) == {(None,)} and (None,) not in rows_of(refused, "reject_reason")
 
 
-def test_reaction_state(inbox, odd_site):
+def test_reaction_state(inbox, odd_site, as_if_large):
     site = inbox(feedback.stream_reaction_state, "feedback", odd_site.news, odd_site.user_clicks).deliver_in_two_runs()
     assert_rows(site.read("user_clicks").select(*PAIR, "react"), REACTIONS)
 
