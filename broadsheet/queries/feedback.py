@@ -68,6 +68,19 @@ SELECT user_id, news_id, CASE WHEN c.user_id IS NULL OR react = 'none' THEN 'cli
 FROM clicked JOIN news USING (news_id) LEFT JOIN user_clicks c USING (user_id, news_id)"""
 
 
+def apply_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole reaction table as the logged clicks would leave it, without writing anything."""
+    site = SiteTables(spark, data_dir)
+    return rules.apply_clicks(site.user_clicks, rules.accepted_calls(site.feedback, site.news)).select(*PAIR, "react")
+
+
+APPLY_CLICKS_SQL = f"""WITH {ACCEPTED},
+clicked AS (SELECT DISTINCT user_id, news_id FROM accepted WHERE action = 'click')
+SELECT user_id, news_id,
+    CASE WHEN k.user_id IS NOT NULL AND (c.user_id IS NULL OR react = 'none') THEN 'click' ELSE react END AS react
+FROM user_clicks c FULL JOIN clicked k USING (user_id, news_id)"""
+
+
 def apply_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole log in two loads, in order of arrival, and return the reactions with what became of each."""
     site = SiteTables(spark, data_dir)

@@ -113,3 +113,26 @@ def attribute_feed_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     site = SiteTables(spark, data_dir)
     shown = popular_impressions(site.feed_requests, site.feedback, site.news, site.user_clicks)
     return credit_clicks(materialize(shown, "impressions"), site.feedback).drop("ts")
+
+
+ATTRIBUTE_FEED_CLICKS_SQL = f"""WITH {AFTER_CALL},
+moments AS (SELECT * FROM after_call QUALIFY event_id = max(event_id) OVER (PARTITION BY news_id, ts)),
+asked AS (
+    SELECT DISTINCT request_id, ts, user_id, coalesce(page, '1')::DOUBLE AS page FROM feed_requests
+    WHERE user_id IS NOT NULL AND regexp_full_match(coalesce(page, '1'), '0*[1-9][0-9]*')),
+listed AS (
+    SELECT request_id, r.ts, r.user_id, page, r.news_id,
+        coalesce(m.click_count + m.like_count, coalesce(r.click_count, 0) + r.like_count) / 2 AS score
+    FROM (SELECT asked.*, news_id, click_count, like_count FROM asked, counted) r
+        ASOF LEFT JOIN moments m ON m.news_id = r.news_id AND m.ts <= r.ts
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY score DESC, r.news_id) <= 50),
+shown AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, l.news_id)::INT AS position
+    FROM listed l ANTI JOIN user_clicks USING (user_id, news_id)
+        ANTI JOIN accepted a ON a.user_id = l.user_id AND a.news_id = l.news_id AND a.ts <= l.ts
+    QUALIFY (position + 5) // 6 = page),
+credited AS (
+    SELECT event_id, news_id, last(request_id ORDER BY s.ts, request_id) AS request_id
+    FROM accepted a JOIN shown s USING (user_id, news_id) WHERE action = 'click' AND s.ts < a.ts GROUP BY ALL)
+SELECT request_id, position, user_id, news_id, score, count(event_id) AS clicks
+FROM shown LEFT JOIN credited USING (request_id, news_id) GROUP BY ALL"""
