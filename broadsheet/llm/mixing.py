@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.llm.tables import draw, join_measured, one_per_id, texts, without
+from broadsheet.llm.tables import draw, join_measured, one_per_id, texts
 from broadsheet.llm.words import WORD
 from broadsheet.operators.skew import lookup
 from broadsheet.sources.scratch import materialize
@@ -55,6 +55,8 @@ class Mixture:
 
     # doc_id, the raked columns, n_tokens, probability, sampled
     documents: DataFrame
+    # side_0, side_1, ... (a key for each raked column), probability
+    cells: DataFrame
     # column, value, available_tokens, target_tokens, expected_tokens
     marginals: DataFrame
     converged: bool
@@ -75,15 +77,7 @@ def profile(documents: DataFrame, topic: str | Mapping[str, Sequence[str]] = TOP
     `topic` names the column that holds it, or gives the lower-case words that mark each topic; see `keyword_topic`.
     Null and empty texts have 0 tokens and no such words.
     """
-    tokens = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
-    count = F.size("tokens").cast("long").alias("n_tokens")
-    origin = ["doc_id", "source", "lang"]
-    if isinstance(topic, str):
-        given = texts(documents, "source", "lang", F.col(topic).alias("topic"))
-        return given.withColumn("tokens", tokens).select(*origin, "topic", count)
-    marks = F.array_intersect("tokens", F.lit([mark for marks in topic.values() for mark in marks])).alias("marks")
-    marked = texts(documents, "source", "lang").withColumn("tokens", tokens).select(*origin, marks, count)
-    return marked.select(*origin, keyword_topic(F.col("marks"), topic).alias("topic"), "n_tokens")
+    return _profiled(documents, topic).select("doc_id", "source", "lang", "topic", "n_tokens")
 
 
 def mix(
@@ -105,29 +99,22 @@ def mix(
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("name at least one column, and a token_share above 0 and at most 1")
-    values = F.array(*(F.col(name).cast("string") for name in targets))
-    tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
-    counted = one_per_id(profiles, content="n_tokens").select("doc_id", values.alias("values"), tokens.alias("tokens"))
-    sides = [f"side_{number}" for number in range(len(targets))]
-    keys = {side: _key(F.col("values")[number]) for number, side in enumerate(sides)}
-    documents = materialize(counted, "token-counts").withColumns(keys)
-
-    cells = materialize(documents.groupBy(*sides).agg(F.sum("tokens").alias("tokens")), "cells")
+    values = (F.col(name).cast("string") for name in targets)
+    tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
+    documents = materialize(one_per_id(profiles, content="n_tokens").select("doc_id", *values, tokens), "token-counts")
+    keys = _cell_keys(targets)
+    sides = list(keys)
+
+    cells = materialize(documents.withColumns(keys).groupBy(*sides).agg(F.sum("n_tokens").alias("tokens")), "cells")
     budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
     cells = _with_goals(cells, dict(zip(sides, targets.values())), budget).withColumn("weight", F.lit(token_share))
     raked, converged = _rake(materialize(cells, "cell-goals"), sides, tolerance, max_sweeps)
     if not converged:
         log.warning("the targets do not hold together after %d sweeps; see the mixture's marginals", max_sweeps)
 
-    weighted = join_measured(documents, raked.select(*sides, "probability"), sides, "left").fillna(0.0, ["probability"])
-    drawn = weighted.select(
-        "doc_id",
-        *(F.col("values")[number].alias(name) for number, name in enumerate(targets)),
-        F.col("tokens").alias("n_tokens"),
-        "probability",
-        (draw(seed, "doc_id") < F.col("probability")).alias("sampled"),
-    )
-    return Mixture(drawn, _marginals(raked, dict(zip(sides, targets))), converged)
+    chances = raked.select(*sides, "probability")
+    marginals = _marginals(raked, dict(zip(sides, targets)))
+    return Mixture(_drawn(documents, chances, targets, seed), chances, marginals, converged)
 
 
 def sample_mixture(
@@ -137,9 +124,33 @@ def sample_mixture(
     topic: str | Mapping[str, Sequence[str]] = TOPIC_WORDS,
     seed: int = 0,
 ) -> DataFrame:
-    """The documents that `mix` samples by their `profile`."""
-    mixture = mix(profile(documents, topic), targets, token_share, seed)
-    return without(documents, mixture.documents.where("NOT sampled"))
+    """The documents that `mix` samples by their `profile`. They are read twice, and no text is shuffled."""
+    cells = mix(profile(documents, topic), targets, token_share, seed).cells
+    whole = _profiled(documents, topic, F.struct("*").alias("document")).select("doc_id", *targets, "document")
+    return _drawn(whole, cells, targets, seed).where("sampled").select("document.*")
+
+
+def _profiled(documents: DataFrame, topic: str | Mapping[str, Sequence[str]], *more: Column) -> DataFrame:
+    given = [F.col(topic).alias("topic")] if isinstance(topic, str) else []
+    tokens = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
+    tokenised = texts(documents, "source", "lang", *given, *more).withColumn("tokens", tokens)
+    counted = tokenised.withColumn("n_tokens", F.size("tokens").cast("long"))
+    if given:
+        return counted
+    marks = F.array_intersect("tokens", F.lit([mark for marks in topic.values() for mark in marks]))
+    return counted.withColumn("marks", marks).withColumn("topic", keyword_topic(F.col("marks"), topic))
+
+
+def _drawn(rows: DataFrame, cells: DataFrame, targets: Mapping[str, Target], seed: int) -> DataFrame:
+    """Add each row's `probability`, which is 0 in a cell that the targets leave out, and whether it is `sampled`."""
+    keys = _cell_keys(targets)
+    weighted = join_measured(rows.withColumns(keys), cells, list(keys), "left")
+    chance = F.coalesce("probability", F.lit(0.0))
+    return weighted.select(*rows.columns, chance.alias("probability"), (draw(seed, "doc_id") < chance).alias("sampled"))
+
+
+def _cell_keys(targets: Mapping[str, Target]) -> dict[str, Column]:
+    return {f"side_{number}": _key(F.col(name).cast("string")) for number, name in enumerate(targets)}
 
 
 def _key(value: Column) -> Column:
