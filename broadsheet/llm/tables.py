@@ -38,20 +38,18 @@ def texts(documents: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `doc_id` is not among the `rejected`."""
-    return one_per_id(documents).join(_hashed(rejected.select("doc_id")), "doc_id", "left_anti")
+    """The documents, with all their columns, whose `doc_id` is not among the `rejected`.
+
+    If those ids measure small enough to broadcast, no text moves. Otherwise texts are shuffled once, but not sorted.
+    """
+    ids = materialize(rejected.select("doc_id"), "rejected-documents")
+    return one_per_id(documents).join(ids if fits_broadcast(ids) else ids.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
 def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
-    """The documents with the columns of `results`, which has one row for each `doc_id`."""
+    """The documents with the columns of `results`. That has a row for every document, and so is never broadcast."""
     added = [name for name in results.columns if name != "doc_id"]
-    return one_per_id(documents).drop(*added).join(_hashed(results), "doc_id")
-
-
-def _hashed(results: DataFrame) -> DataFrame:
-    """Short rows, stored to measure them. A join with them sorts no texts, and moves none if they fit a broadcast."""
-    stored = materialize(results, "document-results")
-    return stored if fits_broadcast(stored) else stored.hint("shuffle_hash")
+    return one_per_id(documents).drop(*added).join(results.hint("shuffle_hash"), "doc_id")
 
 
 def join_measured(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
