@@ -1,7 +1,7 @@
 """Tag toxic spans with a linear-chain conditional random field, and score documents by its marginals."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ PASSAGE_WORDS = 32
 
 # A task tags this many characters at a time, or one text if that is longer.
 _CHUNK_CHARS = 2**19
+_FIELD = "keys array<long>, weights array<double>, bias double, bond double"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())])
 _TAGGING = pa.struct(
     [("peak", pa.float64()), ("toxic_tokens", pa.float64()), ("n_tokens", pa.int64()), ("spans", pa.list_(_SPAN))]
@@ -75,17 +76,24 @@ def train_tagger(
     passages = materialize(cut.withColumn("toxic", F.array_contains("tags", MARKED).eqNullSafe(True)), "passages")
     totals = dict(passages.groupBy("toxic").count().collect())
 
-    tokenise = Tokeniser()
-    parts = [(tokenise([]), np.zeros(0, np.int8))]
-    for toxic, size in ((True, max_passages // 4), (False, max_passages - max_passages // 4)):
-        of_kind = passages.where(F.col("toxic") == toxic)
-        sample = bounded_sample(of_kind, ["doc_id", "start"], size, totals.get(toxic, 0), seed)
-        parts += [_tagged_tokens(batch, tokenise) for batch in sample.toArrow().to_batches(2000)]
-    features = np.hstack([tokens.features for tokens, _ in parts])
-    follows = np.concatenate([tokens.follows for tokens, _ in parts])
-    tags = np.concatenate([tags for _, tags in parts])
-    parts.clear()
-    return ChainCRF.fit(features, follows, tags, penalty, iterations)
+    toxic, clean = (
+        bounded_sample(passages.where(F.col("toxic") == kind), ["doc_id", "start"], size, totals.get(kind, 0), seed)
+        for kind, size in ((True, max_passages // 4), (False, max_passages - max_passages // 4))
+    )
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenise = Tokeniser()
+        parts = [(tokenise([]), np.zeros(0, np.int8)), *(_tagged_tokens(batch, tokenise) for batch in batches)]
+        features = np.hstack([tokens.features for tokens, _ in parts])
+        follows = np.concatenate([tokens.follows for tokens, _ in parts])
+        tags = np.concatenate([tags for _, tags in parts])
+        parts.clear()
+        field = ChainCRF.fit(features, follows, tags, penalty, iterations)
+        yield pa.RecordBatch.from_pylist([asdict(field) | {"keys": field.keys.view(np.int64)}])
+
+    sample = materialize(toxic.union(clean), "training-passages").coalesce(1).sortWithinPartitions("doc_id", "start")
+    ((keys, weights, bias, bond),) = sample.mapInArrow(fit, _FIELD).collect()
+    return ChainCRF(np.array(keys, np.int64).view(np.uint64), np.array(weights), bias, bond)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
