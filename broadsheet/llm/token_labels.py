@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm.crf import MARKED, PLAIN
-from broadsheet.llm.tables import bounded_sample, join_measured, texts
+from broadsheet.llm.tables import bounded_sample, texts
 from broadsheet.llm.token_features import TOKEN
+from broadsheet.operators.skew import lookup
 from broadsheet.sources.scratch import materialize
 
 STEM_CHARS = 5
@@ -47,16 +48,17 @@ def label_tokens(labelled: DataFrame) -> DataFrame:
     counts = cues.groupBy("cue").agg(*_label_counts()).where((ratio >= SUSPECT_RATIO) | (F.col("in_clean") == 0))
     doubtful = materialize(counts.select("cue", "in_clean", evidence.alias("evidence")), "doubtful-cues")
 
-    suspects = join_measured(cues.where("toxic"), doubtful.dropna(), "cue")
+    suspects = lookup(cues.where("toxic"), doubtful.dropna(), "cue")
     blamed = _blamed(suspects, (n_toxic + 1) / (n_toxic + n_clean + 2), doubtful.count())
-    verdicts = doubtful.select("cue").join(blamed.withColumn("blamed", F.lit(True)), "cue", "left").fillna(False)
-    verdicts = materialize(verdicts, "cue-verdicts")
+    word = F.col("cue")
+    forms = doubtful.select(word.alias("word"), F.explode(F.array(word, _stem(word))).alias("cue"))
+    marked = forms.join(blamed.withColumn("mark", F.lit(MARKED)), "cue", "left")
+    verdict = F.struct(F.max("mark").alias("tag")).alias("verdict")
+    verdicts = materialize(marked.groupBy("word").agg(verdict), "word-verdicts")
 
     tokens = labelled.where("toxic").select("doc_id", F.posexplode("words").alias("position", "word"))
-    tokens = tokens.withColumn("stem", _stem(F.col("word")))
-    for form in ("word", "stem"):
-        tokens = join_measured(tokens, verdicts.toDF(form, f"{form}_blamed"), form, "left")
-    tag = F.when(F.isnull("word_blamed"), PLAIN).when(F.col("word_blamed") | F.col("stem_blamed"), MARKED)
+    tokens = lookup(tokens, verdicts, "word", "left")
+    tag = F.when(F.isnull("verdict"), PLAIN).otherwise(F.col("verdict.tag"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "word", tag.alias("tag"))))
     toxic = tokens.groupBy("doc_id").agg(in_order["word"].alias("words"), in_order["tag"].alias("tags"))
     all_plain = F.array_repeat(F.lit(PLAIN), F.size("words"))
@@ -81,7 +83,7 @@ def _blamed(suspects: DataFrame, toxic_share: float, tried: int) -> DataFrame:
     )
     lean = F.signum(F.col("witnesses") - holders * toxic_share) * log_likelihood_ratio
     weighed = materialize(tallies.select("cue", lean.alias("lean")), "weighed-cues")
-    strongest = join_measured(seen, weighed, "cue").groupBy("witness").agg(F.max(F.struct("lean", "cue")).alias("best"))
+    strongest = lookup(seen, weighed, "cue").groupBy("witness").agg(F.max(F.struct("lean", "cue")).alias("best"))
     significant = weighed.where(F.col("lean") >= math.log1p(tried))
     return significant.select("cue").union(strongest.select("best.cue")).distinct()
 
