@@ -33,10 +33,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` holds the `spanning_stars` of any parts of the graph. A pass first joins the links that leave a node, with
     whatever else they reach in their partition, and then moves each link on to its root's own root. A node leaves
-    each partition with one link, so none has more links than there are partitions. Roots can be hot, and are salted.
+    each partition with one link and equal links are merged, so none has more links than there are partitions, and
+    most have one or two. Roots can be hot, and are salted.
     """
     while True:
-        stars = materialize(links.repartition("node").mapInArrow(_join_stars, LINKS), "stars")
+        stars = materialize(links.distinct().repartition("node").mapInArrow(_join_stars, LINKS), "stars")
         ends = stars.select("node", F.lit(1).alias("leaving")).union(stars.select("root", F.lit(0)))
         degrees = ends.groupBy("node").agg(F.sum("leaving").alias("leaving"), (F.min("leaving") == 0).alias("is_root"))
         if degrees.where("leaving > 1 OR (leaving = 1 AND is_root)").count() == 0:
