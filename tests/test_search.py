@@ -4,8 +4,9 @@ import pytest
 
 from broadsheet.functions.vectors import from_array
 from broadsheet.operators.search import exact, kernels, matches, mutual_matches, search_report, tiles, top_matches
+from broadsheet.sources.locations import Location
 from tests import brute_force
-from tests.support import assert_approximates, assert_rows, in_order, rows_of, table
+from tests.support import assert_approximates, assert_rows, in_order, logged_events, rows_of, table
 
 
 def vectors(spark, name: str, by_id: dict):
@@ -145,3 +146,35 @@ def test_approximate_search_finds_something_for_every_query(spark, items):
 def test_senseless_options_are_refused(spark, options):
     with pytest.raises(ValueError):
         search(spark, {}, {}, **options)
+
+
+def shuffled_rows(events: list[dict]) -> int:
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def directions(count: int, width: int, seed: int) -> dict:
+    rows = np.random.default_rng(seed).normal(size=(count, width))
+    return dict(enumerate(rows / np.linalg.norm(rows, axis=1, keepdims=True)))
+
+
+def test_exact_search_shuffles_in_proportion_to_its_input(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 32)
+    moved = []
+    for count in (64, 256):
+        queries, items = directions(count, 6, seed=7), directions(count, 6, seed=8)
+        excluded = {row[:2] for row in brute_force.top_matches(queries, items, 1)}
+        with logged_events(spark, tmp_path / str(count)) as events:
+            found = search(spark, queries, items, 3, True, excluded)
+            assert_rows(found, brute_force.top_matches(queries, items, 3, True, excluded))
+        moved.append(shuffled_rows(events))
+    assert moved[1] <= 4.2 * moved[0]
+
+
+def test_search_works_on_a_file_system_that_only_spark_can_read(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(Location, "uri", lambda location: f"unknown://host/{location.path}")
+    queries, items = directions(20, 6, seed=7), directions(40, 6, seed=8)
+    excluded = {row[:2] for row in brute_force.top_matches(queries, items, 2)}
+    found = search(spark, queries, items, 3, True, excluded)
+    assert_rows(found, brute_force.top_matches(queries, items, 3, True, excluded))
+    assert_rows(mutual_matches(vectors(spark, "item_id", items), 3), brute_force.top_matches(items, items, 3, True))
