@@ -178,3 +178,23 @@ def test_search_works_on_a_file_system_that_only_spark_can_read(spark, as_if_lar
     found = search(spark, queries, items, 3, True, excluded)
     assert_rows(found, brute_force.top_matches(queries, items, 3, True, excluded))
     assert_rows(mutual_matches(vectors(spark, "item_id", items), 3), brute_force.top_matches(items, items, 3, True))
+
+
+def test_scores_below_the_bar_are_never_ranked(monkeypatch):
+    monkeypatch.setattr(kernels, "_STEP_ROWS", 50)
+    ranked, partition = [], np.partition
+
+    def counting(scores, *args, **options):
+        ranked.append(scores.size)
+        return partition(scores, *args, **options)
+
+    units = directions(600, 4, seed=9)
+    rows = [
+        {"query_id": key, "item_ids": [key], "side": 0, "vector": {"size": 4, "indices": [0, 1, 2, 3], "values": unit}}
+        for key, unit in units.items()
+    ]
+    expected = brute_force.top_matches(units, units, 3, True)
+    monkeypatch.setattr(np, "partition", counting)
+    best = kernels.best_both_ways(pa.Table.from_pylist(rows), 3, 6).to_pylist()
+    assert in_order((row["query_id"], *row["item_ids"]) for row in best) == in_order(row[:2] for row in expected)
+    assert sum(ranked) < len(units) ** 2 / 4
