@@ -148,9 +148,9 @@ def test_senseless_options_are_refused(spark, options):
         search(spark, {}, {}, **options)
 
 
-def shuffled_rows(events: list[dict]) -> int:
+def shuffled(events: list[dict], unit: str = "Records") -> int:
     tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
 
 
 def directions(count: int, width: int, seed: int) -> dict:
@@ -167,7 +167,7 @@ def test_exact_search_shuffles_in_proportion_to_its_input(spark, monkeypatch, tm
         with logged_events(spark, tmp_path / str(count)) as events:
             found = search(spark, queries, items, 3, True, excluded)
             assert_rows(found, brute_force.top_matches(queries, items, 3, True, excluded))
-        moved.append(shuffled_rows(events))
+        moved.append(shuffled(events))
     assert moved[1] <= 4.2 * moved[0]
 
 
@@ -198,3 +198,11 @@ def test_scores_below_the_bar_are_never_ranked(monkeypatch):
     best = kernels.best_both_ways(pa.Table.from_pylist(rows), 3, 6).to_pylist()
     assert in_order((row["query_id"], *row["item_ids"]) for row in best) == in_order(row[:2] for row in expected)
     assert sum(ranked) < len(units) ** 2 / 4
+
+
+def test_search_among_themselves_does_not_shuffle_vectors_once_per_tile(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
+    units = directions(128, 1000, seed=10)
+    with logged_events(spark, tmp_path / "log") as events:
+        assert_rows(mutual_matches(vectors(spark, "item_id", units), 3), brute_force.top_matches(units, units, 3, True))
+    assert shuffled(events, "Bytes") < 4 * sum(unit.nbytes for unit in units.values())
