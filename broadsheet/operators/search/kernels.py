@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The most rows, matrix cells and pairs that one step holds in memory, and the longest a shortlist may grow.
+# The most rows, matrix cells, entries and pairs that one step holds in memory, and the longest a shortlist may grow.
 _STEP_ROWS = 2_048
 _STEP_CELLS = 2**22
+_STEP_ENTRIES = 2**17
 _STEP_PAIRS = 2**12
 LONGEST_SHORTLIST = 2**22
 # Products of short vectors are so cheap that a step is fastest if its scores stay in the cache.
@@ -67,7 +68,7 @@ class Block:
 def running_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce rows of (key, weight, vector), sorted by key, to each key's total weight and weighted mean vector."""
     unfinished = None
-    for batch in filter(len, batches):
+    for batch in (part for whole in batches for part in _by_entries(whole)):
         means = _means(batch if unfinished is None else pa.concat_batches([unfinished, batch.cast(unfinished.schema)]))
         unfinished = means[-1:]
         yield means[:-1]
@@ -75,6 +76,13 @@ def running_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield unfinished
 
 
+def _by_entries(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Cut a batch into parts whose vectors store about `_STEP_ENTRIES` values, however long each vector is."""
+    lengths = pc.list_value_length(pc.struct_field(batch.column(2), "values")).to_numpy()
+    _, firsts, sizes = np.unique(np.cumsum(lengths) // _STEP_ENTRIES, return_index=True, return_counts=True)
+    return [batch.slice(first, size) for first, size in zip(firsts, sizes)]
+
+
 def _means(batch: pa.RecordBatch) -> pa.RecordBatch:
     block, weights = Block(batch.column(2)), batch.column(1).to_numpy()
     keys, owner = np.unique(batch.column(0).to_numpy(), return_inverse=True)

@@ -3,8 +3,9 @@
 import json
 import math
 import os
+import tracemalloc
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import groupby
@@ -86,6 +87,15 @@ def executed_plans(spark: SparkSession, folder: Path) -> Iterator[list[tuple[str
     plans += ((event["description"], event["physicalPlanDescription"]) for event in events if "description" in event)
 
 
+def with_peak_memory(work: Callable[[], object]) -> tuple[object, int]:
+    """The result of `work`, and the most bytes that Python and numpy held for it at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def minute(number: float) -> datetime:
     return datetime(2024, 1, 1) + timedelta(minutes=number)
 

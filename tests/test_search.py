@@ -6,7 +6,7 @@ from broadsheet.functions.vectors import from_array
 from broadsheet.operators.search import exact, kernels, matches, mutual_matches, search_report, tiles, top_matches
 from broadsheet.sources.locations import Location
 from tests import brute_force
-from tests.support import assert_approximates, assert_rows, in_order, logged_events, rows_of, table
+from tests.support import assert_approximates, assert_rows, in_order, logged_events, rows_of, table, with_peak_memory
 
 
 def vectors(spark, name: str, by_id: dict):
@@ -206,3 +206,19 @@ def test_search_among_themselves_does_not_shuffle_vectors_once_per_tile(spark, m
     with logged_events(spark, tmp_path / "log") as events:
         assert_rows(mutual_matches(vectors(spark, "item_id", units), 3), brute_force.top_matches(units, units, 3, True))
     assert shuffled(events, "Bytes") < 4 * sum(unit.nbytes for unit in units.values())
+
+
+def sparse_column(count: int, width: int) -> pa.StructArray:
+    offsets = np.arange(count + 1, dtype=np.int32) * width
+    indices = pa.ListArray.from_arrays(offsets, np.tile(np.arange(width, dtype=np.int32), count))
+    values = pa.ListArray.from_arrays(offsets, np.repeat(np.arange(count) + 1.0, width))
+    return pa.StructArray.from_arrays([np.full(count, width, np.int32), indices, values], ["size", "indices", "values"])
+
+
+def test_means_of_long_vectors_take_less_memory_than_their_batch():
+    columns = {"key": np.arange(4000) // 1000, "weight": np.ones(4000), "vector": sparse_column(4000, 1000)}
+    batch = pa.record_batch(columns)
+    means, peak = with_peak_memory(lambda: pa.Table.from_batches(kernels.running_means(iter([batch]))))
+    found = [row["vector"]["values"] for row in means.to_pylist()]
+    np.testing.assert_allclose(found, [[500.5 + 1000 * key] * 1000 for key in range(4)], rtol=1e-12)
+    assert peak < batch.nbytes / 2
