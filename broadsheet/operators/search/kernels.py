@@ -28,25 +28,33 @@ class Block:
         self.lengths = pc.list_value_length(values).to_numpy().astype(np.int64)
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
         self.values = pc.list_flatten(values).to_numpy()
-        self.rows = np.repeat(np.arange(len(vectors), dtype=np.int32), self.lengths)
         indices = pc.struct_field(vectors, "indices")
         self.columns = pc.list_flatten(indices).to_numpy()
         if indices.null_count:
-            counted = (np.arange(len(self.values)) - self.starts[self.rows]).astype(np.int32)
-            counted[np.asarray(pc.is_valid(indices))[self.rows]] = self.columns
+            counted = np.arange(len(self.values), dtype=np.int32)
+            counted -= np.repeat(self.starts[:-1].astype(np.int32), self.lengths)
+            counted[np.repeat(np.asarray(pc.is_valid(indices)), self.lengths)] = self.columns
             self.columns = counted
-        self.norms = np.sqrt(np.bincount(self.rows, self.values**2, len(vectors)))
+        self.norms = np.zeros(len(vectors))
+        for step in _steps(len(self), self.width):
+            rows, _, values = self.entries(step)
+            self.norms[step] = np.sqrt(np.bincount(rows - step.start, values**2, step.stop - step.start))
 
     def __len__(self) -> int:
         return len(self.lengths)
 
+    def entries(self, step: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, column and value of everything that some rows store."""
+        stored = slice(self.starts[step.start], self.starts[step.stop])
+        rows = np.repeat(np.arange(step.start, step.stop), self.lengths[step])
+        return rows, self.columns[stored], self.values[stored]
+
     def dense(self, step: slice | None = None, dtype: type = np.float64, unit: bool = False) -> np.ndarray:
         """Some or all rows as a matrix; with `unit`, each scaled to length 1."""
         step = step or slice(0, len(self))
-        stored = slice(self.starts[step.start], self.starts[step.stop])
-        rows, values = self.rows[stored], self.values[stored]
         matrix = np.zeros((step.stop - step.start, self.width), dtype)
-        matrix[rows - step.start, self.columns[stored]] = values / _or_one(self.norms)[rows] if unit else values
+        for rows, columns, values in map(self.entries, _steps(len(matrix), self.width, step.start)):
+            matrix[rows - step.start, columns] = values / _or_one(self.norms[rows]) if unit else values
         return matrix
 
     def dot(self, mine: np.ndarray, matrix: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -87,9 +95,10 @@ def _means(batch: pa.RecordBatch) -> pa.RecordBatch:
     block, weights = Block(batch.column(2)), batch.column(1).to_numpy()
     keys, owner = np.unique(batch.column(0).to_numpy(), return_inverse=True)
     totals = np.bincount(owner, weights)
-    slots, slot = np.unique(owner[block.rows] * block.width + block.columns, return_inverse=True)
+    members, indices, stored = block.entries(slice(0, len(block)))
+    slots, slot = np.unique(owner[members] * block.width + indices, return_inverse=True)
     rows, columns = np.divmod(slots, block.width)
-    values = np.bincount(slot, block.values * weights[block.rows], len(slots)) / totals[rows]
+    values = np.bincount(slot, stored * weights[members], len(slots)) / totals[rows]
     rows, columns, values = (part[values != 0] for part in (rows, columns, values))
     offsets = np.searchsorted(rows, np.arange(len(keys) + 1)).astype(np.int32)
     parts = {

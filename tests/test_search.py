@@ -222,3 +222,10 @@ def test_means_of_long_vectors_take_less_memory_than_their_batch():
     found = [row["vector"]["values"] for row in means.to_pylist()]
     np.testing.assert_allclose(found, [[500.5 + 1000 * key] * 1000 for key in range(4)], rtol=1e-12)
     assert peak < batch.nbytes / 2
+
+
+def test_unpacking_a_block_takes_little_more_memory_than_its_matrix():
+    column = sparse_column(32_768, 100)
+    matrix, peak = with_peak_memory(lambda: kernels.Block(column).dense(dtype=np.float32, unit=True))
+    np.testing.assert_allclose(matrix, 0.1, rtol=1e-6)
+    assert peak < 1.5 * matrix.nbytes
