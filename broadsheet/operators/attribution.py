@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.functions.paging import page_of
+from broadsheet.functions.paging import PAGE_SIZE, page_of
 from broadsheet.functions.reactions import popularity_score
 from broadsheet.operators.counts import starting_counters
 from broadsheet.operators.daily import popular_over_time
@@ -27,15 +27,19 @@ def popular_impressions(
     """
     asked = materialize(validate_requests(requests, "ts").where(F.isnull("reject_reason")), "feed-requests")
     moments, stretches = _score_history(asked, feedback, news, reactions)
-    lists = popular_over_time(stretches, moments.select("moment"), max(moments.count() - 1, 0), n)
-    offered = lookup(asked, moments.join(lists, "moment"), "ts").select(
-        "request_id", "ts", "user_id", "page", F.posexplode("popular").alias("place", "entry")
-    )
+    contenders = _within_reach(materialize(stretches, "stretches"), n)
+    lists = popular_over_time(contenders, moments.select("moment"), max(moments.count() - 1, 0), n)
+    lists = materialize(lists, "popular-lists")
+    met = _first_meetings(lists, feedback, reactions)
+
+    # Each article that the user has met moves their page at most one place down the list.
+    skips = met.groupBy("user_id").agg(F.count("*").alias("skips"))
+    depth = F.least("page", F.lit(n)) * PAGE_SIZE + F.least(F.coalesce("skips", F.lit(0)), F.lit(n))
+    timed = materialize(lookup(lookup(asked, skips, "user_id", "left"), moments, "ts", like=asked), "feed-requests")
+    entries = F.posexplode(F.slice("popular", 1, depth.cast("int"))).alias("place", "entry")
+    offered = lookup(timed, lists, "moment").select("request_id", "ts", "user_id", "page", entries)
     offered = materialize(offered.select("*", "entry.*").drop("entry"), "offered")
 
-    # A stored reaction has no time: it was there before any request.
-    first_calls = well_formed(feedback).groupBy(*PAIR).agg(F.min("ts").alias("first_call"))
-    met = first_calls.join(reactions.select(*PAIR, F.lit(True).alias("stored")), PAIR, "full")
     unseen = lookup(offered, met, PAIR, "left").where("stored IS NULL AND (first_call IS NULL OR first_call > ts)")
     placed = unseen.withColumn("position", F.row_number().over(Window.partitionBy("request_id").orderBy("place")))
     return placed.where(page_of("position") == F.col("page")).select("request_id", "ts", "position", *PAIR, "score")
@@ -56,6 +60,22 @@ def credit_clicks(impressions: DataFrame, feedback: DataFrame) -> DataFrame:
     return counted.select(*impressions.columns, F.coalesce("clicks", F.lit(0)).alias("clicks"))
 
 
+def _within_reach(stretches: DataFrame, n: int) -> DataFrame:
+    """Drop the stretches that can never be listed, because `n` articles score higher at every moment."""
+    lowest = stretches.groupBy("news_id").agg(F.min("score").alias("score"))
+    (floor,) = lowest.orderBy(F.desc("score")).limit(n).agg(F.min("score")).first()
+    return stretches.where(F.col("score") >= F.lit(floor))
+
+
+def _first_meetings(lists: DataFrame, feedback: DataFrame, reactions: DataFrame) -> DataFrame:
+    """The pairs of users and ever listed articles that have a `first_call` or are `stored`."""
+    listed = materialize(lists.select(F.explode("popular.news_id").alias("news_id")).distinct(), "listed")
+    first_calls = on_known_articles(well_formed(feedback), listed).groupBy(*PAIR).agg(F.min("ts").alias("first_call"))
+    # A stored reaction has no time: it was there before any request.
+    stored = on_known_articles(reactions.select(*PAIR, F.lit(True).alias("stored")), listed)
+    return materialize(first_calls.join(stored, PAIR, "full"), "met")
+
+
 def _score_history(
     asked: DataFrame, feedback: DataFrame, news: DataFrame, reactions: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

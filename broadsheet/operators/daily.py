@@ -16,6 +16,9 @@ from broadsheet.operators.skew import lookup
 from broadsheet.schemas import PAIR
 from broadsheet.sources.scratch import materialize
 
+# A power of two, so that a span either lies within one run of moments or covers whole runs.
+_MOMENTS_PER_RUN = 32
+
 
 def daily_news_stats(calls: DataFrame, news: DataFrame, reactions: DataFrame) -> DataFrame:
     """Per article and day with a call: `day_clicks` and the three counters at the end of that day.
@@ -78,10 +81,35 @@ def popular_over_time(stretches: DataFrame, moments: DataFrame, last: int, n: in
     leaders = contenders.groupBy("length", "span").agg(
         F.collect_list(F.struct((-F.col("score")).alias("cost"), "news_id")).alias("leaders")
     )
-    around = moments.withColumn("length", F.explode(lengths)).withColumn("span", F.expr("moment div length"))
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("leaders"))), 1, n)
-    popular = F.transform(best, lambda entry: F.struct(entry.news_id.alias("news_id"), (0 - entry.cost).alias("score")))
-    return lookup(around, leaders, ["length", "span"]).groupBy("moment").agg(popular.alias("popular"))
+    return _merged_spans(leaders, moments, lengths, n)
+
+
+def _merged_spans(leaders: DataFrame, moments: DataFrame, lengths: Column, n: int) -> DataFrame:
+    """Each moment's best `n` among the `leaders` of its spans. These travel once to each run of adjacent moments."""
+    in_runs = moments.groupBy(F.expr(f"moment div {_MOMENTS_PER_RUN}").alias("run"))
+    runs = materialize(in_runs.agg(F.sort_array(F.collect_set("moment")).alias("moments")), "runs")
+    around = runs.select("run", F.explode(lengths).alias("length"))
+    ends = (F.expr(f"(run * {_MOMENTS_PER_RUN} + {offset}) div length") for offset in (0, _MOMENTS_PER_RUN - 1))
+    overlapping = lookup(around.withColumn("span", F.explode(F.sequence(*ends))), leaders, ["length", "span"])
+    is_whole = F.col("length") >= _MOMENTS_PER_RUN
+    part = F.struct(F.expr("span * length AS first"), F.expr("(span + 1) * length - 1 AS last"), "leaders")
+
+    def best(lists: Column) -> Column:
+        return F.slice(F.sort_array(F.flatten(lists)), 1, n)
+
+    def listed(moment: Column) -> Column:
+        parts = F.filter("parts", lambda span: moment.between(span["first"], span["last"]))
+        popular = F.transform(
+            best(F.concat(parts["leaders"], F.array("throughout"))),
+            lambda entry: F.struct(entry.news_id.alias("news_id"), (0 - entry.cost).alias("score")),
+        )
+        return F.struct(moment.alias("moment"), popular.alias("popular"))
+
+    gathered = overlapping.repartition("run").groupBy("run").agg(
+        best(F.collect_list(F.when(is_whole, F.col("leaders")))).alias("throughout"),
+        F.collect_list(F.when(~is_whole, part)).alias("parts"),
+    )
+    return gathered.join(runs, "run").select(F.inline(F.transform("moments", listed))).where(F.size("popular") > 0)
 
 
 def _spans_of_stretch() -> Column:

@@ -78,6 +78,12 @@ def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
         events += (json.loads(line) for line in lines if "SQLExecutionStart" in line[:99] or "TaskEnd" in line[:99])
 
 
+def shuffled(events: list[dict], unit: str = "Records") -> int:
+    """The `Records` or `Bytes` that the tasks among logged events wrote to shuffles."""
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
+
+
 @contextmanager
 def executed_plans(spark: SparkSession, folder: Path) -> Iterator[list[tuple[str, str]]]:
     """After the block, the job description and the physical plan of everything that it ran, writes included."""

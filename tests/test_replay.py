@@ -7,10 +7,11 @@ from datetime import datetime, time
 
 import pytest
 
+from broadsheet.operators.attribution import popular_impressions
 from broadsheet.queries import replay as queries
 from tests import brute_force
 from tests.sites import ODD
-from tests.support import assert_rows, write_site
+from tests.support import assert_rows, logged_events, minute, shuffled, table, write_site
 
 ACCEPTED = brute_force.replay(ODD)[2]
 
@@ -70,3 +71,18 @@ def test_clicks_are_credited_to_the_last_page_that_showed_their_article(spark, t
     assert len(credits) > 5
     expected = [(*row[1:], credits[row]) for row in shown]
     assert_rows(queries.attribute_feed_clicks(spark, write_site(tmp_path, tables)), expected)
+
+
+def test_impressions_shuffle_fewer_rows_than_the_lists_behind_them_hold(spark, tmp_path):
+    news = table(spark, "news", [(key, "sports", "", 10_000 - key, 0) for key in range(200)])
+    requests = table(spark, "feed_requests", [(key, minute(key), key % 2, "1") for key in range(500)])
+    clicks = table(spark, "feedback", [(key, minute(key), 7, 0, "click") for key in range(500)])
+    with logged_events(spark, tmp_path / "log") as events:
+        shown = popular_impressions(requests, clicks, news, table(spark, "user_clicks", [(1, 2, "click")]))
+        expected = [
+            (key, position, article, (10_000 - article + (key + 1) * (article == 0)) / 2)
+            for key in range(500)
+            for position, article in enumerate([0, 1, 3, 4, 5, 6] if key % 2 else range(6), 1)
+        ]
+        assert_rows(shown.select("request_id", "position", "news_id", "score"), expected)
+    assert shuffled(events) < 500 * 50

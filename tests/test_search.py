@@ -6,7 +6,16 @@ from broadsheet.functions.vectors import from_array
 from broadsheet.operators.search import exact, kernels, matches, mutual_matches, search_report, tiles, top_matches
 from broadsheet.sources.locations import Location
 from tests import brute_force
-from tests.support import assert_approximates, assert_rows, in_order, logged_events, rows_of, table, with_peak_memory
+from tests.support import (
+    assert_approximates,
+    assert_rows,
+    in_order,
+    logged_events,
+    rows_of,
+    shuffled,
+    table,
+    with_peak_memory,
+)
 
 
 def vectors(spark, name: str, by_id: dict):
@@ -148,11 +157,6 @@ def test_senseless_options_are_refused(spark, options):
         search(spark, {}, {}, **options)
 
 
-def shuffled(events: list[dict], unit: str = "Records") -> int:
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
-
-
 def directions(count: int, width: int, seed: int) -> dict:
     rows = np.random.default_rng(seed).normal(size=(count, width))
     return dict(enumerate(rows / np.linalg.norm(rows, axis=1, keepdims=True)))
