@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.reactions import reaction_rating
-from broadsheet.operators.least_squares import RatingBlocks, as_messages
+from broadsheet.operators.least_squares import RatingBlocks
 from broadsheet.operators.skew import lookup
 from broadsheet.schemas import PAIR
 from broadsheet.sources.scratch import materialize
@@ -80,7 +80,7 @@ class RatingMatrix:
     def _random_start(self, settings: AlsSettings) -> DataFrame:
         draws = (F.xxhash64("id", F.lit(settings.seed), F.lit(index)) / 2.0**63 for index in range(settings.rank))
         features = F.array(*(draw * math.sqrt(3 / settings.rank) for draw in draws))
-        return as_messages(self._blocks.needed("user_id").withColumn("features", features))
+        return self._blocks.send("user_id", self._blocks.ids("user_id").withColumn("features", features))
 
 
 def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -121,6 +121,9 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, settings: AlsSettings
 
     `ratings` must hold all ratings of those users. Ratings of articles that the model does not know are ignored.
     """
-    blocks = RatingBlocks(lookup(ratings, model.news.select(F.col("id").alias("news_id")), "news_id", "left_semi"))
+    # Both tables are read several times, and `ratings` may be costly to derive.
+    ratings = materialize(ratings.select(*PAIR, "rating"), "ratings")
+    known = lookup(ratings, model.news.select(F.col("id").alias("news_id")), "news_id", "left_semi")
+    blocks = RatingBlocks(materialize(known, "ratings"))
     solved = blocks.solve("user_id", blocks.send("news_id", model.news), settings.rank, settings.reg)
     return solved.select(*FACTOR_COLUMNS)

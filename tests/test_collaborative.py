@@ -12,7 +12,15 @@ from broadsheet.sources.snapshots import Snapshot
 from broadsheet.sources.tables import SiteTables
 from tests import brute_force
 from tests.sites import CRAWLER, ODD
-from tests.support import assert_approximates, assert_rows, read_site, rows_of, sample_tables, sql_rows, user_ids_of
+from tests.support import (
+    assert_approximates,
+    assert_rows,
+    read_site,
+    rows_of,
+    sample_tables,
+    sql_rows,
+    user_ids_of,
+)
 
 ODD_RATINGS = brute_force.ratings(ODD["user_clicks"])
 
@@ -154,3 +162,30 @@ def test_approximate_retrieval_serves_every_user_nearly_as_well(spark, odd_site,
     found = queries.factor_top_k_approx(spark, data_dir)
     assert_approximates(found, exact, vectors, vectors, 0.85)
     assert set(rows_of(found, "user_id")) == {row[:1] for row in exact}
+
+
+def full_matrix(spark, size: int):
+    columns = f"id div {size} AS user_id", f"id % {size} AS news_id", "float(id % 7 / 8) AS rating"
+    return spark.range(size**2).selectExpr(*columns)
+
+
+def test_stored_vectors_travel_as_one_message_per_pair_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "MOST_RATINGS_PER_BLOCK", 1200)
+    vectors = spark.range(60).selectExpr("id", "array(id, -id) AS features")
+    messages = least_squares.RatingBlocks(full_matrix(spark, 60)).send("user_id", vectors).collect()
+    assert len(messages) == 3 * 3
+    assert Counter(key for message in messages for key in message.ids) == dict.fromkeys(range(60), 3)
+    assert all(message.features == [value for key in message.ids for value in (key, -key)] for message in messages)
+
+
+def test_folding_in_derives_its_ratings_once(spark):
+    ratings, derived = full_matrix(spark, 10), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            derived.add(len(batch))
+            yield batch
+
+    model = als.train_als(ratings, als.AlsSettings(iterations=1))
+    assert als.fold_in_users(model, ratings.mapInArrow(counting, ratings.schema)).count() == 10
+    assert derived.value == 100
