@@ -1,7 +1,7 @@
 """Factorise the rating matrix by alternating least squares with explicit ratings."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -69,7 +69,7 @@ class RatingMatrix:
         if settings.iterations < 1:
             raise ValueError(f"iterations must be at least 1, got {settings.iterations}")
         blocks, terms = self._blocks, (settings.rank, settings.reg)
-        sent = self._random_start(settings) if users is None else blocks.send("user_id", users)
+        sent = self._start(settings, users)
         for step, side in enumerate(["news_id", "user_id"] * (settings.iterations - 1), 1):
             sent = blocks.solve_and_send(side, sent, *terms)
             if step % _HALF_STEPS_PER_CHECKPOINT == 0:
@@ -77,7 +77,19 @@ class RatingMatrix:
         news = blocks.solve("news_id", sent, *terms).select(*FACTOR_COLUMNS)
         return FactorModel(blocks.solve("user_id", blocks.send("news_id", news), *terms), news)
 
-    def _random_start(self, settings: AlsSettings) -> DataFrame:
+    def next_users(self, settings: AlsSettings, users: DataFrame | None = None) -> DataFrame:
+        """The user vectors one iteration on. The article vectors in between are passed along and not stored."""
+        blocks, terms = self._blocks, (settings.rank, settings.reg)
+        return blocks.solve("user_id", blocks.solve_and_send("news_id", self._start(settings, users), *terms), *terms)
+
+    def next_news(self, settings: AlsSettings, users: DataFrame | None = None) -> DataFrame:
+        """The article vectors of that same iteration."""
+        solved = self._blocks.solve("news_id", self._start(settings, users), settings.rank, settings.reg)
+        return solved.select(*FACTOR_COLUMNS)
+
+    def _start(self, settings: AlsSettings, users: DataFrame | None) -> DataFrame:
+        if users is not None:
+            return self._blocks.send("user_id", users)
         draws = (F.xxhash64("id", F.lit(settings.seed), F.lit(index)) / 2.0**63 for index in range(settings.rank))
         features = F.array(*(draw * math.sqrt(3 / settings.rank) for draw in draws))
         return self._blocks.send("user_id", self._blocks.ids("user_id").withColumn("features", features))
@@ -104,16 +116,16 @@ def train_until_converged(
     matrix, users = RatingMatrix(ratings), None
     history: list[Progress] = []
     while True:
-        model = matrix.fit(replace(settings, iterations=1), users)
-        count, error, penalty = model.users.agg(F.sum("ratings"), F.sum("squared_error"), F.sum("penalty")).first()
+        before, users = users, matrix.next_users(settings, users)
+        count, error, penalty = users.agg(F.sum("ratings"), F.sum("squared_error"), F.sum("penalty")).first()
         if not count:
-            return model, history
+            break
         loss = (error + penalty) / count
         converged = bool(history) and history[-1].loss - loss < tolerance * history[-1].loss
         history.append(Progress(len(history) + 1, loss, math.sqrt(error / count), converged))
         if converged or len(history) >= settings.iterations:
-            return model, history
-        users = model.users
+            break
+    return FactorModel(users, matrix.next_news(settings, before)), history
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:

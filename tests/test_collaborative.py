@@ -189,3 +189,14 @@ def test_folding_in_derives_its_ratings_once(spark):
     model = als.train_als(ratings, als.AlsSettings(iterations=1))
     assert als.fold_in_users(model, ratings.mapInArrow(counting, ratings.schema)).count() == 10
     assert derived.value == 100
+
+
+def test_converging_stores_only_the_last_article_vectors(spark, monkeypatch):
+    ratings, settings = full_matrix(spark, 10), als.AlsSettings(iterations=3)
+    expected = vectors_of(als.train_als(ratings, settings).factors())
+    stored, solve = [], least_squares.RatingBlocks.solve
+    monkeypatch.setattr(least_squares.RatingBlocks, "solve", lambda *args: stored.append(args[1]) or solve(*args))
+    model, _ = als.train_until_converged(ratings, settings, tolerance=0)
+    assert Counter(stored) == {"user_id": 3, "news_id": 1}
+    for found, wanted in zip(vectors_of(model.factors()), expected):
+        assert_same_vectors(found, wanted)
