@@ -6,6 +6,7 @@ import pytest
 
 from broadsheet.operators import als, least_squares
 from broadsheet.operators.collaborative import recommend_collaborative
+from broadsheet.operators.evaluation import try_settings
 from broadsheet.plans import models
 from broadsheet.queries import collaborative as queries
 from broadsheet.sources.snapshots import Snapshot
@@ -200,3 +201,14 @@ def test_converging_stores_only_the_last_article_vectors(spark, monkeypatch):
     assert Counter(stored) == {"user_id": 3, "news_id": 1}
     for found, wanted in zip(vectors_of(model.factors()), expected):
         assert_same_vectors(found, wanted)
+
+
+def test_tuning_knows_the_training_error_without_predicting_the_training_ratings(spark, monkeypatch):
+    ratings = full_matrix(spark, 10)
+    train, test = ratings.where("user_id != news_id"), ratings.where("user_id = news_id")
+    predicted, predict = [], als.FactorModel.predict
+    monkeypatch.setattr(als.FactorModel, "predict", lambda *args: predicted.append(args[1].count()) or predict(*args))
+    (trial,) = try_settings(train, test, [als.AlsSettings(iterations=2)])
+    assert predicted == [10]
+    misses = (np.diff(rows_of(predict(trial.model, rows), "rating", "prediction")) for rows in (train, test))
+    assert tuple(trial.errors) == pytest.approx((90, 10, *(np.sqrt(np.mean(miss**2)) for miss in misses)), rel=1e-7)
