@@ -29,7 +29,8 @@ FEWEST_RATINGS_PER_BLOCK = 40_000
 
 OTHER_SIDE = dict(zip(PAIR, reversed(PAIR)))
 
-_IDS_PER_STEP = 2**14
+_IDS_PER_STEP = 2**12
+_RATINGS_PER_STEP = 2**15
 _BLOCK = """side string, block int, ids array<long>, counts array<long>, split array<boolean>, other_ids array<long>,
     others array<int>, ratings array<float>, routes array<long>"""
 # The `features` of `ids` and one block's share of the `moments` of `split_ids`, each laid end to end.
@@ -145,12 +146,17 @@ def as_messages(vectors: DataFrame) -> DataFrame:
 
 
 def _pack(ratings: pa.Table) -> pa.Table:
-    ratings = ratings.sort_by([("id", "ascending"), ("other_id", "ascending")])
-    ids, starts, owners, counts = np.unique(ratings["id"], return_index=True, return_inverse=True, return_counts=True)
-    other_ids, others = np.unique_inverse(ratings["other_id"].to_numpy())
-    split = ratings["split"].to_numpy()
-    routes = np.unique((ratings["other_block"].to_numpy().astype(np.int64) * len(ids) + owners)[~split])
-    block = _Block(ids, counts, split[starts], other_ids, others.astype(np.int32), ratings["rating"].to_numpy(), routes)
+    order = pc.sort_indices(ratings, [("id", "ascending"), ("other_id", "ascending")]).to_numpy().view(np.int64)
+
+    def column(name: str) -> np.ndarray:
+        return ratings[name].to_numpy()[order]
+
+    ids, starts, counts = np.unique(column("id"), return_index=True, return_counts=True)
+    other_ids = _distinct(ratings["other_id"].to_numpy())
+    others = np.searchsorted(other_ids, column("other_id")).astype(np.int32)
+    split, owners = column("split"), np.repeat(np.arange(len(ids), dtype=np.int32), counts)
+    routes = _distinct((column("other_block").astype(np.int64) * len(ids) + owners)[~split])
+    block = _Block(ids, counts, split[starts], other_ids, others, column("rating"), routes)
     arrays = {name: _lists(array[None]) for name, array in block._asdict().items()}
     return pa.table({"side": ratings["side"][:1], "block": ratings["block"][:1], **arrays})
 
@@ -160,15 +166,18 @@ def _solve_block(block: _Block, messages: pa.Table, rank: int, reg: float) -> tu
     completed = _from_shares(_flat(messages["split_ids"]), _flat(messages["moments"]), rank, reg)
     known_ids = np.concatenate([_flat(messages["ids"]), completed["id"].to_numpy()])
     known = np.concatenate([_flat(messages["features"]), _flat(completed["features"])]).reshape(-1, rank)
-    fixed = known[pc.index_in(block.other_ids, pa.array(known_ids)).to_numpy()].T.astype(float, order="C")
+    places = pc.index_in(block.other_ids, pa.array(known_ids)).to_numpy()
 
     starts = np.cumsum(block.counts) - block.counts
+    steps = starts // _RATINGS_PER_STEP + np.arange(len(starts)) // _IDS_PER_STEP
     solved, shares = [completed[:0]], [np.zeros((0, _moment_count(rank)))]
-    for step in (slice(first, first + _IDS_PER_STEP) for first in range(0, len(starts), _IDS_PER_STEP)):
+    for _, first, size in zip(*np.unique(steps, return_index=True, return_counts=True)):
+        step = slice(first, first + size)
         firsts, sizes = starts[step], block.counts[step]
         rows = slice(firsts[0], firsts[-1] + sizes[-1])
+        fixed = known.take(places[block.others[rows]], axis=0).T.astype(float, order="C")
         # With the rating as one more element, one symmetric matrix holds both sides of the equations.
-        terms = [*fixed.take(block.others[rows], axis=1), block.ratings[rows].astype(float)]
+        terms = [*fixed, block.ratings[rows].astype(float)]
         sums = [np.add.reduceat(terms[a] * terms[b], firsts - firsts[0]) for a, b in zip(*np.triu_indices(rank + 1))]
         moments = np.array([sizes, *sums]).T
         solved.append(_solve(block.ids[step], moments, rank, reg))
@@ -236,6 +245,12 @@ def _solve(ids: np.ndarray, moments: np.ndarray, rank: int, reg: float) -> pa.Ta
     return pa.table(columns, names=["id", "ratings", "features", "squared_error", "penalty"])
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """`np.unique` by sorting, which takes far less memory than its hash table."""
+    ascending = np.sort(values)
+    return np.concatenate([ascending[:1], ascending[1:][ascending[1:] != ascending[:-1]]])
+
+
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 

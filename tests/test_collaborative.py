@@ -2,6 +2,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from broadsheet.operators import als, least_squares
@@ -21,6 +22,7 @@ from tests.support import (
     sample_tables,
     sql_rows,
     user_ids_of,
+    with_peak_memory,
 )
 
 ODD_RATINGS = brute_force.ratings(ODD["user_clicks"])
@@ -212,3 +214,17 @@ def test_tuning_knows_the_training_error_without_predicting_the_training_ratings
     assert predicted == [10]
     misses = (np.diff(rows_of(predict(trial.model, rows), "rating", "prediction")) for rows in (train, test))
     assert tuple(trial.errors) == pytest.approx((90, 10, *(np.sqrt(np.mean(miss**2)) for miss in misses)), rel=1e-7)
+
+
+def test_a_block_is_solved_without_holding_a_vector_for_each_of_its_ratings():
+    users, news = np.divmod(np.arange(1_000_000), 500)
+    columns = {"id": users, "other_id": news, "split": users < 0, "rating": np.ones(len(users), np.float32)}
+    stored = least_squares._pack(pa.table(columns | dict.fromkeys(["side", "block", "other_block"], 0 * users)))
+    block = least_squares._Block(*(stored[name][0].values.to_numpy(False) for name in least_squares._Block._fields))
+    traits = np.random.default_rng(1).random((500, 10), np.float32)
+    sent = {"ids": news[:500], "features": traits.ravel(), "split_ids": news[:0], "moments": np.zeros(0)}
+    messages = pa.table({name: [values] for name, values in sent.items()})
+    (solved, _), peak = with_peak_memory(lambda: least_squares._solve_block(block, messages, 10, 0.1))
+    best = np.linalg.solve(traits.T @ traits + 0.1 * 500 * np.eye(10), traits.sum(axis=0))
+    np.testing.assert_allclose(solved["features"].to_pylist(), [best] * 2000, atol=1e-5)
+    assert peak < len(users) * traits[0].nbytes / 2
