@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.llm.tables import draw, join_measured, one_per_id, texts
-from broadsheet.llm.words import WORD
+from broadsheet.llm.words import QUICK_WORD
 from broadsheet.operators.skew import lookup
 from broadsheet.sources.scratch import materialize
 from broadsheet.sources.tables import constant_table
@@ -132,7 +132,7 @@ def sample_mixture(
 
 def _profiled(documents: DataFrame, topic: str | Mapping[str, Sequence[str]], *more: Column) -> DataFrame:
     given = [F.col(topic).alias("topic")] if isinstance(topic, str) else []
-    tokens = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
+    tokens = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(QUICK_WORD), 0)
     tokenised = texts(documents, "source", "lang", *given, *more).withColumn("tokens", tokens)
     counted = tokenised.withColumn("n_tokens", F.size("tokens").cast("long"))
     if given:

@@ -1,11 +1,14 @@
 """The words that phrases and templates are matched on: ASCII letters and digits, and anything beyond ASCII."""
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The same pattern with every separator listed. Java looks those up in one table, but tries ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(0x80) if chr(code) not in digits + ascii_lowercase)
+QUICK_WORD = f"[^{_SEPARATORS}]+"
 
 _SEPARATORS_TO_SPACES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 

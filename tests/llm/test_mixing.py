@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from itertools import product
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm import mixing
 from broadsheet.llm.mixing import Tempered, mix, profile, sample_mixture
+from broadsheet.llm.words import WORD
 from tests.llm.corpora import odd_documents
 from tests.support import assert_rows, rows_of, table
 
@@ -82,3 +84,14 @@ def test_a_column_may_give_the_topic(spark):
 def test_no_documents(spark):
     mixture = mix(profile(odd_documents(spark, {})))
     assert mixture.converged and mixture.documents.isEmpty() and mixture.marginals.isEmpty()
+
+
+def test_words_are_found_without_slow_character_ranges(spark, monkeypatch):
+    patterns, extract = [], F.regexp_extract_all
+    monkeypatch.setattr(F, "regexp_extract_all", lambda *args: patterns.append(args[1]) or extract(*args))
+    rows = [(code, f"a{chr(code)}B", "web", "en") for code in [*range(0x100), 0x4E2D, 0x1F600]]
+    counted = profile(table(spark, "doc_id long, text string, source string, lang string", rows))
+    expected = [(code, len(re.findall(WORD, text.lower()))) for code, text, _, _ in rows]
+    assert_rows(counted.select("doc_id", "n_tokens"), expected)
+    (pattern,) = spark.range(1).select(*patterns).first()
+    assert "-" not in pattern
