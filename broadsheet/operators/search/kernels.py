@@ -1,16 +1,16 @@
 """The arithmetic that runs inside a task, on one block of plain vectors."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The most rows, matrix cells, entries and pairs that one step holds in memory, and the longest a shortlist may grow.
+# The most rows, matrix cells and entries that one step holds in memory, and the longest a shortlist may grow.
 _STEP_ROWS = 2_048
 _STEP_CELLS = 2**22
 _STEP_ENTRIES = 2**17
-_STEP_PAIRS = 2**12
 LONGEST_SHORTLIST = 2**22
 # Products of short vectors are so cheap that a step is fastest if its scores stay in the cache.
 _SHORT_VECTOR = 128
@@ -63,8 +63,7 @@ class Block:
         They are summed in index order, so a pair has the same score in any block and from either side.
         """
         scores = np.empty(len(mine))
-        for start in range(0, len(mine), _STEP_PAIRS):
-            part = slice(start, start + _STEP_PAIRS)
+        for part in _entry_steps(self.lengths[mine]):
             lengths = self.lengths[mine[part]]
             pair = np.repeat(np.arange(len(lengths)), lengths)
             stored = np.arange(len(pair)) + (self.starts[mine[part]] - np.cumsum(lengths) + lengths)[pair]
@@ -87,8 +86,7 @@ def running_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _by_entries(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
     """Cut a batch into parts whose vectors store about `_STEP_ENTRIES` values, however long each vector is."""
     lengths = pc.list_value_length(pc.struct_field(batch.column(2), "values")).to_numpy()
-    _, firsts, sizes = np.unique(np.cumsum(lengths) // _STEP_ENTRIES, return_index=True, return_counts=True)
-    return [batch.slice(first, size) for first, size in zip(firsts, sizes)]
+    return [batch[part] for part in _entry_steps(lengths)]
 
 
 def _means(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -300,6 +298,11 @@ def _steps(rows: int, width: int, first: int = 0) -> list[slice]:
     return [slice(first + start, first + min(start + size, rows)) for start in range(0, rows, size)]
 
 
+def _entry_steps(lengths: np.ndarray) -> list[slice]:
+    firsts = np.flatnonzero(np.diff(np.cumsum(lengths) // _STEP_ENTRIES, prepend=-1))
+    return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(lengths)])]
+
+
 def _used_columns(matrix: np.ndarray) -> np.ndarray | slice:
     """The columns that are not all zero, if leaving out the others is worth a copy."""
     (used,) = np.nonzero(matrix.any(axis=0))

@@ -233,3 +233,10 @@ def test_unpacking_a_block_takes_little_more_memory_than_its_matrix():
     matrix, peak = with_peak_memory(lambda: kernels.Block(column).dense(dtype=np.float32, unit=True))
     np.testing.assert_allclose(matrix, 0.1, rtol=1e-6)
     assert peak < 1.5 * matrix.nbytes
+
+
+def test_scoring_pairs_of_long_vectors_takes_little_memory():
+    block, pairs = kernels.Block(sparse_column(10, 1000)), np.arange(5000) % 10
+    scores, peak = with_peak_memory(lambda: block.dot(pairs, np.ones((10, 1000)), pairs))
+    assert scores.tolist() == (1000.0 * (pairs + 1)).tolist()
+    assert peak < 16 * 2**20
