@@ -3,8 +3,18 @@ import pyarrow as pa
 import pytest
 
 from broadsheet.functions.vectors import from_array
-from broadsheet.operators.search import exact, kernels, matches, mutual_matches, search_report, tiles, top_matches
+from broadsheet.operators.search import (
+    approximate,
+    exact,
+    kernels,
+    matches,
+    mutual_matches,
+    search_report,
+    tiles,
+    top_matches,
+)
 from broadsheet.sources.locations import Location
+from broadsheet.sources.scratch import materialize
 from tests import brute_force
 from tests.support import (
     assert_approximates,
@@ -240,3 +250,23 @@ def test_scoring_pairs_of_long_vectors_takes_little_memory():
     scores, peak = with_peak_memory(lambda: block.dot(pairs, np.ones((10, 1000)), pairs))
     assert scores.tolist() == (1000.0 * (pairs + 1)).tolist()
     assert peak < 16 * 2**20
+
+
+@pytest.mark.parametrize("readable", [True, False])
+def test_queries_find_their_nearest_centres_where_they_lie(spark, monkeypatch, tmp_path, readable):
+    monkeypatch.setattr(approximate, "readable_in_tasks", lambda _: readable)
+    monkeypatch.setattr(approximate, "_CENTRES_PER_BLOCK", 7)
+    queries, centres = directions(30, 6, seed=11), directions(20, 6, seed=12)
+    stored = materialize(vectors(spark, "cell", centres).selectExpr("int(cell) AS cell", "vector"), "centres")
+    with logged_events(spark, tmp_path / "log") as events:
+        routed = approximate._routed(vectors(spark, "query_id", queries), stored, 3)
+        expected = [(key, rank - 1, cell) for key, cell, _, rank in brute_force.top_matches(queries, centres, 3)]
+        assert_rows(routed.selectExpr("query_id", "posexplode(cells)"), expected)
+    assert (shuffled(events) == 0) == readable
+
+
+def test_queries_unpacked_on_demand_find_the_same_items(monkeypatch):
+    monkeypatch.setattr(kernels, "_HELD_CELLS", 0)
+    monkeypatch.setattr(kernels, "_STEP_ENTRIES", 12)
+    queries, items = awkward_vectors(40, seed=1), awkward_vectors(90, seed=2)
+    assert best_in_tile(queries, items, 5) == in_order(row[:2] for row in brute_force.top_matches(queries, items, 5))
