@@ -191,10 +191,13 @@ def _address(block: _Block, solved: pa.Table, shares: np.ndarray, rank: int, blo
 
 
 def _forward(stored: pa.Table, vectors: pa.Table) -> pa.Table:
-    ids = _flat(stored["ids"])
+    """Messages with a block's `vectors`. That of a split id may be missing, as only one of its blocks is given it."""
+    ids, routes = _flat(stored["ids"]), _flat(stored["routes"])
     own = vectors["features"].take(pc.index_in(ids, vectors["id"]))
-    features = _flat(own).reshape(len(ids), pc.max(pc.list_value_length(own)).as_py() or 0)
-    return _messages(ids, features, _flat(stored["routes"]), ids[:0], np.zeros(0), 0)
+    given, rank = np.asarray(pc.is_valid(own), bool), pc.max(pc.list_value_length(own)).as_py() or 0
+    features = np.zeros((len(ids), rank), np.float32)
+    features[given] = _flat(own).reshape(given.sum(), rank)
+    return _messages(ids, features, routes[given[routes % len(ids)]], ids[:0], np.zeros(0), 0)
 
 
 def _messages(
