@@ -9,6 +9,7 @@ from broadsheet.operators.search import (
     kernels,
     matches,
     mutual_matches,
+    outlines,
     search_report,
     tiles,
     top_matches,
@@ -270,3 +271,57 @@ def test_queries_unpacked_on_demand_find_the_same_items(monkeypatch):
     monkeypatch.setattr(kernels, "_STEP_ENTRIES", 12)
     queries, items = awkward_vectors(40, seed=1), awkward_vectors(90, seed=2)
     assert best_in_tile(queries, items, 5) == in_order(row[:2] for row in brute_force.top_matches(queries, items, 5))
+
+
+def as_block(name: str, by_id: dict, **constants) -> pa.Table:
+    stored = [
+        {"size": len(values), "indices": np.flatnonzero(values), "values": values[values != 0]}
+        for values in by_id.values()
+    ]
+    repeated = {column: [value] * len(by_id) for column, value in constants.items()}
+    return pa.table({name: list(by_id), "vector": stored, **repeated})
+
+
+def search_in_blocks(monkeypatch, queries: dict, items: dict, k: int, excluded=(), **columns) -> tuple[list, int]:
+    """The matches of one block of queries, and how many pairs were multiplied to find them."""
+    multiplied, offer, offer_pairs = [], kernels.Shortlist.offer, kernels.Shortlist.offer_pairs
+
+    def counted(method):
+        return lambda *args: multiplied.append(args[-1].size) or method(*args)
+
+    monkeypatch.setattr(kernels.Shortlist, "offer", counted(offer))
+    monkeypatch.setattr(kernels.Shortlist, "offer_pairs", counted(offer_pairs))
+    barred = pa.table(list(np.array(list(excluded), int).reshape(-1, 2).T), names=["query_id", "item_id"])
+    block = kernels.QueryBlock(as_block("query_id", queries, cells=[0], **columns), barred, k, False, 6)
+    stored = as_block("item_id", items, cell=0)
+    best = block.best([stored[: len(items) // 2], stored[len(items) // 2 :]]).to_pydict()
+    return in_order(zip(best["query_id"], best["item_id"])), sum(multiplied)
+
+
+@pytest.mark.parametrize("held_cells", [0, 2**22])
+def test_unrelated_texts_are_ruled_out_without_their_product(monkeypatch, held_cells):
+    monkeypatch.setattr(kernels, "_STEP_ROWS", 151)
+    monkeypatch.setattr(kernels, "_HELD_CELLS", held_cells)
+    chance = np.random.default_rng(13)
+    topics = chance.normal(size=(40, 200)) * (chance.random((40, 200)) < 0.08)
+    rows = topics[np.arange(1900) % 40] * chance.uniform(0.5, 1.5, (1900, 200))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[::97], rows[1::101] = 0, rows[1]
+    queries, items = dict(enumerate(rows[:400] * 3)), dict(enumerate(rows[400:]))
+    excluded = {(query, item) for query in queries for item in range(query % 120, 1500, 120)}
+    found, multiplied = search_in_blocks(monkeypatch, queries, items, 2, excluded)
+    assert found == in_order(row[:2] for row in brute_force.top_matches(queries, items, 2, False, excluded))
+    assert multiplied < len(queries) * len(items) / 3
+
+
+@pytest.mark.parametrize("filled", [0.002, 0.05, 1.0])
+def test_outlines_never_rule_out_a_pair_that_reaches_its_bar(filled):
+    chance = np.random.default_rng(14)
+    rows = chance.exponential(size=(201, 1000)) * (chance.random((201, 1000)) < filled)
+    rows[0], rows[1], rows[2] = 1, 0, np.arange(1000) == 5
+    block = kernels.Block(as_block("item_id", dict(enumerate(rows)))["vector"])
+    squares = block.squares(slice(0, len(rows)), outlines.group_columns(rows.sum(axis=0)))
+    sides = outlines.outline(squares), outlines.outline(squares, same_scale=True)
+    scores = block.dense(unit=True) @ block.dense(unit=True).T
+    for bars in np.sort(scores).T[[0, 100, -10, -2, -1]]:
+        assert outlines.may_reach(*sides, bars - 1e-9)[scores >= bars[:, None]].all()
