@@ -49,7 +49,7 @@ def exact_scores(queries: DataFrame, items: DataFrame, wanted: Wanted) -> DataFr
     unsettled = (
         queries.join(to_beat, "query_id", "left")
         .withColumn("length", norm("vector"))
-        .select("query_id", "vector", within_reach.alias("cells"))
+        .select("query_id", "vector", "bar", within_reach.alias("cells"))
         .where(F.size("cells") > 0)
     )
     return best.drop("rank").unionByName(score_tiles(materialize(unsettled, "second-pass"), items, wanted))

@@ -234,7 +234,8 @@ class Shortlist:
 class QueryBlock:
     """One block of queries (`query_id`, `vector`, `cells`), which meets any number of blocks of items in turn.
 
-    `barred` has the (`query_id`, `item_id`) pairs that must not match. Those of other queries are ignored.
+    `barred` has the (`query_id`, `item_id`) pairs that must not match. Those of other queries are ignored. If the
+    queries have a `bar`, matches that score less may be left out.
     """
 
     def __init__(self, queries: pa.Table, barred: pa.Table, k: int, positive_only: bool, decimals: int):
@@ -247,6 +248,7 @@ class QueryBlock:
         self._visits = np.sort(visited * len(queries) + pc.list_parent_indices(queries["cells"]).to_numpy())
         rows = pc.index_in(barred["query_id"], self.ids)
         self._barred = pa.table({"row": rows, "item_id": barred["item_id"]}).drop_null()
+        self._bars = queries["bar"] if "bar" in queries.column_names else pa.nulls(len(queries), pa.float64())
         # A query has no bar to sift by until it has met some items.
         self._unsifted_steps = np.ones(len(self.left), int)
 
@@ -256,7 +258,7 @@ class QueryBlock:
         There is at least one block of items (`item_id`, `vector`, `cell`), and only one is held at a time.
         """
         numbers = pa.table({"row": np.arange(len(self.left))})
-        kept, to_reach = [], np.full(len(self.left), -np.inf)
+        kept, to_reach = [], np.fmax(self._bars.fill_null(-np.inf).to_numpy(), -np.inf)
         for items in blocks:
             items = items.sort_by("cell")
             right, ids = Block(items["vector"]), items["item_id"].to_numpy()
@@ -264,12 +266,14 @@ class QueryBlock:
             shortlist.require(to_reach)
             self._screen(items, shortlist)
             found = shortlist.best(numbers, items.select(["item_id", "cell"]))
+            if kept and not len(found):
+                continue
             if kept:
                 found = pa.concat_tables([*kept, found]).sort_by(_BEST_FIRST)
             rows = found["row"].to_numpy()
             places = _places(rows)
             last = places == self.k - 1
-            to_reach[rows[last]] = found["rounded"].to_numpy()[last]
+            to_reach[rows[last]] = np.maximum(to_reach[rows[last]], found["rounded"].to_numpy()[last])
             kept = [found.filter(places < self.k)]
         return kept[0].set_column(0, "query_id", self.ids.take(kept[0]["row"]))
 

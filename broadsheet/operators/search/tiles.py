@@ -76,7 +76,7 @@ def score_tiles(queries: DataFrame, items: DataFrame, wanted: Wanted, per_cell:
 
     `queries` has `query_id`, `vector` and the array `cells` to visit; `items` has `item_id`, `vector` and `cell`.
     Both are read more than once. Callers keep the range of cell numbers bounded, as the layout is in the plan.
-    With `per_cell`, no two cells share a tile.
+    With `per_cell`, no two cells share a tile. If `queries` has a `bar`, matches that score less may be left out.
     """
     visits = queries.select("query_id", "vector", F.posexplode("cells").alias("turn", "cell"))
     shards, all_queries, width = _pack(visits, items, per_cell)

@@ -325,3 +325,13 @@ def test_outlines_never_rule_out_a_pair_that_reaches_its_bar(filled):
     scores = block.dense(unit=True) @ block.dense(unit=True).T
     for bars in np.sort(scores).T[[0, 100, -10, -2, -1]]:
         assert outlines.may_reach(*sides, bars - 1e-9)[scores >= bars[:, None]].all()
+
+
+def test_the_second_pass_returns_only_items_that_can_beat_the_first(spark, monkeypatch):
+    monkeypatch.setattr(exact, "FIRST_PASS_ITEMS", 2)
+    passes, score_tiles = [], exact.score_tiles
+    monkeypatch.setattr(exact, "score_tiles", lambda *args: passes.append(score_tiles(*args)) or passes[-1])
+    items = {7: [1.0, 9.0], 8: [1.0, -9.0], 1: [1.0, 2.0], 2: [0.5, 2.0], 3: [0.2, 2.0]}
+    queries = {1: [1.0, 0.0]}
+    assert_rows(search(spark, queries, items, 2), [(1, 1, 1.0, 1), (1, 7, 1.0, 2)])
+    assert rows_of(passes[1], "item_id") == [(1,)]
