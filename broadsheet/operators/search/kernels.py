@@ -260,8 +260,8 @@ class QueryBlock:
         numbers = pa.table({"row": np.arange(len(self.left))})
         kept, to_reach = [], np.fmax(self._bars.fill_null(-np.inf).to_numpy(), -np.inf)
         for items in blocks:
-            items = items.sort_by("cell")
-            right, ids = Block(items["vector"]), items["item_id"].to_numpy()
+            items, right = _longest_first(items)
+            ids = items["item_id"].to_numpy()
             shortlist = Shortlist(self.left, right, ids, self.k, self.positive_only, self.decimals)
             shortlist.require(to_reach)
             self._screen(items, shortlist)
@@ -284,9 +284,14 @@ class QueryBlock:
         barred = pa.table({"row": self._barred["row"], "column": columns}).drop_null().sort_by("column")
         barred_rows, barred_columns = (column.to_numpy() for column in barred.columns)
 
-        for cell, first, size in zip(*np.unique(cells, return_index=True, return_counts=True)):
+        for cell, first, size in np.transpose(np.unique(cells, return_index=True, return_counts=True))[::-1]:
             visitors = self._visits[_between(self._visits, cell * count, (cell + 1) * count)] - cell * count
             for part in _steps(size if len(visitors) else 0, shortlist.right.width, first):
+                # The items only get shorter from here, and no screened score exceeds its item's relative length.
+                reach = shortlist.right.norms[part].max() / shortlist.longest
+                visitors = visitors[~(shortlist.bar[visitors] > reach)]
+                if not len(visitors):
+                    break
                 in_part = _between(barred_columns, part.start, part.stop)
                 self._meet(visitors, part, (barred_rows[in_part], barred_columns[in_part] - part.start), shortlist)
 
@@ -386,6 +391,16 @@ def best_both_ways(members: pa.Table, k: int, decimals: int) -> pa.Table:
     return pa.concat_tables(way.best(own.select(["query_id"]), other.select(["item_ids"])) for way, own, other in ways)
 
 
+def _longest_first(items: pa.Table) -> tuple[pa.Table, Block]:
+    """Items and their vectors by descending cell and length. Those of equal length, such as unit vectors, stay put."""
+    vectors = Block(items["vector"])
+    order = np.lexsort((-vectors.norms.astype(np.float32), -items["cell"].to_numpy()))
+    if (np.diff(order) > 0).all():
+        return items, vectors
+    items = items.take(order)
+    return items, Block(items["vector"])
+
+
 def _steps(rows: int, width: int, first: int = 0) -> list[slice]:
     size = min(_STEP_ROWS, _SHORT_STEP_ROWS if width <= _SHORT_VECTOR else max(1, _STEP_CELLS // width))
     return [slice(first + start, first + min(start + size, rows)) for start in range(0, rows, size)]

@@ -129,9 +129,13 @@ def _scored(queries: DataFrame, items: DataFrame) -> str:
 
 def _sweep(queries: DataFrame, items: DataFrame, wanted: Wanted, count: int, width: int, share: float) -> DataFrame:
     """The best matches of `count` queries that visit a `share` of the items. Every input row is shuffled once."""
+    # Long items come first, as they raise the scores that the others must beat.
+    length = (F.col("length") if "length" in items.columns else F.lit(1)).cast("float").alias("length")
     # Very sparse items that lie together use few columns between them, and only those are multiplied.
-    in_order = [F.desc("cell"), F.size("vector.values") <= _FEW_ENTRIES, F.get("vector.indices", 0), "item_id"]
-    stored = items.select("item_id", "vector", "cell").repartitionByRange(*in_order).sortWithinPartitions(*in_order)
+    by_columns = [F.size("vector.values") <= _FEW_ENTRIES, F.get("vector.indices", 0)]
+    in_order = [F.desc("cell"), F.desc("length"), *by_columns, "item_id"]
+    measured = items.select("item_id", "vector", "cell", length)
+    stored = measured.repartitionByRange(*in_order).sortWithinPartitions(*in_order)
     files = sorted(materialize(stored, "swept-items").inputFiles())
 
     item_rows = min(block_rows(width), max(1, _SWEPT_CELLS // max(width, 1)))

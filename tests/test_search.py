@@ -335,3 +335,12 @@ def test_the_second_pass_returns_only_items_that_can_beat_the_first(spark, monke
     queries = {1: [1.0, 0.0]}
     assert_rows(search(spark, queries, items, 2), [(1, 1, 1.0, 1), (1, 7, 1.0, 2)])
     assert rows_of(passes[1], "item_id") == [(1,)]
+
+
+def test_a_query_leaves_a_cell_once_the_rest_is_too_short(monkeypatch):
+    monkeypatch.setattr(kernels, "_STEP_ROWS", 20)
+    queries, lengths = directions(30, 2, seed=15), np.random.default_rng(16).uniform(0.96, 1.04, 2000)
+    items = {key: unit * lengths[key] for key, unit in directions(2000, 2, seed=17).items()}
+    found, multiplied = search_in_blocks(monkeypatch, queries, items, 3)
+    assert found == in_order(row[:2] for row in brute_force.top_matches(queries, items, 3))
+    assert multiplied < len(queries) * len(items) / 4
