@@ -344,3 +344,19 @@ def test_a_query_leaves_a_cell_once_the_rest_is_too_short(monkeypatch):
     found, multiplied = search_in_blocks(monkeypatch, queries, items, 3)
     assert found == in_order(row[:2] for row in brute_force.top_matches(queries, items, 3))
     assert multiplied < len(queries) * len(items) / 4
+
+
+def test_routing_takes_no_more_memory_for_a_longer_batch(spark, monkeypatch):
+    monkeypatch.setattr(approximate, "_VISITS_PER_STEP", 20_000)
+    centres = vectors(spark, "cell", directions(200, 6, seed=12)).selectExpr("int(cell) AS cell", "vector")
+    stored, queries = materialize(centres, "centres"), vectors(spark, "query_id", {})
+    monkeypatch.setattr(type(queries), "mapInArrow", lambda _, task, schema: task)
+    route = approximate._routed(queries, stored, 200)
+
+    def peak_for(count: int) -> int:
+        batches = as_block("query_id", directions(count, 6, seed=11)).to_batches()
+        routed, peak = with_peak_memory(lambda: sum(map(len, route(iter(batches)))))
+        assert routed == count
+        return peak
+
+    assert 2 * peak_for(200) > peak_for(3000)
