@@ -360,3 +360,15 @@ def test_routing_takes_no_more_memory_for_a_longer_batch(spark, monkeypatch):
         return peak
 
     assert 2 * peak_for(200) > peak_for(3000)
+
+
+@pytest.mark.parametrize("count", [12, 25])
+def test_many_centres_are_ranked_without_scoring_them_singly(spark, monkeypatch, count):
+    monkeypatch.setattr(approximate, "_CENTRES_PER_BLOCK", 7)
+    monkeypatch.setattr(approximate, "QueryBlock", None)
+    queries, centres = directions(30, 6, seed=11) | {30: np.zeros(6)}, directions(20, 6, seed=12)
+    centres = {20: centres[3]} | centres
+    stored = materialize(vectors(spark, "cell", centres).selectExpr("int(cell) AS cell", "vector"), "centres")
+    routed = approximate._routed(vectors(spark, "query_id", queries), stored, count)
+    expected = [(key, rank - 1, cell) for key, cell, _, rank in brute_force.top_matches(queries, centres, count)]
+    assert_rows(routed.selectExpr("query_id", "posexplode(cells)"), expected)
