@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.reactions import CLICK, HATE, LIKE, OPINIONS, PLACEHOLDER, count_change, flag
 from broadsheet.operators.counts import COUNTERS, reaction_counts, starting_counters
 from broadsheet.operators.feedback import (
+    CALL_COLUMNS,
     CALL_ORDER,
     accepted_calls,
     distinct_calls,
@@ -53,21 +54,33 @@ def news_detail_as_of(requests: DataFrame, feedback: DataFrame, news: DataFrame,
     return counters_as_of(requests, feedback, starting_counters(news, reactions), reactions)
 
 
-def counters_as_of(requests: DataFrame, feedback: DataFrame, counters: DataFrame, reactions: DataFrame) -> DataFrame:
-    """`news_detail_as_of` from the `counters` before the calls. `reactions` need hold only the pairs that occur."""
+def counters_as_of(
+    requests: DataFrame, feedback: DataFrame, counters: DataFrame, reactions: DataFrame, repeats: bool = True
+) -> DataFrame:
+    """`news_detail_as_of` from the `counters` before the calls. `reactions` need hold only the pairs that occur.
+
+    A caller whose `feedback` has no `repeats` can say so, which spares a shuffle of all calls.
+    """
     # Calls have no request id, and nulls sort first: at equal times they come before the requests.
     order = ["ts", "request_id", "event_id"]
     sent = _timeline(feedback, requests)
     asked = requests.select("request_id", "ts", *PAIR).distinct()
-    by_pair = _timeline(_stored_opinions(reactions), distinct_calls(well_formed(feedback).where(is_opinion())), asked)
+    opinions = well_formed(feedback).where(is_opinion()).select(*CALL_COLUMNS)
+    by_pair = _timeline(_stored_opinions(reactions), distinct_calls(opinions) if repeats else opinions, asked)
     informed = previous_value(by_pair, PAIR, order, "action", "opinion_before", sent.where(~is_click()))
+    is_request = F.isnotnull("request_id")
+    viewer = (F.when(is_request, F.col(name)).alias(name) for name in ("user_id", "opinion_before"))
+    telling = informed.where(F.isnotnull("ts") & (is_request | ~F.col("action").eqNullSafe(F.col("opinion_before"))))
     # Only an article that has counters becomes `known`, which drops the others without a join.
     steps = _timeline(
         counters.withColumn("known", F.lit(1)),
-        _click_steps(feedback),
-        informed.where(F.isnotnull("ts")).select(*PAIR, *order, "opinion_before", *_opinion_steps()),
+        _click_steps(feedback, repeats),
+        telling.select("news_id", *order, *viewer, *_opinion_steps()),
     )
-    totals = running_totals(steps, ["news_id"], order, [*COUNTERS, "known"], sent)
+    # The calls of one moment may be added up in any order. One byte is enough to part a burst of them between tasks.
+    lot = F.pmod(F.xxhash64("event_id"), F.lit(128)).cast("byte")
+    steps, sent = (rows.withColumn("lot", lot).drop("event_id") for rows in (steps, sent))
+    totals = running_totals(steps, ["news_id"], ["ts", "request_id", "lot"], [*COUNTERS, "known"], sent)
     flags = [flag("opinion_before", LIKE).alias("liked"), flag("opinion_before", HATE).alias("hated")]
     return totals.where("request_id IS NOT NULL AND known > 0").select("request_id", *PAIR, *COUNTERS, *flags)
 
@@ -105,9 +118,9 @@ def _stored_opinions(reactions: DataFrame) -> DataFrame:
     return reactions.where(F.col("react").isin(*OPINIONS)).select(*PAIR, F.col("react").alias("action"))
 
 
-def _click_steps(feedback: DataFrame) -> DataFrame:
-    clicks = well_formed(feedback).where(is_click()).select("news_id", *CALL_ORDER).distinct()
-    return clicks.withColumn("click_count", F.lit(1))
+def _click_steps(feedback: DataFrame, repeats: bool = True) -> DataFrame:
+    clicks = well_formed(feedback).where(is_click()).select("news_id", *CALL_ORDER)
+    return (clicks.distinct() if repeats else clicks).withColumn("click_count", F.lit(1))
 
 
 def _logged_opinion_steps(feedback: DataFrame, reactions: DataFrame) -> DataFrame:

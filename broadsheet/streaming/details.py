@@ -15,6 +15,7 @@ from broadsheet.plans.feedback import count_calls, log_calls
 from broadsheet.plans.site import start_counters, start_news
 from broadsheet.schemas import PAIR
 from broadsheet.sources.scratch import materialize
+from broadsheet.sources.sizing import narrowed
 from broadsheet.sources.snapshots import Snapshot, next_snapshot
 from broadsheet.streaming.runner import each_once, no_rows, part_of, publish_batches, together
 
@@ -70,8 +71,10 @@ def _settle(site: Snapshot, rows: DataFrame) -> None:
     touched = site.read("user_clicks", needed=pairs).join(pairs.distinct(), PAIR, "left_semi")
     before = materialize(touched, "reactions")
 
-    asked = requests.select("news_id")
-    seen = counters_as_of(requests, calls, site.read("counters", needed=asked), before).drop(*PAIR)
+    # Stored once each, the ids are few enough to keep the other articles' calls and texts out of the shuffles.
+    asked = materialize(requests.select("news_id").distinct(), "asked")
+    counters = site.read("counters", needed=asked)
+    seen = counters_as_of(requests, narrowed(calls, asked), counters, before, repeats=False).drop(*PAIR)
     texts = site.read("article_texts", needed=asked).select("news_id", "category", "content")
     cards = lookup(requests.join(seen, "request_id", "left"), texts, "news_id", "left", like=requests)
     found = F.isnotnull("click_count").alias("found")
