@@ -2,10 +2,11 @@
 
 `top_matches` sets copies aside, `exact` or `approximate` decides which cells of items each query must visit, and
 `tiles` does the scoring in blocks of bounded size that emit only their best `k` rows per query. Where the items are
-their own queries, `mutual_matches` scores each pair once.
+their own queries, `mutual_matches` scores each pair once. Where a query is the mean of some of the items,
+`matches_by_example` forms it inside the task that scores it.
 """
 
 from broadsheet.operators.search.approximate import search_report
-from broadsheet.operators.search.matches import mutual_matches, top_matches
+from broadsheet.operators.search.matches import matches_by_example, mutual_matches, top_matches
 
-__all__ = ["mutual_matches", "search_report", "top_matches"]
+__all__ = ["matches_by_example", "mutual_matches", "search_report", "top_matches"]

@@ -27,6 +27,11 @@ def small_site(spark, tmp_path_factory) -> SiteTables:
     return SiteTables(spark, write_site(tmp_path_factory.mktemp("small"), sites.SMALL))
 
 
+@pytest.fixture(scope="session")
+def wordy_site(spark, tmp_path_factory) -> SiteTables:
+    return SiteTables(spark, write_site(tmp_path_factory.mktemp("wordy"), sites.wordy()))
+
+
 @pytest.fixture(scope="session")
 def empty_site(spark, tmp_path_factory) -> SiteTables:
     return SiteTables(spark, write_site(tmp_path_factory.mktemp("empty"), {}))

@@ -130,3 +130,14 @@ def _odd_site() -> dict[str, list[tuple]]:
 
 
 ODD = _odd_site()
+
+
+def wordy() -> dict:
+    """A few long articles, each liked by many users. The texts are random Han characters, made up for the tests."""
+    draw = random.Random(7)
+    words = ["".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(2)) for _ in range(5000)]
+    return {
+        "users": [(user_id, f"reader{user_id}") for user_id in range(300)],
+        "news": [(news_id, "long", " ".join(draw.sample(words, 500)), news_id, 0) for news_id in range(60)],
+        "user_clicks": [(user_id, news_id, "like") for user_id in range(300) for news_id in draw.sample(range(60), 30)],
+    }
