@@ -1,6 +1,9 @@
+from collections import Counter
+
 import pytest
 
 from broadsheet.session import build_session
+from broadsheet.sources import scratch
 from broadsheet.sources.snapshots import Snapshot
 from broadsheet.sources.tables import SiteTables
 from tests import sites
@@ -42,6 +45,14 @@ def target(tmp_path) -> str:
     return str(tmp_path / "target")
 
 
+@pytest.fixture
+def scratch_tables(tmp_path, monkeypatch):
+    """Give the test a scratch folder of its own, and a function that counts the tables in it by their label."""
+    folder = tmp_path / "scratch space"
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(folder))
+    return lambda: Counter(path.name.removeprefix("broadsheet-").rpartition("-")[0] for path in folder.glob("*"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     with lowered_thresholds(spark):
